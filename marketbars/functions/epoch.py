@@ -14,6 +14,7 @@ SECOND_MS = 1_000
 MINUTE_MS = 60 * SECOND_MS
 HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
+WEEK_MS = 7 * DAY_MS
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
@@ -83,14 +84,19 @@ def utc_time(ms: ColumnOrName) -> Column:
     return F.when(CALENDAR.holds(ms), F.timestamp_add("SECOND", seconds, F.expr(_EPOCH)))
 
 
-def epoch_seconds(timestamp: ColumnOrName) -> Column:
-    """A UTC timestamp as exact decimal seconds since the epoch."""
-    return (as_column(timestamp) - F.expr(_EPOCH)).cast("decimal(18,6)")
+def microseconds(interval: Column) -> Column:
+    """The length of the difference of two timestamps."""
+    return F.call_function("div", interval, F.expr("INTERVAL 1 MICROSECOND"))
+
+
+def epoch_us(timestamp: ColumnOrName) -> Column:
+    """A UTC timestamp as epoch microseconds."""
+    return microseconds(as_column(timestamp) - F.expr(_EPOCH))
 
 
 def epoch_ms(timestamp: ColumnOrName) -> Column:
     """A UTC timestamp as epoch milliseconds, the fraction cut off."""
-    return F.floor(epoch_seconds(timestamp) * SECOND_MS).cast("long")
+    return quotient(period_start(epoch_us(timestamp), 1_000), 1_000)
 
 
 def time_text(timestamp: ColumnOrName) -> Column:

@@ -1,23 +1,25 @@
-"""Strictly typed access to JSON text.
+"""Strict JSON parsing.
 
-``from_json`` cannot tell an absent key from a null one and turns numbers into strings on request. Feed
-validation needs both distinctions, so text is parsed into a VARIANT and each value is checked before it is cast.
+By default ``from_json`` takes single quotes and NaN, ignores text after the first value, keeps half-parsed records,
+and fills a string field from any value. Validation wants none of that. ``parse`` closes the first three gaps, and a
+field whose type must be checked is read as a VARIANT and passed through ``typed``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructType, VariantType
 
 from marketbars.functions import ColumnOrName
 from marketbars.functions.epoch import TIME_FORMAT, parse_time
-from marketbars.schemas import BOOLEAN, DOUBLE, LONG, LONG_LIST, STRING, TIMESTAMP
+from marketbars.schemas import BOOLEAN, DOUBLE, LONG, LONG_LIST, STRING, TIMESTAMP, struct
 
-OBJECT = "map<string,variant>"
-OBJECT_LIST = f"array<{OBJECT}>"
+ANY_VALUE = VariantType()
 
-# The VARIANT types that may fill a column of each scalar type.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "unfit"}
+
+# The VARIANT types that may fill a column of each type.
 _ACCEPTED = {
     STRING: ["STRING"],
     BOOLEAN: ["BOOLEAN"],
@@ -26,53 +28,68 @@ _ACCEPTED = {
 }
 
 
-def parse(text: ColumnOrName, as_type: str, path: str = "") -> Column:
-    """The JSON value at ``path`` as ``as_type``; null if the text is not exactly one JSON value of that shape.
+def parse(text: ColumnOrName, kind: DataType) -> Column:
+    """The text as ``kind``; null unless it is exactly one JSON value of that shape, with fitting numbers.
 
-    Spark's parser stops after the first value. Nesting the text makes trailing junk a syntax error.
+    The text is set into an object whose last key is reached only if the text ends where its value does.
     """
-    wrapped = F.concat(F.lit('[{"value":'), text, F.lit("}]"))
-    return F.try_variant_get(F.try_parse_json(wrapped), f"$[0].value{path}", as_type)
-
-
-def _variant_type(value: Column) -> Column:
-    return F.substring_index(F.schema_of_variant(value), "(", 1)
+    wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"ended":true}'))
+    parsed = F.from_json(wrapped, struct(value=kind, ended=BOOLEAN, unfit=STRING), _STRICT)
+    return F.get(F.filter(F.array(parsed), lambda result: result["ended"] & F.isnull(result["unfit"])), 0)["value"]
 
 
 def typed(value: Column, kind: DataType) -> Column:
-    """A JSON value as ``kind``; null if it is absent, null or of another type. ``"1"`` and ``1.0`` are no integers."""
-    if kind == TIMESTAMP:
-        return parse_time(typed(value, STRING))
-    cast = value.try_cast(kind.simpleString())
-    if kind == LONG_LIST:
-        integers = _variant_type(value).isin("ARRAY<BIGINT>", "ARRAY<VOID>")
-        return F.when(integers & F.forall(cast, F.isnotnull), cast)
-    return F.when(_variant_type(value).isin(_ACCEPTED[kind]), cast)
+    """A VARIANT as ``kind``; null if it is null or of another type. ``"1"`` and ``1.0`` are no integers."""
+    variant_type = F.substring_index(F.schema_of_variant(value), "(", 1)
+    return F.when(variant_type.isin(_ACCEPTED[kind]), value.try_cast(kind.simpleString()))
 
 
 def is_filled(value: Column) -> Column:
-    """Whether a key is present with a value other than JSON null."""
+    """Whether a VARIANT is present and not JSON null."""
     return F.isnotnull(value) & ~F.is_variant_null(value)
 
 
-def is_unfit(value: Column, kind: DataType) -> Column:
-    """Whether a key holds a value that cannot fill a column of type ``kind``. Absent and null values fit."""
-    if kind in _ACCEPTED:
-        return F.isnotnull(value) & ~_variant_type(value).isin([*_ACCEPTED[kind], "VOID"])
-    return is_filled(value) & F.isnull(typed(value, kind))
-
-
 def json_kind(value: Column) -> Column:
-    """``string``, ``number``, ``boolean``, ``object``, ``array`` or ``null``."""
-    outer = F.lower(F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0))
-    return F.when(outer.isin("bigint", "decimal", "double"), "number").when(outer == "void", "null").otherwise(outer)
+    """What a VARIANT holds: ``string``, ``number``, ``boolean``, ``object``, ``array`` or ``null``."""
+    names = {"BIGINT": "number", "DECIMAL": "number", "DOUBLE": "number", "VOID": "null"}
+    names |= {name.upper(): name for name in ("string", "boolean", "object", "array")}
+    outer_type = F.substring_index(F.substring_index(F.schema_of_variant(value), "<", 1), "(", 1)
+    return F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))[outer_type]
 
 
 def as_text(value: Column) -> Column:
-    """Any JSON value as text: strings unquoted, nested values as JSON, JSON null as null."""
+    """A VARIANT as text: strings unquoted, nested values as JSON, JSON null as null."""
     return value.try_cast("string")
 
 
 def json_object(columns: Sequence[ColumnOrName]) -> Column:
     """The columns as one line of JSON, in order, with null keys kept and timestamps in whole seconds."""
     return F.to_json(F.struct(*columns), {"ignoreNullFields": "false", "timestampNTZFormat": TIME_FORMAT})
+
+
+class Record:
+    """A JSON object with keys of declared types, any of which may be absent or null. Other keys are ignored.
+
+    Parsing it as ``wire_type`` checks the numbers; ``is_unfit`` checks what the parser cannot.
+    """
+
+    def __init__(self, kinds: Mapping[str, DataType]) -> None:
+        self._kinds = kinds
+        read_as = {STRING: ANY_VALUE, TIMESTAMP: STRING}
+        self.wire_type: StructType = struct(**{key: read_as.get(kind, kind) for key, kind in kinds.items()})
+
+    def is_unfit(self, parsed: Column) -> Column:
+        """Whether a string, a timestamp or a list of integers holds something else; never null."""
+        unfit = F.lit(False)
+        for key, kind in self._kinds.items():
+            if kind == STRING:
+                unfit |= ~F.schema_of_variant(parsed[key]).isin("STRING", "VOID")
+            elif kind == TIMESTAMP:
+                unfit |= F.isnotnull(parsed[key]) & F.isnull(parse_time(parsed[key]))
+            elif kind == LONG_LIST:
+                unfit |= F.exists(parsed[key], F.isnull)
+        return unfit.eqNullSafe(True)
+
+    def values(self, column: str) -> dict[str, Column]:
+        """The values of a fit record in their declared types, by key."""
+        return {key: F.expr(f"try_cast({column}.{key} AS {kind.simpleString()})") for key, kind in self._kinds.items()}

@@ -15,7 +15,8 @@ SHARES_PER_CONTRACT = 100
 
 def without_prefix(feed_symbol: ColumnOrName) -> Column:
     """The contract symbol as it is stored: the feed's symbol less one leading prefix."""
-    return F.regexp_replace(feed_symbol, rf"\A{FEED_PREFIX}", "")
+    symbol = as_column(feed_symbol)
+    return F.when(symbol.startswith(FEED_PREFIX), F.substr(symbol, F.lit(len(FEED_PREFIX) + 1))).otherwise(symbol)
 
 
 def _expiry_date(symbol: Column) -> Column:

@@ -1,8 +1,11 @@
 """Sorting stored live frames after the fact."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketbars.feeds import FEEDS
 from marketbars.operators import frames
 from marketbars.schemas import FRAME
 from marketbars.sources.scratch import checkpoint
@@ -12,9 +15,10 @@ from marketbars.sources.table import Table
 def quarantine_frames(live_frames: DataFrame, quarantine: Table) -> DataFrame:
     """Replace ``quarantine`` by the rejected frames, and return every frame's number of messages and outcome.
 
-    Frames are parsed once, and only the text of the rejected ones is carried further.
+    Frames are judged once, and only the text of the rejected ones is carried further.
     """
-    kept = {"messages": F.array_size("messages"), "raw": F.when(frames.is_rejected(), F.col("raw"))}
-    verdicts = checkpoint(frames.classify(live_frames).withColumns(kept))
+    kept = {"messages": frames.message_count(), "raw": F.when(frames.is_rejected(), F.col("raw"))}
+    per_feed = (frames.classify(live_frames, feed).withColumns(kept).drop("records") for feed in FEEDS)
+    verdicts = checkpoint(reduce(DataFrame.union, per_feed))
     quarantine.replace(verdicts.where(frames.is_rejected()).select(*FRAME.names, "outcome"))
     return verdicts.select("frame_id", "feed", "messages", "outcome")

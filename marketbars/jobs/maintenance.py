@@ -12,6 +12,7 @@ from marketbars.plans.bars import minute_bars
 from marketbars.schemas import STOCK_BAR
 from marketbars.sources.compaction import compact
 from marketbars.sources.history import open_history
+from marketbars.sources.scratch import materialize
 from marketbars.sources.table import Table
 
 # The history columns that the vendor's values fill.
@@ -31,12 +32,14 @@ def compact_history(spark: SparkSession, location: str) -> Table:
 def deduplicate(history: Table) -> DataFrame:
     """Keep only the row saved last of each symbol and minute.
 
-    Returns, lazily, the kept rows with the ``copies`` there were of each and the ``loads`` these came from.
+    Returns the kept rows with the ``copies`` there were of each and the ``loads`` these came from. The counts are
+    taken only if they are asked for, from the keys of the previous version.
     """
-    before = history.read()
-    history.rewrite(None, current_history)
     counts = F.count("*").alias("copies"), F.count_distinct("save_date").alias("loads")
-    return before.groupBy(*BAR_KEY).agg(*latest_saved_values(), *counts).select(*STOCK_BAR.names, "copies", "loads")
+    repeated = history.read().groupBy(*BAR_KEY).agg(*counts).where("copies > 1")
+    history.rewrite(None, current_history)
+    kept = history.read().join(repeated, BAR_KEY, "left").fillna(1, ["copies", "loads"])
+    return kept.select(*STOCK_BAR.names, "copies", "loads")
 
 
 def _merged(stored: DataFrame, fresh: DataFrame) -> DataFrame:
@@ -59,17 +62,18 @@ def _merged(stored: DataFrame, fresh: DataFrame) -> DataFrame:
 def upsert(bars: DataFrame, history: Table, audit: LoadAudit, span: DateSpan) -> DataFrame:
     """Merge the vendor's latest usable bars of ``span`` into the history, rewriting only the parts they fall into.
 
-    Only inserted and updated rows get a new ``save_date``, so merging again changes nothing. Returns, lazily, the
-    whole merged history with the ``action`` taken on each row.
+    Only inserted and updated rows get a new ``save_date``, so merging again changes nothing. Returns the whole
+    merged history with the ``action`` taken on each row.
     """
     usable = F.isnotnull("symbol") & is_usable(span)
     reason = F.coalesce(F.when(F.isnull("symbol"), "no_symbol"), defect(), F.lit("outside_span"))
     audit.quarantine_bars(f"upsert {span}", bars.where(~usable).withColumn("reason", reason))
     fresh = history_rows(latest_revisions(bars.where(usable), span, "v", "vw", "o", "c", "h", "l", "op"))
-    before = history.read()
-    touched = history.parts_for(history_rows(bars.where(usable)))
-    history.rewrite(touched, lambda stored: _merged(stored, fresh).drop("action"))
-    return _merged(before, fresh)
+    touched = history.version.folders_of(history.parts_for(history_rows(bars.where(usable))))
+    untouched = {part: folders for part, folders in history.version.folders.items() if part not in touched}
+    merged = materialize(_merged(history.read_folders(touched), fresh))
+    history.commit(added=history.stage(merged.select(*STOCK_BAR.names)), removed=touched)
+    return merged.unionByName(current_history(history.read_folders(untouched)).withColumn("action", F.lit("kept")))
 
 
 def add_live_minutes(second_bars: DataFrame, history: Table) -> DataFrame:

@@ -51,12 +51,12 @@ def refresh_in_place(
     Returns per due symbol its outcome, its rows before and after, and its volume after.
     """
     with compaction_held(history):
-        before = history.version.folders
+        before = history.version
         outcomes = refresh_split_symbols(splits, bars, companies, history, audit, window, span)
     compact(history, recent_only=True)
 
-    parts = parts_holding(history, outcomes, among={*before, *history.version.folders})
-    old_rows = history.read_folders({part: before.get(part, []) for part in parts})
+    parts = parts_holding(history, outcomes, among={*before.folders, *history.version.folders})
+    old_rows = history.read_folders(before.folders_of(parts))
     old = old_rows.groupBy("symbol").agg(F.count("*").alias("rows_before"))
     new = history.read(parts).groupBy("symbol").agg(F.count("*").alias("rows_after"), F.sum("tick_volume").alias("volume_after"))
     return (

@@ -4,11 +4,21 @@ from pyspark.sql import DataFrame
 
 from marketbars.feeds import Feed
 from marketbars.operators.messages import encode
-from marketbars.sources.queues import publish, queue_folder, read_messages
+from marketbars.sources.queues import publish, queue_folder
 
 
 def republish(rows: DataFrame, feed: Feed, queues: str) -> DataFrame:
-    """Publish every row as a message into a new queue below ``queues``, and return the messages as written."""
-    folder = queue_folder(queues, feed)
-    publish(encode(rows, feed), folder)
-    return read_messages(rows.sparkSession, folder, feed.queue)
+    """Publish every row as a message into a new queue below ``queues``.
+
+    Returns, lazily, each message with its instrument and time, its number of keys and how many of them are null.
+    """
+    messages = encode(rows, feed)
+    publish(messages, queue_folder(queues, feed))
+    return messages.selectExpr(
+        "queue_name",
+        f"{feed.instrument} AS instrument",
+        f"{feed.event_ms} AS event_ms",
+        "body",
+        f"{len(feed.schema)} AS key_count",
+        f"{' + '.join(f'int({name} IS NULL)' for name in feed.schema.names)} AS null_keys",
+    )

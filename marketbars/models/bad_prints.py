@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from marketbars.functions.epoch import DAY_MS, MINUTE_MS, period_start
 from marketbars.plans.quality import FAULTS, stacked_bars
-from marketbars.sources.scratch import materialize
+from marketbars.sources.scratch import checkpoint
 
 _INSTRUMENT = ["source_table", "instrument"]
 # Bars further apart than this say nothing about each other.
@@ -28,17 +28,17 @@ def _with_excursions(bars: DataFrame) -> DataFrame:
     Without a next bar to tell, the whole move from the bar's own open counts.
     """
     day = Window.partitionBy(*_INSTRUMENT, period_start("time_end", DAY_MS)).orderBy("time_end")
-    bar = F.struct("time_end", "tick_open", "tick_close")
-    return (
-        bars.withColumns({"before": F.lag(bar).over(day), "after": F.lead(bar).over(day)})
-        .selectExpr(
-            "*",
-            f"if(after.time_end - time_end <= {_NEIGHBOUR_MS}, ln(try_divide(tick_close, after.tick_open)), NULL) AS back",
-            f"""if(back IS NOT NULL AND time_end - before.time_end <= {_NEIGHBOUR_MS} AND before.tick_close > 0,
-                   before.tick_close, tick_open) AS expected_close""",
-            "ln(try_divide(tick_close, expected_close)) AS away",
-            "if(away IS NULL OR away * back < 0, 0, least(abs(away), abs(back))) AS excursion",
-        )
+    time = F.col("time_end")
+    neighbours = {
+        "close_before": F.when(time - F.lag(time).over(day) <= _NEIGHBOUR_MS, F.lag("tick_close").over(day)),
+        "open_after": F.when(F.lead(time).over(day) - time <= _NEIGHBOUR_MS, F.lead("tick_open").over(day)),
+    }
+    return bars.withColumns(neighbours).selectExpr(
+        "*",
+        "if(open_after > 0 AND close_before > 0, close_before, tick_open) AS expected_close",
+        "ln(try_divide(tick_close, expected_close)) AS away",
+        "ln(try_divide(tick_close, open_after)) AS back",
+        "if(away IS NULL OR away * back < 0, 0, least(abs(away), abs(back))) AS excursion",
     )
 
 
@@ -46,7 +46,8 @@ def _usual_moves(bars: DataFrame) -> DataFrame:
     """Per instrument, a high quantile of its bars' log moves, shrunk toward its table's where it has few bars."""
     move = F.expr("abs(ln(try_divide(tick_close, tick_open)))")
     quantile = F.greatest(F.percentile_approx(move, _USUAL_QUANTILE, 100), F.lit(_MIN_USUAL_MOVE))
-    own = materialize(bars.groupBy(*_INSTRUMENT).agg(quantile.alias("own"), F.count(move).alias("bars")))
+    own = checkpoint(bars.groupBy(*_INSTRUMENT).agg(quantile.alias("own"), F.count(move).alias("bars")))
+    # One row per table bounds the broadcast.
     tables = own.groupBy("source_table").agg(F.percentile_approx("own", 0.5, 100).alias("common"))
     usual_move = f"common * pow(own / common, bars / (bars + {_PRIOR_BARS})) AS usual_move"
     return own.join(F.broadcast(tables), "source_table").selectExpr(*_INSTRUMENT, usual_move)
@@ -59,12 +60,15 @@ def flag_bad_prints(tables: Mapping[str, DataFrame], min_score: float = 10, min_
     its ``score``. Bars with impossible values are flagged whatever their score.
     """
     bars = stacked_bars(tables)
-    spike = f"excursion >= {min_move} AND score >= {min_score}"
-    reasons = {"bad_prices": FAULTS["bad_prices"], "price_spike": spike} | FAULTS
-    reason = F.coalesce(*(F.when(F.expr(condition), name) for name, condition in reasons.items()))
-    return (
-        _with_excursions(bars.join(materialize(_usual_moves(bars)), _INSTRUMENT))
-        .withColumn("score", F.expr("excursion / usual_move"))
-        .select(*_INSTRUMENT, "time_end", "tick_close", "expected_close", "usual_move", "score", reason.alias("reason"))
-        .where("reason IS NOT NULL")
+    fault = F.coalesce(*(F.when(F.expr(condition), name) for name, condition in FAULTS.items()))
+    suspects = _with_excursions(bars.withColumn("fault", fault)).where(f"excursion >= {min_move} OR fault IS NOT NULL")
+    judged = suspects.join(_usual_moves(bars), _INSTRUMENT).selectExpr(
+        *_INSTRUMENT,
+        "time_end",
+        "tick_close",
+        "expected_close",
+        "usual_move",
+        "excursion / usual_move AS score",
+        f"if(excursion >= {min_move} AND score >= {min_score}, 'price_spike', fault) AS reason",
     )
+    return judged.where("reason IS NOT NULL")

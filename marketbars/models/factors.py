@@ -6,6 +6,7 @@ The matrix has a row per symbol and stays distributed. Only what has the size of
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.mllib.linalg.distributed import RowMatrix
 from pyspark.mllib.util import MLUtils
@@ -57,12 +58,13 @@ def fit_factors(
     counted = daily_returns(history).withColumn("days", F.expr("count(*) OVER (PARTITION BY symbol)"))
     returns = checkpoint(counted.where(F.col("days") >= min_days).select("symbol", "trade_date", "daily_return"))
     dates = sorted(row.trade_date for row in returns.select("trade_date").distinct().collect())
-    values = []
+    calendar = pa.table({"trade_date": pa.array(dates, pa.date32()), "place": np.arange(len(dates), dtype=np.int32)})
+    values = np.zeros((len(dates), count))
     if dates:
-        calendar = spark.createDataFrame(list(enumerate(dates)), "place int, trade_date date")
-        values = _leading_directions(_row_matrix(returns, calendar, len(dates)), count, max_direct_dates).tolist()
-    padded = [(day, row + [0.0] * (count - len(row))) for day, row in zip(dates, values, strict=True)]
-    factors = spark.createDataFrame(padded, "trade_date date, factors array<double>")
+        matrix = _row_matrix(returns, spark.createDataFrame(calendar), len(dates))
+        directions = _leading_directions(matrix, count, max_direct_dates)
+        values[:, : directions.shape[1]] = directions
+    factors = spark.createDataFrame(calendar.set_column(1, "factors", pa.array(list(values), pa.list_(pa.float64()))))
     loadings = (
         returns.join(F.broadcast(factors), "trade_date")
         .groupBy("symbol")

@@ -1,81 +1,77 @@
 """Validating and normalising live frames, in batch and streaming alike.
 
 A frame is one JSON array of messages, and is accepted or rejected whole. The verdict is reached on the array,
-before it is exploded, so none of this shuffles.
+before it is exploded, so none of this shuffles. It takes two readings of the text: as maps, which tell an absent
+key from a null one, and as typed records.
 """
 
-import operator
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType
 
 from marketbars.feeds import FEEDS, OPTION, Feed
 from marketbars.functions import json_values, option_symbols
 from marketbars.functions.epoch import utc_time
 from marketbars.operators.hints import with_costly_column
-from marketbars.schemas import STRING
+from marketbars.schemas import STRING, struct
 
 ACCEPTED = "accepted"
 STATUS = "status"
 EVENT_KEY = "ev"
 
 
-def with_messages(frames: DataFrame) -> DataFrame:
-    """Add ``messages``: the array in ``raw``, or null. An element that is no JSON object is null."""
-    return with_costly_column(frames, "messages", json_values.parse("raw", json_values.OBJECT_LIST))
+def _record(feed: Feed) -> json_values.Record:
+    return json_values.Record({name: key.kind for name, key in feed.keys.items()})
 
 
-def is_object_list() -> Column:
-    """Whether ``messages`` is an array of JSON objects; never null."""
-    return F.isnotnull("messages") & F.forall("messages", F.isnotnull)
+def _objects(element: DataType) -> Column:
+    """``raw`` as an array of objects of some type; null if it is anything else."""
+    parsed = json_values.parse("raw", ArrayType(element))
+    return F.get(F.filter(F.array(parsed), lambda objects: F.forall(objects, F.isnotnull)), 0)
 
 
-def _is_status(message: Column) -> Column:
-    return json_values.as_text(message[EVENT_KEY]).eqNullSafe(STATUS)
+def _with_messages(frames: DataFrame) -> DataFrame:
+    return with_costly_column(frames, "messages", _objects(MapType(STRING, STRING)))
 
 
-def contract_of(message: Column) -> Column:
-    """The contract symbol that an option message names; null unless it is a string."""
-    return option_symbols.without_prefix(json_values.typed(message[OPTION.key_of("symbol")], STRING))
+def _is_status(message: Column) -> Column:
+    return message[EVENT_KEY].eqNullSafe(STATUS)
 
 
-def _message_fault(feed: Feed) -> Column:
-    required = [name for name, key in feed.keys.items() if not key.optional]
+def _outcome(feed: Feed) -> Column:
+    first = F.get("messages", 0)
+    required = F.lit([name for name, key in feed.keys.items() if not key.optional])
+    time_key, instrument_key = feed.key_of(feed.event_ms), feed.key_of(feed.instrument)
 
     def lacks_key(message: Column) -> Column:
-        return F.exists(F.lit(required), lambda name: ~F.map_contains_key(message, name))
-
-    def lacks_time(message: Column) -> Column:
-        return ~json_values.is_filled(message[feed.key_of(feed.event_ms)])
+        return F.size(F.array_except(required, F.map_keys(message))) > 0
 
-    def has_unfit_value(message: Column) -> Column:
-        return reduce(operator.or_, (json_values.is_unfit(message[name], key.kind) for name, key in feed.keys.items()))
+    def names_no_contract(message: Column) -> Column:
+        return ~option_symbols.is_contract(option_symbols.without_prefix(message[instrument_key]))
 
-    checks = {"missing_key": lacks_key, "null_time": lacks_time, "bad_type": has_unfit_value}
+    outcome = (
+        F.when(F.isnull("messages"), "malformed")
+        .when(F.isnull(first), "empty")
+        .when(~F.map_contains_key(first, EVENT_KEY), "no_ev")
+        .when(_is_status(first), STATUS)
+        .when(F.exists("messages", lacks_key), "missing_key")
+        .when(F.exists("messages", lambda message: F.isnull(message[time_key])), "null_time")
+        .when(F.isnull("records") | F.exists("records", _record(feed).is_unfit), "bad_type")
+    )
     if feed is OPTION:
-        checks["bad_symbol"] = lambda message: ~option_symbols.is_contract(contract_of(message))
-    return F.coalesce(*(F.when(F.exists("messages", check), fault) for fault, check in checks.items()))
+        outcome = outcome.when(F.exists("messages", names_no_contract), "bad_symbol")
+    return outcome.otherwise(ACCEPTED)
 
 
-def classify(frames: DataFrame, *feeds: Feed) -> DataFrame:
-    """The frames of some feeds, or of all, with their ``messages`` and their ``outcome``.
+def classify(frames: DataFrame, feed: Feed) -> DataFrame:
+    """The frames of a feed with their ``messages``, typed ``records`` and ``outcome``.
 
     The outcome is the first that fits of ``malformed``, ``empty``, ``no_ev``, ``status``, ``missing_key``,
     ``null_time``, ``bad_type`` and ``bad_symbol``, or else ``accepted``.
     """
-    feeds = feeds or FEEDS
-    first = F.get("messages", 0)
-    faults = [F.when(F.col("feed") == feed.name, _message_fault(feed)) for feed in feeds]
-    outcome = (
-        F.when(~is_object_list(), "malformed")
-        .when(F.isnull(first), "empty")
-        .when(~F.map_contains_key(first, EVENT_KEY), "no_ev")
-        .when(_is_status(first), STATUS)
-        .otherwise(F.coalesce(*faults, F.lit(ACCEPTED)))
-    )
-    known = frames.where(F.col("feed").isin([feed.name for feed in feeds]))
-    return with_costly_column(with_messages(known), "outcome", outcome)
+    own = _with_messages(frames.where(F.col("feed") == feed.name))
+    parsed = with_costly_column(own, "records", json_values.parse("raw", ArrayType(_record(feed).wire_type)))
+    return with_costly_column(parsed, "outcome", _outcome(feed))
 
 
 def is_rejected() -> Column:
@@ -83,34 +79,43 @@ def is_rejected() -> Column:
     return ~F.col("outcome").isin(ACCEPTED, STATUS)
 
 
-def accepted_messages() -> Column:
-    """The messages of a classified frame if it was accepted, else null."""
-    return F.when(F.col("outcome") == ACCEPTED, F.col("messages"))
+def message_count() -> Column:
+    """The length of a classified frame's array, whatever it holds; null if the frame is no JSON array."""
+    return F.coalesce(F.array_size("messages"), F.array_size(json_values.parse("raw", ArrayType(STRING))))
+
 
+def accepted_records() -> Column:
+    """The records of a classified frame if it was accepted, else null."""
+    return F.when(F.col("outcome") == ACCEPTED, F.col("records"))
 
-def row_columns(message: Column, feed: Feed) -> list[Column]:
-    """An accepted message as the columns of its feed's table, with the processing time as ``save_date``."""
-    values = {key.column: message[name].try_cast(key.kind.simpleString()) for name, key in feed.keys.items()}
+
+def with_table_columns(records: DataFrame, feed: Feed) -> DataFrame:
+    """Add the columns of a feed's table, made from an accepted ``record``; ``save_date`` is the processing time."""
+    rows = records.withColumns({feed.keys[key].column: value for key, value in _record(feed).values("record").items()})
     if feed is OPTION:
-        values["symbol"] = option_symbols.without_prefix(values["symbol"])
-        values["trade_conditions"] = option_symbols.conditions_text(values["trade_conditions"])
-        values |= option_symbols.contract_fields(values["symbol"])
-    values["tdate"] = utc_time(values[feed.event_ms])
-    values["save_date"] = utc_time(F.unix_millis(F.current_timestamp()))
-    return [values[name].alias(name) for name in feed.schema.names]
+        rows = (
+            rows.withColumn("symbol", option_symbols.without_prefix("symbol"))
+            .withColumn("trade_conditions", option_symbols.conditions_text("trade_conditions"))
+            .withColumns(option_symbols.contract_fields("symbol"))
+        )
+    now_ms = F.unix_millis(F.current_timestamp())
+    return rows.withColumns({"tdate": utc_time(feed.event_ms), "save_date": utc_time(now_ms)})
 
 
-def table_rows(frames: DataFrame, feed: Feed) -> DataFrame:
-    """One row of the feed's table per message of an accepted frame."""
-    messages = classify(frames, feed).select(F.explode(accepted_messages()).alias("message"))
-    return messages.select(*row_columns(F.col("message"), feed))
+def contract_mentions(frames: DataFrame) -> DataFrame:
+    """The ``symbol`` and ``received_at`` of every option message that names a symbol, whatever else is wrong."""
+    key = OPTION.key_of("symbol")
+    mentions = F.inline(_objects(struct(**{key: json_values.ANY_VALUE})))
+    named = frames.where(F.col("feed") == OPTION.name).select("received_at", mentions)
+    symbol = option_symbols.without_prefix(json_values.typed(F.col(key), STRING))
+    return with_costly_column(named, "symbol", symbol).where("symbol IS NOT NULL").drop(key)
 
 
 def unknown_keys(feed: Feed) -> Column:
     """The keys of a frame that the capture would drop, once for each message, status notices aside, that has them."""
     known = F.lit([EVENT_KEY, *feed.keys])
     data = F.filter("messages", lambda message: ~_is_status(message))
-    return F.when(is_object_list(), F.flatten(F.transform(data, lambda message: F.array_except(F.map_keys(message), known))))
+    return F.flatten(F.transform(data, lambda message: F.array_except(F.map_keys(message), known)))
 
 
 def sum_drift(counts: DataFrame) -> DataFrame:
@@ -126,7 +131,7 @@ def sum_drift(counts: DataFrame) -> DataFrame:
 def drift(frames: DataFrame) -> DataFrame:
     """Per feed and unknown key: the messages and frames that carry it, and when it was first and last seen."""
     names = F.coalesce(*(F.when(F.col("feed") == feed.name, unknown_keys(feed)) for feed in FEEDS))
-    per_frame = with_costly_column(with_messages(frames), "names", F.sort_array(names))
+    per_frame = with_costly_column(_with_messages(frames), "names", F.sort_array(names))
     sightings = per_frame.select("feed", "received_at", "names", F.posexplode("names").alias("place", "field_name"))
     # Names are sorted, so a frame counts for a name where it differs from the one before.
     return sum_drift(

@@ -4,35 +4,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.feeds import Feed
-from marketbars.functions import json_values
+from marketbars.functions.json_values import Record, json_object, parse
 from marketbars.operators.hints import with_costly_column
+from marketbars.schemas import struct
 
 
 def encode(rows: DataFrame, feed: Feed) -> DataFrame:
-    """Rows of a feed's table as messages for its queue."""
-    return rows.select(F.lit(feed.queue).alias("queue_name"), json_values.json_object(feed.schema.names).alias("body"))
-
-
-def _judged(messages: DataFrame, feed: Feed) -> DataFrame:
-    fields = F.col("fields")
-    unfit = [F.when(json_values.is_unfit(fields[c.name], c.dataType), f"bad_type:{c.name}") for c in feed.schema]
-    reason = F.coalesce(
-        F.when(F.isnull(fields), "malformed"),
-        *unfit,
-        F.when(~json_values.is_filled(fields[feed.event_ms]), "null_time"),
-    )
-    own = messages.where(F.col("queue_name") == feed.queue)
-    return with_costly_column(own, "fields", json_values.parse("body", json_values.OBJECT)).withColumn("reason", reason)
+    """Rows of a feed's table, each with the ``queue_name`` and ``body`` of its message."""
+    return rows.withColumns({"queue_name": F.lit(feed.queue), "body": json_object(feed.schema.names)})
 
 
 def decode(messages: DataFrame, feed: Feed) -> tuple[DataFrame, DataFrame]:
     """Split a feed's messages into rows of its table and rejected messages with their ``reason``.
 
     Keys bind to columns by exact name; absent keys give null and unknown ones are ignored. A message is rejected,
-    alone, if it is no JSON object, if a value does not fit its column, or if it has no event time.
+    alone, if it is no JSON object (``malformed``), if a value does not fit its column (``bad_type``), or if it has
+    no event time (``null_time``).
     """
-    judged = _judged(messages, feed)
-    rows = judged.where("reason IS NULL").selectExpr(
-        *(f"try_cast(fields['{c.name}'] AS {c.dataType.simpleString()}) AS {c.name}" for c in feed.schema)
+    record, parsed = Record({column.name: column.dataType for column in feed.schema}), F.col("record")
+    reason = (
+        F.when(F.isnull(parsed), F.when(F.isnull(parse("body", struct())), "malformed").otherwise("bad_type"))
+        .when(record.is_unfit(parsed), "bad_type")
+        .when(F.isnull(parsed[feed.event_ms]), "null_time")
     )
-    return rows, judged.where("reason IS NOT NULL").drop("fields")
+    own = messages.where(F.col("queue_name") == feed.queue)
+    judged = with_costly_column(own, "record", parse("body", record.wire_type)).withColumn("reason", reason)
+    rows = judged.where("reason IS NULL").withColumns(record.values("record")).select(*feed.schema.names)
+    return rows, judged.where("reason IS NOT NULL").drop("record")

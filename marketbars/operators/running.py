@@ -23,10 +23,16 @@ def in_even_chunks(rows: DataFrame, *order: str) -> DataFrame:
     return checkpoint(rows.repartitionByRange(*order).withColumn(CHUNK, F.spark_partition_id()))
 
 
+def _with_filled_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """State the filter that a join would add to one side only, so that rows and summaries share their shuffles."""
+    return rows.where(" AND ".join(f"{name} IS NOT NULL" for name in [*keys, CHUNK]))
+
+
 def with_running_sums(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], amounts: Mapping[str, Column]
 ) -> DataFrame:
     """Add per amount ``<name>``, its sum up to and including the row, and ``<name>_total``, its sum for the key."""
+    rows = _with_filled_keys(rows, keys)
     amounts = {name: F.coalesce(amount, F.lit(0)) for name, amount in amounts.items()}
     chunks = rows.groupBy(*keys, CHUNK).agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
     along_chunks = Window.partitionBy(*keys).orderBy(CHUNK)
@@ -45,7 +51,7 @@ def with_running_sums(
 
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Add the struct ``previous`` with ``columns`` of the row before; it is null for the first row of a key."""
-    carried = F.struct(*columns)
+    rows, carried = _with_filled_keys(rows, keys), F.struct(*columns)
     last_rows = rows.groupBy(*keys, CHUNK).agg(F.max_by(carried, F.struct(*order)).alias("previous"))
     inherited = last_rows.withColumn("previous", F.lag("previous").over(Window.partitionBy(*keys).orderBy(CHUNK)))
     in_chunk = F.lag(carried).over(Window.partitionBy(*keys, CHUNK).orderBy(*order))

@@ -1,9 +1,9 @@
 """Exact exponential averages over sequences of any length, in built-in expressions.
 
-The recurrence ``y = a * x + (1 - a) * previous y`` is linear. So a symbol's bars are cut into short blocks, and
-the value at the k-th bar after a block's first is ``(1 - a) ** k * seed + local``, where ``local`` is a window
-sum inside the block and ``seed`` is the value at the block's first bar. Only the seeds are chained one after the
-other, from one summary per block, of which the calendar allows a symbol a few hundred a year.
+The recurrence ``y = a * x + (1 - a) * previous y`` is linear. So a symbol's bars are cut into short blocks, and the
+value at step k of a block is ``(1 - a) ** k * (seed + the sum of a * x / (1 - a) ** j over the steps 1..k)``. The
+sum is a window inside the block, and ``seed`` is the value at the block's first bar. Only the seeds are chained one
+after the other, from one summary per block, of which the calendar allows a symbol a few hundred a year.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,13 +12,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketbars.functions.epoch import DAY_MS, period_start
+from marketbars.functions.epoch import WEEK_MS, period_start
 
-_PERIOD_MS = 7 * DAY_MS
 # Short enough that (1 - a) ** -k stays far inside the range of a double for every allowed weight.
 _BLOCK_BARS = 1_024
 _MAX_WEIGHT = 0.4
-_BLOCK = ["symbol", "period", "block"]
+_BLOCK = ["symbol", "week", "block"]
 
 
 @dataclass(frozen=True)
@@ -42,50 +41,53 @@ class Average:
 
 
 def _in_blocks(bars: DataFrame, columns: Sequence[str], averages: Sequence[Average]) -> DataFrame:
-    """Each bar with its block, its ``step`` in it, and per average the part that stems from the block's later bars."""
-    place = F.row_number().over(Window.partitionBy("symbol", "period").orderBy("time_end")) - 1
-    block = Window.partitionBy(*_BLOCK).orderBy("time_end")
-    so_far = block.rowsBetween(Window.unboundedPreceding, 0)
-    step = F.col("step")
-
-    def local(average: Average) -> Column:
-        added = F.when(step > 0, average.weight * average.value(F.col("bar"), F.col("previous"))).otherwise(0.0)
-        return F.sum(added * average.decay(-step)).over(so_far) * average.decay(step)
-
+    """Each bar with its block, its ``step`` in it, and under each average's name its term of the block's sum."""
+    week = Window.partitionBy("symbol", "week").orderBy("time_end")
+    step, bar, previous = F.col("step"), F.struct(*columns), F.col("previous")
+    terms = {
+        average.name: F.when(step > 0, average.weight * average.value(bar, previous) / average.decay(step)).otherwise(0)
+        for average in averages
+    }
     return (
-        bars.select("symbol", "time_end", F.struct(*columns).alias("bar"))
-        .withColumn("period", period_start("time_end", _PERIOD_MS))
-        .withColumn("place", place)
+        bars.select("symbol", "time_end", *columns, period_start("time_end", WEEK_MS).alias("week"))
+        .where("symbol IS NOT NULL AND week IS NOT NULL")
+        .select(
+            "*",
+            (F.row_number().over(week) - 1).alias("place"),
+            F.struct(*(F.lag(name).over(week).alias(name) for name in columns)).alias("previous"),
+        )
         .selectExpr("*", f"place DIV {_BLOCK_BARS} AS block", f"place % {_BLOCK_BARS} AS step")
-        .withColumn("previous", F.lag("bar").over(block))
-        .withColumns({average.name: local(average) for average in averages})
+        .withColumns(terms)
     )
 
 
-def _seeds(blocks: DataFrame, averages: Sequence[Average]) -> DataFrame:
+def _seeds(blocks: DataFrame, columns: Sequence[str], averages: Sequence[Average]) -> DataFrame:
     """Per block, the array ``seeds`` of the averages at its first bar."""
-    first_bar = F.first("bar").over(Window.partitionBy(*_BLOCK).orderBy("time_end"))
-    is_last = F.isnull(F.lead("step").over(Window.partitionBy(*_BLOCK).orderBy("time_end")))
-    summary = F.struct("period", "block", "first_bar", "bar", "step", *(average.name for average in averages))
-    summaries = (
-        blocks.withColumns({"first_bar": first_bar, "is_last": is_last})
-        .where("is_last")
-        .groupBy("symbol")
-        .agg(F.sort_array(F.collect_list(summary)).alias("summary"))
+    per_block = blocks.groupBy(*_BLOCK).agg(
+        F.struct(*(F.min_by(name, "step").alias(name) for name in columns)).alias("first_bar"),
+        F.struct(*(F.max_by(name, "step").alias(name) for name in columns)).alias("last_bar"),
+        F.max("step").alias("steps"),
+        *(F.sum(average.name).alias(average.name) for average in averages),
     )
+    summaries = F.sort_array(F.collect_list(F.struct(*per_block.columns[1:]))).alias("summary")
 
     def add_seeds(earlier: Column, block: Column) -> Column:
-        before, seeds_before = F.get("summary", F.size(earlier) - 1), F.get(earlier, F.size(earlier) - 1)
+        last = F.size(earlier) - 1
+        before, seeds_before = F.get("summary", last), F.get(earlier, last)
         seeds = []
         for place, average in enumerate(averages):
-            value = average.value(block["first_bar"], before["bar"])
-            carried = seeds_before[place] * average.decay(before["step"]) + before[average.name]
-            seeds.append(F.coalesce(average.weight * value + (1 - average.weight) * carried, value))
+            value = average.value(block["first_bar"], before["last_bar"])
+            carried = average.decay(before["steps"] + 1) * (seeds_before[place] + before[average.name])
+            seeds.append(F.coalesce(average.weight * value + carried, value))
         return F.array_append(earlier, F.array(*seeds))
 
-    chained = summaries.withColumn("seeds", F.aggregate("summary", F.array().cast("array<array<double>>"), add_seeds))
-    per_block = chained.select("symbol", F.inline(F.arrays_zip("summary", "seeds")))
-    return per_block.select("symbol", "summary.period", "summary.block", "seeds")
+    return (
+        per_block.groupBy("symbol")
+        .agg(summaries)
+        .withColumn("seeds", F.aggregate("summary", F.array().cast("array<array<double>>"), add_seeds))
+        .select("symbol", F.inline(F.arrays_zip("summary", "seeds")))
+        .select("symbol", "summary.week", "summary.block", "seeds")
+    )
 
 
 def exponential_averages(bars: DataFrame, columns: Sequence[str], averages: Sequence[Average]) -> DataFrame:
@@ -94,8 +96,12 @@ def exponential_averages(bars: DataFrame, columns: Sequence[str], averages: Sequ
     An average starts at its first value. ``columns`` are those that the averages' values read.
     """
     blocks = _in_blocks(bars, columns, averages)
+    # Matching the block by a range keeps it out of the join key, so the bars stay partitioned as they are.
+    same_block = "bar.symbol = seed.symbol AND bar.week = seed.week AND bar.block BETWEEN seed.block AND seed.block"
+    seeded = blocks.alias("bar").join(_seeds(blocks, columns, averages).alias("seed"), F.expr(same_block))
+    so_far = Window.partitionBy(*_BLOCK).orderBy("step").rowsBetween(Window.unboundedPreceding, 0)
     values = [
-        (F.col("seeds")[place] * average.decay(F.col("step")) + F.col(average.name)).alias(average.name)
+        (average.decay(F.col("step")) * (F.col("seeds")[place] + F.sum(average.name).over(so_far))).alias(average.name)
         for place, average in enumerate(averages)
     ]
-    return blocks.join(_seeds(blocks, averages), _BLOCK).select("symbol", "time_end", *values)
+    return seeded.select("bar.*", "seeds").select("symbol", "time_end", *values)

@@ -1,27 +1,37 @@
 """Cutting each symbol's bars into groups that close at a set volume, without walking a symbol in one task.
 
-Where a group closes depends on all earlier bars, but a day depends on its past only through the volume of the
+Where a group closes depends on all earlier bars, but a week depends on its past only through the volume of the
 group that is open when it begins. So the work takes three passes:
 
-1. Per symbol and day, in parallel: for every bar at which the open group might close, how the day would end.
-2. Per symbol, over those day tables alone: the true state at the start of each day.
-3. Per symbol and day, in parallel: the group of every bar.
+1. Per symbol and week, in parallel: for every bar at which the open group might close, how the week would end.
+2. Per symbol, over those week tables alone: the true state at the start of each week.
+3. Per symbol and week, in parallel: the group of every bar.
 """
 
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketbars.functions.epoch import DAY_MS, period_start
+from marketbars.functions.epoch import WEEK_MS, period_start
 
+_NUMBERS = pa.list_(pa.int64())
 
-def _day_table(volumes: list[int], target: int) -> list[list[int]]:
-    """For each bar that can be the day's first to close a group: the volume so far, and, if it does close one,
-    the groups closed in the day and the volume left open after it."""
+
+def _as_lists(nested: pa.Array) -> list:
+    """The same as ``to_pylist`` for lists without nulls, but without making an Arrow scalar of every number."""
+    if pa.types.is_integer(nested.type):
+        return nested.to_numpy().tolist()
+    values = _as_lists(nested.flatten())
+    return [values[start:end] for start, end in pairwise(accumulate(_as_lists(nested.value_lengths()), initial=0))]
+
+
+def _week_table(volumes: list[int], target: int) -> list[list[int]]:
+    """For each bar that can be the week's first to close a group: the volume so far, and, if it does close one,
+    the groups closed in the week and the volume left open after it."""
     reached = list(accumulate(volumes))
     closed, left_open = [1] * len(reached), [reached[-1] - volume for volume in reached]
     for place in reversed(range(len(reached))):
@@ -32,12 +42,13 @@ def _day_table(volumes: list[int], target: int) -> list[list[int]]:
     return [reached[:candidates], closed[:candidates], left_open[:candidates]]
 
 
-def _day_starts(batches: Iterator[pa.RecordBatch], target: int) -> Iterator[pa.RecordBatch]:
-    """Chain day tables that arrive sorted by symbol and day, holding only one batch at a time."""
+def _week_starts(batches: Iterator[pa.RecordBatch], target: int) -> Iterator[pa.RecordBatch]:
+    """Chain week tables that arrive sorted by symbol and week, holding only one batch at a time."""
     current, group_no, open_volume = None, 1, 0
     for batch in batches:
         starts = []
-        for symbol, (reached, closed, left_open) in zip(batch["symbol"].to_pylist(), batch["table"].to_pylist()):
+        tables = zip(batch["symbol"].to_pylist(), _as_lists(batch["table"]), strict=True)
+        for symbol, (reached, closed, left_open) in tables:
             if symbol != current:
                 current, group_no, open_volume = symbol, 1, 0
             starts.append([group_no, open_volume])
@@ -46,7 +57,7 @@ def _day_starts(batches: Iterator[pa.RecordBatch], target: int) -> Iterator[pa.R
                 group_no, open_volume = group_no + closed[first], left_open[first]
             else:
                 open_volume += reached[-1]
-        yield batch.drop_columns("table").append_column("start", pa.array(starts, pa.list_(pa.int64())))
+        yield batch.drop_columns("table").append_column("start", pa.array(starts, _NUMBERS))
 
 
 def _group_numbers(volumes: list[int], group_no: int, open_volume: int, target: int) -> list[int]:
@@ -69,28 +80,30 @@ def with_volume_groups(bars: DataFrame, columns: Sequence[str], target: int) ->
         raise ValueError("the target volume must be positive")
 
     @F.arrow_udf("array<array<bigint>>")
-    def day_tables(volumes: pa.Array) -> pa.Array:
-        return pa.array([_day_table(day, target) for day in volumes.to_pylist()], pa.list_(pa.list_(pa.int64())))
+    def week_tables(volumes: pa.Array) -> pa.Array:
+        return pa.array([_week_table(week, target) for week in _as_lists(volumes)], pa.list_(_NUMBERS))
 
     @F.arrow_udf("array<bigint>")
     def group_numbers(volumes: pa.Array, starts: pa.Array) -> pa.Array:
-        days = zip(volumes.to_pylist(), starts.to_pylist())
-        return pa.array([_group_numbers(day, *start, target) for day, start in days], pa.list_(pa.int64()))
-
-    bar = F.struct("time_end", "tick_volume", *columns)
-    days = (
-        bars.withColumn("day", period_start("time_end", DAY_MS))
-        .groupBy("symbol", "day")
-        .agg(F.sort_array(F.collect_list(bar)).alias("bar"))
+        weeks = zip(_as_lists(volumes), _as_lists(starts), strict=True)
+        return pa.array([_group_numbers(week, *start, target) for week, start in weeks], _NUMBERS)
+
+    # Collecting shrinks nothing, so bars are shuffled as they are. The first and the last pass share that shuffle.
+    weeks = (
+        bars.withColumn("week", period_start("time_end", WEEK_MS))
+        .where("symbol IS NOT NULL AND week IS NOT NULL")
+        .repartition("symbol", "week")
+        .groupBy("symbol", "week")
+        .agg(F.sort_array(F.collect_list(F.struct("time_end", "tick_volume", *columns))).alias("bar"))
     )
     starts = (
-        days.select("symbol", "day", day_tables("bar.tick_volume").alias("table"))
+        weeks.select("symbol", "week", week_tables("bar.tick_volume").alias("table"))
         .repartition("symbol")
-        .sortWithinPartitions("symbol", "day")
-        .mapInArrow(lambda batches: _day_starts(batches, target), "symbol string, day bigint, start array<bigint>")
+        .sortWithinPartitions("symbol", "week")
+        .mapInArrow(lambda batches: _week_starts(batches, target), "symbol string, week bigint, start array<bigint>")
     )
     return (
-        days.join(starts, ["symbol", "day"])
+        weeks.join(starts, ["symbol", "week"])
         .withColumn("group_no", group_numbers("bar.tick_volume", "start"))
         .select("symbol", F.inline(F.arrays_zip("group_no", "bar")))
         .select("symbol", "group_no", "bar.*")

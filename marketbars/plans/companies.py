@@ -4,12 +4,14 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 from marketbars.functions import json_values
+from marketbars.functions.json_values import ANY_VALUE
 from marketbars.operators.hints import skew_safe, with_costly_column
 from marketbars.operators.running import in_even_chunks, with_previous, with_running_sums
 from marketbars.plans.listing import listed_symbols
-from marketbars.schemas import BOOLEAN, COMPANY, DOUBLE, LONG
+from marketbars.schemas import BOOLEAN, COMPANY, DOUBLE, LONG, STRING, struct
 
 NESTED_FIELDS = ("address", "branding")
 TRACKED_FIELDS = ("name", "active", "primary_exchange")
@@ -17,18 +19,21 @@ TRACKED_FIELDS = ("name", "active", "primary_exchange")
 MAX_FIELDS = 10_000
 
 
-def _with_results(responses: DataFrame) -> DataFrame:
-    return with_costly_column(responses, "results", json_values.parse("body", json_values.OBJECT, ".results"))
+def _with_results(responses: DataFrame, fields: Iterable[str] | None) -> DataFrame:
+    """Add ``results``, with its values as they came: a struct of some ``fields``, or else a map of all."""
+    shape = MapType(STRING, ANY_VALUE) if fields is None else struct(**dict.fromkeys(fields, ANY_VALUE))
+    return with_costly_column(responses, "results", json_values.parse("body", struct(results=shape))["results"])
 
 
-def usable_responses(responses: DataFrame) -> DataFrame:
-    """The responses whose body is a JSON object with an object under ``results``, which is added as a map."""
-    return _with_results(responses).where("results IS NOT NULL")
+def usable_responses(responses: DataFrame, fields: Iterable[str] | None = None) -> DataFrame:
+    """The responses whose body is a JSON object with an object under ``results``, which is added as a column."""
+    return _with_results(responses, fields).where("results IS NOT NULL")
 
 
-def latest_results(responses: DataFrame) -> DataFrame:
-    """Per ``symbol``, the ``results`` of the usable response that landed last."""
-    return usable_responses(responses).groupBy("symbol").agg(F.max_by("results", "response_id").alias("results"))
+def latest_results(responses: DataFrame, fields: Iterable[str] | None = None) -> DataFrame:
+    """Per ``symbol``, the ``results`` of the usable response that landed last. Only that one is parsed in full."""
+    latest = usable_responses(responses, ()).groupBy("symbol").agg(F.max_by("body", "response_id").alias("body"))
+    return _with_results(latest, fields).drop("body")
 
 
 def listed_results(lines: DataFrame, responses: DataFrame) -> DataFrame:
@@ -44,6 +49,10 @@ def declared_field(name: str) -> Column:
     return json_values.typed(value, COMPANY[name].dataType).alias(name)
 
 
+def _tracked_state() -> Column:
+    return F.struct(*map(declared_field, TRACKED_FIELDS)).alias("state")
+
+
 def _free_name(name: str, taken: Iterable[str]) -> str:
     """Column names ignore case, JSON keys do not. A key that would clash gets underscores appended."""
     lowered = {other.lower() for other in taken}
@@ -60,7 +69,8 @@ def company_rows(results: DataFrame) -> DataFrame:
     """
     types = (BOOLEAN, LONG, DOUBLE)
     value = F.col("value")
-    fits = [F.bool_or(json_values.is_filled(value)) & ~F.bool_or(json_values.is_unfit(value, kind)) for kind in types]
+    filled = F.count_if(json_values.is_filled(value))
+    fits = [(filled > 0) & (F.count(json_values.typed(value, kind)) == filled) for kind in types]
     found = (
         results.select(F.explode("results"))
         .where(~F.col("key").isin(COMPANY.names))
@@ -81,7 +91,7 @@ def company_rows(results: DataFrame) -> DataFrame:
 def without_details(lines: DataFrame, responses: DataFrame) -> DataFrame:
     """The listed symbols that lack a usable response, with the ``attempts`` made and the ``last_attempt``."""
     asked = (
-        _with_results(responses)
+        _with_results(responses, ())
         .groupBy("symbol")
         .agg(F.count("*").alias("attempts"), F.max("fetched_at").alias("last_attempt"), F.count("results").alias("usable"))
     )
@@ -102,7 +112,7 @@ def field_union(responses: DataFrame) -> DataFrame:
 
 def changes(companies: DataFrame, responses: DataFrame) -> DataFrame:
     """The symbols that a rebuild would add, remove or change in a tracked field, with their fresh values."""
-    fresh = latest_results(responses).select("symbol", F.struct(*map(declared_field, TRACKED_FIELDS)).alias("state"))
+    fresh = latest_results(responses, TRACKED_FIELDS).select("symbol", _tracked_state())
     stored = companies.where("ticker IS NOT NULL").select("ticker", F.struct(*TRACKED_FIELDS))
     states = (
         fresh.withColumn("is_fresh", F.lit(True))
@@ -120,8 +130,8 @@ def changes(companies: DataFrame, responses: DataFrame) -> DataFrame:
 def versions(responses: DataFrame) -> DataFrame:
     """Each symbol's tracked fields as numbered versions, valid from one change to the next."""
     order = ["fetched_at", "response_id"]
-    state = F.struct(*map(declared_field, TRACKED_FIELDS)).alias("state")
-    states = in_even_chunks(usable_responses(responses).select("symbol", *order, state), "symbol", *order)
+    states = usable_responses(responses, TRACKED_FIELDS).select("symbol", *order, _tracked_state())
+    states = in_even_chunks(states, "symbol", *order)
     flagged = with_previous(states, ["symbol"], order, ["state"]).withColumn(
         "begins", F.expr("state IS DISTINCT FROM previous.state")
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketbars.feeds import OPTION, STOCK
+from marketbars.feeds import STOCK
 from marketbars.functions import option_symbols
 from marketbars.functions.black_scholes import implied_volatility
 from marketbars.functions.epoch import DAY_MS, utc_date
@@ -20,10 +20,8 @@ def _calls_and_puts(trades: DataFrame) -> DataFrame:
 
 def contracts_seen(live_frames: DataFrame) -> DataFrame:
     """Every symbol named on the option feed, decoded if it is valid. Each is decoded once, after counting."""
-    parsed = frames.with_messages(live_frames.where(F.col("feed") == OPTION.name)).where(frames.is_object_list())
     seen = (
-        parsed.select("received_at", F.explode(F.transform("messages", frames.contract_of)).alias("symbol"))
-        .where("symbol IS NOT NULL")
+        frames.contract_mentions(live_frames)
         .groupBy("symbol")
         .agg(F.count("*").alias("messages"), F.min("received_at").alias("first_seen"), F.max("received_at").alias("last_seen"))
         .withColumn("valid", option_symbols.is_contract("symbol"))

@@ -13,8 +13,8 @@ from marketbars.functions.epoch import (
     SECOND_MS,
     DateSpan,
     epoch_ms,
-    epoch_seconds,
     last_instant,
+    microseconds,
     period_start,
     utc_date,
 )
@@ -86,7 +86,7 @@ def outages(live_frames: DataFrame, max_silence_seconds: int = 120) -> DataFrame
     return (
         with_previous(slots, ["feed"], ["slot"], ["last_at"])
         .selectExpr("feed", "previous.last_at AS silent_from", "first_at AS silent_until")
-        .withColumn("silent_seconds", (epoch_seconds("silent_until") - epoch_seconds("silent_from")).cast("double"))
+        .withColumn("silent_seconds", microseconds(F.expr("silent_until - silent_from")) / 1e6)
         .where(F.col("silent_seconds") > max_silence_seconds)
     )
 

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketbars.functions.epoch import HOUR_MS, SECOND_MS, epoch_ms, period_start, utc_date, utc_time
+from marketbars.functions.epoch import HOUR_MS, epoch_ms, period_start, utc_date, utc_time
 from marketbars.plans.daily import priced_bars
 
 # HyperLogLog with 2 ** 14 registers has a standard error of 0.8%.
@@ -67,7 +67,7 @@ def heavy_contracts(trades: DataFrame, share: float = 0.002) -> DataFrame:
 
 def ingest_latency(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per live table, given by name, and hour: the greatest delay from event to storage, and its quantiles."""
-    delay = (F.expr("CAST(save_date - tdate AS decimal(18, 6))") * SECOND_MS).cast("long").alias("delay")
+    delay = F.expr("(save_date - tdate) DIV INTERVAL 1 MILLISECOND AS delay")
     hour = period_start(epoch_ms("tdate"), HOUR_MS).alias("event_hour")
     delays = (rows.select(F.lit(name).alias("source_table"), hour, delay) for name, rows in tables.items())
     return (

@@ -7,7 +7,7 @@ from marketbars.jobs.screening import LoadAudit
 from marketbars.schemas import TIMESTAMP
 from marketbars.sources import files
 from marketbars.sources.history import layout_for, open_history
-from marketbars.sources.readers import load, locate
+from marketbars.sources.readers import holds_parquet, load, locate
 from marketbars.sources.scratch import scratch_folder
 from marketbars.sources.table import Layout, Table
 
@@ -28,8 +28,18 @@ def empty_history(spark: SparkSession, data_dir: str, sized_like: str = "raw_bar
     return open_history(spark, scratch_folder(spark), layout)
 
 
-def history_copy(spark: SparkSession, data_dir: str, layout: Layout | None = None) -> Table:
-    """A compact, writable copy of the data folder's history."""
+def history_copy(spark: SparkSession, data_dir: str) -> Table:
+    """A writable copy of the data folder's history. Plain Parquet files are shared until a job rewrites them."""
+    location = locate(spark, data_dir, "stockdata_hist")
+    if Table.exists(spark, location) or not holds_parquet(spark, location):
+        return compact_history_copy(spark, data_dir)
+    history = empty_history(spark, data_dir, "stockdata_hist")
+    history.adopt(location)
+    return history
+
+
+def compact_history_copy(spark: SparkSession, data_dir: str, layout: Layout | None = None) -> Table:
+    """A writable copy of the data folder's history in ordered files of its own."""
     history = empty_history(spark, data_dir, "stockdata_hist")
     history.replace(load(spark, data_dir, "stockdata_hist"), layout=layout)
     return history

@@ -102,19 +102,6 @@ def queue_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def queue_republish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the three live tables into new queues, and describe the messages as written."""
+    """Replay the three live tables into new queues, and describe the messages."""
     queues = scratch_folder(spark)
-    described = (
-        republish(load(spark, data_dir, feed.table, spread=True), feed, queues)
-        .withColumn("fields", F.from_json("body", "map<string,string>"))
-        .selectExpr(
-            "queue_name",
-            f"fields.{feed.instrument} AS instrument",
-            f"bigint(fields.{feed.event_ms}) AS event_ms",
-            "body",
-            "size(fields) AS key_count",
-            "size(fields) - size(array_compact(map_values(fields))) AS null_keys",
-        )
-        for feed in FEEDS
-    )
-    return reduce(DataFrame.union, described)
+    return reduce(DataFrame.union, (republish(load(spark, data_dir, feed.table), feed, queues) for feed in FEEDS))

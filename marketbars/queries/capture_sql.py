@@ -127,13 +127,10 @@ _SQL_TYPES = {"string": "VARCHAR", "bigint": "BIGINT", "double": "DOUBLE", "time
 
 
 def _judged(queue: str, table: str, instrument: str, time: str, price: str, quantity: str) -> str:
-    unfit = " ".join(
-        f"WHEN {_is_unfit(column.name, _SQL_TYPES[column.dataType.simpleString()])} THEN 'bad_type:{column.name}'"
-        for column in TABLES[table]
-    )
+    unfit = " OR ".join(_is_unfit(column.name, _SQL_TYPES[column.dataType.simpleString()]) for column in TABLES[table])
     return f"""
         SELECT message_id, queue_name, body,
-               CASE WHEN json_type(m) IS DISTINCT FROM 'OBJECT' THEN 'malformed' {unfit}
+               CASE WHEN json_type(m) IS DISTINCT FROM 'OBJECT' THEN 'malformed' WHEN {unfit} THEN 'bad_type'
                     WHEN (m ->> '{time}') IS NULL THEN 'null_time' END AS reason,
                '{table}' AS target_table, m ->> '{instrument}' AS instrument,
                {json_value("m", time, "BIGINT")} AS event_ms, {json_value("m", price, "DOUBLE")} AS price,

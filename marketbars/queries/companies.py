@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketbars.functions import json_values
+from marketbars.functions.json_values import ANY_VALUE, parse, typed
 from marketbars.jobs import dimensions
 from marketbars.operators import universe
 from marketbars.plans import companies, listing
 from marketbars.queries._sandbox import new_table
-from marketbars.schemas import STRING
+from marketbars.schemas import STRING, struct
 from marketbars.sources.readers import load, locate, read_listing
 
 
@@ -22,7 +22,7 @@ def _details(spark: SparkSession, data_dir: str) -> DataFrame:
 def company_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the company table from the listing and the detail responses, and show its main columns."""
     built = dimensions.build_companies(_listing(spark, data_dir), _details(spark, data_dir), new_table(spark))
-    city = json_values.typed(json_values.parse("address", "variant", ".city"), STRING).alias("city")
+    city = typed(parse("address", struct(city=ANY_VALUE))["city"], STRING).alias("city")
     main = ["symbol", "ticker", "name", "active", "primary_exchange", "sic_code", "market_cap", "total_employees"]
     return built.select(*main, city, "address", "branding")
 

@@ -7,7 +7,7 @@ from marketbars.jobs import maintenance
 from marketbars.operators.ohlc import BAR_VALUES
 from marketbars.plans import coverage
 from marketbars.queries import VENDOR_SPAN
-from marketbars.queries._sandbox import for_display, history_copy, new_audit
+from marketbars.queries._sandbox import compact_history_copy, for_display, history_copy, new_audit
 from marketbars.schemas import STOCK_BAR
 from marketbars.sources.bulk_text import read_bulk_text, write_bulk_text
 from marketbars.sources.history import MONTHLY
@@ -41,7 +41,7 @@ def history_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def symbol_chunk_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history by month, and show which chunks and how many files hold each symbol."""
-    return coverage.placement(history_copy(spark, data_dir, MONTHLY).read())
+    return coverage.placement(compact_history_copy(spark, data_dir, MONTHLY).read())
 
 
 def universe_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

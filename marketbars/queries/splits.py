@@ -10,7 +10,7 @@ from marketbars.jobs import refresh
 from marketbars.jobs.screening import LOADED
 from marketbars.plans import splits
 from marketbars.queries import AS_OF, REGULAR_SPAN, SPLIT_WINDOW, VENDOR_SPAN
-from marketbars.queries._sandbox import for_display, history_copy, new_audit
+from marketbars.queries._sandbox import compact_history_copy, for_display, history_copy, new_audit
 from marketbars.sources.readers import load, load_stream
 from marketbars.sources.scratch import scratch_folder
 from marketbars.streaming.refresh import refresh_on_arrival
@@ -41,7 +41,7 @@ def split_refresh_in_place(
     spark: SparkSession, data_dir: str, window: DateSpan = IN_PLACE_WINDOW, span: DateSpan = VENDOR_SPAN
 ) -> DataFrame:
     """Refresh recently split symbols inside a compacted history, and report on each."""
-    history = history_copy(spark, data_dir)
+    history = compact_history_copy(spark, data_dir)
     return refresh.refresh_in_place(*_inputs(spark, data_dir), history, new_audit(spark), window, span)
 
 

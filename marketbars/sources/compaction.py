@@ -1,4 +1,4 @@
-"""Merging the folders that appends leave behind into few ordered files."""
+"""Merging the many files that appends leave behind into few ordered ones."""
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.sources import files
-from marketbars.sources.table import Table
+from marketbars.sources.table import ADOPTED, Folders, Table
 
-_HOLD = "compaction_held"
-# A partial compaction stops at a folder that is this many times larger than all newer ones together.
-_SIZE_STEP = 2
+_HOLD = "compaction held"
+_FILE_BYTES = 128 * 2**20
+# A folder below this size is always worth merging, and no task is started for less.
+_SMALL_BYTES = 2**20
 
 
 class RowsChangedError(RuntimeError):
@@ -20,40 +21,50 @@ class RowsChangedError(RuntimeError):
 
 def check_same_rows(before: DataFrame, after: DataFrame) -> None:
     """Raise unless both hold the same rows equally often, judged by count and by the sum of row hashes."""
-    row_hash = F.xxhash64(*before.columns).cast("decimal(20,0)").alias("row_hash")
+    row_hash = F.xxhash64(*before.columns).alias("row_hash")
     signed = before.select(F.lit(1).alias("sign"), row_hash).union(after.select(F.lit(-1), row_hash))
-    missing, hash_difference = signed.selectExpr("sum(sign)", "sum(sign * row_hash)").first()
-    if missing or hash_difference:
+    # Two 16-bit pieces of the hash, so that not even trillions of copies of one row overflow a sum.
+    pieces = ["sum(sign * (row_hash & 65535))", "sum(sign * shiftright(row_hash, 48))"]
+    missing, *differences = signed.selectExpr("sum(sign)", *pieces).first()
+    if missing or any(differences):
         raise RowsChangedError(f"the rewritten files differ from the original ones ({missing} rows fewer)")
 
 
-def _recent_folders(table: Table, part: str, folders: Sequence[str]) -> list[str]:
-    """The newest folders of similar size. Merging only these rewrites a row a logarithmic number of times."""
-    recent, recent_bytes = [], 0
-    for folder in reversed(folders):
-        folder_bytes = files.size(table.spark, table.path(part, folder))
-        if recent and folder_bytes > _SIZE_STEP * recent_bytes:
-            break
-        recent.append(folder)
-        recent_bytes += folder_bytes
-    return recent
+def _recent_folders(table: Table, part: str, folders: Sequence[str]) -> Sequence[str]:
+    """The newest folders, as far back as merging them at least doubles the largest.
+
+    Merging only these rewrites a row a logarithmic number of times.
+    """
+    sizes = [files.size(table.spark, table.path(part, folder)) for folder in folders]
+    for first in range(len(folders)):
+        if 2 * max(sizes[first:]) <= max(sum(sizes[first:]), _SMALL_BYTES):
+            return folders[first:]
+    return []
+
+
+def _due_folders(table: Table, recent_only: bool, min_folders: int) -> Folders:
+    held = table.version.folders
+    if ADOPTED in held and not recent_only:
+        return held
+    due = {part: folders for part, folders in held.items() if len(folders) >= min_folders}
+    if recent_only:
+        due = {part: _recent_folders(table, part, folders) for part, folders in due.items()}
+    return {part: folders for part, folders in due.items() if len(folders) >= min_folders}
 
 
 def compact(table: Table, recent_only: bool = False, min_folders: int = 2) -> list[str]:
-    """Merge every part that has ``min_folders`` folders or more, and return the merged parts.
+    """Merge every part that has ``min_folders`` folders or more, bring adopted files into the layout, and return
+    the parts that were rewritten.
 
-    ``recent_only`` leaves large old folders alone, which suits compaction in the course of a load. The new
-    files are compared with the old ones before they replace them. Nothing happens while compaction is held.
+    ``recent_only`` leaves large old folders and adopted files alone, which suits compaction in the course of a load.
+    The new files are compared with the old ones before they replace them. Nothing happens while compaction is held.
     """
-    if table.mark(_HOLD):
-        return []
-    old = {part: folders for part, folders in table.version.folders.items() if len(folders) >= min_folders}
-    if recent_only:
-        recent = {part: _recent_folders(table, part, folders) for part, folders in old.items()}
-        old = {part: folders for part, folders in recent.items() if len(folders) >= min_folders}
+    old = {} if table.mark(_HOLD) else _due_folders(table, recent_only, min_folders)
     if old:
+        stored_bytes = sum(files.size(table.spark, path) for path in table.paths(old))
+        cores = table.spark.sparkContext.defaultParallelism
         rows = table.read_folders(old)
-        new = table.stage(rows)
+        new = table.stage(rows, ranges=max(stored_bytes // _FILE_BYTES, min(stored_bytes // _SMALL_BYTES, cores), 1))
         check_same_rows(rows, table.read_folders(new))
         table.commit(added=new, removed=old)
     return sorted(old)

@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketbars.schemas import STOCK_BAR
 from marketbars.sources import files
-from marketbars.sources.compaction import check_same_rows
-from marketbars.sources.table import Layout, Marks, Table
+from marketbars.sources.table import ADOPTED, Layout, Marks, Table
 
 MIN_BUCKETS = 8
 MAX_BUCKETS = 1_024
@@ -39,16 +38,12 @@ def layout_for(stored_bytes: int) -> Layout:
 def open_history(spark: SparkSession, location: str, layout: Layout | None = None) -> Table:
     """The history at ``location``; an empty one with ``layout`` if there is none.
 
-    A folder of plain Parquet files is taken over: its rows are rewritten as the table's first version and
-    checked against the original files, which stay where they are.
+    A folder of plain Parquet files is adopted as it is. The first compaction moves its rows into the layout.
     """
     plain = not Table.exists(spark, location) and bool(files.children(spark, location))
     history = Table(spark, location, STOCK_BAR, layout or layout_for(files.size(spark, location) if plain else 0))
     if plain:
-        rows = spark.read.schema(STOCK_BAR).parquet(location).select(*STOCK_BAR.names)
-        written = history.stage(rows)
-        check_same_rows(rows, history.read_folders(written))
-        history.commit(added=written, marks={"taken_over": True})
+        history.adopt(location)
     return history
 
 
@@ -58,7 +53,7 @@ def parts_holding(history: Table, symbols: DataFrame, among: Iterable[str] | Non
     if "bucket" not in history.version.layout.parts:
         return parts
     buckets = {name.split("/")[1] for name in history.parts_for(symbols, levels=1)}
-    return [part for part in parts if part.split("/")[1] in buckets]
+    return [part for part in parts if (buckets if part == ADOPTED else part.split("/")[1] in buckets)]
 
 
 def read_symbols(history: Table, symbols: DataFrame) -> DataFrame:

@@ -5,15 +5,16 @@ commit of a stream covers all three. In memory a message is a row of ``queue_nam
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketbars.feeds import Feed
+from marketbars.schemas import STRING, struct
 from marketbars.sources import files
+from marketbars.sources.readers import read_stream
 
 QUARANTINE = "quarantine"
 UNKNOWN_KEYS = "unknown-keys"
 
-_SCHEMA = "body string, queue_name string"
-
 
 def queue_folder(queues: str, feed: Feed) -> str:
     """The folder of one feed below the common root ``queues``."""
@@ -27,14 +28,13 @@ def publish(messages: DataFrame, folder: str) -> None:
 
 def read_messages(spark: SparkSession, folder: str, queue_name: str) -> DataFrame:
     """All messages published to one queue so far. Reading removes nothing."""
-    messages = spark.read.schema(_SCHEMA).text(folder)
-    return messages.where(messages.queue_name == queue_name)
+    lines = spark.read.text(folder)
+    # A folder without messages has no partition column yet.
+    own = lines.where(F.col("queue_name") == queue_name) if "queue_name" in lines.columns else lines.limit(0)
+    return own.select(F.lit(queue_name).alias("queue_name"), F.col("value").alias("body"))
 
 
 def subscribe(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """The messages of a feed's folder as a stream, at most ``max_files`` files per batch."""
     files.make_folder(spark, folder)
-    reader = spark.readStream.schema(_SCHEMA)
-    if max_files is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.text(folder)
+    return read_stream(spark, folder, struct(body=STRING, queue_name=STRING), "text", max_files)

@@ -17,21 +17,21 @@ UNPARSED = "unparsed"
 _SPLIT_BYTES = 128 * 2**20
 
 
-def _holds_parquet(spark: SparkSession, location: str) -> bool:
-    """Judge by the name of the location or of its first file. Where there is no file yet, assume Parquet."""
+def holds_parquet(spark: SparkSession, location: str) -> bool:
+    """Whether the name of the location, or of its first file, says Parquet. With no file yet it is assumed."""
     if location.rstrip("/").endswith(".parquet"):
         return True
     if files.is_file(spark, location):
         return False
     names = files.children(spark, location)
-    return not names or _holds_parquet(spark, f"{location}/{names[0]}")
+    return not names or holds_parquet(spark, f"{location}/{names[0]}")
 
 
 def read(spark: SparkSession, location: str, schema: StructType, keep_unparsed: bool = False) -> DataFrame:
     """The rows at a location. Keys that a JSON line lacks give null, and keys beyond ``schema`` are ignored."""
-    if not files.is_file(spark, location) and Table.exists(spark, location):
+    if Table.exists(spark, location):
         return Table(spark, location).read().select(*schema.names)
-    if _holds_parquet(spark, location):
+    if holds_parquet(spark, location):
         return spark.read.schema(schema).parquet(location).select(*schema.names)
     schema = struct(schema, **{UNPARSED: STRING}) if keep_unparsed else schema
     return spark.read.json(location, schema, columnNameOfCorruptRecord=UNPARSED).select(*schema.names)
@@ -39,7 +39,7 @@ def read(spark: SparkSession, location: str, schema: StructType, keep_unparsed:
 
 def read_listing(spark: SparkSession, location: str) -> DataFrame:
     """The numbered lines of a listing: one pipe-separated text file, or its lines stored as a table."""
-    if _holds_parquet(spark, location):
+    if holds_parquet(spark, location):
         return read(spark, location, LISTING_LINE)
     if not files.is_file(spark, location):
         raise ValueError(f"a listing in text form must be a single file: {location}")
@@ -80,7 +80,7 @@ def load(spark: SparkSession, data_dir: str, table: str, spread: bool = False) -
 def load_stream(spark: SparkSession, data_dir: str, table: str, spread: bool = False) -> DataFrame:
     """A table of a data folder as a stream; see ``load``."""
     location = locate(spark, data_dir, table)
-    rows = read_stream(spark, location, TABLES[table], "parquet" if _holds_parquet(spark, location) else "json")
+    rows = read_stream(spark, location, TABLES[table], "parquet" if holds_parquet(spark, location) else "json")
     return _spread(rows, location) if spread else rows
 
 

@@ -11,6 +11,7 @@ import json
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,9 @@ from marketbars.sources import files
 Marks = Mapping[str, object]
 Folders = Mapping[str, Sequence[str]]
 
+# The part that holds files taken over from elsewhere. They follow no layout, so any row may lie in them.
+ADOPTED = "adopted"
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer changed what this write was based on. The table is unharmed; run the job again."""
@@ -44,9 +48,16 @@ class Version:
     folders: Folders = field(default_factory=dict)
     marks: Marks = field(default_factory=dict)
 
+    def folders_of(self, parts: Iterable[str] | None) -> Folders:
+        """The folders that can hold rows of some parts, or all folders."""
+        if parts is None:
+            return self.folders
+        parts = list(parts)
+        return {part: self.folders.get(part, []) for part in [*parts, ADOPTED]} if parts else {}
+
     def to_json(self) -> str:
         """The content of the version's file."""
-        return json.dumps({**vars(self), "schema": self.schema.jsonValue(), "layout": asdict(self.layout)})
+        return json.dumps({**vars(self), "schema": self.schema.toNullable().jsonValue(), "layout": asdict(self.layout)})
 
     @classmethod
     def from_json(cls, text: str) -> Version:
@@ -86,31 +97,32 @@ class Table:
 
     def read(self, parts: Iterable[str] | None = None) -> DataFrame:
         """All rows, or those of some parts. The DataFrame is not affected by later writes."""
-        return self.read_folders(self.folders_of(parts))
+        return self.read_folders(self.version.folders_of(parts))
 
     def read_added_since(self, earlier: Version) -> DataFrame:
         """The rows in the folders that an earlier version did not have."""
         folders = self.version.folders.items()
         return self.read_folders({part: sorted({*names} - {*earlier.folders.get(part, [])}) for part, names in folders})
 
-    def folders_of(self, parts: Iterable[str] | None) -> Folders:
-        """The current folders of some parts, or of all."""
-        held = self.version.folders
-        return held if parts is None else {part: held.get(part, []) for part in parts}
-
     def read_folders(self, folders: Folders) -> DataFrame:
         """The rows in the given folders, committed or not."""
         if self.version.schema is None:
             raise FileNotFoundError(f"no table at {self.location}")
-        paths = [self.path(part, folder) for part, names in folders.items() for folder in names]
-        if not paths:
+        own = self.paths({part: names for part, names in folders.items() if part != ADOPTED})
+        groups = [paths for paths in (own, folders.get(ADOPTED)) if paths]
+        if not groups:
             nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in self.version.schema]
             return self.spark.range(1).select(*nulls).limit(0)
-        return self.spark.read.schema(self.version.schema).parquet(*paths)
+        reader = self.spark.read.schema(self.version.schema)
+        return reduce(DataFrame.union, (reader.parquet(*paths).to(self.version.schema) for paths in groups))
 
     def path(self, part: str, folder: str) -> str:
         """Where one write keeps the files of one part."""
-        return f"{self.location}/_data/{folder}{part}"
+        return folder if part == ADOPTED else f"{self.location}/_data/{folder}{part}"
+
+    def paths(self, folders: Folders) -> list[str]:
+        """The paths of all given folders."""
+        return [self.path(part, name) for part, names in folders.items() for name in names]
 
     def parts_for(self, rows: DataFrame, levels: int | None = None) -> list[str]:
         """The parts that ``rows`` fall into, or their names up to the first ``levels`` levels of the layout."""
@@ -118,13 +130,17 @@ class Table:
         name = F.concat(*(F.concat(F.lit(f"/{level}="), F.expr(sql).cast("string")) for level, sql in expressions))
         return [row.part for row in rows.select(name.alias("part")).distinct().collect()]
 
+    def adopt(self, location: str) -> None:
+        """Add the rows of existing Parquet files without copying them. The files are only ever read."""
+        self.commit(added={ADOPTED: [files.absolute(self.spark, location)]}, removed={ADOPTED: []})
+
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Add rows, binding columns by name."""
         written = self.stage(self.read([]).unionByName(rows) if self.version.schema else rows)
         self.commit(added=written, marks=marks, schema=self.version.schema or rows.schema)
 
     def replace(self, rows: DataFrame, marks: Marks | None = None, layout: Layout | None = None) -> DataFrame:
-        """Replace the whole table, with its schema and its marks, and return it as written."""
+        """Replace all rows, the schema, the marks and, if one is given, the layout. Returns the table as written."""
         layout = layout or self.version.layout
         written = self.stage(rows, layout)
         try:
@@ -137,19 +153,24 @@ class Table:
         self, parts: Iterable[str] | None, change: Callable[[DataFrame], DataFrame], marks: Marks | None = None
     ) -> None:
         """Replace the rows of some parts, or of all, by ``change`` of them. Other parts are not even read."""
-        old = self.folders_of(parts)
+        old = self.version.folders_of(parts)
         written = self.stage(self.read([]).unionByName(change(self.read_folders(old))))
         self.commit(added=written, removed=old, marks=marks)
 
-    def stage(self, rows: DataFrame, layout: Layout | None = None) -> Folders:
+    def stage(self, rows: DataFrame, layout: Layout | None = None, ranges: int | None = None) -> Folders:
         """Write rows as compressed, ordered files that no reader sees until they are committed.
 
-        Rebalancing, unlike repartitioning, spreads a large part over many tasks and files.
+        A large part is spread over many tasks and files. Given a number of ``ranges``, the files also do not
+        overlap in their order, at the cost of reading ``rows`` twice.
         """
         layout = layout or self.version.layout
         folder = uuid.uuid4().hex
         arranged = rows.withColumns({level: F.expr(sql) for level, sql in layout.parts.items()})
-        arranged = arranged.hint("rebalance", *layout.parts)
+        if ranges:
+            # The input partition comes last, to cut even through a mass of identical rows.
+            arranged = arranged.repartitionByRange(ranges, *layout.parts, *layout.order, F.spark_partition_id())
+        else:
+            arranged = arranged.hint("rebalance", *layout.parts)
         if layout.order:
             arranged = arranged.sortWithinPartitions(*layout.parts, *layout.order)
         arranged.write.partitionBy(*layout.parts).parquet(self.path("", folder), compression="zstd")
@@ -193,8 +214,7 @@ class Table:
             raise ValueError("the current version is always kept")
 
         def paths(numbers: Sequence[int]) -> set[str]:
-            held = (self._load(number).folders for number in numbers)
-            return {self.path(part, name) for folders in held for part, names in folders.items() for name in names}
+            return {path for number in numbers for path in self.paths({**self._load(number).folders, ADOPTED: []})}
 
         numbers = self._version_numbers()
         return sorted(paths(numbers[:-keep_versions]) - paths(numbers[-keep_versions:]))

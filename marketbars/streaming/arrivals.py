@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from marketbars.feeds import Feed
 from marketbars.functions import ColumnOrName
-from marketbars.functions.epoch import CALENDAR, MINUTE_MS, SECOND_MS, epoch_ms, epoch_seconds
+from marketbars.functions.epoch import CALENDAR, MINUTE_MS, SECOND_MS, epoch_ms, epoch_us
 from marketbars.sources import files
 from marketbars.streaming.runtime import Streams
 
@@ -49,8 +49,9 @@ class Arrivals:
 
     def _is_on_time(self) -> Column:
         """A row whose times are missing or fit no calendar is not on time either."""
-        delay_ms = epoch_seconds("save_date") * SECOND_MS - F.col(self.feed.event_ms)
-        return ((delay_ms <= self.max_delay_ms) & CALENDAR.holds(self.feed.event_ms)).eqNullSafe(True)
+        event_ms = F.col(self.feed.event_ms)
+        deadline_us = F.when(CALENDAR.holds(event_ms), (event_ms + self.max_delay_ms) * 1_000)
+        return (epoch_us("save_date") <= deadline_us).eqNullSafe(True)
 
     def on_time(self, streams: Streams, late_folder: str) -> DataFrame:
         """The rows that came on time. The others are appended to a table below ``late_folder``."""

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from marketbars.feeds import STOCK
 from marketbars.functions.epoch import DAY_MS, MINUTE_MS, last_instant, period_start
 from marketbars.operators import ohlc
+from marketbars.operators.lookup import join_lookup
 from marketbars.operators.universe import symbol_profiles
 from marketbars.operators.versions import BAR_KEY, greatest_per_key, live_ranking
 from marketbars.schemas import DOUBLE, LONG, STRING, struct
 from marketbars.sources.compaction import compact
-from marketbars.sources.scratch import materialize
 from marketbars.sources.table import Table
 from marketbars.streaming.arrivals import EVENT_TIME, Arrivals
 from marketbars.streaming.runtime import Batch, FileSink, Streams
@@ -40,10 +40,10 @@ def track_industry_volume(
 ) -> FileSink:
     """Append the active symbols' volume per industry and sliding window to a Parquet folder.
 
-    Industries are looked up as of the job's start, in a scratch table that Spark broadcasts if its size allows.
+    Industries are looked up as of the job's start.
     """
-    industries = materialize(symbol_profiles(companies).where("active").drop("active"))
-    traded = bars.on_time(streams, late).where("tick_volume > 0").join(industries, "symbol")
+    industries = symbol_profiles(companies).where("active").drop("active")
+    traded = join_lookup(bars.on_time(streams, late).where("tick_volume > 0"), industries, "symbol")
     volumes = (
         bars.watermarked(traded.select("sic_code", "time_end", "tick_volume"), last_instant())
         .groupBy("sic_code", F.window(EVENT_TIME, f"{window_ms} milliseconds", f"{slide_ms} milliseconds"))

@@ -16,26 +16,25 @@ REJECTED_FRAME = struct(FRAME, outcome=STRING)
 DRIFT = struct(feed=STRING, field_name=STRING, messages=LONG, frames=LONG, first_seen=TIMESTAMP, last_seen=TIMESTAMP)
 
 
-def _to_queue(queue_name: str, body: Column | None = None, message: Column | None = None) -> Column:
-    return F.struct(F.lit(queue_name).alias("queue_name"), F.lit(body).alias("body"), F.lit(message).alias("message"))
+def _to_queue(queue_name: str, body: Column | None = None, record: Column | None = None) -> Column:
+    return F.struct(F.lit(queue_name).alias("queue_name"), F.lit(body).alias("body"), F.lit(record).alias("record"))
 
 
 def outgoing_messages(live_frames: DataFrame, feed: Feed) -> DataFrame:
-    """Everything that a feed's frames give, from one parse of each, as ``queue_name`` and ``body``.
+    """Everything that a feed's frames give, from one pass over them, as ``queue_name`` and ``body``.
 
     An accepted frame gives its rows, a rejected one itself with the reason, and either a notice of unknown keys.
     """
     origin = ["frame_id", "feed", F.col("received_at").cast("string").alias("received_at")]
     rejection = F.array(_to_queue(QUARANTINE, json_object([*origin, "raw", "outcome"])))
-    rows = F.transform(frames.accepted_messages(), lambda message: _to_queue(feed.queue, message=message))
+    rows = F.transform(frames.accepted_records(), lambda record: _to_queue(feed.queue, record=record))
     notices = F.transform(
         F.array_distinct(frames.unknown_keys(feed)),
         lambda name: _to_queue(UNKNOWN_KEYS, json_object([*origin, name.alias("field_name")])),
     )
     everything = F.flatten(F.array_compact(F.array(rows, F.when(frames.is_rejected(), rejection), notices)))
-    row_body = json_object(frames.row_columns(F.col("message"), feed))
-    outgoing = frames.classify(live_frames, feed).select(F.inline(everything))
-    return outgoing.select("queue_name", F.coalesce("body", row_body).alias("body"))
+    outgoing = frames.with_table_columns(frames.classify(live_frames, feed).select(F.inline(everything)), feed)
+    return outgoing.select("queue_name", F.coalesce("body", json_object(feed.schema.names)).alias("body"))
 
 
 def capture(streams: Streams, live_frames: DataFrame, feed: Feed, queues: str) -> None:

@@ -17,7 +17,7 @@ from marketbars.streaming.arrivals import Arrivals, read_heartbeats, send_heartb
 from marketbars.streaming.runtime import FileSink, Streams
 
 # Stored bytes per core and batch. State is only evicted between batches, so this is what bounds it.
-_BATCH_BYTES_PER_CORE = 8 * 2**20
+_BATCH_BYTES_PER_CORE = 32 * 2**20
 _END_OF_TIME_MS = start_ms(CALENDAR.last) + 2 * DAY_MS
 
 
@@ -29,7 +29,7 @@ def _deliveries(spark: SparkSession, data_dir: str, feeds: Sequence[Feed], count
     cuts = arrivals.approxQuantile("saved_ms", [number / count for number in range(1, count)], 0.1 / count)
     slice_no = F.size(F.filter(F.lit(cuts).cast("array<bigint>"), lambda cut: cut < F.col("saved_ms")))
     for feed, table in zip(feeds, tables, strict=True):
-        sliced = table.withColumn("slice", slice_no).drop("saved_ms").hint("rebalance", "slice")
+        sliced = table.withColumn("slice", slice_no).drop("saved_ms")
         sliced.write.partitionBy("slice").parquet(f"{folder}/waiting/{feed.table}")
         files.make_folder(spark, f"{folder}/{feed.table}")
     for number in range(count):
