@@ -4,6 +4,7 @@ import math
 import os
 from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -53,6 +54,14 @@ def write_folder(folder: os.PathLike | str, **tables: Iterable[dict]) -> str:
     return str(folder)
 
 
+def forget_last_commit(checkpoints: Path) -> None:
+    """Make every stream look as if it had crashed after writing its last batch, but before recording that."""
+    for commits in checkpoints.glob("*/commits"):
+        last = max(int(path.name) for path in commits.glob("[0-9]*"))
+        (commits / str(last)).unlink()
+        (commits / f".{last}.crc").unlink(missing_ok=True)
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """The result of DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
