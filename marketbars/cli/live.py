@@ -15,6 +15,7 @@ from marketbars.sources.history import open_history
 from marketbars.sources.queues import queue_folder, subscribe
 from marketbars.sources.readers import load, locate, read_stream
 from marketbars.streaming import bars, capture, listener, trades, upserts
+from marketbars.streaming.archive import archive
 from marketbars.streaming.arrivals import Arrivals, read_heartbeats, send_heartbeat
 from marketbars.streaming.refresh import refresh_on_arrival
 from marketbars.streaming.runtime import Streams
@@ -96,6 +97,14 @@ def latest_prices(spark: SparkSession, args: Namespace) -> None:
         upserts.store_latest_prices(streams, {feed: _stored(spark, args, feed) for feed in FEEDS}, args.output)
 
 
+@command(f"data output {_STREAM}")
+def archive_live(spark: SparkSession, args: Namespace) -> None:
+    """Copy the new rows of the live tables into a data folder of compact, ordered files."""
+    with _streams(args) as streams:
+        for feed in FEEDS:
+            archive(streams, _stored(spark, args, feed), feed, args.output)
+
+
 @command(f"data output late heartbeats {_STREAM}", job={"choices": _WINDOWED})
 def derive(spark: SparkSession, args: Namespace) -> None:
     """Derive a table from the live tables as their rows arrive."""

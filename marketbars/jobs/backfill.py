@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.functions.epoch import DateSpan, to_milliseconds
-from marketbars.jobs.screening import LoadAudit, bars_of, screen
+from marketbars.jobs.screening import LoadAudit, bars_of, screen, screen_span
 from marketbars.operators.universe import active_symbols, numbered, starting_at
 from marketbars.operators.vendor_bars import history_rows, requested
 from marketbars.plans.loads import COMPACT_EVERY, DATE_RANGES, payload_report
@@ -15,6 +15,8 @@ from marketbars.sources.compaction import compact
 from marketbars.sources.scratch import materialize
 from marketbars.sources.table import Layout, Marks, Table
 
+NEW_LISTINGS = "new listings"
+
 # In the course of a load, a part is compacted once this many appends of similar size have piled up in it.
 _APPENDS_PER_MERGE = 4
 
@@ -29,12 +31,17 @@ def validate_payloads(bars: DataFrame, sound_folder: str, quarantine_folder: str
 
 
 def full_reload(
-    bars: DataFrame, companies: DataFrame, history: Table, audit: LoadAudit, span: DateSpan, layout: Layout | None = None
+    bars: DataFrame,
+    companies: DataFrame,
+    history: Table,
+    audit: LoadAudit,
+    span: DateSpan,
+    layout: Layout | None = None,
 ) -> DataFrame:
     """Replace the whole history by the active symbols' bars of ``span``. Readers see the old one until the end."""
     load = f"full reload {span}"
     symbols = active_symbols(companies)
-    screened = screen(load, materialize(bars_of(requested(bars, span), symbols)), symbols, audit)
+    screened = screen_span(load, bars, symbols, audit, span)
     history.replace(history_rows(screened.bars), layout=layout)
     audit.log(load, screened.outcomes)
     return screened.outcomes
@@ -44,10 +51,10 @@ def backfill_new_listings(
     bars: DataFrame, companies: DataFrame, history: Table, audit: LoadAudit, span: DateSpan, marks: Marks | None = None
 ) -> DataFrame:
     """Append the bars of the active symbols that have no history yet. A second run finds none to append."""
-    load = f"new listings {span}"
+    load = f"{NEW_LISTINGS} {span}"
     stored = history.read().select("symbol").distinct()
     symbols = materialize(active_symbols(companies).join(stored, "symbol", "left_anti"))
-    screened = screen(load, materialize(bars_of(requested(bars, span), symbols)), symbols, audit)
+    screened = screen_span(load, bars, symbols, audit, span)
     history.append(history_rows(screened.bars), marks)
     audit.log(load, screened.outcomes)
     return screened.outcomes
@@ -105,8 +112,8 @@ def ranged_backfill(
     ranges = dict(enumerate(span.cut(date_ranges), start=1))
     pending = [number for number in ranges if number > history.mark(load, 0)]
     time_ms = to_milliseconds("t")
-    range_no = F.coalesce(*(F.when(ranges[number].holds(time_ms), number) for number in pending), F.lit(None).cast("int"))
-    wanted = bars.withColumn("range_no", range_no).where(F.isnotnull("range_no") | F.isnull(time_ms))
+    range_no = F.coalesce(*(F.when(dates.holds(time_ms), number) for number, dates in ranges.items()))
+    wanted = bars.withColumn("range_no", range_no).where(F.col("range_no").isin(pending) | F.isnull(time_ms))
     symbols = active_symbols(companies)
     units = symbols.withColumn("range_no", F.explode(F.lit(pending).cast("array<int>")))
     undatable = F.when(F.isnull("range_no"), "undatable")

@@ -7,7 +7,7 @@ from marketbars.functions.epoch import MINUTE_MS, DateSpan, utc_time
 from marketbars.jobs.screening import LoadAudit
 from marketbars.operators.ohlc import PRICES
 from marketbars.operators.vendor_bars import defect, history_rows, is_usable, latest_revisions, load_time
-from marketbars.operators.versions import BAR_KEY, current_history, latest_saved_values
+from marketbars.operators.versions import BAR_KEY, current_history
 from marketbars.plans.bars import minute_bars
 from marketbars.schemas import STOCK_BAR
 from marketbars.sources.compaction import compact
@@ -37,7 +37,7 @@ def deduplicate(history: Table) -> DataFrame:
     """
     counts = F.count("*").alias("copies"), F.count_distinct("save_date").alias("loads")
     repeated = history.read().groupBy(*BAR_KEY).agg(*counts).where("copies > 1")
-    history.rewrite(None, current_history)
+    history.rewrite(current_history)
     kept = history.read().join(repeated, BAR_KEY, "left").fillna(1, ["copies", "loads"])
     return kept.select(*STOCK_BAR.names, "copies", "loads")
 

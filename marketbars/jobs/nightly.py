@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.functions.epoch import DateSpan, utc_date
-from marketbars.jobs.backfill import backfill_new_listings
+from marketbars.jobs.backfill import NEW_LISTINGS, backfill_new_listings
 from marketbars.jobs.dimensions import build_companies
-from marketbars.jobs.refresh import refresh_split_symbols
+from marketbars.jobs.refresh import SPLIT_REFRESH, refresh_split_symbols
 from marketbars.jobs.screening import LoadAudit
 from marketbars.operators.universe import symbol_profiles
 from marketbars.sources.compaction import compact, compaction_held
@@ -49,7 +49,7 @@ def after_close(
 
 def _summary(companies: DataFrame, history: DataFrame, log: DataFrame, window: DateSpan, span: DateSpan) -> DataFrame:
     """Per listed or stored symbol: whether it is active, its outcome in either load, and its history afterwards."""
-    loads = {"split_refresh": f"split refresh {window}", "new_listing": f"new listings {span}"}
+    loads = {"split_refresh": f"{SPLIT_REFRESH} {window}", "new_listing": f"{NEW_LISTINGS} {span}"}
     latest = [F.max_by("outcome", F.when(log.load == load, log.logged_at)).alias(name) for name, load in loads.items()]
     outcomes = log.where(log.load.isin(*loads.values())).groupBy("symbol").agg(*latest)
     stored = history.groupBy("symbol").agg(
@@ -57,5 +57,5 @@ def _summary(companies: DataFrame, history: DataFrame, log: DataFrame, window: D
         utc_date(F.min("time_end")).alias("first_date"),
         utc_date(F.max("time_end")).alias("last_date"),
     )
-    known = symbol_profiles(companies).select("symbol", "active")
-    return known.join(outcomes, "symbol", "left").join(stored, "symbol", "full").fillna({"active": False, "history_rows": 0})
+    known = symbol_profiles(companies).select("symbol", "active").join(outcomes, "symbol", "left")
+    return known.join(stored, "symbol", "full").fillna({"active": False, "history_rows": 0})

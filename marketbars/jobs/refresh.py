@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.functions.epoch import DateSpan
-from marketbars.jobs.screening import LOADED, LoadAudit, bars_of, screen
-from marketbars.operators.vendor_bars import history_rows, requested
+from marketbars.jobs.screening import LOADED, LoadAudit, screen_span
+from marketbars.operators.vendor_bars import history_rows
 from marketbars.plans.splits import dated, due_symbols
 from marketbars.sources.compaction import compact, compaction_held
 from marketbars.sources.history import parts_holding, replace_symbols
 from marketbars.sources.scratch import materialize
 from marketbars.sources.table import Marks, Table
 
+SPLIT_REFRESH = "split refresh"
+
 
 def refresh_split_symbols(
     splits: DataFrame,
@@ -28,10 +30,10 @@ def refresh_split_symbols(
     A symbol without bars, or with a defective one, keeps its old rows. All others change in a single commit, and
     only their buckets are rewritten. Returns the outcome per symbol that was due.
     """
-    load = f"split refresh {window}"
+    load = f"{SPLIT_REFRESH} {window}"
     audit.quarantine_splits(load, dated(splits).where("split_date IS NULL").withColumn("reason", F.lit("invalid_date")))
     due = materialize(due_symbols(splits, companies, window))
-    screened = screen(load, materialize(bars_of(requested(bars, span), due.select("symbol"))), due, audit)
+    screened = screen_span(load, bars, due, audit, span)
     replace_symbols(history, screened.symbols, history_rows(screened.bars), marks)
     audit.log(load, screened.outcomes)
     return screened.outcomes
@@ -56,9 +58,9 @@ def refresh_in_place(
     compact(history, recent_only=True)
 
     parts = parts_holding(history, outcomes, among={*before.folders, *history.version.folders})
-    old_rows = history.read_folders(before.folders_of(parts))
+    old_rows, new_rows = history.read_folders(before.folders_of(parts)), history.read(parts)
     old = old_rows.groupBy("symbol").agg(F.count("*").alias("rows_before"))
-    new = history.read(parts).groupBy("symbol").agg(F.count("*").alias("rows_after"), F.sum("tick_volume").alias("volume_after"))
+    new = new_rows.groupBy("symbol").agg(F.count("*").alias("rows_after"), F.sum("tick_volume").alias("volume_after"))
     return (
         outcomes.select("symbol", "split_rows", "outcome")
         .replace(LOADED, "refreshed", "outcome")

@@ -8,8 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketbars.functions.epoch import DateSpan
 from marketbars.operators.hints import skew_safe
-from marketbars.operators.vendor_bars import defect, load_time
+from marketbars.operators.vendor_bars import defect, load_time, requested
 from marketbars.schemas import LONG, SPLIT, STRING, TIMESTAMP, VENDOR_BAR, struct
 from marketbars.sources.readers import UNPARSED
 from marketbars.sources.scratch import materialize
@@ -90,3 +91,8 @@ def screen(load: str, bars: DataFrame, units: DataFrame, audit: LoadAudit, stray
     reasons = [F.when(F.isnull("symbol"), "no_symbol"), F.lit(stray), defect(), F.lit("symbol_dropped")]
     audit.quarantine_bars(load, bars.join(loadable, keys, "left_anti").withColumn("reason", F.coalesce(*reasons)))
     return Screened(outcomes, bars.join(loadable, keys, "left_semi"))
+
+
+def screen_span(load: str, bars: DataFrame, symbols: DataFrame, audit: LoadAudit, span: DateSpan) -> Screened:
+    """Screen the bars that distinct ``symbols`` have in a span, going through the landed ``bars`` only once."""
+    return screen(load, materialize(bars_of(requested(bars, span), symbols.select("symbol"))), symbols, audit)

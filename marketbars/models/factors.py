@@ -41,7 +41,8 @@ def _row_matrix(returns: DataFrame, calendar: DataFrame, dates: int) -> RowMatri
                     array_repeat(0D, point.place - coalesce(get(points, i - 1).place, -1) - 1), point.daily_return)))"""
     dense = F.expr(f"concat({padded}, array_repeat(0D, {dates - 1} - element_at(points, -1).place))")
     rows = returns.join(F.broadcast(calendar), "trade_date").groupBy("symbol").agg(points.alias("points"))
-    return RowMatrix(MLUtils.convertVectorColumnsFromML(rows.select(array_to_vector(dense).alias("row"))), numCols=dates)
+    vectors = MLUtils.convertVectorColumnsFromML(rows.select(array_to_vector(dense).alias("row")))
+    return RowMatrix(vectors, numCols=dates)
 
 
 def _leading_directions(matrix: RowMatrix, count: int, max_direct_dates: int) -> np.ndarray:
@@ -75,4 +76,5 @@ def fit_factors(
         )
     )
     explained = "least(aggregate(loadings, 0D, (sum, loading) -> sum + loading * loading), total_square)"
-    return FactorModel(factors, loadings.withColumn("explained_share", F.expr(f"try_divide({explained}, total_square)")))
+    share = F.expr(f"try_divide({explained}, total_square)")
+    return FactorModel(factors, loadings.withColumn("explained_share", share))

@@ -48,8 +48,8 @@ def forecast_volume(history: DataFrame, forecast_from: date) -> DataFrame:
     training, wanted = days.where(days.trade_date < forecast_from), days.where(days.trade_date >= forecast_from)
     rows, spread = training.agg(F.count("*"), F.max("log_volume") - F.min("log_volume")).first()
     if rows >= _MIN_TRAINING_ROWS and spread > 0:
-        regression = LinearRegression(labelCol="log_volume", predictionCol="predicted", solver="normal", regParam=_RIDGE)
-        forecasts = regression.fit(training).transform(wanted)
+        learner = LinearRegression(labelCol="log_volume", predictionCol="predicted", solver="normal", regParam=_RIDGE)
+        forecasts = learner.fit(training).transform(wanted)
     else:
         forecasts = wanted.withColumn("predicted", F.element_at("means", -1))
     return forecasts.selectExpr("symbol", "trade_date", "log_volume", "means[0] AS previous_log_volume", "predicted")
@@ -69,7 +69,8 @@ def forecast_large_moves(history: DataFrame, forecast_from: date, threshold: flo
         .withColumn("pause", F.datediff("trade_date", F.lag("trade_date").over(_by_day())))
         .where("daily_return IS NOT NULL")
         .withColumn("large_move", F.abs("daily_return") > threshold)
-        .withColumns({"past_rate": past_rate, "earlier_days": earlier_days, "inputs": F.array(*moves, past_rate, F.log("pause"))})
+        .withColumns({"past_rate": past_rate, "earlier_days": earlier_days})
+        .withColumn("inputs", F.array(*moves, "past_rate", F.log("pause")))
         .where(F.col("earlier_days") >= MIN_EARLIER_DAYS)
     ).withColumns({"features": array_to_vector("inputs"), "label": F.col("large_move").cast("double")})
     training, wanted = days.where(days.trade_date < forecast_from), days.where(days.trade_date >= forecast_from)

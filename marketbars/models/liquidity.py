@@ -36,8 +36,10 @@ def _fit(points: DataFrame, tiers: int, distinct_points: int) -> KMeansModel:
 def liquidity_tiers(history: DataFrame, tiers: int = 4) -> DataFrame:
     """Each traded symbol with its bars, mean volume and mean close, and its ``cluster_no``; 0 is the least active."""
     traded = priced_bars(history).where("tick_volume > 0")
-    measures = F.count("*").alias("bars"), F.avg("tick_volume").alias("mean_volume"), F.avg("tick_close").alias("mean_close")
-    symbols = _with_points(checkpoint(traded.groupBy("symbol").agg(*measures)))
+    measured = traded.groupBy("symbol").agg(
+        F.count("*").alias("bars"), F.avg("tick_volume").alias("mean_volume"), F.avg("tick_close").alias("mean_close")
+    )
+    symbols = _with_points(checkpoint(measured))
     points = checkpoint(symbols.groupBy("features").count())
     distinct_points = points.count()
     if distinct_points < 2:

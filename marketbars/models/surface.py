@@ -16,58 +16,78 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.functions.epoch import utc_date
+from marketbars.operators.lookup import join_lookup
+from marketbars.sources.scratch import materialize
 
 TERMS = {"level": "1D", "skew": "k", "smile": "k * k", "term": "r", "term_skew": "k * r"}
-# Pulls all terms but the level toward 0, so that a day with few trades gets a flat surface and not a wild one.
-_RIDGE = 1e-6
 
+_SURFACE = ["underlying_symbol", "trade_date"]
+# How far trades are assumed to scatter around a surface, until there are clearly more of them than terms.
+_USUAL_SCATTER = 0.05
+# A trade this close to the first fit is never treated as an outlier.
+_MIN_SCATTER = 0.01
 
-def _solve(gram: pa.Array, moments: pa.Array) -> pa.Array:
-    """Per row: the coefficients, followed by the part of the mean square volatility that they explain."""
-    size = len(TERMS)
+
+def _solve(gram: pa.Array, moments: pa.Array, mean_square: pa.Array, trades: pa.Array) -> pa.Array:
+    """Per row: the coefficients, followed by the root mean square error.
+
+    All terms but the level are pulled toward 0, the more so the fewer and noisier the trades are, so that a thin
+    day gets a flat surface and not a wild one.
+    """
+    size, count = len(TERMS), trades.to_numpy()[:, None, None]
     rows, columns = np.triu_indices(size)
     matrices = np.empty((len(gram), size, size))
     matrices[:, rows, columns] = matrices[:, columns, rows] = gram.flatten().to_numpy().reshape(-1, len(rows))
     targets = moments.flatten().to_numpy().reshape(-1, size, 1)
-    fitted = np.linalg.solve(matrices + np.diag([0] + [_RIDGE] * (size - 1)), targets)
-    explained = fitted.mT @ (2 * targets - matrices @ fitted)
-    return pa.array(list(np.concatenate([fitted, explained], axis=1)[:, :, 0]), pa.list_(pa.float64()))
+    error = 0
+    for _ in range(2):
+        noise = (count * error + size * _USUAL_SCATTER**2) / (count + size)
+        fitted = np.linalg.solve(matrices + noise / count * np.diag([0] + [1] * (size - 1)), targets)
+        error = np.maximum(mean_square.to_numpy()[:, None, None] - fitted.mT @ (2 * targets - matrices @ fitted), 0)
+    return pa.array(list(np.concatenate([fitted, np.sqrt(error)], axis=1)[:, :, 0]), pa.list_(pa.float64()))
 
 
-def fit_surfaces(priced_trades: DataFrame) -> DataFrame:
-    """Per underlying and day: the coefficients, the weighted error, and the range of trades they were fitted on.
-
-    ``priced_trades`` need ``spot``, ``years_left`` and ``implied_vol``. A trade weighs as much as its vega, since
-    the volatility of an option far from the money hangs on the last cent of its price.
-    """
-
+def _fit(points: DataFrame) -> DataFrame:
     def mean(value: str) -> Column:
         return F.expr(f"sum(weight * {value}) / sum(weight)")
 
-    points = (
-        priced_trades.withColumns({"k": F.expr("ln(strike / spot)"), "r": F.sqrt("years_left")})
-        .withColumn("weight", F.expr("r * exp(-pow(implied_vol * r / 2 - k / (implied_vol * r), 2) / 2)"))
-        .where("weight > 0")
-    )
-    sums = points.groupBy("underlying_symbol", utc_date("trade_time").alias("trade_date")).agg(
+    sums = points.groupBy(*_SURFACE).agg(
         F.expr("count(*) AS trades"),
         F.expr("exp(min(k)) AS min_moneyness"),
         F.expr("exp(max(k)) AS max_moneyness"),
-        F.expr("min(years_left) AS min_years"),
-        F.expr("max(years_left) AS max_years"),
+        F.expr("pow(min(r), 2) AS min_years"),
+        F.expr("pow(max(r), 2) AS max_years"),
         F.array(*(mean(f"{a} * {b}") for a, b in combinations_with_replacement(TERMS.values(), 2))).alias("gram"),
         F.array(*(mean(f"{term} * implied_vol") for term in TERMS.values())).alias("moments"),
         mean("implied_vol * implied_vol").alias("mean_square"),
     )
-    solution = F.col("solution")
     return (
-        sums.withColumn("solution", F.arrow_udf(_solve, "array<double>")("gram", "moments"))
-        .withColumns({name: solution[place] for place, name in enumerate(TERMS)})
-        .withColumn("rmse", F.sqrt(F.greatest(F.col("mean_square") - solution[len(TERMS)], F.lit(0.0))))
+        sums.withColumn("solution", F.arrow_udf(_solve, "array<double>")("gram", "moments", "mean_square", "trades"))
+        .withColumns({name: F.col("solution")[place] for place, name in enumerate([*TERMS, "rmse"])})
         .drop("gram", "moments", "mean_square", "solution")
     )
 
 
+def fit_surfaces(priced_trades: DataFrame) -> DataFrame:
+    """Per underlying and day: the coefficients, the weighted error, and the range of trades they were fitted on.
+
+    ``priced_trades`` need ``spot``, ``years_left`` and ``implied_vol``. A trade weighs as much as its vega, since
+    the volatility of an option far from the money hangs on the last cent of its price. A second fit then discounts
+    the trades far from the first, which mostly met a bad print of the underlying.
+    """
+    points = materialize(
+        priced_trades.withColumn("trade_date", utc_date("trade_time")).selectExpr(
+            *_SURFACE, "implied_vol", "ln(strike / spot) AS k", "sqrt(years_left) AS r"
+        )
+    )
+    vega = F.expr("r * exp(-pow(implied_vol * r / 2 - k / (implied_vol * r), 2) / 2)")
+    points = points.withColumn("weight", vega).where("weight > 0")
+    miss = f"implied_vol - ({' + '.join(f'{name} * {term}' for name, term in TERMS.items())})"
+    discounted = F.expr(f"weight / pow(1 + pow(({miss}) / greatest(2 * rmse, {_MIN_SCATTER}), 2), 2)")
+    first_fit = _fit(points).select(*_SURFACE, *TERMS, "rmse")
+    return _fit(join_lookup(points, first_fit, _SURFACE).withColumn("weight", discounted))
+
+
 def surface_value(moneyness: Column, years: Column) -> Column:
     """The volatility that a fitted surface gives at strike / spot and years left, held flat beyond its trades."""
     k = F.log(F.least(F.greatest(moneyness, "min_moneyness"), "max_moneyness"))

@@ -5,7 +5,7 @@ matrix products in one task, and gives back only what can matter: each symbol's
 of its strong links. A group that holds a third of all symbols simply has more tiles.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -112,17 +112,15 @@ def _per_tile(
     return dealt.groupBy("group", "low", "high").applyInPandas(work, schema)
 
 
-def _best_of_rows(tile: _Tile, count: int) -> pd.DataFrame:
-    """Peers are sorted by name, so the stable sort gives ties to the lower one."""
-    columns = np.argsort(-tile.correlation.round(TIE_DECIMALS), axis=1, kind="stable")[:, :count]
-    rows, columns = np.repeat(np.arange(len(columns)), columns.shape[1]), columns.ravel()
-    best = {
-        "symbol": tile.left[rows],
-        "peer": tile.right[columns],
-        "common_days": tile.common_days[rows, columns],
-        "correlation": tile.correlation[rows, columns],
-    }
-    return pd.DataFrame(best).dropna()
+def _best_of_rows(tile: _Tile, count: int) -> Iterator[pd.DataFrame]:
+    """Each left symbol's best peer, then its second best, and so on. Ties go to the first, lowest name."""
+    scores = np.nan_to_num(tile.correlation.round(TIE_DECIMALS), nan=-np.inf)
+    for _ in range(count):
+        rows = np.flatnonzero(scores.max(axis=1) > -np.inf)
+        columns = scores.argmax(axis=1)[rows]
+        scores[rows, columns] = -np.inf
+        best = tile.left[rows], tile.right[columns], tile.common_days[rows, columns], tile.correlation[rows, columns]
+        yield pd.DataFrame(dict(zip(("symbol", "peer", "common_days", "correlation"), best, strict=True)))
 
 
 def closest_peers(
@@ -136,7 +134,8 @@ def closest_peers(
 
     def best_in_tile(tile: _Tile) -> pd.DataFrame:
         mirrored = _Tile(tile.right, tile.left, tile.common_days.T, tile.correlation.T, False)
-        return pd.concat(_best_of_rows(side, count) for side in ([tile] if tile.is_diagonal else [tile, mirrored]))
+        sides = [tile] if tile.is_diagonal else [tile, mirrored]
+        return pd.concat(best for side in sides for best in _best_of_rows(side, count))
 
     schema = "symbol string, peer string, common_days bigint, correlation double"
     candidates = _per_tile(returns, groups, min_days, block_symbols, best_in_tile, schema)

@@ -1,4 +1,7 @@
-"""Joining a stream to a table. Stateful streams run without adaptive execution, so skew is handled here."""
+"""A join that handles a hot key itself, for where adaptive execution will not: in a stateful stream, or before an
+aggregation on the join key."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +12,9 @@ MAX_BROADCAST_BYTES = 32 * 2**20
 _SALTS = 16
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
     """Inner-join rows to ``lookup`` as it is now.
 
     The lookup is measured, and broadcast if it is small. Otherwise the rows of each key are dealt over several
@@ -18,6 +23,6 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, max_broadcast_byte
     lookup = checkpoint(lookup)
     lookup_bytes = lookup.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
     if lookup_bytes <= max_broadcast_bytes:
-        return rows.join(F.broadcast(lookup), key)
+        return rows.join(F.broadcast(lookup), list(keys))
     copies = lookup.withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
-    return rows.withColumn("salt", F.pmod(F.hash(*rows.columns), _SALTS)).join(copies, [key, "salt"]).drop("salt")
+    return rows.withColumn("salt", F.pmod(F.hash(*rows.columns), _SALTS)).join(copies, [*keys, "salt"]).drop("salt")

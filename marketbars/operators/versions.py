@@ -5,7 +5,7 @@ All of these are aggregations, not windows: copies collapse before the shuffle,
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.feeds import Feed
@@ -28,19 +28,16 @@ def greatest_per_key(
     return winners.select(*keys, *(f"winner.{name}" for name in columns))
 
 
-def latest_saved_values() -> list[Column]:
-    """Aggregates that pick the history row saved last. One load holds one version of a bar, so ties are copies."""
-    return [F.expr(f"max_by({name}, save_date) AS {name}") for name in STOCK_BAR.names if name not in BAR_KEY]
-
-
 def current_history(history: DataFrame) -> DataFrame:
-    """One history row per symbol and minute: the one saved last."""
-    return history.groupBy(*BAR_KEY).agg(*latest_saved_values()).select(*STOCK_BAR.names)
+    """One history row per symbol and minute: the one saved last. A load holds one version, so ties are copies."""
+    latest = [F.expr(f"max_by({name}, save_date) AS {name}") for name in STOCK_BAR.names if name not in BAR_KEY]
+    return history.groupBy(*BAR_KEY).agg(*latest).select(*STOCK_BAR.names)
 
 
 def live_ranking(feed: Feed) -> list[str]:
     """What decides between versions of a live bar: the latest arrival, then the greatest values."""
-    return ["save_date", *(name for name in feed.schema.names if name not in (feed.instrument, "time_end", "save_date"))]
+    values = [name for name in feed.schema.names if name not in (feed.instrument, "time_end", "save_date")]
+    return ["save_date", *values]
 
 
 def current_live_bars(bars: DataFrame, feed: Feed, *columns: str) -> DataFrame:

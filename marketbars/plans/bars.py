@@ -20,7 +20,8 @@ def daily_bars(history: DataFrame) -> DataFrame:
 
 def minute_bars(second_bars: DataFrame) -> DataFrame:
     """Minute bars from live second bars, with the day's figures as they stood at the end of each minute."""
-    current = ohlc.complete_bars(current_live_bars(second_bars, STOCK, *ohlc.BAR_VALUES, "total_volume", "vwap", "opening_price"))
+    day_figures = ["total_volume", "vwap", "opening_price"]
+    current = ohlc.complete_bars(current_live_bars(second_bars, STOCK, *ohlc.BAR_VALUES, *day_figures))
     minutes = current.groupBy("symbol", period_start(last_instant(), MINUTE_MS).alias("time_beg")).agg(
         *ohlc.bar_aggregates(),
         F.expr("max_by(total_volume, time_end) AS total_volume"),
@@ -55,6 +56,8 @@ def volume_bars(history: DataFrame, shares: int = 10_000) -> DataFrame:
     bars = (
         with_volume_groups(traded, ohlc.PRICES, shares)
         .groupBy("symbol", F.col("group_no").alias("bar_no"))
-        .agg(F.min("time_end").alias("first_ms"), F.max("time_end").alias("last_ms"), *ohlc.price_and_volume_aggregates())
+        .agg(
+            F.min("time_end").alias("first_ms"), F.max("time_end").alias("last_ms"), *ohlc.price_and_volume_aggregates()
+        )
     )
     return bars.withColumn("complete", F.col("tick_volume") >= shares)

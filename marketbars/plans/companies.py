@@ -8,7 +8,7 @@ from pyspark.sql.types import MapType
 
 from marketbars.functions import json_values
 from marketbars.functions.json_values import ANY_VALUE
-from marketbars.operators.hints import skew_safe, with_costly_column
+from marketbars.operators.hints import with_costly_column
 from marketbars.operators.running import in_even_chunks, with_previous, with_running_sums
 from marketbars.plans.listing import listed_symbols
 from marketbars.schemas import BOOLEAN, COMPANY, DOUBLE, LONG, STRING, struct
@@ -93,7 +93,11 @@ def without_details(lines: DataFrame, responses: DataFrame) -> DataFrame:
     asked = (
         _with_results(responses, ())
         .groupBy("symbol")
-        .agg(F.count("*").alias("attempts"), F.max("fetched_at").alias("last_attempt"), F.count("results").alias("usable"))
+        .agg(
+            F.count("*").alias("attempts"),
+            F.max("fetched_at").alias("last_attempt"),
+            F.count("results").alias("usable"),
+        )
     )
     lacking = listed_symbols(lines).join(asked, "symbol", "left").where("coalesce(usable, 0) = 0")
     return lacking.selectExpr("symbol", "coalesce(attempts, 0) AS attempts", "last_attempt")

@@ -47,7 +47,12 @@ def missing_days(history: DataFrame) -> DataFrame:
     calendar = (
         days.select("day")
         .distinct()
-        .select("day", F.row_number().over(in_order).alias("day_no"), F.lag("day").over(in_order).alias("day_before"), F.lead("day").over(in_order).alias("day_after"))
+        .select(
+            "day",
+            F.row_number().over(in_order).alias("day_no"),
+            F.lag("day").over(in_order).alias("day_before"),
+            F.lead("day").over(in_order).alias("day_after"),
+        )
     )
     own_days = Window.partitionBy("symbol").orderBy("day")
     gaps = days.join(F.broadcast(calendar), "day").select(

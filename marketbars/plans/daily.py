@@ -26,7 +26,8 @@ def priced_bars(history: DataFrame) -> DataFrame:
 
 def daily_closes(history: DataFrame) -> DataFrame:
     """Per symbol and ``trade_date``: ``close_price`` and ``daily_return``, which is null on a symbol's first day."""
-    closes = priced_bars(history).groupBy("symbol", "trade_date").agg(F.expr("max_by(tick_close, time_end) AS close_price"))
+    last_close = F.max_by("tick_close", "time_end").alias("close_price")
+    closes = priced_bars(history).groupBy("symbol", "trade_date").agg(last_close)
     previous = F.lag("close_price").over(Window.partitionBy("symbol").orderBy("trade_date"))
     return closes.withColumn("daily_return", F.col("close_price") / previous - 1)
 

@@ -44,7 +44,9 @@ def worst_drawdowns(history: DataFrame) -> DataFrame:
         .withColumn("point", F.expr("struct(tick_close AS price, time_end AS ms)"))
         .withColumn("peak", F.expr("max(struct(tick_close AS price, -time_end AS minus_ms))").over(_day_so_far()))
         .groupBy("symbol", "trade_date")
-        .agg(F.max("peak").alias("high"), F.min("point").alias("low"), F.expr(f"min({_fall('point', 'peak')}) AS within"))
+        .agg(
+            F.max("peak").alias("high"), F.min("point").alias("low"), F.expr(f"min({_fall('point', 'peak')}) AS within")
+        )
     )
     earlier_days = Window.partitionBy("symbol").orderBy("trade_date").rowsBetween(Window.unboundedPreceding, -1)
     worst = (

@@ -25,7 +25,9 @@ def work_plan(
 ) -> DataFrame:
     """One unit of work per active symbol and date range, with its request group and compaction points."""
     ranges = [
-        F.struct(F.lit(number).alias("range_no"), F.lit(part.first).alias("range_start"), F.lit(part.last).alias("range_end"))
+        F.struct(
+            F.lit(number).alias("range_no"), F.lit(part.first).alias("range_start"), F.lit(part.last).alias("range_end")
+        )
         for number, part in enumerate(span.cut(date_ranges), start=1)
     ]
     units = numbered(active_symbols(companies)).select("*", F.inline(F.array(*ranges)))
@@ -51,7 +53,9 @@ def running_mean(load_log: DataFrame) -> DataFrame:
     """Each attempt with its place in its run and the mean duration of the run's successful attempts so far."""
     order = ["started_at", "log_id"]
     attempts = in_even_chunks(load_log.selectExpr("run_id", "symbol", *order, _ELAPSED_MS), "run_id", *order)
-    amounts = {"attempt_no": F.lit(1), "spent_ms": F.col("elapsed_ms"), "successes": F.expr("int(elapsed_ms IS NOT NULL)")}
+    amounts = {
+        "attempt_no": F.lit(1), "spent_ms": F.col("elapsed_ms"), "successes": F.expr("int(elapsed_ms IS NOT NULL)")
+    }
     return with_running_sums(attempts, ["run_id"], order, amounts).selectExpr(
         "log_id",
         "run_id",

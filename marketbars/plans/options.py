@@ -23,7 +23,11 @@ def contracts_seen(live_frames: DataFrame) -> DataFrame:
     seen = (
         frames.contract_mentions(live_frames)
         .groupBy("symbol")
-        .agg(F.count("*").alias("messages"), F.min("received_at").alias("first_seen"), F.max("received_at").alias("last_seen"))
+        .agg(
+            F.count("*").alias("messages"),
+            F.min("received_at").alias("first_seen"),
+            F.max("received_at").alias("last_seen"),
+        )
         .withColumn("valid", option_symbols.is_contract("symbol"))
     )
     fields = option_symbols.contract_fields("symbol")
@@ -34,7 +38,9 @@ def contracts_seen(live_frames: DataFrame) -> DataFrame:
 def contradicting_symbols(trades: DataFrame) -> DataFrame:
     """The stored symbols that differ from the symbol which the trade's own contract fields spell."""
     fields = ["underlying_symbol", "expiration", "option_type", "strike"]
-    contracts = trades.groupBy("symbol", *fields).agg(F.count("*").alias("trades"), F.min("trade_time").alias("first_ms"))
+    contracts = trades.groupBy("symbol", *fields).agg(
+        F.count("*").alias("trades"), F.min("trade_time").alias("first_ms")
+    )
     return (
         contracts.withColumn("rebuilt_symbol", option_symbols.contract_symbol(*fields))
         .groupBy("symbol", "rebuilt_symbol")

@@ -78,8 +78,9 @@ def outages(live_frames: DataFrame, max_silence_seconds: int = 120) -> DataFrame
 
     No such silence fits inside a time slot of that length, so only each slot's first and last arrival are sorted.
     """
+    slot = period_start(epoch_ms("received_at"), max_silence_seconds * SECOND_MS).alias("slot")
     slots = (
-        live_frames.groupBy("feed", period_start(epoch_ms("received_at"), max_silence_seconds * SECOND_MS).alias("slot"))
+        live_frames.groupBy("feed", slot)
         .agg(F.min("received_at").alias("first_at"), F.max("received_at").alias("last_at"))
         .withColumn(CHUNK, period_start("slot", DAY_MS))
     )

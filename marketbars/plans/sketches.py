@@ -37,7 +37,9 @@ def distinct_contracts(trades: DataFrame) -> DataFrame:
 
 def rolling_symbols(history: DataFrame, days: int = 7) -> DataFrame:
     """Per date, its rows and the estimated different symbols on it and in the ``days`` days that end with it."""
-    daily = history.groupBy(utc_date("time_end").alias("day")).agg(F.count("*").alias("rows"), _distinct_sketch("symbol"))
+    daily = history.groupBy(utc_date("time_end").alias("day")).agg(
+        F.count("*").alias("rows"), _distinct_sketch("symbol")
+    )
     return (
         daily.selectExpr("*", f"explode(sequence(0, {days - 1})) AS age")
         .groupBy(F.date_add("day", "age").alias("trade_date"))

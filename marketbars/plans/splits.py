@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketbars.functions.epoch import DateSpan, parse_date, utc_date
+from marketbars.operators.hints import skew_safe
 from marketbars.operators.running import in_even_chunks, with_running_sums
-from marketbars.operators.universe import only_active
+from marketbars.operators.universe import only_active, symbol_profiles
 from marketbars.operators.vendor_bars import latest_revisions
 from marketbars.operators.versions import current_history
+from marketbars.schemas import SPLIT
 
 
 def dated(splits: DataFrame) -> DataFrame:
@@ -23,6 +25,23 @@ def due_symbols(splits: DataFrame, companies: DataFrame, window: DateSpan) -> Da
     return only_active(recent.groupBy(F.col("ticker").alias("symbol")).agg(F.count("*").alias("split_rows")), companies)
 
 
+def record_audit(splits: DataFrame, companies: DataFrame, window: DateSpan) -> DataFrame:
+    """Every distinct split record with its ``copies``, why it does or does not cause a refresh, and its ratio."""
+    outcome = (
+        F.when(F.expr("coalesce(ticker, '') = ''"), "no_ticker")
+        .when(F.isnull("split_date"), "invalid_date")
+        .when(F.col("split_date") < window.first, "before_window")
+        .when(F.col("split_date") > window.last, "upcoming")
+        .when(F.isnull("active"), "unknown_ticker")
+        .when(~F.col("active"), "inactive")
+        .otherwise("due")
+    )
+    records = dated(splits.groupBy(*SPLIT.names).agg(F.count("*").alias("copies")))
+    ratio = F.expr("CASE WHEN split_from > 0 AND split_to > 0 THEN split_to / split_from END AS ratio")
+    judged = records.join(skew_safe(symbol_profiles(companies)), F.expr("ticker = symbol"), "left")
+    return judged.select(*SPLIT.names, "copies", outcome.alias("outcome"), ratio)
+
+
 def adjusted_history(history: DataFrame, splits: DataFrame, as_of: date) -> DataFrame:
     """The current history restated for all splits up to ``as_of`` that came after a bar was traded and saved.
 
@@ -67,7 +86,8 @@ def stale_symbols(history: DataFrame, vendor_bars: DataFrame, span: DateSpan) ->
         .groupBy("symbol", F.expr("tick_close / c AS ratio"))
         .agg(F.expr("count(*) AS pairs"), F.expr("count_if(tick_close <> c) AS differing"))
     )
-    ranked = with_running_sums(in_even_chunks(ratios, "symbol", "ratio"), ["symbol"], ["ratio"], {"rank": F.col("pairs")})
+    chunked = in_even_chunks(ratios, "symbol", "ratio")
+    ranked = with_running_sums(chunked, ["symbol"], ["ratio"], {"rank": F.col("pairs")})
     lower, upper = (f"min(ratio) FILTER (WHERE 2 * rank {reaches} rank_total)" for reaches in (">=", ">"))
     compared = ranked.groupBy("symbol").agg(
         F.sum("pairs").alias("matched_bars"),

@@ -47,5 +47,5 @@ def compact_history_copy(spark: SparkSession, data_dir: str, layout: Layout | No
 
 def for_display(rows: DataFrame) -> DataFrame:
     """Table rows with timestamps as text, and without ``save_date``, which differs from run to run."""
-    shown = rows.drop("save_date")
-    return shown.withColumns({column.name: time_text(column.name) for column in shown.schema if column.dataType == TIMESTAMP})
+    texts = {column.name: time_text(column.name) for column in rows.schema if column.dataType == TIMESTAMP}
+    return rows.withColumns(texts).drop("save_date")

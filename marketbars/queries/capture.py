@@ -11,7 +11,7 @@ from marketbars.jobs.frame_audit import quarantine_frames
 from marketbars.jobs.republish import republish
 from marketbars.operators.messages import decode
 from marketbars.queries._sandbox import for_display, new_table
-from marketbars.sources.readers import load, load_stream, read
+from marketbars.sources.readers import load, load_stream
 from marketbars.sources.scratch import scratch_folder
 from marketbars.streaming import capture, listener
 from marketbars.streaming.runtime import Streams
@@ -84,10 +84,10 @@ def stream_capture_to_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the feeds for keys that the capture would drop, and show the drift table."""
-    location = scratch_folder(spark)
+    frames = load_stream(spark, data_dir, "live_frames", spread=True)
     with Streams(scratch_folder(spark), once=True) as streams:
-        capture.track_drift(streams, load_stream(spark, data_dir, "live_frames", spread=True), location)
-    return read(spark, location, capture.DRIFT)
+        table = capture.track_drift(streams, frames, scratch_folder(spark))
+    return table.read()
 
 
 def frame_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

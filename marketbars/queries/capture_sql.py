@@ -46,14 +46,15 @@ CONTRACT_COLUMNS = rf"""
     epoch_ms(expiry_date + INTERVAL 20 HOURS) AS expiration_timestamp
 """
 
+_REQUIRED_KEYS = _per_feed({feed: str(keys.split()) for feed, keys in _REQUIRED.items()})
+
 _BAD_CONDITIONS = """json_type(m, '$.c') NOT IN ('NULL', 'ARRAY')
     OR len([1 FOR kind IN json_type(m, '$.c[*]') IF kind NOT IN ('BIGINT', 'UBIGINT')]) > 0"""
 
 FRAME_QUARANTINE = f"""
     WITH faults AS (
         SELECT frame_id,
-               bool_or(NOT list_has_all(
-                   json_keys(m), {_per_feed({feed: str(keys.split()) for feed, keys in _REQUIRED.items()})})) AS lacking,
+               bool_or(NOT list_has_all(json_keys(m), {_REQUIRED_KEYS})) AS lacking,
                bool_or(if(feed = 'option', json_type(m, '$.t'), json_type(m, '$.e')) = 'NULL') AS timeless,
                bool_or({_per_feed({feed: _any_unfit(types) for feed, types in _KEY_TYPES.items()})}
                        OR feed = 'option' AND ({_BAD_CONDITIONS})) AS unfit,

@@ -27,6 +27,11 @@ def company_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return built.select(*main, city, "address", "branding")
 
 
+def symbol_master_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the symbols whose details are to be requested: the real, exchange-listed issues."""
+    return listing.listed_symbols(_listing(spark, data_dir))
+
+
 def symbol_master_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for each line of the listing why its symbol is kept or not."""
     return listing.audit(_listing(spark, data_dir))

@@ -34,7 +34,9 @@ SYMBOL_MASTER_AUDIT = """
     FROM lines WINDOW alike AS (PARTITION BY symbol, objection ORDER BY line_no)
 """
 
-_LISTED = f"(SELECT symbol FROM ({SYMBOL_MASTER_AUDIT}) WHERE outcome = 'kept')"
+SYMBOL_MASTER_CLEAN = f"SELECT symbol, line_no AS first_line FROM ({SYMBOL_MASTER_AUDIT}) WHERE outcome = 'kept'"
+
+_LISTED = f"(SELECT symbol FROM ({SYMBOL_MASTER_CLEAN}))"
 
 COMPANY_TABLE_BUILD = f"""
     SELECT symbol, {json_value("results", "ticker", "VARCHAR")} AS ticker, {_TRACKED},

@@ -8,7 +8,7 @@ _CLOSES = f"(SELECT pair, time_end, tick_close FROM {CURRENT_CRYPTO} WHERE tick_
 def _with_currencies(source: str) -> str:
     return f"""(
         SELECT *, split_part(pair, '-', 1) AS base, split_part(pair, '-', 2) AS quote FROM {source}
-        WHERE pair = base || '-' || quote AND base <> '' AND quote <> '' AND base <> quote
+        WHERE regexp_full_match(pair, '[^-]+-[^-]+') AND base <> quote
     )"""
 
 
@@ -30,11 +30,10 @@ CRYPTO_GAP_FILL = f"""
 """
 
 CRYPTO_CROSS_RATE_CHECK = f"""
-    SELECT own.pair, own.time_end, own.tick_close AS quoted_rate, b.tick_close / q.tick_close AS implied_rate,
+    WITH minutes AS (SELECT time_end, map(list(pair), list(tick_close)) AS closes FROM {_CLOSES} GROUP BY time_end)
+    SELECT pair, time_end, tick_close AS quoted_rate, closes[base || '-USD'] / closes[quote || '-USD'] AS implied_rate,
            quoted_rate / implied_rate AS rate_ratio
-    FROM {_with_currencies(_CLOSES)} AS own
-         JOIN {_CLOSES} AS b ON b.pair = base || '-USD' AND b.time_end = own.time_end
-         JOIN {_CLOSES} AS q ON q.pair = quote || '-USD' AND q.time_end = own.time_end
+    FROM {_with_currencies(_CLOSES)} JOIN minutes USING (time_end) WHERE implied_rate IS NOT NULL
 """
 
 CRYPTO_USD_VALUATION = f"""

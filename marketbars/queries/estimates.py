@@ -73,4 +73,5 @@ def bad_print_detector(spark: SparkSession, data_dir: str) -> DataFrame:
         feed.table: current_live_bars(load(spark, data_dir, feed.table), feed, "tick_volume", *PRICES)
         for feed in (STOCK, CRYPTO)
     }
-    return bad_prints.flag_bad_prints({"stockdata_hist": current_history(load(spark, data_dir, "stockdata_hist")), **live})
+    history = current_history(load(spark, data_dir, "stockdata_hist"))
+    return bad_prints.flag_bad_prints({"stockdata_hist": history, **live})

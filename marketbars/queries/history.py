@@ -17,7 +17,8 @@ from marketbars.sources.scratch import scratch_folder
 
 def history_upsert(spark: SparkSession, data_dir: str, span: DateSpan = VENDOR_SPAN) -> DataFrame:
     """Merge vendor bars into the history by symbol and time, and show what happened to each row."""
-    merged = maintenance.upsert(load(spark, data_dir, "raw_bars"), history_copy(spark, data_dir), new_audit(spark), span)
+    bars = load(spark, data_dir, "raw_bars")
+    merged = maintenance.upsert(bars, history_copy(spark, data_dir), new_audit(spark), span)
     return merged.select("symbol", "time_end", *maintenance.VENDOR_VALUES, "action")
 
 

@@ -1,15 +1,17 @@
 """The tables that live jobs derive, rebuilt by replaying the stored bars and trades through those jobs."""
 
 from collections.abc import Callable
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketbars.feeds import FEEDS, OPTION, STOCK, Feed
-from marketbars.schemas import STOCK_BAR
-from marketbars.sources.readers import load, load_stream, read
+from marketbars.functions.epoch import utc_date
+from marketbars.sources.readers import load, load_stream
 from marketbars.sources.scratch import scratch_folder
 from marketbars.streaming import bars, trades, upserts
+from marketbars.streaming.archive import archive
 from marketbars.streaming.replay import replay
 from marketbars.streaming.runtime import Streams
 
@@ -46,7 +48,8 @@ def stream_minute_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_industry_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track volume per industry over a sliding five-minute window."""
-    return _replayed(spark, data_dir, partial(bars.track_industry_volume, companies=load(spark, data_dir, "companies")), STOCK)
+    job = partial(bars.track_industry_volume, companies=load(spark, data_dir, "companies"))
+    return _replayed(spark, data_dir, job, STOCK)
 
 
 def stream_price_jump_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,15 +59,26 @@ def stream_price_jump_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dedup_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store live second bars with corrections replacing earlier versions."""
-    location = scratch_folder(spark)
     with Streams(scratch_folder(spark), once=True) as streams:
-        upserts.store_current_bars(streams, load_stream(spark, data_dir, STOCK.table), location)
-    return read(spark, location, STOCK_BAR)
+        table = upserts.store_current_bars(streams, load_stream(spark, data_dir, STOCK.table), scratch_folder(spark))
+    return table.read()
 
 
 def stream_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the latest price of every stock, crypto pair and option contract."""
-    location = scratch_folder(spark)
+    sources = {feed: load_stream(spark, data_dir, feed.table) for feed in FEEDS}
     with Streams(scratch_folder(spark), once=True) as streams:
-        upserts.store_latest_prices(streams, {feed: load_stream(spark, data_dir, feed.table) for feed in FEEDS}, location)
-    return read(spark, location, upserts.LATEST_PRICE).drop("save_date")
+        table = upserts.store_latest_prices(streams, sources, scratch_folder(spark))
+    return table.read().drop("save_date")
+
+
+def live_table_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the three live tables as ordered files by day, and count the archived rows per table and day."""
+    folder = scratch_folder(spark)
+    with Streams(scratch_folder(spark), once=True) as streams:
+        tables = {feed: archive(streams, load_stream(spark, data_dir, feed.table), feed, folder) for feed in FEEDS}
+    days = (
+        table.read().select(F.lit(feed.table).alias("source_table"), utc_date(feed.event_ms).alias("event_date"))
+        for feed, table in tables.items()
+    )
+    return reduce(DataFrame.union, days).groupBy("source_table", "event_date").agg(F.count("*").alias("row_count"))

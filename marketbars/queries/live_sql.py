@@ -64,3 +64,11 @@ STREAM_LATEST_PRICES = """
     QUALIFY row_number() OVER (
         PARTITION BY asset_class, instrument ORDER BY event_ms DESC, save_date DESC, last_price DESC) = 1
 """
+
+LIVE_TABLE_ARCHIVE = """
+    SELECT source_table, epoch_ms(event_ms)::DATE AS event_date, count(*) AS row_count
+    FROM (SELECT 'stockdata' AS source_table, time_end AS event_ms FROM stockdata
+          UNION ALL SELECT 'crypto_min', time_end FROM crypto_min
+          UNION ALL SELECT 'optionstrades', trade_time FROM optionstrades)
+    GROUP BY 1, 2
+"""

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from marketbars.functions.epoch import DateSpan
 from marketbars.jobs import backfill, nightly
+from marketbars.jobs.screening import screen_span
 from marketbars.operators import vendor_bars
-from marketbars.operators.universe import only_active
+from marketbars.operators.universe import active_symbols, only_active
 from marketbars.plans import loads
 from marketbars.queries import AS_OF, REGULAR_SPAN, SPLIT_WINDOW
 from marketbars.queries._sandbox import empty_history, for_display, history_copy, new_audit, new_table
@@ -70,7 +71,8 @@ def backfill_resume(
         resume_at = loads.last_attempted(load(spark, data_dir, "load_log"))
     if resume_at is None:
         companies = companies.limit(0)
-    outcomes = backfill.append_backfill(bars, companies, empty_history(spark, data_dir), new_audit(spark), span, resume_at)
+    history = empty_history(spark, data_dir)
+    outcomes = backfill.append_backfill(bars, companies, history, new_audit(spark), span, resume_at)
     return outcomes.select("symbol", "symbol_no", "outcome", "rows_loaded")
 
 
@@ -88,6 +90,14 @@ def bar_payload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill.validate_payloads(load(spark, data_dir, "raw_bars"), f"{folder}/sound", f"{folder}/quarantine")
 
 
+def quarantine_symbols(spark: SparkSession, data_dir: str, span: DateSpan = REGULAR_SPAN) -> DataFrame:
+    """Count the bars that a load would quarantine, per symbol and reason, so that they can be fetched again."""
+    bars, companies = _inputs(spark, data_dir)
+    audit = new_audit(spark)
+    screen_span("preview", bars, active_symbols(companies), audit, span)
+    return audit.bars.read().groupBy("symbol", "reason").agg(F.count("*").alias("bars"))
+
+
 def backfill_work_plan(spark: SparkSession, data_dir: str, span: DateSpan = RANGED_SPAN) -> DataFrame:
     """Cut a backfill into numbered units of work."""
     return loads.work_plan(load(spark, data_dir, "companies"), span)
@@ -107,6 +117,10 @@ def after_close_run(
     spark: SparkSession, data_dir: str, window: DateSpan = SPLIT_WINDOW, span: DateSpan = REGULAR_SPAN
 ) -> DataFrame:
     """Do the nightly run, and show per symbol what it did and what history there is afterwards."""
-    listing = read_listing(spark, locate(spark, data_dir, "symbol_master"))
-    landed = nightly.Landed(listing, *(load(spark, data_dir, name) for name in ("company_details", "stock_splits", "raw_bars")))
+    landed = nightly.Landed(
+        listing=read_listing(spark, locate(spark, data_dir, "symbol_master")),
+        details=load(spark, data_dir, "company_details"),
+        splits=load(spark, data_dir, "stock_splits"),
+        bars=load(spark, data_dir, "raw_bars"),
+    )
     return nightly.after_close(landed, new_table(spark), history_copy(spark, data_dir), new_audit(spark), window, span)

@@ -61,6 +61,15 @@ BAR_PAYLOAD_VALIDATION = f"""
     FROM raw_bars GROUP BY symbol
 """
 
+QUARANTINE_SYMBOLS = f"""
+    SELECT symbol,
+           CASE WHEN v IS NULL THEN 'missing_v' WHEN o IS NULL THEN 'missing_o' WHEN c IS NULL THEN 'missing_c'
+                WHEN h IS NULL THEN 'missing_h' WHEN l IS NULL THEN 'missing_l' WHEN t IS NULL THEN 'missing_t'
+                WHEN {IS_BAD_BAR} THEN 'bad_volume' ELSE 'symbol_dropped' END AS reason,
+           count(*) AS bars
+    FROM {requested_bars(ACTIVE, "2005-01-01", "2022-06-16")} WHERE dropped GROUP BY symbol, reason
+"""
+
 BACKFILL_WORK_PLAN = f"""
     SELECT symbol, unnest([1, 2]) AS range_no, symbol_no, total_symbols, (symbol_no + 19) // 20 AS batch_no,
            symbol_no % 2000 = 0 AS compact_after, unnest([DATE '2003-01-01', DATE '2012-09-24']) AS range_start,

@@ -28,6 +28,11 @@ def split_symbols(spark: SparkSession, data_dir: str, window: DateSpan = SPLIT_W
     return splits.due_symbols(load(spark, data_dir, "stock_splits"), load(spark, data_dir, "companies"), window)
 
 
+def split_record_audit(spark: SparkSession, data_dir: str, window: DateSpan = SPLIT_WINDOW) -> DataFrame:
+    """Say for each split record why it does or does not cause a refresh."""
+    return splits.record_audit(load(spark, data_dir, "stock_splits"), load(spark, data_dir, "companies"), window)
+
+
 def split_history_refresh(
     spark: SparkSession, data_dir: str, window: DateSpan = SPLIT_WINDOW, span: DateSpan = REGULAR_SPAN
 ) -> DataFrame:
@@ -50,21 +55,23 @@ def stream_split_refresh(
 ) -> DataFrame:
     """Refresh symbols as their split records stream in, and sum up the history per symbol."""
     history, audit = history_copy(spark, data_dir), new_audit(spark)
+    records = load_stream(spark, data_dir, "stock_splits")
     with Streams(scratch_folder(spark), once=True) as streams:
-        refresh_on_arrival(streams, load_stream(spark, data_dir, "stock_splits"), data_dir, history, audit, window, span)
-    refreshed = audit.outcomes.read().where(F.col("outcome") == LOADED).selectExpr("symbol", "true AS refreshed").distinct()
+        refresh_on_arrival(streams, records, data_dir, history, audit, window, span)
+    refreshed = audit.outcomes.read().where(F.col("outcome") == LOADED).selectExpr("symbol", "true AS refreshed")
     return (
         history.read()
         .groupBy("symbol")
         .agg(F.count("*").alias("row_count"), F.sum("tick_volume").alias("volume"), F.max("time_end").alias("last_ms"))
-        .join(refreshed, "symbol", "left")
+        .join(refreshed.distinct(), "symbol", "left")
         .selectExpr("symbol", "refreshed IS TRUE AS refreshed", "row_count", "volume", "last_ms")
     )
 
 
 def split_adjust_history(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Restate stored bars for later splits from the split ratios alone."""
-    return splits.adjusted_history(load(spark, data_dir, "stockdata_hist"), load(spark, data_dir, "stock_splits"), as_of)
+    history = load(spark, data_dir, "stockdata_hist")
+    return splits.adjusted_history(history, load(spark, data_dir, "stock_splits"), as_of)
 
 
 def stale_history_check(spark: SparkSession, data_dir: str, span: DateSpan = VENDOR_SPAN) -> DataFrame:

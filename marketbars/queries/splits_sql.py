@@ -23,6 +23,16 @@ def due_symbols(since: str, active: str = ACTIVE) -> str:
 
 SPLIT_SYMBOLS = f"SELECT * FROM {due_symbols('2022-05-10')}"
 
+SPLIT_RECORD_AUDIT = f"""
+    SELECT *, count(*) AS copies,
+           CASE WHEN ticker IS NULL OR ticker = '' THEN 'no_ticker' WHEN {_SPLIT_DATE} IS NULL THEN 'invalid_date'
+                WHEN execution_date < '2022-05-10' THEN 'before_window'
+                WHEN execution_date > '2022-06-16' THEN 'upcoming' WHEN ticker IN {ACTIVE} THEN 'due'
+                WHEN ticker IN (SELECT ticker FROM companies) THEN 'inactive' ELSE 'unknown_ticker' END AS outcome,
+           if(split_from > 0 AND split_to > 0, split_to / split_from, NULL) AS ratio
+    FROM stock_splits GROUP BY ALL
+"""
+
 _FRESH = f"(FROM {requested_bars(due_symbols('2022-05-10'), '2005-01-01', '2022-06-16')} WHERE NOT dropped)"
 
 SPLIT_HISTORY_REFRESH = f"""

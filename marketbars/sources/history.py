@@ -63,8 +63,5 @@ def read_symbols(history: Table, symbols: DataFrame) -> DataFrame:
 
 def replace_symbols(history: Table, symbols: DataFrame, rows: DataFrame, marks: Marks | None = None) -> None:
     """Swap all rows of ``symbols`` for ``rows`` in one commit, rewriting only the buckets that hold them."""
-    history.rewrite(
-        parts_holding(history, symbols),
-        lambda stored: stored.join(symbols, "symbol", "left_anti").unionByName(rows),
-        marks,
-    )
+    folders = history.version.folders_of(parts_holding(history, symbols))
+    history.rewrite(lambda stored: stored.join(symbols, "symbol", "left_anti").unionByName(rows), folders, marks)

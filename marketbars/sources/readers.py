@@ -50,6 +50,8 @@ def read_stream(
     spark: SparkSession, location: str, schema: StructType, file_format: str = "parquet", max_files: int | None = None
 ) -> DataFrame:
     """The files at a location as a stream, oldest first, at most ``max_files`` per batch."""
+    if Table.exists(spark, location):
+        raise ValueError(f"{location} is a table whose files get rewritten, so it cannot be read as a stream")
     reader = spark.readStream.schema(schema).format(file_format)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)

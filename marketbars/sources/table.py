@@ -24,6 +24,8 @@ Folders = Mapping[str, Sequence[str]]
 
 # The part that holds files taken over from elsewhere. They follow no layout, so any row may lie in them.
 ADOPTED = "adopted"
+# The rows of a part start out in this many shuffle partitions; Spark merges small ones and splits large ones.
+_SALTS = 4
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -55,6 +57,15 @@ class Version:
         parts = list(parts)
         return {part: self.folders.get(part, []) for part in [*parts, ADOPTED]} if parts else {}
 
+    def followed_by(self, added: Folders, removed: Folders, marks: Marks) -> Version:
+        """The version that results from a commit."""
+        folders = {}
+        for part in sorted({*self.folders, *added}):
+            kept = [name for name in self.folders.get(part, []) if name not in removed.get(part, [])]
+            if names := [*kept, *added.get(part, [])]:
+                folders[part] = names
+        return Version(self.number + 1, self.schema, self.layout, folders, {**self.marks, **marks})
+
     def to_json(self) -> str:
         """The content of the version's file."""
         return json.dumps({**vars(self), "schema": self.schema.toNullable().jsonValue(), "layout": asdict(self.layout)})
@@ -66,6 +77,10 @@ class Version:
         return cls(**{**stored, "schema": StructType.fromJson(stored["schema"]), "layout": Layout(**stored["layout"])})
 
 
+def _version_file(location: str, number: int) -> str:
+    return f"{location}/_versions/{number:012d}.json"
+
+
 class Table:
     """A table at ``location``, seen as of opening it or of its last own write.
 
@@ -84,12 +99,18 @@ class Table:
     @staticmethod
     def exists(spark: SparkSession, location: str) -> bool:
         """Whether a table of this kind has been written at ``location``."""
-        return bool(files.children(spark, f"{location}/_versions"))
+        return not files.is_file(spark, location) and files.exists(spark, _version_file(location, 1))
 
     def refresh(self) -> None:
-        """Catch up with what other writers have committed."""
-        if numbers := self._version_numbers():
-            self.version = self._load(numbers[-1])
+        """Catch up with what other writers have committed. Versions have no gaps, so the last is found by strides."""
+        number, stride = self.version.number, 1
+        while stride:
+            if files.exists(self.spark, _version_file(self.location, number + stride)):
+                number, stride = number + stride, 2 * stride
+            else:
+                stride //= 2
+        if number > self.version.number:
+            self.version = self._load(number)
 
     def mark(self, name: str, default: object = None) -> object:
         """The value last committed under ``name``."""
@@ -130,31 +151,38 @@ class Table:
         name = F.concat(*(F.concat(F.lit(f"/{level}="), F.expr(sql).cast("string")) for level, sql in expressions))
         return [row.part for row in rows.select(name.alias("part")).distinct().collect()]
 
+    def folders_sharing_keys(self, rows: DataFrame, keys: Sequence[str]) -> Folders:
+        """The folders in which a row has the same ``keys`` as one of ``rows``. The keys must decide a row's part."""
+        candidates = self.version.folders_of(self.parts_for(rows)) if self.version.folders else {}
+        if ADOPTED in self.version.folders or not self.paths(candidates):
+            return candidates
+        place = F.regexp_extract("_metadata.file_path", r".*/_data/(.*)/", 1).alias("place")
+        sharing = self.read_folders(candidates).select(*keys, place).join(rows, list(keys), "left_semi")
+        places = {row.place for row in sharing.select("place").distinct().collect()}
+        return {part: [name for name in names if name + part in places] for part, names in candidates.items()}
+
     def adopt(self, location: str) -> None:
         """Add the rows of existing Parquet files without copying them. The files are only ever read."""
         self.commit(added={ADOPTED: [files.absolute(self.spark, location)]}, removed={ADOPTED: []})
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Add rows, binding columns by name."""
-        written = self.stage(self.read([]).unionByName(rows) if self.version.schema else rows)
-        self.commit(added=written, marks=marks, schema=self.version.schema or rows.schema)
+        self.commit(added=self.stage(self._in_own_columns(rows)), marks=marks)
 
     def replace(self, rows: DataFrame, marks: Marks | None = None, layout: Layout | None = None) -> DataFrame:
         """Replace all rows, the schema, the marks and, if one is given, the layout. Returns the table as written."""
         layout = layout or self.version.layout
         written = self.stage(rows, layout)
-        try:
-            self._publish(Version(self.version.number + 1, rows.schema, layout, written, marks or {}))
-        except FileExistsError as error:
-            raise ConcurrentWriteError(f"{self.location} changed during the write") from error
+        if not self._publish(Version(self.version.number + 1, rows.schema, layout, written, marks or {})):
+            raise ConcurrentWriteError(f"{self.location} changed during the write")
         return self.read()
 
     def rewrite(
-        self, parts: Iterable[str] | None, change: Callable[[DataFrame], DataFrame], marks: Marks | None = None
+        self, change: Callable[[DataFrame], DataFrame], folders: Folders | None = None, marks: Marks | None = None
     ) -> None:
-        """Replace the rows of some parts, or of all, by ``change`` of them. Other parts are not even read."""
-        old = self.version.folders_of(parts)
-        written = self.stage(self.read([]).unionByName(change(self.read_folders(old))))
+        """Replace the rows of some folders, or of all, by ``change`` of them. Other folders are not even read."""
+        old = self.version.folders if folders is None else folders
+        written = self.stage(self._in_own_columns(change(self.read_folders(old))))
         self.commit(added=written, removed=old, marks=marks)
 
     def stage(self, rows: DataFrame, layout: Layout | None = None, ranges: int | None = None) -> Folders:
@@ -166,11 +194,14 @@ class Table:
         layout = layout or self.version.layout
         folder = uuid.uuid4().hex
         arranged = rows.withColumns({level: F.expr(sql) for level, sql in layout.parts.items()})
+        # The input partition takes part in both shuffles, to cut even through a mass of identical rows.
         if ranges:
-            # The input partition comes last, to cut even through a mass of identical rows.
             arranged = arranged.repartitionByRange(ranges, *layout.parts, *layout.order, F.spark_partition_id())
+        elif layout.parts:
+            salted = arranged.withColumn("_salt", F.pmod(F.hash(*layout.order, F.spark_partition_id()), _SALTS))
+            arranged = salted.hint("rebalance", *layout.parts, "_salt").drop("_salt")
         else:
-            arranged = arranged.hint("rebalance", *layout.parts)
+            arranged = arranged.hint("rebalance")
         if layout.order:
             arranged = arranged.sortWithinPartitions(*layout.parts, *layout.order)
         arranged.write.partitionBy(*layout.parts).parquet(self.path("", folder), compression="zstd")
@@ -179,28 +210,12 @@ class Table:
             parts = [f"{part}/{name}" for part in parts for name in files.children(self.spark, self.path(part, folder))]
         return {part: [folder] for part in parts}
 
-    def commit(
-        self,
-        added: Folders | None = None,
-        removed: Folders | None = None,
-        marks: Marks | None = None,
-        schema: StructType | None = None,
-    ) -> None:
+    def commit(self, added: Folders | None = None, removed: Folders | None = None, marks: Marks | None = None) -> None:
         """Publish the next version. Other writers may have come first, unless they changed these parts or marks."""
         added, removed, marks = added or {}, removed or {}, marks or {}
         base = latest = self.version
-        while True:
-            folders = {
-                part: [name for name in latest.folders.get(part, []) if name not in removed.get(part, [])]
-                + list(added.get(part, []))
-                for part in {*latest.folders, *added}
-            }
-            folders = {part: names for part, names in sorted(folders.items()) if names}
-            following = Version(latest.number + 1, schema or base.schema, base.layout, folders, {**latest.marks, **marks})
-            try:
-                return self._publish(following)
-            except FileExistsError:
-                latest = self._load(following.number)
+        while not self._publish(latest.followed_by(added, removed, marks)):
+            latest = self._load(latest.number + 1)
             if (
                 latest.layout.parts != base.layout.parts
                 or any(latest.folders.get(part) != base.folders.get(part) for part in removed)
@@ -216,19 +231,22 @@ class Table:
         def paths(numbers: Sequence[int]) -> set[str]:
             return {path for number in numbers for path in self.paths({**self._load(number).folders, ADOPTED: []})}
 
-        numbers = self._version_numbers()
+        numbers = range(1, self.version.number + 1)
         return sorted(paths(numbers[:-keep_versions]) - paths(numbers[-keep_versions:]))
 
-    def _version_numbers(self) -> list[int]:
-        return [int(name.removesuffix(".json")) for name in files.children(self.spark, f"{self.location}/_versions")]
-
-    def _version_file(self, number: int) -> str:
-        return f"{self.location}/_versions/{number:012d}.json"
+    def _in_own_columns(self, rows: DataFrame) -> DataFrame:
+        """Bind by name. The union also moves a stream's batch to this session, where execution is adaptive."""
+        return self.read([]).unionByName(rows)
 
     def _load(self, number: int) -> Version:
-        return Version.from_json(files.read_text(self.spark, self._version_file(number)))
+        return Version.from_json(files.read_text(self.spark, _version_file(self.location, number)))
 
-    def _publish(self, version: Version) -> None:
+    def _publish(self, version: Version) -> bool:
+        """Make a version the current one; false if another writer has taken its number."""
         text = version.to_json()
-        files.publish_text(self.spark, self._version_file(version.number), text)
+        try:
+            files.publish_text(self.spark, _version_file(self.location, version.number), text)
+        except FileExistsError:
+            return False
         self.version = Version.from_json(text)
+        return True

@@ -10,12 +10,10 @@ from marketbars.operators.lookup import join_lookup
 from marketbars.operators.universe import symbol_profiles
 from marketbars.operators.versions import BAR_KEY, greatest_per_key, live_ranking
 from marketbars.schemas import DOUBLE, LONG, STRING, struct
-from marketbars.sources.compaction import compact
 from marketbars.sources.table import Table
 from marketbars.streaming.arrivals import EVENT_TIME, Arrivals
-from marketbars.streaming.runtime import Batch, FileSink, Streams
+from marketbars.streaming.runtime import Batch, FileSink, Streams, tidy
 
-_BATCHES_PER_MERGE = 16
 _CLOSE = struct(symbol=STRING, time_end=LONG, tick_close=DOUBLE)
 ALERT = struct(_CLOSE, previous_end=LONG, previous_close=DOUBLE, price_ratio=DOUBLE)
 
@@ -24,9 +22,13 @@ def roll_up_minutes(streams: Streams, bars: Arrivals, output: str, late: str) ->
     """Append minute bars, each built from the last version of its second bars, to a Parquet folder."""
     named = bars.watermarked(bars.on_time(streams, late).where("symbol IS NOT NULL"), last_instant())
     settled = greatest_per_key(named, [*BAR_KEY, EVENT_TIME], live_ranking(STOCK), ohlc.BAR_VALUES)
-    minutes = ohlc.complete_bars(settled).groupBy("symbol", F.window(EVENT_TIME, "1 minute")).agg(*ohlc.bar_aggregates())
-    time_beg = F.unix_millis("window.start").alias("time_beg")
-    return streams.to_files("minute-bars", minutes.select("symbol", time_beg, *ohlc.BAR_VALUES, "bars"), output)
+    minutes = (
+        ohlc.complete_bars(settled)
+        .groupBy("symbol", F.window(EVENT_TIME, "1 minute"))
+        .agg(*ohlc.bar_aggregates())
+        .select("symbol", F.unix_millis("window.start").alias("time_beg"), *ohlc.BAR_VALUES, "bars")
+    )
+    return streams.to_files("minute-bars", minutes, output)
 
 
 def track_industry_volume(
@@ -43,7 +45,7 @@ def track_industry_volume(
     Industries are looked up as of the job's start.
     """
     industries = symbol_profiles(companies).where("active").drop("active")
-    traded = join_lookup(bars.on_time(streams, late).where("tick_volume > 0"), industries, "symbol")
+    traded = join_lookup(bars.on_time(streams, late).where("tick_volume > 0"), industries, ["symbol"])
     volumes = (
         bars.watermarked(traded.select("sic_code", "time_end", "tick_volume"), last_instant())
         .groupBy("sic_code", F.window(EVENT_TIME, f"{window_ms} milliseconds", f"{slide_ms} milliseconds"))
@@ -60,7 +62,9 @@ def _jumps(closes: DataFrame, fall: float, rise: float) -> DataFrame:
     return compared.where(~F.col("price_ratio").between(fall, rise))
 
 
-def alert_on_jumps(streams: Streams, bars: Arrivals, output: str, late: str, fall: float = 0.95, rise: float = 1.05) -> Table:
+def alert_on_jumps(
+    streams: Streams, bars: Arrivals, output: str, late: str, fall: float = 0.95, rise: float = 1.05
+) -> Table:
     """Append to a table each bar whose close is below ``fall`` or above ``rise`` times that of the day's bar before.
 
     Bars leave the state in time order, whatever order they came in. So all that a batch needs from earlier ones is
@@ -73,10 +77,11 @@ def alert_on_jumps(streams: Streams, bars: Arrivals, output: str, late: str, fal
         # Alerts go first: should the batch come again, the closes they were based on are still in place.
         if batch.is_new_to(alerts):
             alerts.append(_jumps(last_closes.read().union(batch.rows), fall, rise), batch.marks)
-            compact(alerts, recent_only=True, min_folders=_BATCHES_PER_MERGE)
-        last_closes.rewrite(None, lambda known: greatest_per_key(known.union(batch.rows), ["symbol"], _CLOSE.names[1:]))
+            tidy(alerts)
+        last_closes.rewrite(lambda known: greatest_per_key(known.union(batch.rows), ["symbol"], _CLOSE.names[1:]))
 
-    priced = bars.on_time(streams, late).where("symbol IS NOT NULL AND tick_close > 0").select(*_CLOSE.names, "save_date")
-    settled = greatest_per_key(bars.watermarked(priced, "time_end"), [*BAR_KEY, EVENT_TIME], ["save_date", "tick_close"])
+    priced = bars.on_time(streams, late).where("symbol IS NOT NULL AND tick_close > 0")
+    closes = bars.watermarked(priced.select(*_CLOSE.names, "save_date"), "time_end")
+    settled = greatest_per_key(closes, [*BAR_KEY, EVENT_TIME], ["save_date", "tick_close"])
     streams.for_each_batch("price-jumps", settled.select(*_CLOSE.names), compare, cache=True)
     return alerts

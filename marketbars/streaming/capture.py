@@ -55,12 +55,13 @@ def quarantined_frames(spark: SparkSession, queues: str, feed: Feed) -> DataFram
     return messages.select(F.inline(F.array(F.from_json("body", REJECTED_FRAME))))
 
 
-def track_drift(streams: Streams, live_frames: DataFrame, location: str) -> None:
+def track_drift(streams: Streams, live_frames: DataFrame, location: str) -> Table:
     """Keep a table of the keys that the vendor sends and the capture drops. The table itself is the only state."""
     table = Table(live_frames.sparkSession, location, DRIFT)
 
     def add(batch: Batch) -> None:
         if batch.is_new_to(table):
-            table.rewrite(None, lambda known: frames.sum_drift(known.union(frames.drift(batch.rows))), batch.marks)
+            table.rewrite(lambda known: frames.sum_drift(known.union(frames.drift(batch.rows))), marks=batch.marks)
 
     streams.for_each_batch("drift", live_frames, add)
+    return table

@@ -11,7 +11,13 @@ from marketbars.streaming.runtime import Batch, Streams
 
 
 def refresh_on_arrival(
-    streams: Streams, splits: DataFrame, data_dir: str, history: Table, audit: LoadAudit, window: DateSpan, span: DateSpan
+    streams: Streams,
+    splits: DataFrame,
+    data_dir: str,
+    history: Table,
+    audit: LoadAudit,
+    window: DateSpan,
+    span: DateSpan,
 ) -> None:
     """Run the split refresh for each batch of a stream of split records.
 

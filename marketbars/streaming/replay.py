@@ -26,7 +26,7 @@ def _deliveries(spark: SparkSession, data_dir: str, feeds: Sequence[Feed], count
     folder = scratch_folder(spark)
     tables = [load(spark, data_dir, feed.table).withColumn("saved_ms", epoch_ms("save_date")) for feed in feeds]
     arrivals = reduce(DataFrame.union, (table.select("saved_ms") for table in tables))
-    cuts = arrivals.approxQuantile("saved_ms", [number / count for number in range(1, count)], 0.1 / count)
+    cuts = arrivals.approxQuantile("saved_ms", [number / count for number in range(1, count + 1)], 0.1 / count)[:-1]
     slice_no = F.size(F.filter(F.lit(cuts).cast("array<bigint>"), lambda cut: cut < F.col("saved_ms")))
     for feed, table in zip(feeds, tables, strict=True):
         sliced = table.withColumn("slice", slice_no).drop("saved_ms")
@@ -49,13 +49,14 @@ def replay(
 ) -> DataFrame:
     """Run ``job(streams, *arrivals)`` over the stored tables of ``feeds`` in arrival order, and return its output.
 
-    The number of ``batches`` follows from the tables' size unless it is given. Tables that fit one batch are read
-    where they are. A last heartbeat closes every window that is still open.
+    The number of ``batches`` follows from the tables' size unless it is given. Plain files that fit one batch are
+    read where they are. A last heartbeat closes every window that is still open.
     """
+    locations = [locate(spark, data_dir, feed.table) for feed in feeds]
     if batches is None:
-        stored_bytes = sum(files.size(spark, locate(spark, data_dir, feed.table)) for feed in feeds)
+        stored_bytes = sum(files.size(spark, location) for location in locations)
         batches = max(math.ceil(stored_bytes / (_BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)), 1)
-    if batches == 1:
+    if batches == 1 and not any(Table.exists(spark, location) for location in locations):
         deliveries = [[load_stream(spark, data_dir, feed.table) for feed in feeds]]
     else:
         deliveries = _deliveries(spark, data_dir, feeds, batches)

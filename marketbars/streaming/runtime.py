@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from marketbars.session import scoped_settings
+from marketbars.session import is_local, scoped_settings
 from marketbars.sources import files
+from marketbars.sources.compaction import compact
 from marketbars.sources.table import Marks, Table
 
 POLL_SECONDS = 0.9
 
+_BATCHES_PER_MERGE = 16
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _log = logging.getLogger(__name__)
 
@@ -55,6 +57,17 @@ class Batch:
         return table.mark(self.stream_id, -1) < self.number
 
 
+def tidy(table: Table) -> None:
+    """Merge the small folders that a table's last batches have left, once enough have piled up."""
+    compact(table, recent_only=True, min_folders=_BATCHES_PER_MERGE)
+
+
+def _state_partitions(spark: SparkSession) -> int:
+    """State partitions are never coalesced, so on a single machine more than one per core is pure overhead."""
+    configured = int(spark.conf.get(_PARTITIONS))
+    return min(configured, spark.sparkContext.defaultParallelism) if is_local(spark) else configured
+
+
 class Streams:
     """Streaming queries that share a root for their checkpoints and a pace, and nothing else.
 
@@ -119,14 +132,12 @@ class Streams:
             query.stop()
 
     def _start(self, name: str, rows: DataFrame, writer: DataStreamWriter) -> None:
-        spark = rows.sparkSession
-        pace = {"availableNow": True} if self.once else {"processingTime": f"{round(self.poll_seconds * 1_000)} milliseconds"}
-        writer = writer.trigger(**pace).option("checkpointLocation", f"{self.checkpoints}/{name}")
+        poll = f"{round(self.poll_seconds * 1_000)} milliseconds"
+        writer = writer.trigger(availableNow=True) if self.once else writer.trigger(processingTime=poll)
+        writer = writer.option("checkpointLocation", f"{self.checkpoints}/{name}")
         writer = writer.queryName(f"{name}-{zlib.crc32(self.checkpoints.encode()):08x}")
-        # State partitions are never coalesced, so without an explicit number use one per core, not Spark's 200.
-        partitions = spark.conf.get(_PARTITIONS, None) or str(spark.sparkContext.defaultParallelism)
         try:
-            with scoped_settings(spark, {_PARTITIONS: partitions}):
+            with scoped_settings(rows.sparkSession, {_PARTITIONS: str(_state_partitions(rows.sparkSession))}):
                 self.queries[name] = writer.start()
         except (PySparkException, Py4JError) as error:
             _log.exception("stream %s could not start", name)

@@ -24,9 +24,9 @@ def store_distinct_trades(streams: Streams, trades: Arrivals, output: str, late:
 
 def build_trade_bars(streams: Streams, trades: Arrivals, output: str, late: str) -> FileSink:
     """Write each contract's minute bar once no trade can reach it on time any more."""
-    real = ohlc.real_trades(trades.on_time(streams, late)).select("symbol", "trade_time", "sequence", "price", "trade_size")
+    real = ohlc.real_trades(trades.on_time(streams, late))
     bars = (
-        trades.watermarked(real, "trade_time")
+        trades.watermarked(real.select("symbol", "trade_time", "sequence", "price", "trade_size"), "trade_time")
         .groupBy("symbol", F.window(EVENT_TIME, "1 minute"))
         .agg(*ohlc.trade_aggregates())
         .withColumn("time_beg", F.unix_millis("window.start"))
@@ -42,11 +42,11 @@ def detect_sweeps(
 
     Bursts are merged inside each input partition first, so a busy contract shuffles its bursts, not its trades.
     """
-    real = ohlc.real_trades(trades.on_time(streams, late)).select("symbol", "trade_time", "exch_id", "price", "trade_size")
+    real = ohlc.real_trades(trades.on_time(streams, late))
     # Times are whole milliseconds, so half of one less makes the pause itself end the burst.
     gap = f"{pause_ms * 1_000 - 500} microseconds"
     bursts = (
-        trades.watermarked(real, "trade_time")
+        trades.watermarked(real.select("symbol", "trade_time", "exch_id", "price", "trade_size"), "trade_time")
         .groupBy("symbol", F.session_window(EVENT_TIME, gap))
         .agg(
             F.min("trade_time").alias("start_ms"),
@@ -57,8 +57,9 @@ def detect_sweeps(
             F.sum(premium()).alias("premium"),
         )
     )
-    with scoped_settings(bursts.sparkSession, _MERGE_SESSIONS_EARLY):
-        return streams.to_files("sweeps", bursts.where(F.col("exchanges") >= min_exchanges).drop("session_window"), output)
+    sweeps = bursts.where(F.col("exchanges") >= min_exchanges).drop("session_window")
+    with scoped_settings(sweeps.sparkSession, _MERGE_SESSIONS_EARLY):
+        return streams.to_files("sweeps", sweeps, output)
 
 
 def join_recent_bars(
@@ -79,12 +80,18 @@ def join_recent_bars(
     """
     shares = F.when(F.col("underlying").isin(list(busy_symbols)), busy_shares).otherwise(1)
     trade_columns = ["symbol", "trade_time", "sequence", "price", "trade_size"]
-    left = trades.on_time(streams, late).selectExpr(*trade_columns, "underlying_symbol AS underlying")
-    left = left.withColumns({"slot": period_start("trade_time", lookback_ms), "share": F.pmod(F.hash(*trade_columns), shares)})
+    left = (
+        trades.on_time(streams, late)
+        .selectExpr(*trade_columns, "underlying_symbol AS underlying")
+        .withColumn("slot", period_start("trade_time", lookback_ms))
+        .withColumn("share", F.pmod(F.hash(*trade_columns), shares))
+    )
     own_slot = period_start("bar_end", lookback_ms)
     right = (
         bars.on_time(streams, late)
-        .selectExpr("symbol AS underlying", "time_end AS bar_end", "tick_close AS bar_close", "tick_volume AS bar_volume")
+        .selectExpr(
+            "symbol AS underlying", "time_end AS bar_end", "tick_close AS bar_close", "tick_volume AS bar_volume"
+        )
         .withColumn("slot", F.explode(F.array(own_slot, own_slot + lookback_ms)))
         .withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1)))
     )
@@ -95,5 +102,6 @@ def join_recent_bars(
         trades.watermarked(left, "trade_time")
         .alias("trade")
         .join(bars.watermarked(right, "bar_end").alias("bar"), F.expr(matches), "left")
+        .select(*trade_columns, "bar_end", "bar_close", "bar_volume")
     )
-    return streams.to_files("trades-with-bars", joined.select(*trade_columns, "bar_end", "bar_close", "bar_volume"), output)
+    return streams.to_files("trades-with-bars", joined, output)

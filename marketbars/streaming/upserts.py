@@ -4,7 +4,7 @@ The winner is a maximum, so it depends neither on arrival order nor on replayed
 The table is the only state.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -15,29 +15,31 @@ from marketbars.functions.epoch import HOUR_MS
 from marketbars.operators.versions import BAR_KEY, greatest_per_key, live_ranking
 from marketbars.schemas import DOUBLE, LONG, STOCK_BAR, STRING, TIMESTAMP, struct
 from marketbars.sources.table import Layout, Table
-from marketbars.streaming.runtime import Batch, Streams
+from marketbars.streaming.runtime import Batch, Streams, tidy
 
 LATEST_PRICE = struct(asset_class=STRING, instrument=STRING, event_ms=LONG, save_date=TIMESTAMP, last_price=DOUBLE)
 
 
-def _keep_greatest(streams: Streams, name: str, rows: DataFrame, table: Table, keys: Sequence[str], ranking: Sequence[str]) -> None:
-    def merge(batch: Batch) -> None:
-        touched = table.parts_for(batch.rows) if table.version.layout.parts else None
-        table.rewrite(touched, lambda stored: greatest_per_key(stored.unionByName(batch.rows), keys, ranking))
-
-    streams.for_each_batch(name, rows, merge)
-
-
-def store_current_bars(streams: Streams, bars: DataFrame, location: str, part_ms: int = HOUR_MS) -> None:
+def store_current_bars(streams: Streams, bars: DataFrame, location: str, part_ms: int = 4 * HOUR_MS) -> Table:
     """Keep one row per symbol and time, a correction replacing what came before it.
 
-    The table is cut into parts of ``part_ms``, and a batch rewrites only those it has rows for.
+    The table is cut into parts of ``part_ms``. New bars are appended, and only the folders that hold an earlier
+    version of a bar are rewritten. As corrections come soon, those are mostly the small ones of the last batches.
     """
     table = Table(bars.sparkSession, location, STOCK_BAR, Layout({"period": f"time_end DIV {part_ms}"}, BAR_KEY))
-    _keep_greatest(streams, "current-bars", bars.dropna(subset=BAR_KEY), table, BAR_KEY, live_ranking(STOCK))
+
+    def merge(batch: Batch) -> None:
+        table.rewrite(
+            lambda stored: greatest_per_key(stored.unionByName(batch.rows), BAR_KEY, live_ranking(STOCK)),
+            table.folders_sharing_keys(batch.rows, BAR_KEY),
+        )
+        tidy(table)
+
+    streams.for_each_batch("current-bars", bars.dropna(subset=BAR_KEY), merge)
+    return table
 
 
-def store_latest_prices(streams: Streams, sources: Mapping[Feed, DataFrame], location: str) -> None:
+def store_latest_prices(streams: Streams, sources: Mapping[Feed, DataFrame], location: str) -> Table:
     """Keep the price of each instrument's latest event, from the streams of several feeds' tables."""
     prices = (
         rows.select(F.lit(feed.name), feed.instrument, feed.event_ms, "save_date", feed.price).toDF(*LATEST_PRICE.names)
@@ -45,4 +47,10 @@ def store_latest_prices(streams: Streams, sources: Mapping[Feed, DataFrame], loc
     )
     real = reduce(DataFrame.union, prices).where("instrument IS NOT NULL AND last_price > 0")
     table = Table(real.sparkSession, location, LATEST_PRICE)
-    _keep_greatest(streams, "latest-prices", real, table, ["asset_class", "instrument"], ["event_ms", "save_date", "last_price"])
+    key, ranking = ["asset_class", "instrument"], ["event_ms", "save_date", "last_price"]
+
+    def merge(batch: Batch) -> None:
+        table.rewrite(lambda stored: greatest_per_key(stored.unionByName(batch.rows), key, ranking))
+
+    streams.for_each_batch("latest-prices", real, merge)
+    return table

@@ -99,7 +99,19 @@ MESSAGE_CASES = [
     ("options-trades-list", _ROW, "null_time"),
 ]
 
-_LISTING = ["ODD A|two parts|N|N", "ODD.A|repeat|N|N", "ODDB|no market||N|extra", "ODDU|x|U|N", "oddu|x|u|N", "ODDT|x|Q|n", "ODDS|short", "|no symbol|Q|N", "", " |space|Q|N", "ODDM|never asked|Q|N"]
+_LISTING = [
+    "ODD A|two parts|N|N",
+    "ODD.A|repeat|N|N",
+    "ODDB|no market||N|extra",
+    "ODDU|x|U|N",
+    "oddu|x|u|N",
+    "ODDT|x|Q|n",
+    "ODDS|short",
+    "|no symbol|Q|N",
+    "",
+    " |space|Q|N",
+    "ODDM|never asked|Q|N",
+]
 
 ODD_ROWS = {
     "symbol_master": [{"line_no": 5000 + 2 * place, "line_text": text} for place, text in enumerate(_LISTING)],
@@ -108,7 +120,9 @@ ODD_ROWS = {
         response(2, "ODD.A", {"ticker": "ODD.A", "name": "first", "active": True}),
         response(3, "ODD.A", {"ticker": "ODD.A", "name": "First", "active": True, "address": {"city": 7}}),
         response(4, "ODD.A", None, 9),
-        response(6, "ODDB", {"name": 5, "active": "true", "market_cap": 12, "total_employees": 1.5, "address": "x"}, -9),
+        response(
+            6, "ODDB", {"name": 5, "active": "true", "market_cap": 12, "total_employees": 1.5, "address": "x"}, -9
+        ),
         response(5, "ODDB", {"Name": "other case", "a.b": [1], "": None}),
         response(7, "oddu", [1]),
         response(8, "oddu", '{"name": "text"}'),
@@ -138,12 +152,22 @@ ODD_ROWS = {
     "load_log": [
         {"log_id": 2, "run_id": 9, "symbol": "AAA", "started_at": at(NOON), "fetch_ms": 5, "save_ms": 2},
         {"log_id": 1, "run_id": 9, "symbol": "AAA", "started_at": at(NOON), "fetch_ms": 5},
-        {"log_id": 3, "run_id": 9, "symbol": "FLAT", "started_at": at(NOON), "fetch_ms": 1, "save_ms": 1, "failure": ""},
+        {
+            "log_id": 3,
+            "run_id": 9,
+            "symbol": "FLAT",
+            "started_at": at(NOON),
+            "fetch_ms": 1,
+            "save_ms": 1,
+            "failure": "",
+        },
     ],
     "raw_bars": [
         *(
             vendor_bar("EDGE", ms(day) + offset, v=-30.9)
-            for day in ("2001-01-01", "2003-01-01", "2005-01-01", "2012-09-24", "2022-05-11", "2022-06-13", "2022-06-17")
+            for day in (
+                "2001-01-01", "2003-01-01", "2005-01-01", "2012-09-24", "2022-05-11", "2022-06-13", "2022-06-17"
+            )
             for offset in (-1, 0)
         ),
         vendor_bar("EDGE", ms("2012-09-24") * 10**6 - 1),
@@ -185,7 +209,10 @@ ODD_ROWS = {
         bar(None, MIDNIGHT + 9 * DAY),
     ],
     "crypto_min": [
-        *(bar(pair, MIDNIGHT, 2.0) for pair in ("A-USD", "USD-A", "USD-B", "A-B", "C-A", "C-B", "D-C", "D-E", "X-Y", "B-USD")),
+        *(
+            bar(pair, MIDNIGHT, 2.0)
+            for pair in ("A-USD", "USD-A", "USD-B", "A-B", "C-A", "C-B", "D-C", "D-E", "X-Y", "B-USD")
+        ),
         *(bar(pair, MIDNIGHT + MINUTE) for pair in ("A-A", "A-B-C", "-USD", "USD", "a-usd", None, "USD-F")),
         bar("A-USD", MIDNIGHT + 5 * DAY + 1, 3.0, tick_vwap=None),
         bar("A-USD", MIDNIGHT + MINUTE, 4.0),

@@ -22,7 +22,9 @@ def vendor_bar(symbol: str, t: int | None = NOON, **values: object) -> dict:
     return {"symbol": symbol, "t": t, "v": 100.0, **prices, "fetched_at": at(ms("2022-06-18T01:00")), **values}
 
 
-def bar(symbol: str | None, time_end: int = NOON, close: float | None = 10.0, delay: int = 1000, **values: object) -> dict:
+def bar(
+    symbol: str | None, time_end: int = NOON, close: float | None = 10.0, delay: int = 1000, **values: object
+) -> dict:
     """A flat stock or crypto bar, saved ``delay`` milliseconds after its time."""
     prices = dict.fromkeys(("tick_open", "tick_close", "tick_high", "tick_low", "tick_vwap"), close)
     times = {"time_end": time_end, "tdate": at(time_end // 1000 * 1000), "save_date": at(time_end + delay)}
@@ -59,16 +61,22 @@ def _message(usual: dict, without: str, values: dict) -> dict:
 
 def stock_message(without: str = "", **values: object) -> dict:
     prices = {"op": 1.0, "vw": 1.5, "o": 1.4, "c": 1.6, "h": 1.7, "l": 1.3, "a": 1.45}
-    return _message({"ev": "A", "sym": "AAA", "v": 10, "av": 100, **prices, "z": 5, "s": NOON, "e": NOON + 1000}, without, values)
+    return _message(
+        {"ev": "A", "sym": "AAA", "v": 10, "av": 100, **prices, "z": 5, "s": NOON, "e": NOON + 1000}, without, values
+    )
 
 
 def crypto_message(without: str = "", **values: object) -> dict:
     prices = {"vw": 2.0, "o": 2.0, "c": 2.0, "h": 2.0, "l": 2.0}
-    return _message({"ev": "XA", "pair": "AB-USD", "v": 0.25, **prices, "z": 0.1, "s": NOON, "e": NOON + MINUTE}, without, values)
+    return _message(
+        {"ev": "XA", "pair": "AB-USD", "v": 0.25, **prices, "z": 0.1, "s": NOON, "e": NOON + MINUTE}, without, values
+    )
 
 
 def option_message(without: str = "", **values: object) -> dict:
-    usual = {"ev": "T", "sym": "O:AAA1211219P00462500", "x": 302, "p": 1.25, "s": 3, "c": [209, 233], "t": NOON + 123, "q": 9}
+    usual = {
+        "ev": "T", "sym": "O:AAA1211219P00462500", "x": 302, "p": 1.25, "s": 3, "c": [209, 233], "t": NOON + 123, "q": 9
+    }
     return _message(usual, without, values)
 
 

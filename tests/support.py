@@ -64,7 +64,7 @@ def forget_last_commit(checkpoints: Path) -> None:
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """The result of DuckDB SQL over the tables of a data folder."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"memory_limit": "4GB", "temp_directory": ""}) as connection:
         for name in TABLES:
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
         return connection.sql(sql).to_arrow_table()
@@ -96,7 +96,7 @@ def _same(actual: object, expected: object, tolerance: float) -> bool:
 def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[Sequence], tolerance: float = 1e-9) -> None:
     """Assert that both hold the same rows equally often, doubles within ``tolerance``."""
     actual_rows, expected_rows = tuples(actual), in_order(expected)
-    assert len(actual_rows) == len(expected_rows), f"{len(actual_rows)} rows, not {len(expected_rows)}: {actual_rows[:9]}"
+    assert len(actual_rows) == len(expected_rows), f"{len(actual_rows)} rows, not {len(expected_rows)}"
     for got, wanted in zip(actual_rows, expected_rows, strict=True):
         assert all(_same(a, b, tolerance) for a, b in zip(got, wanted, strict=True)), f"{got} is not {wanted}"
 

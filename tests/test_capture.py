@@ -29,7 +29,9 @@ def test_every_frame_gets_its_outcome_and_rejects_keep_their_text(spark, tmp_pat
     verdicts = quarantine_frames(make(spark, "live_frames", frames), quarantine)
     outcomes = [(number, case[2]) for number, case in enumerate(FRAME_CASES)]
     assert_rows(verdicts.select("frame_id", "outcome"), outcomes)
-    rejects = [(frames[number]["raw"], outcome) for number, outcome in outcomes if outcome not in ("accepted", "status")]
+    rejects = [
+        (frames[number]["raw"], outcome) for number, outcome in outcomes if outcome not in ("accepted", "status")
+    ]
     assert_rows(quarantine.read().select("raw", "outcome"), rejects)
 
 
@@ -75,10 +77,12 @@ def test_the_whole_path_survives_a_crash_before_its_commits(spark, tmp_path):
         assert (table.schema, table.count()) == (feed.schema, 3)
 
 
-def test_a_running_pipeline_picks_up_frames_that_arrive_later(spark, tmp_path):
+def test_a_running_capture_picks_up_frames_that_arrive_later(spark, tmp_path):
     (tmp_path / "in").mkdir()
     with Streams(f"{tmp_path}/checkpoints") as streams:
-        listener.capture_to_tables(streams, read_stream(spark, f"{tmp_path}/in", FRAME), f"{tmp_path}/queues", str(tmp_path))
+        listener.capture_to_tables(
+            streams, read_stream(spark, f"{tmp_path}/in", FRAME), f"{tmp_path}/queues", str(tmp_path)
+        )
         write_file(tmp_path / "draft.parquet", "live_frames", [frame(1, "stock", [stock_message()])])
         (tmp_path / "draft.parquet").rename(tmp_path / "in/1.parquet")
         for name in ("capture-stock", "store-stockdata"):
@@ -91,7 +95,9 @@ def test_the_listener_rejects_messages_singly_and_caps_its_batches(spark, tmp_pa
     for half in range(2):
         write_file(tmp_path / f"in/{half}.parquet", "queue_messages", ODD_ROWS["queue_messages"][half::2])
     with Streams(f"{tmp_path}/checkpoints", once=True) as streams:
-        listener.listen(streams, lambda _: read_stream(spark, f"{tmp_path}/in", QUEUE_MESSAGE, max_files=1), str(tmp_path))
+        listener.listen(
+            streams, lambda _: read_stream(spark, f"{tmp_path}/in", QUEUE_MESSAGE, max_files=1), str(tmp_path)
+        )
     assert streams.queries["store-stockdata"].lastProgress.batchId == 1
     for feed in FEEDS:
         cases = {number: reason for number, (queue, _, reason) in enumerate(MESSAGE_CASES) if queue == feed.queue}
@@ -103,7 +109,8 @@ def test_the_listener_rejects_messages_singly_and_caps_its_batches(spark, tmp_pa
 def test_a_failing_table_does_not_hold_up_the_others(spark, tmp_path):
     write_file(tmp_path / "in/1.parquet", "queue_messages", ODD_ROWS["queue_messages"])
     (tmp_path / STOCK.table).write_text("a file where the table's folder should be")
-    with pytest.raises(ExceptionGroup, match="store-stockdata"), Streams(f"{tmp_path}/checkpoints", once=True) as streams:
+    streams = Streams(f"{tmp_path}/checkpoints", once=True)
+    with pytest.raises(ExceptionGroup, match="store-stockdata"), streams:
         listener.listen(streams, lambda _: read_stream(spark, f"{tmp_path}/in", QUEUE_MESSAGE), str(tmp_path))
     assert [load(spark, str(tmp_path), name).count() for name in ("crypto_min", "optionstrades")] == [1, 1]
 
@@ -120,7 +127,11 @@ def test_republished_tables_come_back_unchanged_through_a_listener(spark, tmp_pa
 
 def test_drift_counts_are_not_doubled_by_a_replayed_batch(spark, tmp_path):
     for number in (1, 2):
-        write_file(tmp_path / f"in/{number}.parquet", "live_frames", [frame(number, "stock", [stock_message(zz=None)] * number)])
+        write_file(
+            tmp_path / f"in/{number}.parquet",
+            "live_frames",
+            [frame(number, "stock", [stock_message(zz=None)] * number)],
+        )
         with Streams(f"{tmp_path}/checkpoints", once=True) as streams:
             capture.track_drift(streams, read_stream(spark, f"{tmp_path}/in", FRAME), f"{tmp_path}/drift")
         forget_last_commit(tmp_path / "checkpoints")
@@ -135,7 +146,9 @@ def test_arriving_splits_refresh_their_symbols_once(spark, tmp_path):
     for name in "AB":
         write_file(tmp_path / f"in/{name}.parquet", "stock_splits", [split(name), split(name)])
         with Streams(f"{tmp_path}/checkpoints", once=True) as streams:
-            refresh_on_arrival(streams, read_stream(spark, f"{tmp_path}/in", SPLIT), data_dir, history, audit, dates, dates)
+            refresh_on_arrival(
+                streams, read_stream(spark, f"{tmp_path}/in", SPLIT), data_dir, history, audit, dates, dates
+            )
         forget_last_commit(tmp_path / "checkpoints")
     assert_rows(history.read().select("symbol", "tick_close"), [("A", 10.5), ("B", 10.5), ("C", 21.0)])
     assert audit.outcomes.read().count() == 2

@@ -34,7 +34,8 @@ def test_a_plain_history_is_refreshed_and_exported(spark, tmp_path):
     run(f"refresh-splits {inputs} {history} --audit {tmp_path}/audit --since 2022-05-10 --as-of 2022-06-16")
     run(f"export-text {history} --output {tmp_path}/text")
     expected = run_sql(data, splits_sql.SPLIT_HISTORY_REFRESH).num_rows
-    assert load(spark, str(tmp_path), "stockdata_hist").count() == spark.read.text(f"{tmp_path}/text").count() == expected
+    assert load(spark, str(tmp_path), "stockdata_hist").count() == expected
+    assert spark.read.text(f"{tmp_path}/text").count() == expected
 
 
 def test_json_frames_become_minute_bars(spark, tmp_path):

@@ -35,7 +35,9 @@ def test_the_listing_file_gives_the_real_listed_symbols(lines):
 def test_the_table_has_every_field_of_the_responses_taken(spark, tmp_path, lines):
     responses = [
         response(1, "AAA", {"outdated": 1}),
-        response(2, "AAA", {"ticker": "AAA", "address": {"city": "Y"}, "lot": 100, "ratio": 1, "shares": 5, "Name": "x"}),
+        response(
+            2, "AAA", {"ticker": "AAA", "address": {"city": "Y"}, "lot": 100, "ratio": 1, "shares": 5, "Name": "x"}
+        ),
         response(3, "NA", {"lot": "100s", "ratio": 0.5, "tags": ["a", 1], "a.b": True, "symbol": "s", "never": None}),
         response(4, "NA", None),
         response(5, "PNK", {"unlisted": 1}),

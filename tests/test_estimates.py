@@ -42,7 +42,9 @@ def test_distinct_contracts_are_within_a_twentieth(spark, data_dir):
 
 
 def test_rolling_symbols_are_within_a_twentieth(spark, data_dir):
-    days = dict(tuples(run_sql(data_dir, "SELECT epoch_ms(time_end)::DATE, list(symbol) FROM stockdata_hist GROUP BY 1")))
+    days = dict(
+        tuples(run_sql(data_dir, "SELECT epoch_ms(time_end)::DATE, list(symbol) FROM stockdata_hist GROUP BY 1"))
+    )
     estimated = tuples(estimates.approx_rolling_symbols(spark, data_dir))
     assert len(estimated) == len(days)
     for day, rows, on_day, in_week in estimated:
@@ -53,7 +55,9 @@ def test_rolling_symbols_are_within_a_twentieth(spark, data_dir):
 
 def test_heavy_contracts_are_found_among_far_more_than_the_sketch_holds(spark):
     rng = random.Random(1)
-    symbols = [f"rare{number}" for number in range(120_000)] + [f"S{size}" for size in range(100, 600, 10) for _ in range(size)]
+    symbols = [f"rare{number}" for number in range(120_000)] + [
+        f"S{size}" for size in range(100, 600, 10) for _ in range(size)
+    ]
     rng.shuffle(symbols)
     trades = spark.createDataFrame(pa.table({"symbol": symbols})).withColumn("trade_time", F.lit(NOON))
     found = {row.symbol: row.est_trades for row in sketches.heavy_contracts(trades).collect()}
@@ -63,8 +67,9 @@ def test_heavy_contracts_are_found_among_far_more_than_the_sketch_holds(spark):
 
 
 def test_latency_quantiles_have_nearly_the_right_rank(spark, data_dir):
+    delay = "epoch_ms(save_date) - epoch_ms(tdate)"
     sql = " UNION ALL ".join(
-        f"SELECT '{name}', date_trunc('hour', tdate), list(epoch_ms(save_date) - epoch_ms(tdate)) FROM {name} GROUP BY 2"
+        f"SELECT '{name}', date_trunc('hour', tdate), list({delay}) FROM {name} GROUP BY 2"
         for name in ("stockdata", "crypto_min", "optionstrades")
     )
     estimated = tuples(estimates.approx_ingest_latency(spark, data_dir))
@@ -75,9 +80,9 @@ def test_latency_quantiles_have_nearly_the_right_rank(spark, data_dir):
 
 def test_return_quantiles_have_nearly_the_right_rank(spark, data_dir):
     sql = f"""SELECT symbol, list(change) FROM (
-                  SELECT symbol,
-                         tick_close / lag(tick_close) OVER (PARTITION BY symbol, trade_date ORDER BY time_end) - 1 AS change
-                  FROM {CURRENT_HISTORY} WHERE tick_close > 0)
+                  SELECT symbol, tick_close / lag(tick_close) OVER today - 1 AS change
+                  FROM {CURRENT_HISTORY} WHERE tick_close > 0
+                  WINDOW today AS (PARTITION BY symbol, trade_date ORDER BY time_end))
               WHERE change IS NOT NULL GROUP BY symbol"""
     estimated = tuples(estimates.approx_return_quantiles(spark, data_dir))
     for estimate, (symbol, returns) in zip(estimated, tuples(run_sql(data_dir, sql)), strict=True):
@@ -89,7 +94,8 @@ def test_the_volume_forecast_beats_the_previous_day(spark, data_dir):
     result = estimates.volume_forecast(spark, data_dir).toArrow()
     sql = f"""SELECT symbol, trade_date, ln(1 + sum(greatest(tick_volume, 0))) AS log_volume,
                      lag(log_volume) OVER days AS previous_log_volume
-              FROM {CURRENT_HISTORY} GROUP BY symbol, trade_date WINDOW days AS (PARTITION BY symbol ORDER BY trade_date)
+              FROM {CURRENT_HISTORY} GROUP BY symbol, trade_date
+              WINDOW days AS (PARTITION BY symbol ORDER BY trade_date)
               QUALIFY row_number() OVER days > 5 AND trade_date >= '2022-04-25'"""
     assert_matches_sql(result.drop_columns("predicted"), data_dir, sql)
     rows = result.to_pandas()
@@ -168,8 +174,25 @@ def test_a_known_surface_is_recovered_and_a_lone_trade_gives_a_flat_one(spark):
         "0.3 - 0.2 * x + 0.5 * x * x + 0.05 * sqrt(years_left) + 0.1 * x * sqrt(years_left) AS implied_vol",
     )
     fitted = {row.underlying_symbol: row for row in surface.fit_surfaces(grid).collect()}
-    assert [fitted["AAA"][name] for name in [*surface.TERMS, "rmse"]] == pytest.approx([0.3, -0.2, 0.5, 0.05, 0.1, 0], abs=1e-3)
-    assert [fitted["LONE"][name] for name in surface.TERMS] == pytest.approx([grid.first().implied_vol, 0, 0, 0, 0], abs=1e-6)
+    assert [fitted["AAA"][name] for name in [*surface.TERMS, "rmse"]] == pytest.approx(
+        [0.3, -0.2, 0.5, 0.05, 0.1, 0], abs=1e-3
+    )
+    assert [fitted["LONE"][name] for name in surface.TERMS] == pytest.approx(
+        [grid.first().implied_vol, 0, 0, 0, 0], abs=1e-6
+    )
+
+
+def test_a_few_wild_trades_do_not_bend_a_surface(spark):
+    trades = spark.range(500).selectExpr(
+        "'AAA' AS underlying_symbol",
+        f"{NOON} AS trade_time",
+        "100D AS spot",
+        "double(80 + id % 9 * 5) AS strike",
+        "(1 + id % 7) / 10 AS years_left",
+        "if(id % 100 = 0, 2D, 0.3D) AS implied_vol",
+    )
+    at_the_money = surface.fit_surfaces(trades).select(surface.surface_value(F.lit(1.0), F.lit(0.4))).first()[0]
+    assert at_the_money == pytest.approx(0.3, abs=1e-3)
 
 
 def test_surfaces_predict_held_out_trades_better_than_a_flat_volatility(spark):

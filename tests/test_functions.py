@@ -68,7 +68,9 @@ def test_an_option_symbol_is_cut_from_its_end(spark):
 def test_building_a_symbol_undoes_decoding_it(spark):
     symbols = ["A1211219P00462500", "02000229C00000001", "B.C991231C99999999", "é 220617P00001005", "X220617C00000000"]
     fields = option_symbols.contract_fields("x")
-    rebuilt = option_symbols.contract_symbol(*(fields[name] for name in ("underlying_symbol", "expiration", "option_type", "strike")))
+    rebuilt = option_symbols.contract_symbol(
+        *(fields[name] for name in ("underlying_symbol", "expiration", "option_type", "strike"))
+    )
     assert evaluate(spark, rebuilt, symbols, "string") == symbols
 
 

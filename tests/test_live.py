@@ -9,6 +9,7 @@ from marketbars.queries import live_sql
 from marketbars.sources.readers import load, read_stream
 from marketbars.sources.table import Table
 from marketbars.streaming import bars, trades, upserts
+from marketbars.streaming.archive import archive
 from marketbars.streaming.arrivals import Arrivals, read_heartbeats, send_heartbeat
 from marketbars.streaming.replay import replay
 from marketbars.streaming.runtime import Streams
@@ -78,7 +79,9 @@ def test_a_trade_dated_in_the_future_does_not_close_windows_early(spark, tmp_pat
 def test_alerts_use_corrected_bars_and_are_written_once_across_crashes(spark, tmp_path):
     session = Session(spark, tmp_path, STOCK, bars.alert_on_jumps)
     session.deliver(bar("A", NOON, 10.0), bar("A", NOON + 2000, 20.0))
-    session.deliver(bar("A", NOON + 2000, 10.0, 9000), bar("A", NOON + 1000, 11.0, 20_000), bar("A", NOON + 30 * MINUTE, 5.0))
+    session.deliver(
+        bar("A", NOON + 2000, 10.0, 9000), bar("A", NOON + 1000, 11.0, 20_000), bar("A", NOON + 30 * MINUTE, 5.0)
+    )
     forget_last_commit(tmp_path / "checkpoints")
     alerts = session.deliver(bar("A", NOON + DAY, 50.0), clock_ms=NOON + 2 * DAY)
     assert_rows(alerts.select("previous_close", "tick_close"), [(10.0, 11.0), (11.0, 10.0), (10.0, 5.0)])
@@ -100,3 +103,15 @@ def test_upserts_keep_the_newest_version_and_rewrite_only_touched_parts(spark, t
     current = deliver(3, bar("A", NOON - DAY, 4.0, 2 * DAY)).read()
     assert_rows(current.select("time_end", "tick_close"), [(NOON - DAY, 4.0), (NOON, 2.0)])
     assert_rows(Table(spark, f"{tmp_path}/prices").read().drop("save_date"), [("stock", "A", NOON, 2.0)])
+
+
+def test_an_archive_holds_each_row_once_and_can_be_replayed(spark, tmp_path):
+    for day in range(2):
+        write_file(tmp_path / f"in/{day}.parquet", "stockdata", [bar("A", NOON + day * DAY)] * 2)
+        with Streams(f"{tmp_path}/checkpoints", once=True) as streams:
+            table = archive(streams, read_stream(spark, f"{tmp_path}/in", STOCK.schema), STOCK, f"{tmp_path}/archive")
+        forget_last_commit(tmp_path / "checkpoints")
+    assert (table.read().count(), len(table.version.folders)) == (4, 2)
+    job = partial(bars.roll_up_minutes, output=f"{tmp_path}/output", late=f"{tmp_path}/late")
+    minutes = replay(spark, f"{tmp_path}/archive", [STOCK], job)
+    assert_rows(minutes.select("time_beg", "bars"), [(NOON - MINUTE, 1), (NOON + DAY - MINUTE, 1)])

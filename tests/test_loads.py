@@ -74,7 +74,9 @@ def test_full_reload_reads_json_and_drops_only_the_bad_symbol(spark, tmp_path, h
 
     (row,) = history.read().collect()
     assert history.read().schema == STOCK_BAR
-    assert row[:-1] == ("02", 30, None, 2.5, None, 1, 2, 3, 0.5, None, None, None, NOON + 999, datetime(2022, 5, 10, 12))
+    assert row[:-1] == (
+        "02", 30, None, 2.5, None, 1, 2, 3, 0.5, None, None, None, NOON + 999, datetime(2022, 5, 10, 12)
+    )
     assert abs(datetime.now(UTC) - row.save_date.replace(tzinfo=UTC)) < timedelta(minutes=30)
     assert_rows(
         audit.bars.read().select("symbol", "reason", "unparsed"),
@@ -113,7 +115,9 @@ def test_symbols_skipped_by_a_named_restart_are_still_due(spark, history, audit)
 
 def test_a_ranged_backfill_resumes_at_the_unfinished_range(spark, history, audit):
     early = ms("2004-01-05")
-    bars = [vendor_bar("A", early), vendor_bar("A", o=None), vendor_bar("B", NOON * 10**6), vendor_bar("B", NOON // 1000)]
+    bars = [
+        vendor_bar("A", early), vendor_bar("A", o=None), vendor_bar("B", NOON * 10**6), vendor_bar("B", NOON // 1000)
+    ]
     inputs = make(spark, "raw_bars", bars), universe(spark, "AB")
     with pytest.raises(StoppedError):
         backfill.ranged_backfill(*inputs, stopping(history, at_write=2), audit, SPAN)
@@ -130,7 +134,9 @@ def test_a_ranged_backfill_resumes_at_the_unfinished_range(spark, history, audit
 def test_new_listings_are_loaded_once(spark, history, audit):
     history.append(make(spark, "stockdata_hist", [bar("A")]))
     for _ in range(2):
-        backfill.backfill_new_listings(make(spark, "raw_bars", map(vendor_bar, "ABB")), universe(spark, "AB"), history, audit, SPAN)
+        backfill.backfill_new_listings(
+            make(spark, "raw_bars", map(vendor_bar, "ABB")), universe(spark, "AB"), history, audit, SPAN
+        )
     assert symbols_in(history) == "ABB"
 
 
@@ -142,10 +148,13 @@ def test_validation_sorts_every_bar_into_one_of_two_folders(spark, tmp_path):
 
 
 def test_a_refresh_swaps_whole_symbols_and_touches_only_their_buckets(spark, history, audit):
-    history.append(make(spark, "stockdata_hist", [bar(name, NOON - back * DAY, 20.0) for name in "ABCD" for back in (0, 400)]))
+    history.append(
+        make(spark, "stockdata_hist", [bar(name, NOON - back * DAY, 20.0) for name in "ABCD" for back in (0, 400)])
+    )
     folders, rows = dict(history.version.folders), tuples(history.read())
     splits = make(spark, "stock_splits", [split("A"), split("A"), split("B"), split("C"), split("D", "05/20/2022")])
-    inputs = splits, make(spark, "raw_bars", [vendor_bar("A"), vendor_bar("B", v=None), vendor_bar("D")]), universe(spark, "ABCD")
+    bars = make(spark, "raw_bars", [vendor_bar("A"), vendor_bar("B", v=None), vendor_bar("D")])
+    inputs = splits, bars, universe(spark, "ABCD")
 
     with pytest.raises(StoppedError):
         refresh.refresh_in_place(*inputs, stopping(history, at_write=1), audit, WINDOW, SPAN)
@@ -154,7 +163,9 @@ def test_a_refresh_swaps_whole_symbols_and_touches_only_their_buckets(spark, his
     assert_rows(audit.splits.read().select("ticker", "reason"), [("D", "invalid_date")])
 
     report = refresh.refresh_in_place(*inputs, history, audit, WINDOW, SPAN)
-    assert_rows(report, [("A", 2, "refreshed", 2, 1, 100), ("B", 1, "bad_bars", 2, 2, 200), ("C", 1, "no_bars", 2, 2, 200)])
+    assert_rows(
+        report, [("A", 2, "refreshed", 2, 1, 100), ("B", 1, "bad_bars", 2, 2, 200), ("C", 1, "no_bars", 2, 2, 200)]
+    )
     assert sum(history.version.folders.get(part) != names for part, names in folders.items()) == 2
 
     once = tuples(history.read().drop("save_date"))
@@ -164,7 +175,9 @@ def test_a_refresh_swaps_whole_symbols_and_touches_only_their_buckets(spark, his
 
 def test_an_upsert_stamps_only_changed_rows_and_is_repeatable(spark, history, audit):
     same = {"tick_open": 10.0, "tick_close": 10.5, "tick_high": 11.0, "tick_low": 9.5, "tick_vwap": None}
-    history.append(make(spark, "stockdata_hist", [bar("A", **same), bar("A", NOON + MINUTE), bar("A", NOON - 400 * DAY)]))
+    history.append(
+        make(spark, "stockdata_hist", [bar("A", **same), bar("A", NOON + MINUTE), bar("A", NOON - 400 * DAY)])
+    )
     last_year = {part: names for part, names in history.version.folders.items() if part.endswith("2021")}
     bars = make(spark, "raw_bars", [*(vendor_bar("A", NOON + step * MINUTE) for step in range(3)), vendor_bar("A", 5)])
 
@@ -190,7 +203,11 @@ def test_live_minutes_are_added_once_and_stored_rows_stay(spark, history):
 def test_the_nightly_run_goes_on_at_the_step_that_was_stopped(spark, tmp_path, history, audit):
     history.append(make(spark, "stockdata_hist", [bar("A"), bar("A"), bar("C")]))
     landed = nightly.Landed(
-        make(spark, "symbol_master", [{"line_no": number, "line_text": f"{name}||Q|N"} for number, name in enumerate("HAB")]),
+        make(
+            spark,
+            "symbol_master",
+            [{"line_no": number, "line_text": f"{name}||Q|N"} for number, name in enumerate("HAB")],
+        ),
         make(spark, "company_details", [response(ord(name), name, {"ticker": name, "active": True}) for name in "AB"]),
         make(spark, "stock_splits", [split("A"), split("C")]),
         make(spark, "raw_bars", map(vendor_bar, "ABCC")),

@@ -44,12 +44,16 @@ def test_running_values_carry_across_chunks(spark):
     rows = [(rng.choice("aaab"), step, rng.choice([None, -3, 5])) for step in range(300)]
     chunked = in_even_chunks(frame_of(spark, "key step amount", rows), "key", "step")
     assert chunked.where("key = 'a'").select(CHUNK).distinct().count() > 3
-    summed = with_running_sums(with_previous(chunked, ["key"], ["step"], ["amount"]), ["key"], ["step"], {"sum": F.col("amount")})
+    summed = with_running_sums(
+        with_previous(chunked, ["key"], ["step"], ["amount"]), ["key"], ["step"], {"sum": F.col("amount")}
+    )
     expected = []
     for key in "ab":
         own = [row for row in rows if row[0] == key]
         amounts = [row[2] or 0 for row in own]
-        expected += [(row[1], own[i - 1][2] if i else None, sum(amounts[: i + 1]), sum(amounts)) for i, row in enumerate(own)]
+        expected += [
+            (row[1], own[i - 1][2] if i else None, sum(amounts[: i + 1]), sum(amounts)) for i, row in enumerate(own)
+        ]
     assert_rows(summed.select("step", "previous.amount", "sum", "sum_total"), expected)
 
 
@@ -61,7 +65,9 @@ def test_the_as_of_join_finds_the_latest_quote_of_the_day(spark):
 
     quotes = sorted({(rng.choice("ab"), moment()) for _ in range(40)})
     events = [(rng.choice("abc"), moment() + rng.choice([-1, 0, 1])) for _ in range(400)]
-    joined = join_latest_of_day(frame_of(spark, "key ms", events), frame_of(spark, "key seen", quotes), "key", "ms", "seen")
+    joined = join_latest_of_day(
+        frame_of(spark, "key ms", events), frame_of(spark, "key seen", quotes), "key", "ms", "seen"
+    )
     expected = [
         (key, ms, max((seen for name, seen in quotes if name == key and ms // DAY * DAY <= seen <= ms), default=None))
         for key, ms in events
@@ -75,10 +81,13 @@ def test_exponential_averages_equal_the_recurrence(spark):
     for symbol, times in (("BUSY", uneven_times(rng)), ("ONE", [NOON])):
         close = fast = slow = atr = None
         for time in times:
-            high, low, previous, close = rng.uniform(9, 12), rng.uniform(8, 10), close, rng.choice([1e4] + [10.0] * 99) * rng.uniform(0.9, 1.1)
+            high, low = rng.uniform(9, 12), rng.uniform(8, 10)
+            previous, close = close, rng.choice([1e4] + [10.0] * 99) * rng.uniform(0.9, 1.1)
             prices = [price for price in (high, low, previous) if price]
             true_range = max(prices) - min(prices)
-            fast, slow = ((2 * close + (n - 1) * old) / (n + 1) if previous else close for n, old in ((12, fast), (26, slow)))
+            fast, slow = (
+                (2 * close + (n - 1) * old) / (n + 1) if previous else close for n, old in ((12, fast), (26, slow))
+            )
             atr = (13 * atr + true_range) / 14 if previous else true_range
             rows.append(bar(symbol, time, close, tick_high=high, tick_low=low))
             expected.append((symbol, time, fast, slow, atr))
@@ -152,7 +161,9 @@ def test_closest_peers_do_not_depend_on_the_tiling(spark, series, block_symbols)
 @pytest.mark.parametrize("block_symbols", [6, 1000])
 def test_strong_links_connect_what_all_pairs_would(spark, series, block_symbols):
     links = correlation.strong_links(*returns_and_groups(spark, series), 0.75, 20, block_symbols).collect()
-    assert sorted(components(links)) == sorted(components(pair[:2] for pair in correlated_pairs(series) if pair[3] >= 0.75))
+    assert sorted(components(links)) == sorted(
+        components(pair[:2] for pair in correlated_pairs(series) if pair[3] >= 0.75)
+    )
 
 
 def test_components_of_a_long_chain_and_a_hub(spark):
@@ -165,10 +176,13 @@ def test_dollar_values_follow_a_chain_of_any_length(spark):
     names = ["USD", *(f"C{number}" for number in range(1, 9))]
     pairs = [bar(f"{names[hops]}-{names[hops - 1]}", NOON + MINUTE, 2.0) for hops in range(1, len(names))]
     values = crypto.dollar_values(make(spark, "crypto_min", pairs))
-    assert_rows(values.select("currency", "hops", "usd_price"), [(name, hops, 2.0**hops) for hops, name in enumerate(names)])
+    assert_rows(
+        values.select("currency", "hops", "usd_price"), [(name, hops, 2.0**hops) for hops, name in enumerate(names)]
+    )
 
 
 def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(spark):
-    rows, lookup = spark.range(100).selectExpr("id % 3 AS key", "id"), spark.range(2).selectExpr("id AS key", "-id AS value")
+    rows = spark.range(100).selectExpr("id % 3 AS key", "id")
+    lookup = spark.range(2).selectExpr("id AS key", "-id AS value")
     expected = [(number % 3, number, -(number % 3)) for number in range(100) if number % 3 < 2]
-    assert_rows(join_lookup(rows, lookup, "key", max_broadcast_bytes=1), expected)
+    assert_rows(join_lookup(rows, lookup, ["key"], max_broadcast_bytes=1), expected)

@@ -55,7 +55,8 @@ def test_text_export_reads_back_unchanged(spark, odd_folder):
     exported = QUERIES["history_text_export"](spark, odd_folder).toArrow()
     assert tuples(exported.drop_columns("line_text")) == tuples(run_sql(odd_folder, "FROM stockdata_hist"))
     lines = {row["symbol"]: row["line_text"] for row in exported.to_pylist()}
-    assert lines["ZERO"] == r"ZERO|0|\N|\N|0.0|0.0|0.0|0.0|0.0|\N|\N|\N|1652184000000|2022-05-10 12:00:00|2022-05-10 12:00:01"
+    times = "1652184000000|2022-05-10 12:00:00|2022-05-10 12:00:01"
+    assert lines["ZERO"] == r"ZERO|0|\N|\N|0.0|0.0|0.0|0.0|0.0|\N|\N|\N|" + times
     assert lines[""].startswith("|100|")
     assert lines["\\N"].startswith(r"\\N|100|")
     assert lines["a|b\\|c"].startswith(r"a\|b\\\|c|100|")
@@ -72,7 +73,9 @@ def test_republished_messages_hold_every_row_with_every_key(spark, odd_folder):
     expected = Counter()
     for feed in FEEDS:
         for row in run_sql(odd_folder, f"FROM {feed.table}").to_pylist():
-            values = {key: f"{value:%Y-%m-%d %H:%M:%S}" if hasattr(value, "year") else value for key, value in row.items()}
+            values = {
+                key: f"{value:%Y-%m-%d %H:%M:%S}" if hasattr(value, "year") else value for key, value in row.items()
+            }
             nulls = sum(value is None for value in row.values())
             expected[feed.queue, row[feed.instrument], row[feed.event_ms], tuple(values.items()), len(row), nulls] += 1
     messages = tuples(QUERIES["queue_republish"](spark, odd_folder))
@@ -89,7 +92,8 @@ def option_value(trade: dict, volatility: float) -> float:
 def volatility_by_bisection(trade: dict) -> float | None:
     low, high = 0.01, 5.0
     intrinsic = max((trade["spot"] - trade["strike"]) * (1 if trade["option_type"] == "C" else -1), 0)
-    if trade["price"] - intrinsic < 0.005 or not option_value(trade, low) <= trade["price"] <= option_value(trade, high):
+    within_reach = option_value(trade, low) <= trade["price"] <= option_value(trade, high)
+    if trade["price"] - intrinsic < 0.005 or not within_reach:
         return None
     for _ in range(60):
         middle = (low + high) / 2

@@ -23,6 +23,10 @@ def ids(table):
     return sorted(row.id for row in table.read().collect())
 
 
+def odd_part(table):
+    return table.version.folders_of(["/parity=1"])
+
+
 @pytest.fixture
 def numbers(spark, tmp_path):
     """Opens, again and again, a table that starts with the ids 0 to 3."""
@@ -32,11 +36,14 @@ def numbers(spark, tmp_path):
 
 def test_rows_layout_and_marks_are_there_after_reopening(numbers):
     table = numbers()
-    assert (ids(table), table.mark("step"), list(table.version.folders)) == ([0, 1, 2, 3], 1, ["/parity=0", "/parity=1"])
+    assert (ids(table), table.mark("step")) == ([0, 1, 2, 3], 1)
+    assert list(table.version.folders) == ["/parity=0", "/parity=1"]
 
 
 def test_a_failed_write_leaves_no_trace(spark, numbers):
-    failing = spark.range(100).select(F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("stop")).alias("id"))
+    failing = spark.range(100).select(
+        F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("stop")).alias("id")
+    )
     for write in (numbers().append, numbers().replace):
         with pytest.raises(PySparkException):
             write(failing, {"step": 2})
@@ -53,7 +60,7 @@ def test_replace_changes_the_schema_and_spares_running_readers(spark, numbers):
 def test_writers_of_different_parts_do_not_conflict(spark, numbers):
     first, second = numbers(), numbers()
     first.append(spark.range(4, 5))
-    second.rewrite(["/parity=1"], lambda rows: rows.where("id > 1"))
+    second.rewrite(lambda rows: rows.where("id > 1"), odd_part(second))
     assert ids(numbers()) == [0, 2, 3, 4]
 
 
@@ -61,7 +68,7 @@ def test_a_write_based_on_outdated_rows_or_marks_is_refused(spark, numbers):
     first, second = numbers(), numbers()
     first.append(spark.range(4, 6), {"step": 2})
     with pytest.raises(ConcurrentWriteError):
-        second.rewrite(["/parity=1"], lambda rows: rows)
+        second.rewrite(lambda rows: rows, odd_part(second))
     with pytest.raises(ConcurrentWriteError):
         second.append(spark.range(4, 6), {"step": 2})
     with pytest.raises(ConcurrentWriteError):
@@ -69,10 +76,24 @@ def test_a_write_based_on_outdated_rows_or_marks_is_refused(spark, numbers):
     assert ids(numbers()) == [0, 1, 2, 3, 4, 5]
 
 
+def test_only_folders_with_a_common_key_are_picked_for_an_upsert(spark, numbers):
+    table = numbers()
+    table.append(spark.range(4, 8))
+    sharing = table.folders_sharing_keys(spark.range(7, 10), ["id"])
+    assert tuples(table.read_folders(sharing)) == [(5,), (7,)]
+
+
+def test_the_last_of_many_versions_is_found(numbers):
+    table = numbers()
+    for step in range(2, 20):
+        table.commit(marks={"step": step})
+        assert numbers().mark("step") == step
+
+
 def test_only_superseded_folders_expire_and_none_is_deleted(numbers):
     table = numbers()
-    old = table.paths({"/parity=1": table.version.folders["/parity=1"]})
-    table.rewrite(["/parity=1"], lambda rows: rows)
+    old = table.paths(odd_part(table))
+    table.rewrite(lambda rows: rows, odd_part(table))
     assert (table.expired_paths(1), table.expired_paths(2)) == (old, [])
     assert Path(old[0]).exists()
 
@@ -130,7 +151,9 @@ def test_small_plain_files_become_few_ordered_ones(spark, tmp_path):
 
 def test_one_symbol_is_read_from_its_bucket_alone(spark, tmp_path):
     history = open_history(spark, str(tmp_path), by_symbol(64, yearly=True))
-    history.append(make(spark, "stockdata_hist", [bar(name, NOON - back * DAY) for name in SYMBOLS for back in (0, 365)]))
+    history.append(
+        make(spark, "stockdata_hist", [bar(name, NOON - back * DAY) for name in SYMBOLS for back in (0, 365)])
+    )
     rows = read_symbols(history, spark.sql("SELECT '02' AS symbol"))
     assert [row.symbol for row in rows.collect()] == ["02", "02"]
     assert len(rows.inputFiles()) == 2
