@@ -10,6 +10,7 @@ from marketbars.feeds import FEEDS
 from marketbars.functions.epoch import DateSpan
 from marketbars.jobs import backfill, dimensions, frame_audit, maintenance, nightly, refresh, republish
 from marketbars.jobs.screening import LoadAudit
+from marketbars.models import factors
 from marketbars.plans.loads import last_attempted
 from marketbars.queries.catalog import QUERIES
 from marketbars.sources.bulk_text import write_bulk_text
@@ -87,20 +88,24 @@ def full_reload(spark: SparkSession, args: Namespace) -> None:
     _show_counts(backfill.full_reload(*_load_inputs(spark, args), bar_span(args), _layout(args)), "outcome")
 
 
-@command(f"{_LOAD} resume-at load-log? compact-every load")
+@command(f"{_LOAD} resume-at load-log? compact-every min-rows-per-core load")
 def append_backfill(spark: SparkSession, args: Namespace) -> None:
     """Append the active symbols' vendor bars to the history. Run it again to resume."""
     resume_at = args.resume_at
     if resume_at is None and args.load_log:
         resume_at = last_attempted(read(spark, args.load_log, schemas.LOAD_ATTEMPT))
-    inputs = _load_inputs(spark, args)
-    _show_counts(backfill.append_backfill(*inputs, bar_span(args), resume_at, args.compact_every, args.load), "outcome")
+    outcomes = backfill.append_backfill(
+        *_load_inputs(spark, args), bar_span(args), resume_at, args.compact_every, args.load, args.min_rows_per_core
+    )
+    _show_counts(outcomes, "outcome")
 
 
-@command(f"{_LOAD} ranges load")
+@command(f"{_LOAD} ranges load in-milliseconds")
 def ranged_backfill(spark: SparkSession, args: Namespace) -> None:
     """Append vendor bars one date range after the other. Run it again to resume."""
-    outcomes = backfill.ranged_backfill(*_load_inputs(spark, args), bar_span(args), args.ranges, args.load)
+    outcomes = backfill.ranged_backfill(
+        *_load_inputs(spark, args), bar_span(args), args.ranges, args.load, args.in_milliseconds
+    )
     _show_counts(outcomes, "range_no", "outcome")
 
 
@@ -143,7 +148,7 @@ def merge_live(spark: SparkSession, args: Namespace) -> None:
 @command("history")
 def deduplicate(spark: SparkSession, args: Namespace) -> None:
     """Keep only the row saved last of each symbol and minute."""
-    maintenance.deduplicate(open_history(spark, args.history))
+    maintenance.deduplicate(open_history(spark, args.history, must_exist=True))
 
 
 @command("history")
@@ -179,6 +184,13 @@ def republish_tables(spark: SparkSession, args: Namespace) -> None:
         republish.republish(load(spark, args.data, feed.table), feed, args.queues)
 
 
+@command("history output")
+def fit_factors(spark: SparkSession, args: Namespace) -> None:
+    """Fit the common factors of daily returns, and replace the tables of factors and loadings."""
+    model = factors.fit_factors(read(spark, args.history, schemas.STOCK_BAR))
+    model.save(Table(spark, f"{args.output}/factors"), Table(spark, f"{args.output}/loadings"))
+
+
 @command("")
 def list_queries(_spark: SparkSession, _args: Namespace) -> None:
     """Print the named queries and what they are for."""

@@ -105,11 +105,11 @@ def archive_live(spark: SparkSession, args: Namespace) -> None:
             archive(streams, _stored(spark, args, feed), feed, args.output)
 
 
-@command(f"data output late heartbeats {_STREAM}", job={"choices": _WINDOWED})
+@command(f"data output late {_STREAM}", job={"choices": _WINDOWED})
 def derive(spark: SparkSession, args: Namespace) -> None:
     """Derive a table from the live tables as their rows arrive."""
     job, feeds = _WINDOWED[args.job]
-    heartbeats = read_heartbeats(spark, args.heartbeats)
+    heartbeats = read_heartbeats(spark, args.checkpoints)
     inputs = [Arrivals(feed, _stored(spark, args, feed), heartbeats) for feed in feeds]
     if job is bars.track_industry_volume:
         inputs.append(load(spark, args.data, "companies"))
@@ -117,15 +117,15 @@ def derive(spark: SparkSession, args: Namespace) -> None:
         job(streams, *inputs, args.output, args.late)
 
 
-@command("heartbeats")
+@command("checkpoints")
 def heartbeat(spark: SparkSession, args: Namespace) -> None:
     """Tell caught-up derive jobs that nothing has arrived until now, so that they finish the last windows."""
-    send_heartbeat(spark, args.heartbeats, time.time_ns() // 10**6)
+    send_heartbeat(spark, args.checkpoints, time.time_ns() // 10**6)
 
 
 @command(f"splits format data history audit start since as-of {_STREAM}")
 def watch_splits(spark: SparkSession, args: Namespace) -> None:
-    """Refresh a symbol's history as soon as its split record arrives."""
+    """Refresh a symbol's history as soon as its split record arrives. The dates are fixed at the start."""
     splits = _landed(spark, args, args.splits, schemas.SPLIT)
     tables = open_history(spark, args.history), LoadAudit(spark, args.audit)
     with _streams(args) as streams:

@@ -9,6 +9,7 @@ from types import ModuleType
 from pyspark.sql import SparkSession
 
 from marketbars.feeds import FEEDS
+from marketbars.jobs.backfill import MIN_ROWS_PER_CORE
 from marketbars.plans.loads import COMPACT_EVERY, DATE_RANGES
 from marketbars.streaming.runtime import POLL_SECONDS
 
@@ -51,14 +52,20 @@ OPTIONS = {
     "quarantine": _location("where to write what is rejected"),
     "late": _location("where to write rows that came too late"),
     "checkpoints": _location("where streams keep their progress; reuse it to restart"),
-    "heartbeats": _location("the folder of heartbeats"),
     "start": _date("the first date of bars to load (default: %(default)s)", date(2005, 1, 1)),
     "as-of": _date("the last date of bars and splits (default: today, UTC)", datetime.now(UTC).date()),
     "since": _date("the first date of splits to act on (default: --as-of)"),
     "buckets": _count("symbol buckets of a history that is created or reloaded"),
     "yearly": {"action": "store_true", "help": "with --buckets, also cut each bucket into years"},
     "compact-every": _count("symbols between compactions (default: %(default)s)", COMPACT_EVERY),
+    "min-rows-per-core": {
+        "metavar": "N",
+        "type": int,
+        "default": MIN_ROWS_PER_CORE,
+        "help": "put off a commit and compaction until this much is to be written (default: %(default)s)",
+    },
     "ranges": _count("date ranges to load in turn (default: %(default)s)", DATE_RANGES),
+    "in-milliseconds": {"action": "store_true", "help": "store times that came in nanoseconds in milliseconds"},
     "keep": _count("versions to keep readable (default: %(default)s)", 2),
     "resume-at": {"metavar": "SYMBOL", "help": "skip the symbols before this one"},
     "load": {"metavar": "NAME", "help": "the name under which progress is kept; a new name loads everything again"},

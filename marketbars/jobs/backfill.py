@@ -3,7 +3,7 @@
 Each load parses its input once, into a scratch table of just the wanted bars, and returns its outcome per symbol.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from marketbars.functions.epoch import DateSpan, to_milliseconds
@@ -17,6 +17,8 @@ from marketbars.sources.table import Layout, Marks, Table
 
 NEW_LISTINGS = "new listings"
 
+# A write of fewer rows per core than this spends most of its time starting and committing.
+MIN_ROWS_PER_CORE = 250_000
 # In the course of a load, a part is compacted once this many appends of similar size have piled up in it.
 _APPENDS_PER_MERGE = 4
 
@@ -60,6 +62,21 @@ def backfill_new_listings(
     return screened.outcomes
 
 
+def _waves(outcomes: DataFrame, min_rows: int) -> list[list[Row]]:
+    """The groups of symbols in order, joined into waves that each but the last have ``min_rows`` rows to load."""
+    groups = outcomes.groupBy("group_no").agg(
+        F.min("symbol").alias("first"), F.max("symbol").alias("last"), F.sum("rows_loaded").alias("rows")
+    )
+    waves, filled = [], min_rows
+    for group in sorted(groups.collect()):
+        if filled >= min_rows:
+            waves.append([])
+            filled = 0
+        waves[-1].append(group)
+        filled += group.rows
+    return waves
+
+
 def append_backfill(
     bars: DataFrame,
     companies: DataFrame,
@@ -69,25 +86,29 @@ def append_backfill(
     resume_at: str | None = None,
     compact_every: int = COMPACT_EVERY,
     load: str | None = None,
+    min_rows_per_core: int = MIN_ROWS_PER_CORE,
 ) -> DataFrame:
-    """Append the active symbols' bars of ``span``, in waves of ``compact_every`` symbols with compaction between.
+    """Append the active symbols' bars of ``span``, committing and compacting after every ``compact_every`` symbols.
 
-    The range of symbols done is committed with each wave under the name ``load``, which defaults to one made from
-    the span. Running that load again skips them, also with ``resume_at``, which skips all symbols before it.
+    Where that many symbols have too few bars to occupy the cluster, the next ones go into the same wave. The range
+    of symbols done is committed with each wave under the name ``load``, which defaults to one made from the span.
+    Running that load again skips them, also with ``resume_at``, which skips all symbols before it.
     """
     load = load or f"backfill {span}"
     done = history.mark(load, [])
-    symbols = numbered(active_symbols(companies))
-    symbols = materialize(symbols.selectExpr("symbol", "symbol_no", f"(symbol_no - 1) DIV {compact_every} AS wave"))
+    group_no = f"(symbol_no - 1) DIV {compact_every} AS group_no"
+    symbols = materialize(numbered(active_symbols(companies)).selectExpr("symbol", "symbol_no", group_no))
     if resume_at is not None:
         symbols = starting_at(symbols, resume_at)
     for first, last in done:
         symbols = symbols.where(~F.col("symbol").between(first, last))
-    waves = sorted(symbols.groupBy("wave").agg(F.min("symbol").alias("first"), F.max("symbol").alias("last")).collect())
-    screened = screen(load, materialize(bars_of(requested(bars, span), symbols), "wave"), symbols, audit)
+    # Sorted files let each wave skip the bars of the others.
+    taken = materialize(bars_of(requested(bars, span), symbols).sortWithinPartitions("group_no"))
+    screened = screen(load, taken, symbols, audit)
+    waves = _waves(screened.outcomes, min_rows_per_core * history.spark.sparkContext.defaultParallelism)
     for wave in waves:
-        in_wave = F.col("wave") == wave.wave
-        history.append(history_rows(screened.bars.where(in_wave)), {load: [*done, [waves[0].first, wave.last]]})
+        in_wave = F.col("group_no").between(wave[0].group_no, wave[-1].group_no)
+        history.append(history_rows(screened.bars.where(in_wave)), {load: [*done, [waves[0][0].first, wave[-1].last]]})
         audit.log(load, screened.outcomes.where(in_wave))
         compact(history, recent_only=True, min_folders=_APPENDS_PER_MERGE)
     return screened.outcomes
@@ -101,12 +122,13 @@ def ranged_backfill(
     span: DateSpan,
     date_ranges: int = DATE_RANGES,
     load: str | None = None,
+    in_milliseconds: bool = False,
 ) -> DataFrame:
     """Append the active symbols' bars one date range after the other, compacting after each.
 
-    Times may be in milliseconds or nanoseconds, and are stored as they came. Bars with any other time are
-    quarantined singly, and a defective bar drops its symbol from its own range only. Running the same ``load``
-    again skips the ranges that it has committed.
+    Times may be in milliseconds or nanoseconds. They are stored as they came unless ``in_milliseconds`` is set,
+    which analytics need in order to date them. Bars with any other time are quarantined singly, and a defective bar
+    drops its symbol from its own range only. Running the same ``load`` again skips the ranges it has committed.
     """
     load = load or f"ranged backfill {span} in {date_ranges}"
     ranges = dict(enumerate(span.cut(date_ranges), start=1))
@@ -116,11 +138,12 @@ def ranged_backfill(
     wanted = bars.withColumn("range_no", range_no).where(F.col("range_no").isin(pending) | F.isnull(time_ms))
     symbols = active_symbols(companies)
     units = symbols.withColumn("range_no", F.explode(F.lit(pending).cast("array<int>")))
-    undatable = F.when(F.isnull("range_no"), "undatable")
-    screened = screen(load, materialize(bars_of(wanted, symbols), "range_no"), units, audit, undatable)
+    taken = materialize(bars_of(wanted, symbols).sortWithinPartitions("range_no"))
+    screened = screen(load, taken, units, audit, stray=F.when(F.isnull("range_no"), "undatable"))
+    sound = screened.bars.withColumn("t", time_ms) if in_milliseconds else screened.bars
     for number in pending:
         in_range = F.col("range_no") == number
-        history.append(history_rows(screened.bars.where(in_range), time_ms), {load: number})
+        history.append(history_rows(sound.where(in_range), time_ms), {load: number})
         audit.log(f"{load}, range {number}", screened.outcomes.where(in_range))
         compact(history, recent_only=True)
     return screened.outcomes

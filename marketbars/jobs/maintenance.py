@@ -24,7 +24,7 @@ def compact_history(spark: SparkSession, location: str) -> Table:
 
     No row changes, and a stop leaves the old or the new files in force, never a mixture.
     """
-    history = open_history(spark, location)
+    history = open_history(spark, location, must_exist=True)
     compact(history)
     return history
 

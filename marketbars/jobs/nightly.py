@@ -54,8 +54,8 @@ def _summary(companies: DataFrame, history: DataFrame, log: DataFrame, window: D
     outcomes = log.where(log.load.isin(*loads.values())).groupBy("symbol").agg(*latest)
     stored = history.groupBy("symbol").agg(
         F.count("*").alias("history_rows"),
-        utc_date(F.min("time_end")).alias("first_date"),
-        utc_date(F.max("time_end")).alias("last_date"),
+        F.min(utc_date("time_end")).alias("first_date"),
+        F.max(utc_date("time_end")).alias("last_date"),
     )
     known = symbol_profiles(companies).select("symbol", "active").join(outcomes, "symbol", "left")
     return known.join(stored, "symbol", "full").fillna({"active": False, "history_rows": 0})

@@ -9,9 +9,9 @@ from marketbars.functions.epoch import DAY_MS, MINUTE_MS, period_start
 def join_latest_of_day(events: DataFrame, quotes: DataFrame, key: str, event_ms: str, quote_ms: str) -> DataFrame:
     """Add to each event the columns of its key's latest quote at or before it on the same UTC date, or nulls.
 
-    Quotes must be unique per key and time. Events are never sorted. Instead, the minutes that have events are
-    merged into the quotes, so that each such minute is covered by its own few validity intervals, and events find
-    theirs by an equi-join on key and minute.
+    Quotes must be unique per key and time. No window runs over the events. Instead, the minutes that have events
+    are merged into the quotes, so that each such minute is covered by its own few validity intervals, and events
+    find theirs by an equi-join on key and minute.
     """
     quote = F.struct(*(name for name in quotes.columns if name != key))
     changes = quotes.select(F.col(key).alias("quote_key"), F.col(quote_ms).alias("valid_from"), quote.alias("quote"))

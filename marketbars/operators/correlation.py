@@ -53,8 +53,10 @@ def _value_ranks(matrix: np.ndarray) -> np.ndarray:
 
 
 def _moments(own: np.ndarray, other_present: np.ndarray, days: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Centred values of ``own``, and per pair over the common days: their sum, their sum of squares, and whether
-    they vary. That is decided on ranks, whose sums are exact."""
+    """Centred values of ``own``, and per pair over the common days: their sum and sum of squares, and if they vary.
+
+    The last is decided on ranks, whose sums are exact.
+    """
     centred = np.nan_to_num(own - np.nanmean(own, axis=1, keepdims=True))
     ranks = _value_ranks(own)
     rank_sum, rank_squares = ((values @ other_present.T).astype(np.int64) for values in (ranks, ranks**2))

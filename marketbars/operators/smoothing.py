@@ -12,12 +12,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketbars.functions.epoch import WEEK_MS, period_start
+from marketbars.operators.blocks import BLOCK, in_blocks, join_blocks, within_week
 
-# Short enough that (1 - a) ** -k stays far inside the range of a double for every allowed weight.
-_BLOCK_BARS = 1_024
+# Up to this weight, (1 - a) ** -k stays far inside the range of a double for all steps of a block.
 _MAX_WEIGHT = 0.4
-_BLOCK = ["symbol", "week", "block"]
 
 
 @dataclass(frozen=True)
@@ -40,30 +38,20 @@ class Average:
         return F.pow(F.lit(1 - self.weight), steps)
 
 
-def _in_blocks(bars: DataFrame, columns: Sequence[str], averages: Sequence[Average]) -> DataFrame:
-    """Each bar with its block, its ``step`` in it, and under each average's name its term of the block's sum."""
-    week = Window.partitionBy("symbol", "week").orderBy("time_end")
+def _with_terms(blocks: DataFrame, columns: Sequence[str], averages: Sequence[Average]) -> DataFrame:
+    """Add, under each average's name, the bar's term of its block's sum."""
     step, bar, previous = F.col("step"), F.struct(*columns), F.col("previous")
     terms = {
         average.name: F.when(step > 0, average.weight * average.value(bar, previous) / average.decay(step)).otherwise(0)
         for average in averages
     }
-    return (
-        bars.select("symbol", "time_end", *columns, period_start("time_end", WEEK_MS).alias("week"))
-        .where("symbol IS NOT NULL AND week IS NOT NULL")
-        .select(
-            "*",
-            (F.row_number().over(week) - 1).alias("place"),
-            F.struct(*(F.lag(name).over(week).alias(name) for name in columns)).alias("previous"),
-        )
-        .selectExpr("*", f"place DIV {_BLOCK_BARS} AS block", f"place % {_BLOCK_BARS} AS step")
-        .withColumns(terms)
-    )
+    bar_before = F.struct(*(F.lag(name).over(within_week()).alias(name) for name in columns))
+    return blocks.withColumn("previous", bar_before).withColumns(terms)
 
 
 def _seeds(blocks: DataFrame, columns: Sequence[str], averages: Sequence[Average]) -> DataFrame:
     """Per block, the array ``seeds`` of the averages at its first bar."""
-    per_block = blocks.groupBy(*_BLOCK).agg(
+    per_block = blocks.groupBy(*BLOCK).agg(
         F.struct(*(F.min_by(name, "step").alias(name) for name in columns)).alias("first_bar"),
         F.struct(*(F.max_by(name, "step").alias(name) for name in columns)).alias("last_bar"),
         F.max("step").alias("steps"),
@@ -95,13 +83,10 @@ def exponential_averages(bars: DataFrame, columns: Sequence[str], averages: Sequ
 
     An average starts at its first value. ``columns`` are those that the averages' values read.
     """
-    blocks = _in_blocks(bars, columns, averages)
-    # Matching the block by a range keeps it out of the join key, so the bars stay partitioned as they are.
-    same_block = "bar.symbol = seed.symbol AND bar.week = seed.week AND bar.block BETWEEN seed.block AND seed.block"
-    seeded = blocks.alias("bar").join(_seeds(blocks, columns, averages).alias("seed"), F.expr(same_block))
-    so_far = Window.partitionBy(*_BLOCK).orderBy("step").rowsBetween(Window.unboundedPreceding, 0)
+    blocks = _with_terms(in_blocks(bars), columns, averages)
+    so_far = Window.partitionBy(*BLOCK).orderBy("step").rowsBetween(Window.unboundedPreceding, 0)
     values = [
         (average.decay(F.col("step")) * (F.col("seeds")[place] + F.sum(average.name).over(so_far))).alias(average.name)
         for place, average in enumerate(averages)
     ]
-    return seeded.select("bar.*", "seeds").select("symbol", "time_end", *values)
+    return join_blocks(blocks, _seeds(blocks, columns, averages), "seeds").select("symbol", "time_end", *values)

@@ -1,11 +1,11 @@
 """Cutting each symbol's bars into groups that close at a set volume, without walking a symbol in one task.
 
-Where a group closes depends on all earlier bars, but a week depends on its past only through the volume of the
-group that is open when it begins. So the work takes three passes:
+Where a group closes depends on all earlier bars, but a block of bars depends on its past only through the volume
+of the group that is open when it begins. So the work takes three passes:
 
-1. Per symbol and week, in parallel: for every bar at which the open group might close, how the week would end.
-2. Per symbol, over those week tables alone: the true state at the start of each week.
-3. Per symbol and week, in parallel: the group of every bar.
+1. Per block, in parallel: for every bar at which the open group might close, how the block would end.
+2. Per symbol, over those block tables alone: the true state at the start of each block.
+3. Per block, in parallel: the group of every bar.
 """
 
 from bisect import bisect_left
@@ -16,9 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketbars.functions.epoch import WEEK_MS, period_start
+from marketbars.operators.blocks import BLOCK, in_blocks, join_blocks
 
 _NUMBERS = pa.list_(pa.int64())
+_STARTS = "symbol string, week bigint, block bigint, start array<bigint>"
 
 
 def _as_lists(nested: pa.Array) -> list:
@@ -29,9 +30,12 @@ def _as_lists(nested: pa.Array) -> list:
     return [values[start:end] for start, end in pairwise(accumulate(_as_lists(nested.value_lengths()), initial=0))]
 
 
-def _week_table(volumes: list[int], target: int) -> list[list[int]]:
-    """For each bar that can be the week's first to close a group: the volume so far, and, if it does close one,
-    the groups closed in the week and the volume left open after it."""
+def _block_table(volumes: list[int], target: int) -> list[list[int]]:
+    """Three lists over the bars that can be the block's first to close a group.
+
+    They hold the volume so far and, if the bar does close one, the groups closed in the block and the volume left
+    open after it.
+    """
     reached = list(accumulate(volumes))
     closed, left_open = [1] * len(reached), [reached[-1] - volume for volume in reached]
     for place in reversed(range(len(reached))):
@@ -42,8 +46,8 @@ def _week_table(volumes: list[int], target: int) -> list[list[int]]:
     return [reached[:candidates], closed[:candidates], left_open[:candidates]]
 
 
-def _week_starts(batches: Iterator[pa.RecordBatch], target: int) -> Iterator[pa.RecordBatch]:
-    """Chain week tables that arrive sorted by symbol and week, holding only one batch at a time."""
+def _block_starts(batches: Iterator[pa.RecordBatch], target: int) -> Iterator[pa.RecordBatch]:
+    """Chain block tables that arrive sorted by symbol and block, holding only one batch at a time."""
     current, group_no, open_volume = None, 1, 0
     for batch in batches:
         starts = []
@@ -80,30 +84,24 @@ def with_volume_groups(bars: DataFrame, columns: Sequence[str], target: int) ->
         raise ValueError("the target volume must be positive")
 
     @F.arrow_udf("array<array<bigint>>")
-    def week_tables(volumes: pa.Array) -> pa.Array:
-        return pa.array([_week_table(week, target) for week in _as_lists(volumes)], pa.list_(_NUMBERS))
+    def block_tables(volumes: pa.Array) -> pa.Array:
+        return pa.array([_block_table(block, target) for block in _as_lists(volumes)], pa.list_(_NUMBERS))
 
     @F.arrow_udf("array<bigint>")
     def group_numbers(volumes: pa.Array, starts: pa.Array) -> pa.Array:
-        weeks = zip(_as_lists(volumes), _as_lists(starts), strict=True)
-        return pa.array([_group_numbers(week, *start, target) for week, start in weeks], _NUMBERS)
-
-    # Collecting shrinks nothing, so bars are shuffled as they are. The first and the last pass share that shuffle.
-    weeks = (
-        bars.withColumn("week", period_start("time_end", WEEK_MS))
-        .where("symbol IS NOT NULL AND week IS NOT NULL")
-        .repartition("symbol", "week")
-        .groupBy("symbol", "week")
-        .agg(F.sort_array(F.collect_list(F.struct("time_end", "tick_volume", *columns))).alias("bar"))
-    )
+        blocks = zip(_as_lists(volumes), _as_lists(starts), strict=True)
+        return pa.array([_group_numbers(block, *start, target) for block, start in blocks], _NUMBERS)
+
+    bar = F.struct("time_end", "tick_volume", *columns)
+    blocks = in_blocks(bars).groupBy(*BLOCK).agg(F.sort_array(F.collect_list(bar)).alias("bar"))
     starts = (
-        weeks.select("symbol", "week", week_tables("bar.tick_volume").alias("table"))
+        blocks.select(*BLOCK, block_tables("bar.tick_volume").alias("table"))
         .repartition("symbol")
-        .sortWithinPartitions("symbol", "week")
-        .mapInArrow(lambda batches: _week_starts(batches, target), "symbol string, week bigint, start array<bigint>")
+        .sortWithinPartitions(*BLOCK)
+        .mapInArrow(lambda batches: _block_starts(batches, target), _STARTS)
     )
     return (
-        weeks.join(starts, ["symbol", "week"])
+        join_blocks(blocks, starts, "start")
         .withColumn("group_no", group_numbers("bar.tick_volume", "start"))
         .select("symbol", F.inline(F.arrays_zip("group_no", "bar")))
         .select("symbol", "group_no", "bar.*")

@@ -12,6 +12,7 @@ from marketbars.operators.hints import with_costly_column
 from marketbars.operators.running import in_even_chunks, with_previous, with_running_sums
 from marketbars.plans.listing import listed_symbols
 from marketbars.schemas import BOOLEAN, COMPANY, DOUBLE, LONG, STRING, struct
+from marketbars.sources.scratch import checkpoint
 
 NESTED_FIELDS = ("address", "branding")
 TRACKED_FIELDS = ("name", "active", "primary_exchange")
@@ -135,7 +136,7 @@ def versions(responses: DataFrame) -> DataFrame:
     """Each symbol's tracked fields as numbered versions, valid from one change to the next."""
     order = ["fetched_at", "response_id"]
     states = usable_responses(responses, TRACKED_FIELDS).select("symbol", *order, _tracked_state())
-    states = in_even_chunks(states, "symbol", *order)
+    states = in_even_chunks(checkpoint(states), "symbol", *order)
     flagged = with_previous(states, ["symbol"], order, ["state"]).withColumn(
         "begins", F.expr("state IS DISTINCT FROM previous.state")
     )

@@ -17,12 +17,12 @@ def per_symbol(history: DataFrame, companies: DataFrame) -> DataFrame:
         .groupBy("symbol")
         .agg(
             F.sum("count").alias("bars"),
-            F.count("*").alias("trading_days"),
+            F.count("trade_date").alias("trading_days"),
             F.min("trade_date").alias("first_date"),
             F.max("trade_date").alias("last_date"),
         )
     )
-    latest_date = history.agg(utc_date(F.max("time_end"))).scalar()
+    latest_date = history.agg(F.max(utc_date("time_end"))).scalar()
     return (
         symbol_profiles(companies)
         .join(stored, "symbol", "full")

@@ -59,7 +59,7 @@ def stream_option_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_queue_listener(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drain the three queues into their tables, and show the stored rows."""
-    tables, messages = scratch_folder(spark), load_stream(spark, data_dir, "queue_messages")
+    tables, messages = scratch_folder(spark), load_stream(spark, data_dir, "queue_messages", spread=True)
     with Streams(scratch_folder(spark), once=True) as streams:
         listener.listen(streams, lambda _feed: messages, tables)
     return _stored_events(spark, tables).drop("feed")
@@ -97,7 +97,7 @@ def frame_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def queue_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the waiting queue messages that the listener will reject, with the reason."""
-    messages = load(spark, data_dir, "queue_messages")
+    messages = load(spark, data_dir, "queue_messages", spread=True)
     return reduce(DataFrame.union, (decode(messages, feed)[1] for feed in FEEDS))
 
 

@@ -16,7 +16,7 @@ def _listing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _details(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load(spark, data_dir, "company_details")
+    return load(spark, data_dir, "company_details", spread=True)
 
 
 def company_table_build(spark: SparkSession, data_dir: str) -> DataFrame:

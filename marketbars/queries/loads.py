@@ -119,7 +119,7 @@ def after_close_run(
     """Do the nightly run, and show per symbol what it did and what history there is afterwards."""
     landed = nightly.Landed(
         listing=read_listing(spark, locate(spark, data_dir, "symbol_master")),
-        details=load(spark, data_dir, "company_details"),
+        details=load(spark, data_dir, "company_details", spread=True),
         splits=load(spark, data_dir, "stock_splits"),
         bars=load(spark, data_dir, "raw_bars"),
     )

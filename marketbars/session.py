@@ -1,5 +1,6 @@
 """Session settings. The library works on any session; these are the ones it is tuned for."""
 
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -12,6 +13,8 @@ RECOMMENDED = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+_SETTINGS_LOCK = threading.RLock()
+
 
 def build_session(app_name: str = "marketbars", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with ``settings``, and the recommended ones wherever the deployment has not set its own."""
@@ -28,17 +31,23 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def working_memory(spark: SparkSession) -> int:
+    """The bytes of heap that the present executors have for execution and storage together."""
+    return sum(executor.totalOnHeapStorageMemory() for executor in spark._jsc.sc().statusTracker().getExecutorInfos())
+
+
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply ``settings`` inside the block and restore the earlier values afterwards."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+    """Apply ``settings`` inside the block, one thread at a time, and restore the earlier values afterwards."""
+    with _SETTINGS_LOCK:
+        earlier = {key: spark.conf.get(key, None) for key in settings}
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            for key, value in earlier.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)

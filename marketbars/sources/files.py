@@ -1,6 +1,7 @@
 """The few file system calls that DataFrames lack, on whatever file system a path names."""
 
 import uuid
+from collections.abc import Iterator
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -35,11 +36,11 @@ def size(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(target).getLength()
 
 
-def children(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder, less those that Spark treats as hidden; none if it does not exist."""
+def iter_children(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names in a folder, less those that Spark treats as hidden; none if it does not exist."""
     system, target = _resolve(spark, folder)
     names = (status.getPath().getName() for status in system.listStatus(target)) if system.exists(target) else ()
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    return (name for name in names if not name.startswith(("_", ".")))
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
@@ -65,12 +66,12 @@ def move(spark: SparkSession, source: str, destination: str) -> None:
         raise error(f"cannot move {source} to {destination}")
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """The content of a small UTF-8 file."""
+def read_bytes(spark: SparkSession, path: str, count: int | None = None) -> bytes:
+    """The content of a small file, or the first ``count`` bytes of any."""
     system, target = _resolve(spark, path)
     stream = system.open(target)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes() if count is None else stream.readNBytes(count))
     finally:
         stream.close()
 

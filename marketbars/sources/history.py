@@ -35,15 +35,17 @@ def layout_for(stored_bytes: int) -> Layout:
     return by_symbol(buckets, yearly=stored_bytes >= _BUCKET_BYTES)
 
 
-def open_history(spark: SparkSession, location: str, layout: Layout | None = None) -> Table:
-    """The history at ``location``; an empty one with ``layout`` if there is none.
+def open_history(spark: SparkSession, location: str, layout: Layout | None = None, must_exist: bool = False) -> Table:
+    """The history at ``location``. If there is none: an empty one with ``layout``, or an error if it ``must_exist``.
 
     A folder of plain Parquet files is adopted as it is. The first compaction moves its rows into the layout.
     """
-    plain = not Table.exists(spark, location) and bool(files.children(spark, location))
+    plain = not Table.exists(spark, location) and any(files.iter_children(spark, location))
     history = Table(spark, location, STOCK_BAR, layout or layout_for(files.size(spark, location) if plain else 0))
     if plain:
         history.adopt(location)
+    if must_exist and not history.version.number:
+        raise FileNotFoundError(f"no history at {location}")
     return history
 
 

@@ -14,17 +14,20 @@ from marketbars.sources.table import Table
 
 # The extra column in which a JSON line that does not fit its schema is kept as it came.
 UNPARSED = "unparsed"
+_PARQUET_MAGIC = b"PAR1"
+# The usual size of a file split, and the least stored data that is worth a task of its own.
 _SPLIT_BYTES = 128 * 2**20
+_MIN_TASK_BYTES = 256 * 2**10
 
 
 def holds_parquet(spark: SparkSession, location: str) -> bool:
-    """Whether the name of the location, or of its first file, says Parquet. With no file yet it is assumed."""
-    if location.rstrip("/").endswith(".parquet"):
+    """Whether a location, or the first file below it, is Parquet by name or content. With no file it is assumed."""
+    if location.endswith(".parquet"):
         return True
     if files.is_file(spark, location):
-        return False
-    names = files.children(spark, location)
-    return not names or holds_parquet(spark, f"{location}/{names[0]}")
+        return files.read_bytes(spark, location, len(_PARQUET_MAGIC)) == _PARQUET_MAGIC
+    first = next(files.iter_children(spark, location), None)
+    return first is None or holds_parquet(spark, f"{location}/{first}")
 
 
 def read(spark: SparkSession, location: str, schema: StructType, keep_unparsed: bool = False) -> DataFrame:
@@ -87,5 +90,6 @@ def load_stream(spark: SparkSession, data_dir: str, table: str, spread: bool = F
 
 
 def _spread(rows: DataFrame, location: str) -> DataFrame:
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if files.size(rows.sparkSession, location) < cores * _SPLIT_BYTES else rows
+    cores, stored_bytes = rows.sparkSession.sparkContext.defaultParallelism, files.size(rows.sparkSession, location)
+    tasks = min(stored_bytes // _MIN_TASK_BYTES, cores)
+    return rows.repartition(tasks) if tasks > 1 and stored_bytes < cores * _SPLIT_BYTES else rows

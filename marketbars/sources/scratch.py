@@ -32,14 +32,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Write ``rows`` as a scratch table and read it back.
 
-    Unlike a checkpoint, a table lets readers skip columns and partitions, and its known size lets Spark decide
+    Unlike a checkpoint, a table lets readers skip columns and row groups, and its known size lets Spark decide
     whether a join may broadcast it.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark)
-    arranged = rows.hint("rebalance", *partition_by) if partition_by else rows
-    arranged.write.mode("append").partitionBy(*partition_by).parquet(folder)
+    rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

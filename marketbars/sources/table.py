@@ -207,7 +207,8 @@ class Table:
         arranged.write.partitionBy(*layout.parts).parquet(self.path("", folder), compression="zstd")
         parts = [""]
         for _ in layout.parts:
-            parts = [f"{part}/{name}" for part in parts for name in files.children(self.spark, self.path(part, folder))]
+            below = {part: files.iter_children(self.spark, self.path(part, folder)) for part in parts}
+            parts = [f"{part}/{name}" for part, names in below.items() for name in names]
         return {part: [folder] for part in parts}
 
     def commit(self, added: Folders | None = None, removed: Folders | None = None, marks: Marks | None = None) -> None:
@@ -239,7 +240,7 @@ class Table:
         return self.read([]).unionByName(rows)
 
     def _load(self, number: int) -> Version:
-        return Version.from_json(files.read_text(self.spark, _version_file(self.location, number)))
+        return Version.from_json(files.read_bytes(self.spark, _version_file(self.location, number)))
 
     def _publish(self, version: Version) -> bool:
         """Make a version the current one; false if another writer has taken its number."""

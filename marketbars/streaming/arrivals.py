@@ -22,20 +22,21 @@ EVENT_TIME = "event_time"
 _DISORDER_MS = 5 * SECOND_MS
 
 
-def send_heartbeat(spark: SparkSession, folder: str, clock_ms: int) -> None:
-    """Tell the jobs that read ``folder`` that they have been given every row saved before ``clock_ms``.
+def send_heartbeat(spark: SparkSession, checkpoints: str, clock_ms: int) -> None:
+    """Tell the streams that keep their progress in ``checkpoints`` that they have every row saved before ``clock_ms``.
 
-    A closed market sends no rows, so without a heartbeat its last minutes would wait for the next session.
+    A closed market sends no rows, so without a heartbeat its last minutes would wait for the next session. Send
+    none while a stream is working off a backlog in capped batches: it would pass over the rows still waiting.
     """
-    path = f"{folder}/{clock_ms}.txt"
+    path = f"{checkpoints}/heartbeats/{clock_ms}.txt"
     if not files.exists(spark, path):
         files.publish_text(spark, path, str(clock_ms))
 
 
-def read_heartbeats(spark: SparkSession, folder: str) -> DataFrame:
-    """The heartbeats sent to ``folder``, as a stream of ``clock_ms``."""
-    files.make_folder(spark, folder)
-    return spark.readStream.text(folder).selectExpr("bigint(value) AS clock_ms")
+def read_heartbeats(spark: SparkSession, checkpoints: str) -> DataFrame:
+    """The heartbeats sent to the streams of ``checkpoints``, as a stream of ``clock_ms``."""
+    files.make_folder(spark, f"{checkpoints}/heartbeats")
+    return spark.readStream.text(f"{checkpoints}/heartbeats").selectExpr("bigint(value) AS clock_ms")
 
 
 @dataclass(frozen=True)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from marketbars.feeds import Feed
 from marketbars.functions.epoch import CALENDAR, DAY_MS, epoch_ms, start_ms
+from marketbars.session import working_memory
 from marketbars.sources import files
 from marketbars.sources.readers import load, load_stream, locate, read_stream
 from marketbars.sources.scratch import scratch_folder
@@ -16,8 +17,8 @@ from marketbars.sources.table import Table
 from marketbars.streaming.arrivals import Arrivals, read_heartbeats, send_heartbeat
 from marketbars.streaming.runtime import FileSink, Streams
 
-# Stored bytes per core and batch. State is only evicted between batches, so this is what bounds it.
-_BATCH_BYTES_PER_CORE = 32 * 2**20
+# Memory to allow per stored byte of a batch. State is evicted only between batches, so this is what bounds it.
+_MEMORY_PER_BYTE = 50
 _END_OF_TIME_MS = start_ms(CALENDAR.last) + 2 * DAY_MS
 
 
@@ -55,16 +56,16 @@ def replay(
     locations = [locate(spark, data_dir, feed.table) for feed in feeds]
     if batches is None:
         stored_bytes = sum(files.size(spark, location) for location in locations)
-        batches = max(math.ceil(stored_bytes / (_BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)), 1)
+        batches = max(math.ceil(stored_bytes * _MEMORY_PER_BYTE / working_memory(spark)), 1)
     if batches == 1 and not any(Table.exists(spark, location) for location in locations):
         deliveries = [[load_stream(spark, data_dir, feed.table) for feed in feeds]]
     else:
         deliveries = _deliveries(spark, data_dir, feeds, batches)
-    folder = scratch_folder(spark)
-    heartbeats = read_heartbeats(spark, f"{folder}/heartbeats")
+    checkpoints = scratch_folder(spark)
+    heartbeats = read_heartbeats(spark, checkpoints)
     for number, sources in enumerate(deliveries, start=1):
         if number == batches:
-            send_heartbeat(spark, f"{folder}/heartbeats", _END_OF_TIME_MS)
-        with Streams(f"{folder}/checkpoints", once=True) as streams:
+            send_heartbeat(spark, checkpoints, _END_OF_TIME_MS)
+        with Streams(checkpoints, once=True) as streams:
             sink = job(streams, *(Arrivals(feed, rows, heartbeats) for feed, rows in zip(feeds, sources, strict=True)))
     return sink.read()

@@ -104,7 +104,7 @@ class Streams:
         """Hand each micro-batch to ``handle``, at least once. Use ``cache`` if it reads stateful rows twice."""
 
         def deliver(batch_rows: DataFrame, number: int) -> None:
-            identity = json.loads(files.read_text(rows.sparkSession, f"{self.checkpoints}/{name}/metadata"))
+            identity = json.loads(files.read_bytes(rows.sparkSession, f"{self.checkpoints}/{name}/metadata"))
             try:
                 handle(Batch(batch_rows.persist() if cache else batch_rows, f"stream {identity['id']}", number))
             finally:

@@ -17,7 +17,7 @@ from tests.support import arrow_table, data_folder
 def spark() -> Iterator[SparkSession]:
     """A local session. Its time zone has daylight saving time, which must not affect any result."""
     settings = {
-        "spark.master": "local[4]",
+        "spark.master": "local[*]",
         "spark.driver.memory": "4g",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",

@@ -50,9 +50,9 @@ class Session:
         self.deliveries += 1
         write_file(self.folder / f"in/{self.deliveries}.parquet", self.feed.table, rows)
         if clock_ms:
-            send_heartbeat(self.spark, f"{self.folder}/beats", clock_ms)
+            send_heartbeat(self.spark, f"{self.folder}/checkpoints", clock_ms)
         source = read_stream(self.spark, f"{self.folder}/in", self.feed.schema)
-        arrivals = Arrivals(self.feed, source, read_heartbeats(self.spark, f"{self.folder}/beats"))
+        arrivals = Arrivals(self.feed, source, read_heartbeats(self.spark, f"{self.folder}/checkpoints"))
         with Streams(f"{self.folder}/checkpoints", once=True) as streams:
             sink = self.job(streams, arrivals, f"{self.folder}/output", f"{self.folder}/late")
         operators = [state for query in streams.queries.values() for state in query.lastProgress.stateOperators]

@@ -5,10 +5,12 @@ from datetime import UTC, date, datetime, timedelta
 from itertools import count
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketbars.functions.epoch import DateSpan
 from marketbars.jobs import backfill, maintenance, nightly, refresh
 from marketbars.jobs.screening import LoadAudit
+from marketbars.plans import coverage
 from marketbars.schemas import STOCK_BAR, VENDOR_BAR
 from marketbars.sources.history import by_symbol, open_history
 from marketbars.sources.readers import read
@@ -91,18 +93,27 @@ def test_full_reload_reads_json_and_drops_only_the_bad_symbol(spark, tmp_path, h
 def test_a_stopped_backfill_resumes_without_doubling_rows(spark, tmp_path, audit):
     history = open_history(spark, f"{tmp_path}/history", by_symbol(1))
     inputs = make(spark, "raw_bars", map(vendor_bar, "AABCDEFGH")), universe(spark, "ABCDEFGH")
+    in_pairs = {"compact_every": 2, "min_rows_per_core": 0}
     with pytest.raises(StoppedError):
-        backfill.append_backfill(*inputs, stopping(history, at_write=3), audit, SPAN, compact_every=2)
+        backfill.append_backfill(*inputs, stopping(history, at_write=3), audit, SPAN, **in_pairs)
     assert symbols_in(history) == "AABCD"
     assert audit.outcomes.read().count() == 4
 
-    backfill.append_backfill(*inputs, history, audit, SPAN, resume_at="C", compact_every=2)
+    backfill.append_backfill(*inputs, history, audit, SPAN, resume_at="C", **in_pairs)
     assert symbols_in(history) == "AABCDEFGH"
     assert len(history.read().inputFiles()) == 1
     assert backfill.append_backfill(*inputs, history, audit, SPAN).isEmpty()
     assert symbols_in(history) == "AABCDEFGH"
 
 
+def test_groups_with_few_bars_share_a_wave(spark, history, audit):
+    cores = spark.sparkContext.defaultParallelism
+    inputs = make(spark, "raw_bars", map(vendor_bar, "A" + "B" * cores + "CD")), universe(spark, "ABCD")
+    backfill.append_backfill(*inputs, history, audit, SPAN, compact_every=1, min_rows_per_core=1)
+    waves = audit.outcomes.read().groupBy("logged_at").agg(F.min("symbol"), F.max("symbol"))
+    assert_rows(waves.drop("logged_at"), [("A", "B"), ("C", "D")])
+
+
 def test_symbols_skipped_by_a_named_restart_are_still_due(spark, history, audit):
     inputs = make(spark, "raw_bars", map(vendor_bar, "ABC")), universe(spark, "ABC")
     backfill.append_backfill(*inputs, history, audit, SPAN, resume_at="AA")
@@ -131,6 +142,14 @@ def test_a_ranged_backfill_resumes_at_the_unfinished_range(spark, history, audit
     )
 
 
+@pytest.mark.parametrize("in_milliseconds", [False, True])
+def test_nanosecond_times_do_not_spoil_the_coverage_of_other_symbols(spark, history, audit, in_milliseconds):
+    bars = make(spark, "raw_bars", [vendor_bar("A"), vendor_bar("B", (NOON - DAY) * 10**6)])
+    backfill.ranged_backfill(bars, universe(spark, "AB"), history, audit, SPAN, 1, in_milliseconds=in_milliseconds)
+    lags = coverage.per_symbol(history.read(), universe(spark, "AB")).select("symbol", "days_behind")
+    assert_rows(lags, [("A", 0), ("B", 1 if in_milliseconds else None)])
+
+
 def test_new_listings_are_loaded_once(spark, history, audit):
     history.append(make(spark, "stockdata_hist", [bar("A")]))
     for _ in range(2):

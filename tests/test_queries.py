@@ -5,6 +5,7 @@ import importlib.util
 import json
 import math
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from statistics import NormalDist
 
 import pytest
@@ -20,9 +21,21 @@ def expected_sql(name: str) -> str | None:
     return getattr(importlib.import_module(module), name.upper(), None) if importlib.util.find_spec(module) else None
 
 
+@pytest.fixture(scope="module")
+def runs(request, spark, odd_folder):
+    """The selected queries, run a few at a time, since on small tables each mostly waits for its next step."""
+    selected = [item for item in request.session.items if item.originalname == "test_query_matches_its_sql"]
+
+    def run(name):
+        return QUERIES[name](spark, odd_folder).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in (item.callspec.params["name"] for item in selected)}
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if expected_sql(name)])
-def test_query_matches_its_sql(spark, odd_folder, name):
-    result = QUERIES[name](spark, odd_folder).toArrow()
+def test_query_matches_its_sql(runs, odd_folder, name):
+    result = runs[name].result()
     assert result.num_rows > 0
     assert_matches_sql(result, odd_folder, expected_sql(name))
 

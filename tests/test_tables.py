@@ -8,9 +8,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from marketbars.jobs.maintenance import compact_history
-from marketbars.schemas import LONG, struct
+from marketbars.schemas import LONG, STOCK_BAR, struct
 from marketbars.sources.compaction import RowsChangedError, check_same_rows, compact, compaction_held
 from marketbars.sources.history import by_symbol, layout_for, open_history, read_symbols
+from marketbars.sources.readers import read
 from marketbars.sources.table import ConcurrentWriteError, Layout, Table
 from tests.rows import DAY, NOON, bar
 from tests.support import make, tuples, write_file
@@ -149,6 +150,17 @@ def test_small_plain_files_become_few_ordered_ones(spark, tmp_path):
     assert history.expired_paths() == []
 
 
+def test_compacting_a_history_that_is_not_there_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        compact_history(spark, f"{tmp_path}/misspelt")
+
+
+def test_a_format_is_recognised_by_content_and_not_by_name(spark, tmp_path):
+    write_file(tmp_path / "stored/000000_0", "stockdata_hist", [bar("A")])
+    (tmp_path / "landed").write_text('{"symbol": "B"}')
+    assert [read(spark, f"{tmp_path}/{name}", STOCK_BAR).first().symbol for name in ("stored", "landed")] == ["A", "B"]
+
+
 def test_one_symbol_is_read_from_its_bucket_alone(spark, tmp_path):
     history = open_history(spark, str(tmp_path), by_symbol(64, yearly=True))
     history.append(
