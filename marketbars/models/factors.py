@@ -1,6 +1,7 @@
 """Common factors of daily returns, by a truncated singular value decomposition.
 
-The matrix has a row per symbol and stays distributed. Only what has the size of the calendar is gathered.
+The matrix has a row per symbol and stays distributed. Only what has the size of the calendar is gathered or
+broadcast.
 """
 
 from dataclasses import dataclass

@@ -67,11 +67,12 @@ def missing_days(history: DataFrame) -> DataFrame:
 def placement(stored_rows: DataFrame) -> DataFrame:
     """Per symbol and month, its rows and the files they lie in. ``stored_rows`` must come straight from a scan."""
     month = F.trunc(utc_date("time_end"), "month").alias("chunk_month")
-    held = stored_rows.groupBy("symbol", month).agg(
+    located = stored_rows.withColumn("file", F.input_file_name())
+    held = located.groupBy("symbol", month).agg(
         F.count("*").alias("symbol_rows"),
         F.min("time_end").alias("first_ms"),
         F.max("time_end").alias("last_ms"),
-        F.count_distinct("_metadata.file_path").alias("file_count"),
+        F.count_distinct("file").alias("file_count"),
     )
     # One row per month: the calendar bounds the broadcast.
     chunks = stored_rows.groupBy(month).agg(F.count("*").alias("chunk_rows"))

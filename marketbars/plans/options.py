@@ -9,6 +9,7 @@ from marketbars.functions.black_scholes import implied_volatility
 from marketbars.functions.epoch import DAY_MS, utc_date
 from marketbars.operators import frames, ohlc
 from marketbars.operators.asof import join_latest_of_day
+from marketbars.operators.totals import with_subtotals
 from marketbars.operators.versions import distinct_trades, live_closes
 
 YEAR_MS = 365 * DAY_MS
@@ -101,10 +102,7 @@ def closing_chains(trades: DataFrame) -> DataFrame:
 
 
 def put_call_summary(trades: DataFrame) -> DataFrame:
-    """Call and put volume and premium per underlying and day, with subtotals for either and a grand total.
-
-    The subtotals are taken from the finest totals, so trades are not repeated for each level.
-    """
+    """Call and put volume and premium per underlying and day, with subtotals for either and a grand total."""
     finest = (
         ohlc.real_trades(_calls_and_puts(trades))
         .groupBy("underlying_symbol", utc_date("trade_time").alias("trade_date"))
@@ -116,7 +114,8 @@ def put_call_summary(trades: DataFrame) -> DataFrame:
         )
     )
     keys, counts = ["underlying_symbol", "trade_date"], ["trades", "call_volume", "put_volume"]
-    totals = finest.cube(*keys).agg(*(F.sum(name).alias(name) for name in [*counts, "premium"]))
+    sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counts]
+    totals = with_subtotals(finest, keys, *sums, F.sum("premium").alias("premium"))
     return totals.select(*keys, *counts, F.try_divide("put_volume", "call_volume").alias("put_call_ratio"), "premium")
 
 

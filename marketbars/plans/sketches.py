@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketbars.functions.epoch import HOUR_MS, epoch_ms, period_start, utc_date, utc_time
+from marketbars.operators.totals import with_subtotals
 from marketbars.plans.daily import priced_bars
 
 # HyperLogLog with 2 ** 14 registers has a standard error of 0.8%.
@@ -27,11 +28,14 @@ def _quantiles(column: str, names: Sequence[str], levels: Sequence[float]) -> li
 
 def distinct_contracts(trades: DataFrame) -> DataFrame:
     """Trades and estimated different contracts per underlying and day, with subtotals from the merged sketches."""
-    return (
-        trades.groupBy("underlying_symbol", utc_date("trade_time").alias("trade_date"))
-        .agg(F.count("*").alias("trades"), _distinct_sketch("symbol"))
-        .cube("underlying_symbol", "trade_date")
-        .agg(F.sum("trades").alias("trades"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("contracts"))
+    finest = trades.groupBy("underlying_symbol", utc_date("trade_time").alias("trade_date")).agg(
+        F.count("*").alias("trades"), _distinct_sketch("symbol")
+    )
+    return with_subtotals(
+        finest,
+        ["underlying_symbol", "trade_date"],
+        F.expr("coalesce(sum(trades), 0) AS trades"),
+        F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS contracts"),
     )
 
 

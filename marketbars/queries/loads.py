@@ -19,6 +19,7 @@ from marketbars.queries._sandbox import empty_history, for_display, history_copy
 from marketbars.sources.readers import load, locate, read_listing
 from marketbars.sources.scratch import scratch_folder
 
+# The dates that the full reload, the appending backfill and the ranged backfill ask for by default.
 RELOAD_SPAN = DateSpan(date(2005, 1, 1), date(2022, 5, 10))
 BACKFILL_SPAN = DateSpan(date(2001, 1, 1), date(2022, 6, 12))
 RANGED_SPAN = DateSpan(date(2003, 1, 1), AS_OF)

@@ -55,8 +55,8 @@ OPTION_CHAIN_SNAPSHOT = f"""
 
 OPTION_PUT_CALL_SUMMARY = f"""
     SELECT underlying_symbol, epoch_ms(trade_time)::DATE AS trade_date, count(*) AS trades,
-           sum(if(option_type = 'C', trade_size, 0))::BIGINT AS call_volume,
-           sum(if(option_type = 'P', trade_size, 0))::BIGINT AS put_volume,
+           coalesce(sum(trade_size) FILTER (option_type = 'C'), 0)::BIGINT AS call_volume,
+           coalesce(sum(trade_size) FILTER (option_type = 'P'), 0)::BIGINT AS put_volume,
            put_volume / nullif(call_volume, 0) AS put_call_ratio, sum(price * trade_size * 100) AS premium
     FROM optionstrades WHERE {_IS_REAL} GROUP BY CUBE (underlying_symbol, trade_date)
 """

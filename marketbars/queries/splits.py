@@ -16,6 +16,7 @@ from marketbars.sources.scratch import scratch_folder
 from marketbars.streaming.refresh import refresh_on_arrival
 from marketbars.streaming.runtime import Streams
 
+# The split dates that the refresh of a compacted history acts on by default.
 IN_PLACE_WINDOW = DateSpan(date(2022, 5, 13), AS_OF)
 
 

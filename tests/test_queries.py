@@ -58,12 +58,19 @@ def test_result_does_not_depend_on_chunk_bounds(spark, odd_folder, name):
         "return_factor_model",
         "volume_forecast",
         "stream_stock_bars",
+        "symbol_chunk_map",
     ],
 )
 def test_empty_tables_give_an_empty_result(spark, tmp_path, name):
     assert QUERIES[name](spark, write_folder(tmp_path)).collect() == []
 
 
+def test_no_trades_still_give_a_grand_total(spark, tmp_path):
+    data_dir = write_folder(tmp_path)
+    assert_rows(QUERIES["option_put_call_summary"](spark, data_dir), [(None, None, 0, 0, 0, None, None)])
+    assert_rows(QUERIES["approx_distinct_contracts"](spark, data_dir), [(None, None, 0, 0)])
+
+
 def test_text_export_reads_back_unchanged(spark, odd_folder):
     exported = QUERIES["history_text_export"](spark, odd_folder).toArrow()
     assert tuples(exported.drop_columns("line_text")) == tuples(run_sql(odd_folder, "FROM stockdata_hist"))
