@@ -43,8 +43,8 @@ def full_reload(
     """Replace the whole history by the active symbols' bars of ``span``. Readers see the old one until the end."""
     load = f"full reload {span}"
     symbols = active_symbols(companies)
-    screened = screen_span(load, bars, symbols, audit, span)
-    history.replace(history_rows(screened.bars), layout=layout)
+    with screen_span(load, bars, symbols, audit, span) as screened:
+        history.replace(history_rows(screened.bars), layout=layout)
     audit.log(load, screened.outcomes)
     return screened.outcomes
 
@@ -56,8 +56,8 @@ def backfill_new_listings(
     load = f"{NEW_LISTINGS} {span}"
     stored = history.read().select("symbol").distinct()
     symbols = materialize(active_symbols(companies).join(stored, "symbol", "left_anti"))
-    screened = screen_span(load, bars, symbols, audit, span)
-    history.append(history_rows(screened.bars), marks)
+    with screen_span(load, bars, symbols, audit, span) as screened:
+        history.append(history_rows(screened.bars), marks)
     audit.log(load, screened.outcomes)
     return screened.outcomes
 
@@ -103,14 +103,15 @@ def append_backfill(
     for first, last in done:
         symbols = symbols.where(~F.col("symbol").between(first, last))
     # Sorted files let each wave skip the bars of the others.
-    taken = materialize(bars_of(requested(bars, span), symbols).sortWithinPartitions("group_no"))
-    screened = screen(load, taken, symbols, audit)
-    waves = _waves(screened.outcomes, min_rows_per_core * history.spark.sparkContext.defaultParallelism)
-    for wave in waves:
-        in_wave = F.col("group_no").between(wave[0].group_no, wave[-1].group_no)
-        history.append(history_rows(screened.bars.where(in_wave)), {load: [*done, [waves[0][0].first, wave[-1].last]]})
-        audit.log(load, screened.outcomes.where(in_wave))
-        compact(history, recent_only=True, min_folders=_APPENDS_PER_MERGE)
+    taken = bars_of(requested(bars, span), symbols).sortWithinPartitions("group_no")
+    with screen(load, taken, symbols, audit) as screened:
+        waves = _waves(screened.outcomes, min_rows_per_core * history.spark.sparkContext.defaultParallelism)
+        for wave in waves:
+            in_wave = F.col("group_no").between(wave[0].group_no, wave[-1].group_no)
+            done_in_this_run = [waves[0][0].first, wave[-1].last]
+            history.append(history_rows(screened.bars.where(in_wave)), {load: [*done, done_in_this_run]})
+            audit.log(load, screened.outcomes.where(in_wave))
+            compact(history, recent_only=True, min_folders=_APPENDS_PER_MERGE)
     return screened.outcomes
 
 
@@ -138,12 +139,12 @@ def ranged_backfill(
     wanted = bars.withColumn("range_no", range_no).where(F.col("range_no").isin(pending) | F.isnull(time_ms))
     symbols = active_symbols(companies)
     units = symbols.withColumn("range_no", F.explode(F.lit(pending).cast("array<int>")))
-    taken = materialize(bars_of(wanted, symbols).sortWithinPartitions("range_no"))
-    screened = screen(load, taken, units, audit, stray=F.when(F.isnull("range_no"), "undatable"))
-    sound = screened.bars.withColumn("t", time_ms) if in_milliseconds else screened.bars
-    for number in pending:
-        in_range = F.col("range_no") == number
-        history.append(history_rows(sound.where(in_range), time_ms), {load: number})
-        audit.log(f"{load}, range {number}", screened.outcomes.where(in_range))
-        compact(history, recent_only=True)
+    taken = bars_of(wanted, symbols).sortWithinPartitions("range_no")
+    with screen(load, taken, units, audit, stray=F.when(F.isnull("range_no"), "undatable")) as screened:
+        sound = screened.bars.withColumn("t", time_ms) if in_milliseconds else screened.bars
+        for number in pending:
+            in_range = F.col("range_no") == number
+            history.append(history_rows(sound.where(in_range), time_ms), {load: number})
+            audit.log(f"{load}, range {number}", screened.outcomes.where(in_range))
+            compact(history, recent_only=True)
     return screened.outcomes

@@ -33,8 +33,8 @@ def refresh_split_symbols(
     load = f"{SPLIT_REFRESH} {window}"
     audit.quarantine_splits(load, dated(splits).where("split_date IS NULL").withColumn("reason", F.lit("invalid_date")))
     due = materialize(due_symbols(splits, companies, window))
-    screened = screen_span(load, bars, due, audit, span)
-    replace_symbols(history, screened.symbols, history_rows(screened.bars), marks)
+    with screen_span(load, bars, due, audit, span) as screened:
+        replace_symbols(history, screened.symbols, history_rows(screened.bars), marks)
     audit.log(load, screened.outcomes)
     return screened.outcomes
 

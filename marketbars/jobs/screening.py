@@ -1,8 +1,10 @@
-"""The steps that all history loads share: take the wanted bars, judge them per symbol, and keep records.
+"""The steps that all history loads share: take the wanted bars, check them per symbol, and keep records.
 
 A symbol is loaded whole or not at all. One defective bar sends all its bars to quarantine; other symbols go on.
 """
 
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,8 +14,9 @@ from marketbars.functions.epoch import DateSpan
 from marketbars.operators.hints import skew_safe
 from marketbars.operators.vendor_bars import defect, load_time, requested
 from marketbars.schemas import LONG, SPLIT, STRING, TIMESTAMP, VENDOR_BAR, struct
+from marketbars.sources.compaction import tidy
 from marketbars.sources.readers import UNPARSED
-from marketbars.sources.scratch import materialize
+from marketbars.sources.scratch import materialize, materialized
 from marketbars.sources.table import Table
 
 LOADED = "loaded"
@@ -49,6 +52,7 @@ class LoadAudit:
 def _record(table: Table, load: str, rows: DataFrame) -> None:
     stamped = rows.withColumns({"load": F.lit(load), "logged_at": load_time()})
     table.append(stamped.to(table.version.schema))
+    tidy(table)
 
 
 @dataclass(frozen=True)
@@ -70,29 +74,36 @@ def bars_of(bars: DataFrame, symbols: DataFrame) -> DataFrame:
     return bars.join(flagged, "symbol", "left").where("wanted OR symbol IS NULL").drop("wanted")
 
 
-def screen(load: str, bars: DataFrame, units: DataFrame, audit: LoadAudit, stray: Column | None = None) -> Screened:
-    """Judge the bars of each unit of work, and quarantine those that cannot be loaded.
-
-    A unit is a symbol, or a symbol and whatever other columns ``units`` shares with ``bars``. ``stray`` gives the
-    reason for bars that belong to no unit. ``bars`` are read three times, so they should be materialized.
-    """
-    keys = [name for name in units.columns if name in bars.columns]
+def _outcomes(bars: DataFrame, units: DataFrame, keys: list[str]) -> DataFrame:
     counts = bars.groupBy(*keys).agg(F.count("*").alias("bars"), F.count(defect()).alias("bad_bars"))
-    outcomes = materialize(
-        units.join(counts, keys, "left")
-        .fillna(0, ["bars", "bad_bars"])
-        .selectExpr(
-            "*",
-            f"CASE WHEN bars = 0 THEN '{NO_BARS}' WHEN bad_bars > 0 THEN '{BAD_BARS}' ELSE '{LOADED}' END AS outcome",
-            "if(bad_bars = 0, bars, 0) AS rows_loaded",
-        )
+    counted = units.join(counts, keys, "left").fillna(0, ["bars", "bad_bars"])
+    return counted.selectExpr(
+        "*",
+        f"CASE WHEN bars = 0 THEN '{NO_BARS}' WHEN bad_bars > 0 THEN '{BAD_BARS}' ELSE '{LOADED}' END AS outcome",
+        "if(bad_bars = 0, bars, 0) AS rows_loaded",
     )
-    loadable = outcomes.where(F.col("outcome") == LOADED).select(*keys)
-    reasons = [F.when(F.isnull("symbol"), "no_symbol"), F.lit(stray), defect(), F.lit("symbol_dropped")]
-    audit.quarantine_bars(load, bars.join(loadable, keys, "left_anti").withColumn("reason", F.coalesce(*reasons)))
-    return Screened(outcomes, bars.join(loadable, keys, "left_semi"))
 
 
-def screen_span(load: str, bars: DataFrame, symbols: DataFrame, audit: LoadAudit, span: DateSpan) -> Screened:
-    """Screen the bars that distinct ``symbols`` have in a span, going through the landed ``bars`` only once."""
-    return screen(load, materialize(bars_of(requested(bars, span), symbols.select("symbol"))), symbols, audit)
+@contextmanager
+def screen(
+    load: str, bars: DataFrame, units: DataFrame, audit: LoadAudit, stray: Column | None = None
+) -> Iterator[Screened]:
+    """Check the bars of each unit of work, and quarantine those that cannot be loaded.
+
+    A unit is a symbol, or a symbol and whatever other columns ``units`` shares with ``bars``. ``stray`` gives the
+    reason for bars that belong to no unit. ``bars`` are read once, into a scratch table that ends with the block.
+    """
+    keys = [name for name in units.columns if name in bars.columns]
+    reason = F.coalesce(F.when(F.isnull("symbol"), "no_symbol"), F.lit(stray), defect(), F.lit("symbol_dropped"))
+    with materialized(bars) as taken:
+        outcomes = materialize(_outcomes(taken, units, keys))
+        loadable = outcomes.where(F.col("outcome") == LOADED).select(*keys)
+        audit.quarantine_bars(load, taken.join(loadable, keys, "left_anti").withColumn("reason", reason))
+        yield Screened(outcomes, taken.join(loadable, keys, "left_semi"))
+
+
+def screen_span(
+    load: str, bars: DataFrame, symbols: DataFrame, audit: LoadAudit, span: DateSpan
+) -> AbstractContextManager[Screened]:
+    """Screen the bars that distinct ``symbols`` have in a span."""
+    return screen(load, bars_of(requested(bars, span), symbols.select("symbol")), symbols, audit)

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.feature import VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector
 from pyspark.mllib.linalg.distributed import RowMatrix
 from pyspark.mllib.util import MLUtils
@@ -36,14 +37,17 @@ class FactorModel:
 
 
 def _row_matrix(returns: DataFrame, calendar: DataFrame, dates: int) -> RowMatrix:
-    """A dense row per symbol: each return preceded by zeros for the dates missed since the one before."""
-    points = F.sort_array(F.collect_list(F.struct("place", "daily_return")))
-    padded = """flatten(transform(points, (point, i) -> array_append(
-                    array_repeat(0D, point.place - coalesce(get(points, i - 1).place, -1) - 1), point.daily_return)))"""
-    dense = F.expr(f"concat({padded}, array_repeat(0D, {dates - 1} - element_at(points, -1).place))")
-    rows = returns.join(F.broadcast(calendar), "trade_date").groupBy("symbol").agg(points.alias("points"))
-    vectors = MLUtils.convertVectorColumnsFromML(rows.select(array_to_vector(dense).alias("row")))
-    return RowMatrix(vectors, numCols=dates)
+    """A row per symbol, sparse where that is smaller, and stored, since the iteration reads it many times."""
+    points = F.sort_array(F.collect_list(F.struct("place", "daily_return"))).alias("points")
+    # Each return is preceded by zeros for the dates missed since the one before.
+    padded = """flatten(transform(points, (point, i) -> concat(
+                    array_repeat(0D, point.place - coalesce(get(points, i - 1).place, -1) - 1),
+                    array(point.daily_return))))"""
+    dense = array_to_vector(F.expr(f"concat({padded}, array_repeat(0D, {dates - 1} - element_at(points, -1).place))"))
+    rows = returns.join(F.broadcast(calendar), "trade_date").groupBy("symbol").agg(points).select(dense.alias("dense"))
+    sized = VectorSizeHint(inputCol="dense", size=dates, handleInvalid="optimistic").transform(rows)
+    compressed = VectorAssembler(inputCols=["dense"], outputCol="row").transform(sized).select("row")
+    return RowMatrix(checkpoint(MLUtils.convertVectorColumnsFromML(compressed)), numCols=dates)
 
 
 def _leading_directions(matrix: RowMatrix, count: int, max_direct_dates: int) -> np.ndarray:

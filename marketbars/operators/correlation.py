@@ -111,7 +111,9 @@ def _per_tile(
             np.fill_diagonal(correlation, np.nan)
         return reduce(_Tile(left["symbol"].to_numpy(), right["symbol"].to_numpy(), days, correlation, is_diagonal))
 
-    return dealt.groupBy("group", "low", "high").applyInPandas(work, schema)
+    # Left alone, Spark would keep a group's tiles where the join put them, or merge partitions by their few bytes.
+    tile, tasks = ["group", "low", "high"], int(returns.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return dealt.repartition(tasks, *tile).groupBy(*tile).applyInPandas(work, schema)
 
 
 def _best_of_rows(tile: _Tile, count: int) -> Iterator[pd.DataFrame]:

@@ -95,8 +95,8 @@ def quarantine_symbols(spark: SparkSession, data_dir: str, span: DateSpan = REGU
     """Count the bars that a load would quarantine, per symbol and reason, so that they can be fetched again."""
     bars, companies = _inputs(spark, data_dir)
     audit = new_audit(spark)
-    screen_span("preview", bars, active_symbols(companies), audit, span)
-    return audit.bars.read().groupBy("symbol", "reason").agg(F.count("*").alias("bars"))
+    with screen_span("dry run", bars, active_symbols(companies), audit, span):
+        return audit.bars.read().groupBy("symbol", "reason").agg(F.count("*").alias("bars"))
 
 
 def backfill_work_plan(spark: SparkSession, data_dir: str, span: DateSpan = RANGED_SPAN) -> DataFrame:

@@ -13,6 +13,7 @@ _HOLD = "compaction held"
 _FILE_BYTES = 128 * 2**20
 # A folder below this size is always worth merging, and no task is started for less.
 _SMALL_BYTES = 2**20
+_SMALL_WRITES_PER_MERGE = 16
 
 
 class RowsChangedError(RuntimeError):
@@ -70,6 +71,11 @@ def compact(table: Table, recent_only: bool = False, min_folders: int = 2) -> li
     return sorted(old)
 
 
+def tidy(table: Table) -> None:
+    """For a table that takes many small writes: merge the latest ones, once enough have piled up."""
+    compact(table, recent_only=True, min_folders=_SMALL_WRITES_PER_MERGE)
+
+
 @contextmanager
 def compaction_held(table: Table) -> Iterator[None]:
     """Keep compaction jobs, in any process, from starting on the table inside the block.

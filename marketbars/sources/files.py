@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -49,15 +50,26 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     system.mkdirs(target)
 
 
-def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+def temporary_folder(spark: SparkSession, parent: str) -> str:
     """Create a folder of a new name in ``parent``. That folder alone is removed when the application ends."""
-    folder = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+    folder = f"{parent.rstrip('/')}/marketbars-{uuid.uuid4().hex}"
     system, target = _resolve(spark, folder)
     system.mkdirs(target)
     system.deleteOnExit(target)
     return folder
 
 
+@contextmanager
+def short_lived_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a folder of a new name in ``parent``, and remove that folder alone when the block ends."""
+    folder = temporary_folder(spark, parent)
+    try:
+        yield folder
+    finally:
+        system, own_folder = _resolve(spark, folder)
+        system.delete(own_folder, True)
+
+
 def move(spark: SparkSession, source: str, destination: str) -> None:
     """Rename a file or folder, never over an existing one."""
     system, target = _resolve(spark, destination)

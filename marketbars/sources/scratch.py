@@ -1,6 +1,8 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder on shared storage that lasts as long as the application."""
-    return files.temporary_folder(spark, shared_folder(spark), "marketbars")
+    return files.temporary_folder(spark, shared_folder(spark))
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -38,7 +40,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, a table lets readers skip columns and row groups, and its known size lets Spark decide
     whether a join may broadcast it.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark)
+    return _written_to(scratch_folder(rows.sparkSession), rows)
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, for a large table that is needed only inside the block."""
+    with files.short_lived_folder(rows.sparkSession, shared_folder(rows.sparkSession)) as folder:
+        yield _written_to(folder, rows)
+
+
+def _written_to(folder: str, rows: DataFrame) -> DataFrame:
     rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

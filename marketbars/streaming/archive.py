@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 
 from marketbars.feeds import Feed
 from marketbars.functions.epoch import DAY_MS
+from marketbars.sources.compaction import tidy
 from marketbars.sources.table import Layout, Table
-from marketbars.streaming.runtime import Batch, Streams, tidy
+from marketbars.streaming.runtime import Batch, Streams
 
 
 def archive(streams: Streams, rows: DataFrame, feed: Feed, data_dir: str) -> Table:

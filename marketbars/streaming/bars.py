@@ -10,9 +10,10 @@ from marketbars.operators.lookup import join_lookup
 from marketbars.operators.universe import symbol_profiles
 from marketbars.operators.versions import BAR_KEY, greatest_per_key, live_ranking
 from marketbars.schemas import DOUBLE, LONG, STRING, struct
+from marketbars.sources.compaction import tidy
 from marketbars.sources.table import Table
 from marketbars.streaming.arrivals import EVENT_TIME, Arrivals
-from marketbars.streaming.runtime import Batch, FileSink, Streams, tidy
+from marketbars.streaming.runtime import Batch, FileSink, Streams
 
 _CLOSE = struct(symbol=STRING, time_end=LONG, tick_close=DOUBLE)
 ALERT = struct(_CLOSE, previous_end=LONG, previous_close=DOUBLE, price_ratio=DOUBLE)

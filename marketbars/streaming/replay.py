@@ -12,7 +12,7 @@ from marketbars.functions.epoch import CALENDAR, DAY_MS, epoch_ms, start_ms
 from marketbars.session import working_memory
 from marketbars.sources import files
 from marketbars.sources.readers import load, load_stream, locate, read_stream
-from marketbars.sources.scratch import scratch_folder
+from marketbars.sources.scratch import shared_folder
 from marketbars.sources.table import Table
 from marketbars.streaming.arrivals import Arrivals, read_heartbeats, send_heartbeat
 from marketbars.streaming.runtime import FileSink, Streams
@@ -22,9 +22,10 @@ _MEMORY_PER_BYTE = 50
 _END_OF_TIME_MS = start_ms(CALENDAR.last) + 2 * DAY_MS
 
 
-def _deliveries(spark: SparkSession, data_dir: str, feeds: Sequence[Feed], count: int) -> Iterator[list[DataFrame]]:
+def _deliveries(spark: SparkSession, data_dir: str, feeds: Sequence[Feed], count: int, folder: str) -> Iterator[
+    list[DataFrame]
+]:
     """Cut the tables at common arrival times into ``count`` slices, and add one to their streams at each step."""
-    folder = scratch_folder(spark)
     tables = [load(spark, data_dir, feed.table).withColumn("saved_ms", epoch_ms("save_date")) for feed in feeds]
     arrivals = reduce(DataFrame.union, (table.select("saved_ms") for table in tables))
     cuts = arrivals.approxQuantile("saved_ms", [number / count for number in range(1, count + 1)], 0.1 / count)[:-1]
@@ -57,15 +58,16 @@ def replay(
     if batches is None:
         stored_bytes = sum(files.size(spark, location) for location in locations)
         batches = max(math.ceil(stored_bytes * _MEMORY_PER_BYTE / working_memory(spark)), 1)
-    if batches == 1 and not any(Table.exists(spark, location) for location in locations):
-        deliveries = [[load_stream(spark, data_dir, feed.table) for feed in feeds]]
-    else:
-        deliveries = _deliveries(spark, data_dir, feeds, batches)
-    checkpoints = scratch_folder(spark)
-    heartbeats = read_heartbeats(spark, checkpoints)
-    for number, sources in enumerate(deliveries, start=1):
-        if number == batches:
-            send_heartbeat(spark, checkpoints, _END_OF_TIME_MS)
-        with Streams(checkpoints, once=True) as streams:
-            sink = job(streams, *(Arrivals(feed, rows, heartbeats) for feed, rows in zip(feeds, sources, strict=True)))
+    with files.short_lived_folder(spark, shared_folder(spark)) as folder:
+        if batches == 1 and not any(Table.exists(spark, location) for location in locations):
+            deliveries = [[load_stream(spark, data_dir, feed.table) for feed in feeds]]
+        else:
+            deliveries = _deliveries(spark, data_dir, feeds, batches, f"{folder}/slices")
+        heartbeats = read_heartbeats(spark, folder)
+        for number, sources in enumerate(deliveries, start=1):
+            if number == batches:
+                send_heartbeat(spark, folder, _END_OF_TIME_MS)
+            arrivals = [Arrivals(feed, rows, heartbeats) for feed, rows in zip(feeds, sources, strict=True)]
+            with Streams(folder, once=True) as streams:
+                sink = job(streams, *arrivals)
     return sink.read()

@@ -15,12 +15,10 @@ from pyspark.sql.types import StructType
 
 from marketbars.session import is_local, scoped_settings
 from marketbars.sources import files
-from marketbars.sources.compaction import compact
 from marketbars.sources.table import Marks, Table
 
 POLL_SECONDS = 0.9
 
-_BATCHES_PER_MERGE = 16
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _log = logging.getLogger(__name__)
 
@@ -57,11 +55,6 @@ class Batch:
         return table.mark(self.stream_id, -1) < self.number
 
 
-def tidy(table: Table) -> None:
-    """Merge the small folders that a table's last batches have left, once enough have piled up."""
-    compact(table, recent_only=True, min_folders=_BATCHES_PER_MERGE)
-
-
 def _state_partitions(spark: SparkSession) -> int:
     """State partitions are never coalesced, so on a single machine more than one per core is pure overhead."""
     configured = int(spark.conf.get(_PARTITIONS))

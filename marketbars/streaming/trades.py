@@ -1,5 +1,7 @@
-"""Live tables derived from option trades. Each job appends to the Parquet folder ``output``, every row once, and
-keeps state only until the watermark has passed it."""
+"""Live tables derived from option trades.
+
+Each job appends to the Parquet folder ``output``, every row once, and keeps state only until the watermark passes.
+"""
 
 from collections.abc import Sequence
 

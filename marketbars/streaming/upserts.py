@@ -14,8 +14,9 @@ from marketbars.feeds import STOCK, Feed
 from marketbars.functions.epoch import HOUR_MS
 from marketbars.operators.versions import BAR_KEY, greatest_per_key, live_ranking
 from marketbars.schemas import DOUBLE, LONG, STOCK_BAR, STRING, TIMESTAMP, struct
+from marketbars.sources.compaction import tidy
 from marketbars.sources.table import Layout, Table
-from marketbars.streaming.runtime import Batch, Streams, tidy
+from marketbars.streaming.runtime import Batch, Streams
 
 LATEST_PRICE = struct(asset_class=STRING, instrument=STRING, event_ms=LONG, save_date=TIMESTAMP, last_price=DOUBLE)
 

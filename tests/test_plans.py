@@ -49,6 +49,12 @@ def test_passes_over_the_same_bars_share_one_scan(spark, final_plan, name):
     assert final_plan(QUERIES[name](spark, data_folder("sf0.001"))).count("FileScan") == 1
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_bad_prints_are_sorted_per_day_and_not_per_instrument(spark, final_plan):
+    plan = final_plan(QUERIES["bad_print_detector"](spark, data_folder("sf0.001")))
+    assert re.search(r"hashpartitioning\(source_table#\w+, instrument#\w+, \w+#\w+, \d+\)", plan)
+
+
 @pytest.mark.usefixtures("many_partitions")
 @pytest.mark.parametrize("name", ["option_trades_with_spot", "intraday_running_vwap", "lost_live_bars"])
 def test_no_shuffle_gathers_all_rows_of_a_symbol(spark, final_plan, name):
@@ -65,3 +71,9 @@ def test_a_hot_key_is_split_when_it_meets_a_prepared_aggregate(spark, final_plan
     with scoped_settings(spark, {f"spark.sql.adaptive.{limit}": "50k" for limit in limits}):
         assert "skew=true" not in final_plan(rows.join(counts, "key"))
         assert "skew=true" in final_plan(rows.join(skew_safe(counts), "key"))
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_the_tiles_of_an_industry_go_to_different_tasks(spark, final_plan):
+    plan = final_plan(QUERIES["industry_peer_correlations"](spark, data_folder("sf0.001")))
+    assert re.search(r"hashpartitioning\(group#\w+, low#\w+, high#\w+, \d+\)", plan)

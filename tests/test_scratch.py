@@ -1,11 +1,12 @@
 """Intermediate results go to the shared folder, never to a machine's own disk on a cluster."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from marketbars.session import scoped_settings
-from marketbars.sources.scratch import materialize, shared_folder
+from marketbars.sources.scratch import materialize, materialized, shared_folder
 
 
 def test_scratch_tables_lie_in_the_configured_folder(spark, tmp_path):
@@ -17,6 +18,15 @@ def test_scratch_tables_lie_in_the_configured_folder(spark, tmp_path):
     assert all(str(tmp_path) in path for path in paths)
 
 
+def test_a_short_lived_table_takes_only_itself_away(spark):
+    lasting = materialize(spark.range(3))
+    with materialized(spark.range(3)) as rows:
+        path = Path(rows.inputFiles()[0].removeprefix("file:"))
+        assert path.exists()
+    assert not path.parent.exists()
+    assert lasting.count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
