@@ -2,6 +2,7 @@
 
 import time
 from argparse import Namespace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -105,16 +106,20 @@ def archive_live(spark: SparkSession, args: Namespace) -> None:
             archive(streams, _stored(spark, args, feed), feed, args.output)
 
 
-@command(f"data output late {_STREAM}", job={"choices": _WINDOWED})
+@command(f"data output late busy {_STREAM}", job={"choices": _WINDOWED})
 def derive(spark: SparkSession, args: Namespace) -> None:
     """Derive a table from the live tables as their rows arrive."""
     job, feeds = _WINDOWED[args.job]
-    heartbeats = read_heartbeats(spark, args.checkpoints)
-    inputs = [Arrivals(feed, _stored(spark, args, feed), heartbeats) for feed in feeds]
     if job is bars.track_industry_volume:
-        inputs.append(load(spark, args.data, "companies"))
+        job = partial(job, companies=load(spark, args.data, "companies"))
+    elif job is trades.join_recent_bars:
+        job = partial(job, busy_symbols=args.busy)
+    elif job is trades.store_distinct_trades:
+        job = partial(job, salted=bool(args.busy))
+    heartbeats = read_heartbeats(spark, args.checkpoints)
+    arrivals = [Arrivals(feed, _stored(spark, args, feed), heartbeats) for feed in feeds]
     with _streams(args) as streams:
-        job(streams, *inputs, args.output, args.late)
+        job(streams, *arrivals, output=args.output, late=args.late)
 
 
 @command("checkpoints")

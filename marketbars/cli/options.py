@@ -71,6 +71,7 @@ OPTIONS = {
     "load": {"metavar": "NAME", "help": "the name under which progress is kept; a new name loads everything again"},
     "feed": {"choices": [feed.name for feed in FEEDS], "required": True, "help": "the live feed"},
     "format": {"choices": ["json", "parquet"], "default": "json", "help": "of the input files (default: %(default)s)"},
+    "busy": {"metavar": "SYMBOL", "nargs": "+", "default": [], "help": "underlyings that flood a trade join or dedup"},
     "once": {"action": "store_true", "help": "read what has arrived, then stop"},
     "poll-seconds": {"metavar": "S", "type": float, "default": POLL_SECONDS, "help": "(default: %(default)s)"},
     "max-files": _count("the most input files per batch"),

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketbars.functions.epoch import HOUR_MS, epoch_ms, period_start, utc_date, utc_time
+from marketbars.functions.epoch import HOUR_MS, SECOND_MS, epoch_ms, period_start, utc_date, utc_time
 from marketbars.operators.totals import with_subtotals
 from marketbars.plans.daily import priced_bars
 
@@ -71,6 +71,13 @@ def heavy_contracts(trades: DataFrame, share: float = 0.002) -> DataFrame:
     return contracts.where(F.col("est_trades") >= cut * F.col("day_trades"))
 
 
+def crowded_underlyings(trades: DataFrame, slot_ms: int = 10 * SECOND_MS, share: float = 0.02) -> list[str]:
+    """The underlyings, 1 / ``share`` at most, that have more than ``share`` of all trades within one time slot."""
+    cells = trades.select(F.concat_ws(" ", period_start("trade_time", slot_ms), "underlying_symbol").alias("cell"))
+    total, top = cells.selectExpr("count(*)", f"approx_top_k(cell, {round(1 / share)}, {round(20 / share)})").first()
+    return sorted({cell.partition(" ")[2] for cell, count in top if count > share * total})
+
+
 def ingest_latency(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per live table, given by name, and hour: the greatest delay from event to storage, and its quantiles."""
     delay = F.expr("(save_date - tdate) DIV INTERVAL 1 MILLISECOND AS delay")

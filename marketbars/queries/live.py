@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from marketbars.feeds import FEEDS, OPTION, STOCK, Feed
 from marketbars.functions.epoch import utc_date
+from marketbars.plans.sketches import crowded_underlyings
 from marketbars.sources.readers import load, load_stream
 from marketbars.sources.scratch import scratch_folder
 from marketbars.streaming import bars, trades, upserts
@@ -23,7 +24,8 @@ def _replayed(spark: SparkSession, data_dir: str, job: Callable, *feeds: Feed) -
 
 def stream_dedup_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store option trades without the copies that were sent again."""
-    return _replayed(spark, data_dir, trades.store_distinct_trades, OPTION)
+    crowded = crowded_underlyings(load(spark, data_dir, OPTION.table))
+    return _replayed(spark, data_dir, partial(trades.store_distinct_trades, salted=bool(crowded)), OPTION)
 
 
 def stream_option_trade_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +40,8 @@ def stream_option_sweeps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_trade_bar_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join option trades with their underlying's bars of the ten seconds before."""
-    return _replayed(spark, data_dir, trades.join_recent_bars, OPTION, STOCK)
+    crowded = crowded_underlyings(load(spark, data_dir, OPTION.table))
+    return _replayed(spark, data_dir, partial(trades.join_recent_bars, busy_symbols=crowded), OPTION, STOCK)
 
 
 def stream_minute_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

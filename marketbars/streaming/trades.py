@@ -15,12 +15,20 @@ from marketbars.session import scoped_settings
 from marketbars.streaming.arrivals import EVENT_TIME, Arrivals
 from marketbars.streaming.runtime import FileSink, Streams
 
+# The number of tasks that a salted key is dealt over.
+_SHARES = 8
 _MERGE_SESSIONS_EARLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
 
-def store_distinct_trades(streams: Streams, trades: Arrivals, output: str, late: str) -> FileSink:
-    """Store each trade as soon as it first arrives, and drop the copies that are sent again."""
+def store_distinct_trades(streams: Streams, trades: Arrivals, output: str, late: str, salted: bool = False) -> FileSink:
+    """Store each trade as soon as it first arrives, and drop the copies that are sent again.
+
+    For a feed that repeats single trades in masses, ``salted`` first thins out the copies in several tasks, at the
+    cost of twice the state. Keep it fixed for a checkpoint's life.
+    """
     rows = trades.watermarked(trades.on_time(streams, late).select(*TRADE_IDENTITY), "trade_time")
+    if salted:
+        rows = rows.withColumn("share", F.spark_partition_id() % _SHARES).dropDuplicates().drop("share")
     return streams.to_files("distinct-trades", rows.dropDuplicates().drop(EVENT_TIME), output)
 
 
@@ -72,21 +80,20 @@ def join_recent_bars(
     late: str,
     lookback_ms: int = 10 * SECOND_MS,
     busy_symbols: Sequence[str] = (),
-    busy_shares: int = 8,
 ) -> FileSink:
     """Pair each trade with its underlying's bars that ended in the ``lookback_ms`` up to it, or else with nulls.
 
     The join key includes a time slot of that length, and a bar is offered to its own slot and the next. A trade
     thus meets a few bars instead of all in state, and an underlying moves from task to task. The trades of
-    ``busy_symbols`` are also dealt into ``busy_shares`` within a slot; keep both fixed for a checkpoint's life.
+    ``busy_symbols`` are also dealt over several tasks within a slot; keep these fixed for a checkpoint's life.
     """
-    shares = F.when(F.col("underlying").isin(list(busy_symbols)), busy_shares).otherwise(1)
+    shares = F.when(F.col("underlying").isin(list(busy_symbols)), _SHARES).otherwise(1)
     trade_columns = ["symbol", "trade_time", "sequence", "price", "trade_size"]
     left = (
         trades.on_time(streams, late)
         .selectExpr(*trade_columns, "underlying_symbol AS underlying")
         .withColumn("slot", period_start("trade_time", lookback_ms))
-        .withColumn("share", F.pmod(F.hash(*trade_columns), shares))
+        .withColumn("share", F.pmod(F.hash(*trade_columns, F.spark_partition_id()), shares))
     )
     own_slot = period_start("bar_end", lookback_ms)
     right = (

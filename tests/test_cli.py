@@ -7,8 +7,8 @@ import pytest
 from marketbars.cli import build_parser, main
 from marketbars.queries import equities_sql, splits_sql
 from marketbars.sources.readers import load
-from tests.rows import NOON, frame, stock_message
-from tests.support import assert_matches_sql, assert_rows, data_folder, run_sql
+from tests.rows import NOON, bar, frame, stock_message, trade
+from tests.support import assert_matches_sql, assert_rows, data_folder, run_sql, write_file
 
 
 def run(command):
@@ -46,3 +46,15 @@ def test_json_frames_become_minute_bars(spark, tmp_path):
     assert_rows(load(spark, str(tmp_path), "stockdata").select("symbol", "time_beg"), [("AAA", NOON)])
     run(f"query rollup_second_bars --data {tmp_path} --output {tmp_path}/minutes")
     assert_rows(spark.read.parquet(f"{tmp_path}/minutes").select("time_beg", "bars"), [(NOON, 1)])
+
+
+def test_a_heartbeat_finishes_a_derived_table(spark, tmp_path):
+    write_file(tmp_path / "optionstrades/1.parquet", "optionstrades", [trade(NOON)])
+    write_file(tmp_path / "stockdata/1.parquet", "stockdata", [bar("OTHER", NOON)])
+    progress = f"--checkpoints {tmp_path}/progress"
+    derive = f"derive trades-with-bars --data {tmp_path} --output {tmp_path}/out --late {tmp_path}/late --busy AAA"
+    run(f"{derive} {progress} --once")
+    assert spark.read.parquet(f"{tmp_path}/out").isEmpty()
+    run(f"heartbeat {progress}")
+    run(f"{derive} {progress} --once")
+    assert_rows(spark.read.parquet(f"{tmp_path}/out").select("trade_time", "bar_end"), [(NOON, None)])

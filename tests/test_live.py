@@ -5,7 +5,8 @@ from functools import partial
 import pytest
 
 from marketbars.feeds import OPTION, STOCK
-from marketbars.queries import live_sql
+from marketbars.plans.sketches import crowded_underlyings
+from marketbars.queries import live, live_sql
 from marketbars.sources.readers import load, read_stream
 from marketbars.sources.table import Table
 from marketbars.streaming import bars, trades, upserts
@@ -18,6 +19,7 @@ from tests.support import assert_matches_sql, assert_rows, forget_last_commit, w
 
 JOBS = {
     "distinct trades": (trades.store_distinct_trades, [OPTION], live_sql.STREAM_DEDUP_TRADES),
+    "salted trades": (partial(trades.store_distinct_trades, salted=True), [OPTION], live_sql.STREAM_DEDUP_TRADES),
     "trade bars": (trades.build_trade_bars, [OPTION], live_sql.STREAM_OPTION_TRADE_BARS),
     "sweeps": (trades.detect_sweeps, [OPTION], live_sql.STREAM_OPTION_SWEEPS),
     "join": (partial(trades.join_recent_bars, busy_symbols=["QZXV"]), [OPTION, STOCK], live_sql.STREAM_TRADE_BAR_JOIN),
@@ -39,6 +41,17 @@ def test_batch_boundaries_and_restarts_do_not_matter(spark, odd_folder, tmp_path
         assert_matches_sql(load(spark, f"{tmp_path}/late", feed.table), odd_folder, late)
 
 
+def test_a_flood_of_copies_is_noticed_and_changes_no_result(spark, tmp_path):
+    for part in range(4):
+        others = [trade(NOON + (100 * part + step) * MINUTE) for step in range(100)]
+        write_file(tmp_path / f"optionstrades/{part}.parquet", "optionstrades", others + [trade(NOON, "A B")] * 50)
+    write_file(tmp_path / "stockdata/1.parquet", "stockdata", [bar("A B", NOON - 1000)])
+    assert crowded_underlyings(load(spark, str(tmp_path), "optionstrades")) == ["A B"]
+    assert live.stream_dedup_trades(spark, str(tmp_path)).count() == 401
+    joined = live.stream_trade_bar_join(spark, str(tmp_path))
+    assert_rows(joined.groupBy("bar_end").count(), [(None, 400), (NOON - 1000, 200)])
+
+
 class Session:
     """Feeds a job one batch at a time, restarting it for each."""
 
