@@ -79,7 +79,10 @@ def crowded_underlyings(trades: DataFrame, slot_ms: int = 10 * SECOND_MS, share:
 
 
 def ingest_latency(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per live table, given by name, and hour: the greatest delay from event to storage, and its quantiles."""
+    """Per live table, given by name, and hour: the greatest delay from event to storage, and its quantiles.
+
+    Delays are in milliseconds, any fraction cut off.
+    """
     delay = F.expr("(save_date - tdate) DIV INTERVAL 1 MILLISECOND AS delay")
     hour = period_start(epoch_ms("tdate"), HOUR_MS).alias("event_hour")
     delays = (rows.select(F.lit(name).alias("source_table"), hour, delay) for name, rows in tables.items())
