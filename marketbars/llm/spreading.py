@@ -28,13 +28,8 @@ def in_lottery_order(rows: DataFrame, *columns: Column | str) -> DataFrame:
     return rows.withColumn("lot", uniform(*columns)).withColumn(CHUNK, F.floor(F.col("lot") * chunks))
 
 
-def sieve(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
-    """The rows whose keys occur in ``wanted``, and some others, found without shuffling ``rows``.
-
-    This is a blocked Bloom filter of bounded size. It lets through under one in a hundred unwanted rows for a
-    million keys, and more as the keys outgrow it, so an exact join or grouping has to follow.
-    """
-    code = F.xxhash64(*keys)
+def _sieved(rows: DataFrame, wanted: DataFrame, key: str, how: str) -> DataFrame:
+    code = F.xxhash64(key)
     word = F.pmod(F.shiftright(code, 18), SIEVE_WORDS)
     one = F.lit(1).cast("long")
     first, second, third = (
@@ -43,4 +38,20 @@ def sieve(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
     bits = first.bitwiseOR(second).bitwiseOR(third)
     words = wanted.groupBy(word.alias("sieve_word")).agg(F.bit_or(bits).alias("sieve_bits"))
     passes = (F.col("sieve_word") == word) & (F.col("sieve_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(words), passes, "left_semi")
+    return rows.join(F.broadcast(words), passes, how)
+
+
+def sieve(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose key, of the same type, occurs in ``wanted``, and some others, found without shuffling ``rows``.
+
+    This is a blocked Bloom filter of bounded size. It lets through under one in a hundred unwanted rows for a
+    million keys, and more as the keys outgrow it, so an exact join or grouping has to follow.
+    """
+    return _sieved(rows, wanted, key, "left_semi")
+
+
+def without(rows: DataFrame, unwanted: DataFrame, key: str = "doc_id") -> DataFrame:
+    """Exactly the rows whose key is not ``unwanted``. Only those that a sieve cannot clear are shuffled."""
+    unwanted = unwanted.select(F.col(key).cast(rows.schema[key].dataType))
+    strays = sieve(rows, unwanted, key).join(unwanted, key, "left_anti")
+    return _sieved(rows, unwanted, key, "left_anti").unionByName(strays)
