@@ -14,6 +14,7 @@ from marketbars.llm.jaccard_join import similarity_classes
 from marketbars.llm.language_id import LETTER, UNDETERMINED, fit_languages, identify_languages
 from marketbars.llm.packing import cut_into_pieces, place_pieces
 from marketbars.llm.queries import SEQUENCE_END_ID, SEQUENCE_TOKENS, standard_mix
+from marketbars.llm.spreading import without
 from marketbars.llm.vocabulary import Vocabulary
 from marketbars.sources.scratch import materialize
 
@@ -36,21 +37,21 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     if not model.languages:
         return docs.where(F.col("text").rlike(LETTER))
     is_known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
-    return docs.join(materialize(identify_languages(docs, model).where(~is_known)), "doc_id", "left_anti")
+    return without(docs, materialize(identify_languages(docs, model).where(~is_known)))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts that differ at most in the case of A to Z, keep the one with the largest id. Null equals empty."""
     docs = _documents(docs)
     copies = exact_groups(docs, lower_ascii).where("NOT kept").select("doc_id")
-    return docs.join(materialize(copies), "doc_id", "left_anti")
+    return without(docs, materialize(copies))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the lowest id of each group linked by 80% similarity on five-word shingles. Texts without words all stay."""
     docs = _documents(docs)
     copies = similarity_classes(docs, width=5, threshold=0.8).where("doc_id <> component_id").select("doc_id")
-    return docs.join(materialize(copies), "doc_id", "left_anti")
+    return without(docs, materialize(copies))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,7 +60,9 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     Null is a source of its own, and a null text has no words.
     """
     docs = _documents(docs)
-    taken = docs.join(materialize(standard_mix(docs).where("copies > 0").select("doc_id", "copies")), "doc_id")
+    copies = materialize(standard_mix(docs).where("copies > 0").select("doc_id", "copies"))
+    # A hash join spares the texts a sort.
+    taken = docs.join(copies.hint("shuffle_hash"), "doc_id")
     return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*DOCUMENT_COLUMNS)
 
 
