@@ -25,7 +25,7 @@ ODD_TEXTS = [
     "two  words\n",
     "ÄÖÜ İ K ſ",
     "äöü i k s",
-    "😀 it's <|endoftext|> done\n\n\n  1234567    x\x00y\x1c z",
+    "😀 it's <|endoftext|> done\n\n\n  1234567 \u00a0\u2003 x\x00y\x1c z",
     "汉字没有空格" * 2_000,
     "a" * 30_000,
 ]

@@ -40,7 +40,7 @@ def test_a_landing_decides_all_units_and_finds_the_closest_total():
 
 
 def test_targets_follow_the_weights_and_the_mix_comes_near_them(spark, tmp_path):
-    names = ["a"] * 8 + ["B", "", "é", "￿", "😀", "src10", "src2", "src2", None]
+    names = ["a"] * 8 + ["B", "", "é", "\uffff", "😀", "src10", "src2", "src2", None]
     rows = [(100 + n, prose(n, 1 + n * n % 97), None, names[n % len(names)]) for n in range(900)]
     rows += [*with_odd_rows([]), (99, " ", None, "wordless")]
     size = {doc_id: len(words_of(text)) for doc_id, text in by_id(rows).items()}

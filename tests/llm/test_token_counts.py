@@ -15,7 +15,7 @@ from marketbars.llm.vocabulary import Encoder, Vocabulary, WordMemo
 from tests.llm.corpus import data_dir, prose, with_odd_rows
 from tests.support import assert_rows
 
-PIECES = [*" \n\t\r.,'<|>1aZé汉 \u0085 　\x1c\x7f😀", "  ", "'s", "'ll", "the", "<|endoftext|>"]
+PIECES = [*" \n\t\r.,'<|>1aZé汉\u00a0\u0085\u2003\u3000\x1c\x7f😀", "  ", "'s", "'ll", "the", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(PIECES), max_size=12).map("".join), min_size=1, max_size=5)
 
 
@@ -49,7 +49,7 @@ def test_counts_agree_with_the_library_for_every_row(spark, tmp_path, library_id
 
 def test_bytes_that_are_not_text_count_as_replacement_characters(spark, vocabulary, library_ids):
     broken = spark.sql("SELECT 1 AS doc_id, string(X'61FF62') AS text")
-    assert_rows(count_tokens(broken, vocabulary), [(1, 5, len(library_ids("a�b")))])
+    assert_rows(count_tokens(broken, vocabulary), [(1, 5, len(library_ids("a\ufffdb")))])
 
 
 def test_a_full_memo_starts_afresh(monkeypatch):
