@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from marketbars.functions.normal import normal_cdf
+
 MIN_VOLATILITY = 0.01
 MAX_VOLATILITY = 5.0
 # Below half a cent of time value a price says nothing about volatility.
@@ -19,14 +21,10 @@ _TOLERANCE = 1e-12
 _MAX_STEPS = 200
 
 
-def _normal_cdf(x: np.ndarray) -> np.ndarray:
-    return 0.5 * np.fromiter(map(math.erfc, (-x / math.sqrt(2)).tolist()), float, len(x))
-
-
 def _time_value(ratio: np.ndarray, deviation: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Value and slope of a call on ``ratio`` <= 1 struck at 1, at a total deviation of volatility * sqrt(years)."""
     d1 = np.log(ratio) / deviation + deviation / 2
-    value = ratio * _normal_cdf(d1) - _normal_cdf(d1 - deviation)
+    value = ratio * normal_cdf(d1) - normal_cdf(d1 - deviation)
     return value, ratio * np.exp(-d1 * d1 / 2) / math.sqrt(2 * math.pi)
 
 

@@ -63,6 +63,14 @@ def _moments(own: np.ndarray, other_present: np.ndarray, days: np.ndarray) -> tu
     return centred, centred @ other_present.T, centred**2 @ other_present.T, days * rank_squares != rank_sum**2
 
 
+def _centred_per_pair(series: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The correlations of one series with several, each pair centred on its own common days to avoid cancellation."""
+    lacking = np.isnan(series) | np.isnan(others)
+    common = (np.where(lacking, np.nan, values) for values in (series, others))
+    x, y = (values - np.nanmean(values, axis=1, keepdims=True) for values in common)
+    return np.nansum(x * y, axis=1) / np.sqrt(np.nansum(x * x, axis=1) * np.nansum(y * y, axis=1))
+
+
 def _pearson(left: np.ndarray, right: np.ndarray, min_days: int) -> tuple[np.ndarray, np.ndarray]:
     """Common days and correlation over those days, for every row of ``left`` with every row of ``right``."""
     left_present, right_present = (~np.isnan(left)).astype(float), (~np.isnan(right)).astype(float)
@@ -74,9 +82,8 @@ def _pearson(left: np.ndarray, right: np.ndarray, min_days: int) -> tuple[np.nda
         x_spread, y_spread = x_squares - x_sum**2 / days, y_squares - y_sum**2 / days
         correlation = (x @ y - x_sum * y_sum / days) / np.sqrt(x_spread * y_spread)
     imprecise = defined & ((x_spread <= _CANCELLATION * x_squares) | (y_spread <= _CANCELLATION * y_squares))
-    for row, column in np.argwhere(imprecise):
-        common = left_present[row] * right_present[column] > 0
-        correlation[row, column] = np.corrcoef(left[row, common], right[column, common])[0, 1]
+    for row in np.flatnonzero(imprecise.any(axis=1)):
+        correlation[row, imprecise[row]] = _centred_per_pair(left[row], right[imprecise[row]])
     return days, np.where(defined, np.clip(correlation, -1, 1), np.nan)
 
 

@@ -8,70 +8,86 @@ of the group that is open when it begins. So the work takes three passes:
 3. Per block, in parallel: the group of every bar.
 """
 
-from bisect import bisect_left
 from collections.abc import Iterator, Sequence
-from itertools import accumulate, pairwise
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketbars.operators.blocks import BLOCK, in_blocks, join_blocks
+from marketbars.operators.blocks import BLOCK, BLOCK_BARS, in_blocks, join_blocks
 
-_NUMBERS = pa.list_(pa.int64())
+_TABLE = ["reached", "closed", "left_open"]
 _STARTS = "symbol string, week bigint, block bigint, start array<bigint>"
 
 
-def _as_lists(nested: pa.Array) -> list:
-    """The same as ``to_pylist`` for lists without nulls, but without making an Arrow scalar of every number."""
-    if pa.types.is_integer(nested.type):
-        return nested.to_numpy().tolist()
-    values = _as_lists(nested.flatten())
-    return [values[start:end] for start, end in pairwise(accumulate(_as_lists(nested.value_lengths()), initial=0))]
+def _bounds(lists: pa.Array) -> np.ndarray:
+    return np.cumsum(np.append(0, lists.value_lengths()))
 
 
-def _block_table(volumes: list[int], target: int) -> list[list[int]]:
-    """Three lists over the bars that can be the block's first to close a group.
+class _Blocks:
+    """The volumes of many blocks end to end.
 
-    They hold the volume so far and, if the bar does close one, the groups closed in the block and the volume left
-    open after it.
+    If a bar closes a group, ``following`` is the bar that closes the next one, or the bar itself if its block ends
+    first. Chains of these are followed by doubling their stride, for all bars at once.
     """
-    reached = list(accumulate(volumes))
-    closed, left_open = [1] * len(reached), [reached[-1] - volume for volume in reached]
-    for place in reversed(range(len(reached))):
-        following = bisect_left(reached, reached[place] + target, place)
-        if following < len(reached):
-            closed[place], left_open[place] = closed[following] + 1, left_open[following]
-    candidates = bisect_left(reached, target) + 1
-    return [reached[:candidates], closed[:candidates], left_open[:candidates]]
+
+    def __init__(self, volumes: pa.Array, target: int) -> None:
+        self.target, self.bounds = target, _bounds(volumes)
+        # A bar of the target's volume or more closes its group whatever it is, so sums need not grow beyond that.
+        self.volumes = np.minimum(volumes.flatten().to_numpy(), target)
+        self.reached = np.cumsum(self.volumes)
+        self.before = (self.reached - self.volumes)[self.bounds[:-1]]
+        self.block = np.repeat(np.arange(len(volumes)), np.diff(self.bounds))
+        self.last = self.bounds[self.block + 1] - 1
+        closing = np.searchsorted(self.reached, self.reached + target)
+        self.following = np.where(closing <= self.last, closing, np.arange(len(closing)))
+
+    def tables(self) -> pa.Array:
+        """Per block, three lists over the bars that can be its first to close a group.
+
+        They hold the volume so far and, if the bar does close one, the groups closed in the block and the volume
+        left open after it.
+        """
+        final, further = self.following, (self.following != np.arange(len(self.following))).astype(np.int64)
+        for _ in range(BLOCK_BARS.bit_length()):
+            final, further = final[final], further + further[final]
+        so_far = self.reached - self.before[self.block]
+        candidates = np.flatnonzero(so_far - self.volumes < self.target)
+        offsets = np.searchsorted(candidates, self.bounds).astype(np.int32)
+        lists = (so_far, further + 1, self.reached[self.last] - self.reached[final])
+        return pa.StructArray.from_arrays([pa.ListArray.from_arrays(offsets, own[candidates]) for own in lists], _TABLE)
+
+    def group_numbers(self, first_group: np.ndarray, open_volume: np.ndarray) -> pa.Array:
+        """Per block, the group of every bar, given the group that is open at its start."""
+        first_closing = np.searchsorted(self.reached, self.before + self.target - open_volume)
+        closes, stride = np.zeros(len(self.reached), bool), self.following
+        closes[first_closing[first_closing < self.bounds[1:]]] = True
+        for _ in range(BLOCK_BARS.bit_length()):
+            closes[stride[closes]] = True
+            stride = stride[stride]
+        closed_before = np.cumsum(closes) - closes
+        numbers = closed_before + (first_group - closed_before[self.bounds[:-1]])[self.block]
+        return pa.ListArray.from_arrays(self.bounds.astype(np.int32), numbers)
 
 
 def _block_starts(batches: Iterator[pa.RecordBatch], target: int) -> Iterator[pa.RecordBatch]:
-    """Chain block tables that arrive sorted by symbol and block, holding only one batch at a time."""
+    """Chain block tables that arrive sorted by symbol and block: one lookup per block, one batch at a time."""
     current, group_no, open_volume = None, 1, 0
     for batch in batches:
-        starts = []
-        tables = zip(batch["symbol"].to_pylist(), _as_lists(batch["table"]), strict=True)
-        for symbol, (reached, closed, left_open) in tables:
+        reached, closed, left_open = (batch["table"].field(name).flatten().to_numpy() for name in _TABLE)
+        starts, bounds = [], pairwise(_bounds(batch["table"].field("reached")))
+        for symbol, (first, stop) in zip(batch["symbol"].to_pylist(), bounds, strict=True):
             if symbol != current:
                 current, group_no, open_volume = symbol, 1, 0
             starts.append([group_no, open_volume])
-            first = bisect_left(reached, target - open_volume)
-            if first < len(reached):
-                group_no, open_volume = group_no + closed[first], left_open[first]
+            closing = first + reached[first:stop].searchsorted(target - open_volume)
+            if closing < stop:
+                group_no, open_volume = group_no + closed[closing], left_open[closing]
             else:
-                open_volume += reached[-1]
-        yield batch.drop_columns("table").append_column("start", pa.array(starts, _NUMBERS))
-
-
-def _group_numbers(volumes: list[int], group_no: int, open_volume: int, target: int) -> list[int]:
-    numbers = []
-    for volume in volumes:
-        numbers.append(group_no)
-        open_volume += volume
-        if open_volume >= target:
-            group_no, open_volume = group_no + 1, 0
-    return numbers
+                open_volume += reached[stop - 1]
+        yield batch.drop_columns("table").append_column("start", pa.array(starts, pa.list_(pa.int64())))
 
 
 def with_volume_groups(bars: DataFrame, columns: Sequence[str], target: int) -> DataFrame:
@@ -83,14 +99,13 @@ def with_volume_groups(bars: DataFrame, columns: Sequence[str], target: int) ->
     if target < 1:
         raise ValueError("the target volume must be positive")
 
-    @F.arrow_udf("array<array<bigint>>")
+    @F.arrow_udf(", ".join(f"{name} array<bigint>" for name in _TABLE))
     def block_tables(volumes: pa.Array) -> pa.Array:
-        return pa.array([_block_table(block, target) for block in _as_lists(volumes)], pa.list_(_NUMBERS))
+        return _Blocks(volumes, target).tables()
 
     @F.arrow_udf("array<bigint>")
     def group_numbers(volumes: pa.Array, starts: pa.Array) -> pa.Array:
-        blocks = zip(_as_lists(volumes), _as_lists(starts), strict=True)
-        return pa.array([_group_numbers(block, *start, target) for block, start in blocks], _NUMBERS)
+        return _Blocks(volumes, target).group_numbers(*starts.flatten().to_numpy().reshape(-1, 2).T)
 
     bar = F.struct("time_end", "tick_volume", *columns)
     blocks = in_blocks(bars).groupBy(*BLOCK).agg(F.sort_array(F.collect_list(bar)).alias("bar"))

@@ -1,8 +1,10 @@
 """Column expressions at the edges of their domains."""
 
+import math
 from datetime import date, datetime, timedelta
 from itertools import pairwise
 
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 
 from marketbars.functions import epoch, option_symbols
 from marketbars.functions.epoch import DateSpan
+from marketbars.functions.normal import normal_cdf
 
 
 def evaluate(spark, expression, values, kind):
@@ -77,3 +80,9 @@ def test_building_a_symbol_undoes_decoding_it(spark):
 def test_conditions_are_stored_as_text(spark):
     stored = evaluate(spark, option_symbols.conditions_text("x"), [[], [209], [209, 233], None], "array<long>")
     assert stored == ["", "209", "209, 233", None]
+
+
+def test_the_normal_distribution_is_precise_far_into_its_tail():
+    points = np.linspace(-36, 9, 5_001)
+    assert np.allclose(normal_cdf(points), [math.erfc(-x / math.sqrt(2)) / 2 for x in points], rtol=5e-13, atol=0)
+    assert normal_cdf(np.array([-math.inf, -1e3, 1e3, math.inf])).tolist() == [0, 0, 1, 1]
