@@ -1,4 +1,8 @@
-"""Next-day forecasts. One model is fitted over all symbols, on features made from a symbol's earlier days only."""
+"""Next-day forecasts. One model is fitted over all symbols, on features made from a symbol's earlier days only.
+
+No model can be fitted if there are no training rows, or if all have the same label. Only then is the forecast the
+symbol's own past average.
+"""
 
 from datetime import date
 
@@ -15,8 +19,6 @@ from marketbars.plans.daily import daily_closes
 from marketbars.sources.scratch import checkpoint
 
 MIN_EARLIER_DAYS = 5
-# With fewer training rows than this, a symbol's own past average is the better forecast.
-_MIN_TRAINING_ROWS = 50
 # Keeps the fit defined when features are collinear or classes separable.
 _RIDGE = 1e-3
 # Added to a mean absolute return before its logarithm is taken.
@@ -31,6 +33,10 @@ def _earlier(days: int | None = None) -> WindowSpec:
     return _by_day().rowsBetween(-days if days else Window.unboundedPreceding, -1)
 
 
+def _varies(rows: DataFrame, column: str) -> bool:
+    return bool(rows.select(F.min(column) < F.max(column)).first()[0])
+
+
 def forecast_volume(history: DataFrame, forecast_from: date) -> DataFrame:
     """Forecast each symbol's log volume from ``forecast_from`` on, by a regression fitted on the days before.
 
@@ -46,8 +52,7 @@ def forecast_volume(history: DataFrame, forecast_from: date) -> DataFrame:
         .where(F.col("earlier_days") >= MIN_EARLIER_DAYS)
     ).withColumn("features", array_to_vector("means"))
     training, wanted = days.where(days.trade_date < forecast_from), days.where(days.trade_date >= forecast_from)
-    rows, spread = training.agg(F.count("*"), F.max("log_volume") - F.min("log_volume")).first()
-    if rows >= _MIN_TRAINING_ROWS and spread > 0:
+    if _varies(training, "log_volume"):
         learner = LinearRegression(labelCol="log_volume", predictionCol="predicted", solver="normal", regParam=_RIDGE)
         forecasts = learner.fit(training).transform(wanted)
     else:
@@ -74,8 +79,7 @@ def forecast_large_moves(history: DataFrame, forecast_from: date, threshold: flo
         .where(F.col("earlier_days") >= MIN_EARLIER_DAYS)
     ).withColumns({"features": array_to_vector("inputs"), "label": F.col("large_move").cast("double")})
     training, wanted = days.where(days.trade_date < forecast_from), days.where(days.trade_date >= forecast_from)
-    rows, large = training.agg(F.count("*"), F.count_if("large_move")).first()
-    if rows >= _MIN_TRAINING_ROWS and 0 < large < rows:
+    if _varies(training, "label"):
         model = LogisticRegression(regParam=_RIDGE, tol=1e-4, probabilityCol="chances").fit(training)
         forecasts = model.transform(wanted).withColumn("probability", vector_to_array("chances")[1])
     else:

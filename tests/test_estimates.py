@@ -17,7 +17,7 @@ from marketbars.queries import estimates
 from marketbars.queries.common_sql import CURRENT_HISTORY, DAILY_CLOSES
 from marketbars.sources.readers import load
 from tests.rows import DAY, MINUTE, NOON, bar
-from tests.support import assert_matches_sql, assert_rows, data_folder, make, run_sql, tuples
+from tests.support import assert_matches_sql, assert_rows, at, data_folder, make, run_sql, tuples
 
 
 @pytest.fixture(scope="module")
@@ -125,6 +125,13 @@ def test_a_forecast_uses_no_bar_of_its_own_day_or_later(spark, forecast):
     assert_rows(first.select(columns), tuples(second.select(columns)), tolerance=1e-6)
 
 
+def test_a_forecast_is_fitted_even_on_thirty_rows(spark):
+    alternating = [bar("A", NOON + day * DAY, tick_volume=(10, 10_000)[day % 2]) for day in range(37)]
+    rows = forecasts.forecast_volume(make(spark, "stockdata_hist", alternating), at(NOON + 35 * DAY).date()).collect()
+    assert [row.predicted for row in rows] == pytest.approx([row.log_volume for row in rows], abs=0.1)
+    assert len(rows) == 2
+
+
 def test_liquidity_tiers_are_tight(spark, data_dir):
     result = estimates.liquidity_clusters(spark, data_dir).toArrow()
     sql = f"""SELECT symbol, count(*) AS bars, avg(tick_volume) AS mean_volume, avg(tick_close) AS mean_close
