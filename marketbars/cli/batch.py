@@ -1,33 +1,46 @@
 """Subcommands that run once and end."""
 
 from argparse import Namespace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketbars import schemas
-from marketbars.cli.options import command
+from marketbars.cli.options import command, require_one
 from marketbars.feeds import FEEDS
 from marketbars.functions.epoch import DateSpan
-from marketbars.jobs import backfill, dimensions, frame_audit, maintenance, nightly, refresh, republish
+from marketbars.jobs import (
+    backfill,
+    dimensions,
+    frame_audit,
+    frame_replay,
+    maintenance,
+    nightly,
+    refresh,
+    republish,
+    responses,
+)
 from marketbars.jobs.screening import LoadAudit
 from marketbars.models import factors
-from marketbars.plans.loads import last_attempted
+from marketbars.operators.universe import active_symbols
+from marketbars.plans.loads import failed_symbols, last_attempted
 from marketbars.queries.catalog import QUERIES
+from marketbars.sources import compaction, csv_text, files
 from marketbars.sources.bulk_text import write_bulk_text
 from marketbars.sources.history import by_symbol, open_history
-from marketbars.sources.readers import load, read, read_listing
+from marketbars.sources.readers import load, read, read_any, read_listing, read_response_files
 from marketbars.sources.table import Layout, Table
+from marketbars.streaming.capture import quarantined_frames
 
 _LOAD = "bars companies history audit start as-of buckets yearly"
 
 
-def bar_span(args: Namespace) -> DateSpan:
-    """The dates of the bars to load."""
+def _span(args: Namespace) -> DateSpan:
     return DateSpan(args.start, args.as_of)
 
 
-def split_window(args: Namespace) -> DateSpan:
-    """The dates of the splits to act on."""
+def _window(args: Namespace) -> DateSpan:
     return DateSpan(args.since or args.as_of, args.as_of)
 
 
@@ -44,12 +57,23 @@ def _splits(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _details(spark: SparkSession, args: Namespace) -> DataFrame:
-    return read(spark, args.details, schemas.DETAIL_RESPONSE)
+    return read(spark, args.details, schemas.RESPONSE)
+
+
+def _responses(spark: SparkSession, args: Namespace) -> DataFrame:
+    return read(spark, args.responses, schemas.RESPONSE)
+
+
+def _history(spark: SparkSession, args: Namespace) -> Table:
+    """The history to load bars into. A new one is laid out for their size, unless the options say otherwise."""
+    is_first_load = not Table.exists(spark, args.history) and files.exists(spark, args.bars)
+    coming_bytes = files.size(spark, args.bars) if is_first_load else 0
+    return open_history(spark, args.history, _layout(args), coming_bytes=coming_bytes)
 
 
 def _load_inputs(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame, Table, LoadAudit]:
     bars, companies = _bars(spark, args), read(spark, args.companies, schemas.COMPANY)
-    return bars, companies, open_history(spark, args.history, _layout(args)), LoadAudit(spark, args.audit)
+    return bars, companies, _history(spark, args), LoadAudit(spark, args.audit)
 
 
 def _show_counts(rows: DataFrame, *columns: str) -> None:
@@ -85,41 +109,66 @@ def validate_bars(spark: SparkSession, args: Namespace) -> None:
 @command(_LOAD)
 def full_reload(spark: SparkSession, args: Namespace) -> None:
     """Replace the whole history by the active symbols' vendor bars."""
-    _show_counts(backfill.full_reload(*_load_inputs(spark, args), bar_span(args), _layout(args)), "outcome")
+    _show_counts(backfill.full_reload(*_load_inputs(spark, args), _span(args), _layout(args)), "outcome")
 
 
-@command(f"{_LOAD} resume-at load-log? compact-every min-rows-per-core load")
+@command(f"{_LOAD} resume-at load-log? compact-every load")
 def append_backfill(spark: SparkSession, args: Namespace) -> None:
     """Append the active symbols' vendor bars to the history. Run it again to resume."""
     resume_at = args.resume_at
     if resume_at is None and args.load_log:
         resume_at = last_attempted(read(spark, args.load_log, schemas.LOAD_ATTEMPT))
-    outcomes = backfill.append_backfill(
-        *_load_inputs(spark, args), bar_span(args), resume_at, args.compact_every, args.load, args.min_rows_per_core
-    )
+    inputs = _load_inputs(spark, args)
+    outcomes = backfill.append_backfill(*inputs, _span(args), resume_at, args.compact_every, args.load)
     _show_counts(outcomes, "outcome")
 
 
-@command(f"{_LOAD} ranges load in-milliseconds")
+@command(f"{_LOAD} ranges load")
 def ranged_backfill(spark: SparkSession, args: Namespace) -> None:
     """Append vendor bars one date range after the other. Run it again to resume."""
-    outcomes = backfill.ranged_backfill(
-        *_load_inputs(spark, args), bar_span(args), args.ranges, args.load, args.in_milliseconds
-    )
+    outcomes = backfill.ranged_backfill(*_load_inputs(spark, args), _span(args), args.ranges, args.load)
     _show_counts(outcomes, "range_no", "outcome")
 
 
+@command(f"{_LOAD} load-log? symbols")
+def retry_backfill(spark: SparkSession, args: Namespace) -> None:
+    """Add the bars that are not stored yet for the symbols whose last load failed or never ran, or for named ones."""
+    require_one(args, "load-log", "symbols")
+    bars, companies, history, audit = _load_inputs(spark, args)
+    if args.symbols:
+        due = active_symbols(companies).where(F.col("symbol").isin(args.symbols))
+    else:
+        due = failed_symbols(read(spark, args.load_log, schemas.LOAD_ATTEMPT), companies)
+    _show_counts(backfill.retry_symbols(bars, due, history, audit, _span(args)), "outcome")
+
+
+@command("responses? response-files? bars audit")
+def land_bars(spark: SparkSession, args: Namespace) -> None:
+    """Add the bars of the vendor's responses to the table that loads take as --bars."""
+    require_one(args, "responses", "response-files")
+    given = _responses(spark, args) if args.responses else read_response_files(spark, args.response_files)
+    responses.land_responses(given, Table(spark, args.bars, schemas.LANDED_BAR), LoadAudit(spark, args.audit))
+
+
+@command("responses history audit")
+def repair_gaps(spark: SparkSession, args: Namespace) -> None:
+    """Fill the days that are missing inside each symbol's history from the vendor's responses."""
+    history = open_history(spark, args.history, must_exist=True)
+    added = responses.repair_gaps(_responses(spark, args), history, LoadAudit(spark, args.audit))
+    print(f"{added.count()} rows added")
+
+
 @command(_LOAD)
 def new_listings(spark: SparkSession, args: Namespace) -> None:
     """Load the active symbols that have no history yet."""
-    _show_counts(backfill.backfill_new_listings(*_load_inputs(spark, args), bar_span(args)), "outcome")
+    _show_counts(backfill.backfill_new_listings(*_load_inputs(spark, args), _span(args)), "outcome")
 
 
 @command(f"splits {_LOAD} since")
 def refresh_splits(spark: SparkSession, args: Namespace) -> None:
     """Replace the history of recently split symbols by the vendor's adjusted bars."""
     inputs = _splits(spark, args), *_load_inputs(spark, args)
-    _show_counts(refresh.refresh_in_place(*inputs, split_window(args), bar_span(args)), "outcome")
+    _show_counts(refresh.refresh_in_place(*inputs, _window(args), _span(args)), "outcome")
 
 
 @command(f"listing details splits {_LOAD} since")
@@ -127,16 +176,15 @@ def after_close(spark: SparkSession, args: Namespace) -> None:
     """Rebuild companies, refresh split symbols, load new listings and compact. Run it again to resume."""
     lines = read_listing(spark, args.listing)
     landed = nightly.Landed(lines, _details(spark, args), _splits(spark, args), _bars(spark, args))
-    tables = Table(spark, args.companies), open_history(spark, args.history, _layout(args))
-    summary = nightly.after_close(landed, *tables, LoadAudit(spark, args.audit), split_window(args), bar_span(args))
+    tables = Table(spark, args.companies), _history(spark, args)
+    summary = nightly.after_close(landed, *tables, LoadAudit(spark, args.audit), _window(args), _span(args))
     _show_counts(summary, "split_refresh", "new_listing")
 
 
-@command("bars history audit start as-of")
+@command("bars history audit start as-of buckets yearly")
 def upsert(spark: SparkSession, args: Namespace) -> None:
     """Merge vendor bars into the history by symbol and time."""
-    history = open_history(spark, args.history)
-    maintenance.upsert(_bars(spark, args), history, LoadAudit(spark, args.audit), bar_span(args))
+    maintenance.upsert(_bars(spark, args), _history(spark, args), LoadAudit(spark, args.audit), _span(args))
 
 
 @command("data history")
@@ -157,17 +205,29 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     maintenance.compact_history(spark, args.history)
 
 
+@command("history", job={"help": "as named when compaction is refused"})
+def release_hold(spark: SparkSession, args: Namespace) -> None:
+    """End the hold on compaction that a killed job has left."""
+    compaction.release_hold(open_history(spark, args.history, must_exist=True), args.job)
+
+
 @command("table keep")
 def list_expired(spark: SparkSession, args: Namespace) -> None:
-    """Print the folders of a table that only old versions use. Nothing is deleted."""
+    """Print the paths in a table that only old versions use. Nothing is deleted."""
     for path in Table(spark, args.table).expired_paths(args.keep):
         print(path)
 
 
-@command("history output")
+@command("table output")
 def export_text(spark: SparkSession, args: Namespace) -> None:
-    """Write the history as pipe-separated bulk-load text."""
-    write_bulk_text(read(spark, args.history, schemas.STOCK_BAR), args.output)
+    """Write any table as pipe-separated bulk-load text."""
+    write_bulk_text(read_any(spark, args.table), args.output)
+
+
+@command("table output")
+def export_csv(spark: SparkSession, args: Namespace) -> None:
+    """Write any table as comma-separated bulk-load text, and check that it reads back unchanged."""
+    csv_text.export_csv(read_any(spark, args.table), args.output)
 
 
 @command("frames quarantine")
@@ -177,6 +237,16 @@ def audit_frames(spark: SparkSession, args: Namespace) -> None:
     _show_counts(frame_audit.quarantine_frames(frames, Table(spark, args.quarantine)), "outcome")
 
 
+@command("queues quarantine? output")
+def replay_quarantine(spark: SparkSession, args: Namespace) -> None:
+    """Publish the sound messages of the frames that captures rejected, or of --quarantine, and write out the rest."""
+    if args.quarantine:
+        frames = read(spark, args.quarantine, schemas.FRAME)
+    else:
+        frames = reduce(DataFrame.union, (quarantined_frames(spark, args.queues, feed) for feed in FEEDS))
+    _show_counts(frame_replay.replay_quarantine(frames, args.queues, Table(spark, args.output)), "feed")
+
+
 @command("data queues")
 def republish_tables(spark: SparkSession, args: Namespace) -> None:
     """Replay the three live tables into new queues."""

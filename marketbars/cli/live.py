@@ -2,22 +2,23 @@
 
 import time
 from argparse import Namespace
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from marketbars import schemas
-from marketbars.cli.batch import bar_span, split_window
-from marketbars.cli.options import command
+from marketbars.cli.options import command, require_one
 from marketbars.feeds import FEEDS, OPTION, STOCK, Feed
+from marketbars.functions.epoch import DateSpan, utc_today
 from marketbars.jobs.screening import LoadAudit
 from marketbars.sources.history import open_history
 from marketbars.sources.queues import queue_folder, subscribe
 from marketbars.sources.readers import load, locate, read_stream
-from marketbars.streaming import bars, capture, listener, trades, upserts
+from marketbars.streaming import bars, capture, landing, listener, trades, upserts
 from marketbars.streaming.archive import archive
-from marketbars.streaming.arrivals import Arrivals, read_heartbeats, send_heartbeat
+from marketbars.streaming.arrivals import open_arrivals, send_heartbeat
 from marketbars.streaming.refresh import refresh_on_arrival
 from marketbars.streaming.runtime import Streams
 
@@ -47,6 +48,19 @@ def _stored(spark: SparkSession, args: Namespace, feed: Feed) -> DataFrame:
     return read_stream(spark, locate(spark, args.data, feed.table), feed.schema, max_files=args.max_files)
 
 
+@command(
+    f"frames {_STREAM}",
+    **{f"--{feed.name}": {"metavar": "PATH", "help": "a folder of text files with a frame per line"} for feed in FEEDS},
+)
+def land_frames(spark: SparkSession, args: Namespace) -> None:
+    """Land the feeds' bare frames in --frames, which captures then read with --format parquet."""
+    sources = {feed: getattr(args, feed.name) for feed in FEEDS if getattr(args, feed.name)}
+    if not sources:
+        raise SystemExit("land-frames needs the folder of at least one feed")
+    with _streams(args) as streams:
+        landing.land_frames(streams, spark, sources, args.frames, args.max_files)
+
+
 @command(f"feed frames format queues {_STREAM}")
 def capture_feed(spark: SparkSession, args: Namespace) -> None:
     """Validate and normalise one feed's frames into its queue."""
@@ -58,8 +72,7 @@ def capture_feed(spark: SparkSession, args: Namespace) -> None:
 @command(f"queues? messages? format data {_STREAM}")
 def listen(spark: SparkSession, args: Namespace) -> None:
     """Drain the three queues into their tables."""
-    if bool(args.queues) == bool(args.messages):
-        raise SystemExit("listen takes either --queues or --messages")
+    require_one(args, "queues", "messages")
 
     def messages_for(feed: Feed) -> DataFrame:
         if args.messages:
@@ -106,32 +119,33 @@ def archive_live(spark: SparkSession, args: Namespace) -> None:
             archive(streams, _stored(spark, args, feed), feed, args.output)
 
 
-@command(f"data output late busy {_STREAM}", job={"choices": _WINDOWED})
+@command(f"data output late shares {_STREAM}", job={"choices": _WINDOWED})
 def derive(spark: SparkSession, args: Namespace) -> None:
     """Derive a table from the live tables as their rows arrive."""
     job, feeds = _WINDOWED[args.job]
     if job is bars.track_industry_volume:
         job = partial(job, companies=load(spark, args.data, "companies"))
-    elif job is trades.join_recent_bars:
-        job = partial(job, busy_symbols=args.busy)
-    elif job is trades.store_distinct_trades:
-        job = partial(job, salted=bool(args.busy))
-    heartbeats = read_heartbeats(spark, args.checkpoints)
-    arrivals = [Arrivals(feed, _stored(spark, args, feed), heartbeats) for feed in feeds]
+    elif args.shares and job in (trades.join_recent_bars, trades.store_distinct_trades):
+        job = partial(job, shares=args.shares)
+    tables = {feed: locate(spark, args.data, feed.table) for feed in feeds}
     with _streams(args) as streams:
-        job(streams, *arrivals, output=args.output, late=args.late)
+        job(streams, *open_arrivals(streams, spark, tables, args.max_files), output=args.output, late=args.late)
 
 
 @command("checkpoints")
 def heartbeat(spark: SparkSession, args: Namespace) -> None:
-    """Tell caught-up derive jobs that nothing has arrived until now, so that they finish the last windows."""
+    """Tell derive jobs that the listener has stored all rows until now, so that they finish the last windows."""
     send_heartbeat(spark, args.checkpoints, time.time_ns() // 10**6)
 
 
-@command(f"splits format data history audit start since as-of {_STREAM}")
+@command(
+    f"splits format data history audit start since {_STREAM}",
+    **{"--as-of": {"metavar": "DATE", "type": date.fromisoformat, "help": "a fixed last date, instead of each today"}},
+)
 def watch_splits(spark: SparkSession, args: Namespace) -> None:
-    """Refresh a symbol's history as soon as its split record arrives. The dates are fixed at the start."""
-    splits = _landed(spark, args, args.splits, schemas.SPLIT)
+    """Refresh a symbol's history as soon as a record arrives of a split between the job's first day and today."""
+    splits, first_day = _landed(spark, args, args.splits, schemas.SPLIT), args.as_of or utc_today()
     tables = open_history(spark, args.history), LoadAudit(spark, args.audit)
+    dates = DateSpan(args.since or first_day, first_day), DateSpan(args.start, first_day)
     with _streams(args) as streams:
-        refresh_on_arrival(streams, splits, args.data, *tables, split_window(args), bar_span(args))
+        refresh_on_arrival(streams, splits, args.data, *tables, *dates, today=None if args.as_of else utc_today)

@@ -3,13 +3,13 @@
 import argparse
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import UTC, date, datetime
+from datetime import date
 from types import ModuleType
 
 from pyspark.sql import SparkSession
 
 from marketbars.feeds import FEEDS
-from marketbars.jobs.backfill import MIN_ROWS_PER_CORE
+from marketbars.functions.epoch import utc_today
 from marketbars.plans.loads import COMPACT_EVERY, DATE_RANGES
 from marketbars.streaming.runtime import POLL_SECONDS
 
@@ -38,40 +38,36 @@ OPTIONS = {
     "listing": _location("the pipe-separated listing file"),
     "details": _location("the vendor's detail responses"),
     "bars": _location("the vendor's minute bars"),
+    "responses": _location("the vendor's responses to requests for bars, as a table"),
+    "response-files": _location("files of one response each, as SYMBOL.json or SYMBOL/*, instead of --responses"),
     "splits": _location("the vendor's split records"),
     "frames": _location("the frames of the live feeds"),
-    "load-log": _location("a log of load attempts; resume at the symbol last attempted"),
+    "load-log": _location("the fetcher's log of attempts, which says where to resume or what to retry"),
     "companies": _location("the company table"),
     "history": _location("the minute history"),
     "audit": _location("where outcomes and quarantined rows are kept"),
     "queues": _location("the folder of the queues"),
     "messages": _location("one folder of queue_name and body rows, instead of --queues"),
     "data": _location("a folder that holds tables under their names"),
-    "table": _location("a table written by this library"),
+    "table": _location("a stored table"),
     "output": _location("where to write the result"),
     "quarantine": _location("where to write what is rejected"),
     "late": _location("where to write rows that came too late"),
     "checkpoints": _location("where streams keep their progress; reuse it to restart"),
     "start": _date("the first date of bars to load (default: %(default)s)", date(2005, 1, 1)),
-    "as-of": _date("the last date of bars and splits (default: today, UTC)", datetime.now(UTC).date()),
+    "as-of": _date("the last date of bars and splits (default: today, UTC)", utc_today()),
     "since": _date("the first date of splits to act on (default: --as-of)"),
     "buckets": _count("symbol buckets of a history that is created or reloaded"),
     "yearly": {"action": "store_true", "help": "with --buckets, also cut each bucket into years"},
     "compact-every": _count("symbols between compactions (default: %(default)s)", COMPACT_EVERY),
-    "min-rows-per-core": {
-        "metavar": "N",
-        "type": int,
-        "default": MIN_ROWS_PER_CORE,
-        "help": "put off a commit and compaction until this much is to be written (default: %(default)s)",
-    },
     "ranges": _count("date ranges to load in turn (default: %(default)s)", DATE_RANGES),
-    "in-milliseconds": {"action": "store_true", "help": "store times that came in nanoseconds in milliseconds"},
     "keep": _count("versions to keep readable (default: %(default)s)", 2),
     "resume-at": {"metavar": "SYMBOL", "help": "skip the symbols before this one"},
     "load": {"metavar": "NAME", "help": "the name under which progress is kept; a new name loads everything again"},
     "feed": {"choices": [feed.name for feed in FEEDS], "required": True, "help": "the live feed"},
     "format": {"choices": ["json", "parquet"], "default": "json", "help": "of the input files (default: %(default)s)"},
-    "busy": {"metavar": "SYMBOL", "nargs": "+", "default": [], "help": "underlyings that flood a trade join or dedup"},
+    "shares": _count("tasks that a key of the trade join or dedup is dealt over; keep it for a checkpoint's life"),
+    "symbols": {"metavar": "SYMBOL", "nargs": "+", "help": "the symbols to load, if active, instead of failed ones"},
     "once": {"action": "store_true", "help": "read what has arrived, then stop"},
     "poll-seconds": {"metavar": "S", "type": float, "default": POLL_SECONDS, "help": "(default: %(default)s)"},
     "max-files": _count("the most input files per batch"),
@@ -92,6 +88,12 @@ def command(shared: str, **own: dict) -> Callable[[Handler], Command]:
     return lambda run: Command(run, shared.split(), own)
 
 
+def require_one(args: argparse.Namespace, *options: str) -> None:
+    """Exit unless exactly one of the options was given."""
+    if sum(bool(getattr(args, option.replace("-", "_"))) for option in options) != 1:
+        raise SystemExit(f"{args.command} takes exactly one of --{', --'.join(options)}")
+
+
 def add_commands(parser: argparse.ArgumentParser, *modules: ModuleType) -> None:
     """Add the subcommands that some modules declare."""
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,6 +21,11 @@ TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
+def utc_today() -> date:
+    """The present UTC date."""
+    return datetime.now(UTC).date()
+
+
 def start_ms(day: date) -> int:
     """Epoch milliseconds of the UTC midnight at which ``day`` begins."""
     return (day - date(1970, 1, 1)).days * DAY_MS

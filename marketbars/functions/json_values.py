@@ -5,11 +5,12 @@ and fills a string field from any value. Validation wants none of that. ``parse`
 field whose type must be checked is read as a VARIANT and passed through ``typed``.
 """
 
+import uuid
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType, VariantType
+from pyspark.sql.types import DataType, MapType, StructType, VariantType
 
 from marketbars.functions import ColumnOrName
 from marketbars.functions.epoch import TIME_FORMAT, parse_time
@@ -18,6 +19,8 @@ from marketbars.schemas import BOOLEAN, DOUBLE, LONG, LONG_LIST, STRING, TIMESTA
 ANY_VALUE = VariantType()
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "unfit"}
+# A key that no input can know, and so cannot forge.
+_SEAL = f"seal_{uuid.uuid4().hex[:16]}"
 
 # The VARIANT types that may fill a column of each type.
 _ACCEPTED = {
@@ -31,11 +34,24 @@ _ACCEPTED = {
 def parse(text: ColumnOrName, kind: DataType) -> Column:
     """The text as ``kind``; null unless it is exactly one JSON value of that shape, with fitting numbers.
 
-    The text is set into an object whose last key is reached only if the text ends where its value does.
+    The text is set into an object before a secret key. That object has exactly its two keys only if the text ends
+    where its value does: text that goes on adds keys to it, or closes it early.
     """
-    wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"ended":true}'))
-    parsed = F.from_json(wrapped, struct(value=kind, ended=BOOLEAN, unfit=STRING), _STRICT)
-    return F.get(F.filter(F.array(parsed), lambda result: result["ended"] & F.isnull(result["unfit"])), 0)["value"]
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":{{"value":'), text, F.lit(f',"{_SEAL}":null}}}}'))
+    parsed = F.from_json(wrapped, struct(**{_SEAL: MapType(STRING, kind)}, unfit=STRING), _STRICT)
+
+    def is_intact(result: Column) -> Column:
+        return F.isnull(result["unfit"]) & (F.map_keys(result[_SEAL]) == F.lit(["value", _SEAL]))
+
+    return F.get(F.filter(F.array(parsed), is_intact), 0)[_SEAL]["value"]
+
+
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let the last of equal keys count inside a VARIANT, as in other JSON parsers, instead of failing the whole text.
+
+    Spark offers this only as a setting of the session, which must last until the plan has run.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def typed(value: Column, kind: DataType) -> Column:

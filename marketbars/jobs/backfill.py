@@ -3,24 +3,23 @@
 Each load parses its input once, into a scratch table of just the wanted bars, and returns its outcome per symbol.
 """
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.functions.epoch import DateSpan, to_milliseconds
-from marketbars.jobs.screening import LoadAudit, bars_of, screen, screen_span
+from marketbars.jobs.screening import LOADED, LoadAudit, bars_of, news, screen, screen_span
 from marketbars.operators.universe import active_symbols, numbered, starting_at
-from marketbars.operators.vendor_bars import history_rows, requested
+from marketbars.operators.vendor_bars import history_rows, latest_revisions, requested, with_revision
+from marketbars.operators.versions import BAR_KEY
 from marketbars.plans.loads import COMPACT_EVERY, DATE_RANGES, payload_report
 from marketbars.sources.compaction import compact
+from marketbars.sources.history import read_symbols, symbol_summary
 from marketbars.sources.scratch import materialize
 from marketbars.sources.table import Layout, Marks, Table
 
+FULL_RELOAD = "full reload"
 NEW_LISTINGS = "new listings"
-
-# A write of fewer rows per core than this spends most of its time starting and committing.
-MIN_ROWS_PER_CORE = 250_000
-# In the course of a load, a part is compacted once this many appends of similar size have piled up in it.
-_APPENDS_PER_MERGE = 4
+RETRY = "retry"
 
 
 def validate_payloads(bars: DataFrame, sound_folder: str, quarantine_folder: str) -> DataFrame:
@@ -41,11 +40,13 @@ def full_reload(
     layout: Layout | None = None,
 ) -> DataFrame:
     """Replace the whole history by the active symbols' bars of ``span``. Readers see the old one until the end."""
-    load = f"full reload {span}"
+    load = f"{FULL_RELOAD} {span}"
     symbols = active_symbols(companies)
-    with screen_span(load, bars, symbols, audit, span) as screened:
-        history.replace(history_rows(screened.bars), layout=layout)
-    audit.log(load, screened.outcomes)
+    with (
+        screen_span(load, bars, symbols, audit, span) as screened,
+        audit.logging(history, FULL_RELOAD, load, screened.outcomes) as logged,
+    ):
+        history.replace(history_rows(screened.bars), logged, layout)
     return screened.outcomes
 
 
@@ -54,29 +55,15 @@ def backfill_new_listings(
 ) -> DataFrame:
     """Append the bars of the active symbols that have no history yet. A second run finds none to append."""
     load = f"{NEW_LISTINGS} {span}"
-    stored = history.read().select("symbol").distinct()
-    symbols = materialize(active_symbols(companies).join(stored, "symbol", "left_anti"))
-    with screen_span(load, bars, symbols, audit, span) as screened:
-        history.append(history_rows(screened.bars), marks)
-    audit.log(load, screened.outcomes)
+    symbols = materialize(active_symbols(companies).join(symbol_summary(history), "symbol", "left_anti"))
+    with (
+        screen_span(load, bars, symbols, audit, span) as screened,
+        audit.logging(history, NEW_LISTINGS, load, screened.outcomes) as logged,
+    ):
+        history.append(history_rows(screened.bars), {**logged, **(marks or {})})
     return screened.outcomes
 
 
-def _waves(outcomes: DataFrame, min_rows: int) -> list[list[Row]]:
-    """The groups of symbols in order, joined into waves that each but the last have ``min_rows`` rows to load."""
-    groups = outcomes.groupBy("group_no").agg(
-        F.min("symbol").alias("first"), F.max("symbol").alias("last"), F.sum("rows_loaded").alias("rows")
-    )
-    waves, filled = [], min_rows
-    for group in sorted(groups.collect()):
-        if filled >= min_rows:
-            waves.append([])
-            filled = 0
-        waves[-1].append(group)
-        filled += group.rows
-    return waves
-
-
 def append_backfill(
     bars: DataFrame,
     companies: DataFrame,
@@ -86,32 +73,29 @@ def append_backfill(
     resume_at: str | None = None,
     compact_every: int = COMPACT_EVERY,
     load: str | None = None,
-    min_rows_per_core: int = MIN_ROWS_PER_CORE,
 ) -> DataFrame:
     """Append the active symbols' bars of ``span``, committing and compacting after every ``compact_every`` symbols.
 
-    Where that many symbols have too few bars to occupy the cluster, the next ones go into the same wave. The range
-    of symbols done is committed with each wave under the name ``load``, which defaults to one made from the span.
-    Running that load again skips them, also with ``resume_at``, which skips all symbols before it.
+    Progress is the log of the load, whose name ``load`` defaults to one made from the span. Running it again skips the
+    symbols that it has loaded and tries all others, so it picks up mended and newly listed ones. An outcome that stays
+    the same is not logged twice. ``resume_at`` also skips all symbols before it.
     """
     load = load or f"backfill {span}"
-    done = history.mark(load, [])
+    earlier = audit.logged(history, load)
     group_no = f"(symbol_no - 1) DIV {compact_every} AS group_no"
     symbols = materialize(numbered(active_symbols(companies)).selectExpr("symbol", "symbol_no", group_no))
     if resume_at is not None:
         symbols = starting_at(symbols, resume_at)
-    for first, last in done:
-        symbols = symbols.where(~F.col("symbol").between(first, last))
-    # Sorted files let each wave skip the bars of the others.
-    taken = bars_of(requested(bars, span), symbols).sortWithinPartitions("group_no")
+    symbols = symbols.join(earlier.where(F.col("outcome") == LOADED), "symbol", "left_anti")
+    # Sorted files let each group skip the bars of the others.
+    taken = with_revision(bars_of(requested(bars, span), symbols)).sortWithinPartitions("group_no")
     with screen(load, taken, symbols, audit) as screened:
-        waves = _waves(screened.outcomes, min_rows_per_core * history.spark.sparkContext.defaultParallelism)
-        for wave in waves:
-            in_wave = F.col("group_no").between(wave[0].group_no, wave[-1].group_no)
-            done_in_this_run = [waves[0][0].first, wave[-1].last]
-            history.append(history_rows(screened.bars.where(in_wave)), {load: [*done, done_in_this_run]})
-            audit.log(load, screened.outcomes.where(in_wave))
-            compact(history, recent_only=True, min_folders=_APPENDS_PER_MERGE)
+        changed = news(screened.outcomes, earlier)
+        for (number,) in sorted(changed.select("group_no").distinct().collect()):
+            in_group = F.col("group_no") == number
+            with audit.logging(history, load, load, changed.where(in_group)) as logged:
+                history.append(history_rows(screened.bars.where(in_group)), logged)
+            compact(history, recent_only=True)
     return screened.outcomes
 
 
@@ -123,13 +107,12 @@ def ranged_backfill(
     span: DateSpan,
     date_ranges: int = DATE_RANGES,
     load: str | None = None,
-    in_milliseconds: bool = False,
 ) -> DataFrame:
     """Append the active symbols' bars one date range after the other, compacting after each.
 
-    Times may be in milliseconds or nanoseconds. They are stored as they came unless ``in_milliseconds`` is set,
-    which analytics need in order to date them. Bars with any other time are quarantined singly, and a defective bar
-    drops its symbol from its own range only. Running the same ``load`` again skips the ranges it has committed.
+    Times may be in milliseconds or nanoseconds, and are stored in milliseconds. Bars with any other time are
+    quarantined singly, and a defective bar drops its symbol from its own range only. Running the same ``load`` again
+    skips the ranges it has committed.
     """
     load = load or f"ranged backfill {span} in {date_ranges}"
     ranges = dict(enumerate(span.cut(date_ranges), start=1))
@@ -139,12 +122,34 @@ def ranged_backfill(
     wanted = bars.withColumn("range_no", range_no).where(F.col("range_no").isin(pending) | F.isnull(time_ms))
     symbols = active_symbols(companies)
     units = symbols.withColumn("range_no", F.explode(F.lit(pending).cast("array<int>")))
-    taken = bars_of(wanted, symbols).sortWithinPartitions("range_no")
+    taken = with_revision(bars_of(wanted, symbols), time_ms).sortWithinPartitions("range_no")
+    audit.catch_up(history)
     with screen(load, taken, units, audit, stray=F.when(F.isnull("range_no"), "undatable")) as screened:
-        sound = screened.bars.withColumn("t", time_ms) if in_milliseconds else screened.bars
         for number in pending:
             in_range = F.col("range_no") == number
-            history.append(history_rows(sound.where(in_range), time_ms), {load: number})
-            audit.log(f"{load}, range {number}", screened.outcomes.where(in_range))
+            with audit.logging(history, load, f"{load}, range {number}", screened.outcomes.where(in_range)) as logged:
+                rows = history_rows(screened.bars.where(in_range).withColumn("t", time_ms))
+                history.append(rows, {**logged, load: number})
             compact(history, recent_only=True)
     return screened.outcomes
+
+
+def retry_symbols(bars: DataFrame, symbols: DataFrame, history: Table, audit: LoadAudit, span: DateSpan) -> DataFrame:
+    """Append, for distinct ``symbols``, the latest version of each bar of ``span`` whose minute is not stored yet.
+
+    A failed load may have stored some bars of a symbol, and these are not doubled; a second run adds nothing. Returns
+    per symbol its outcome, the ``rows_added``, and its rows and volume afterwards.
+    """
+    load, symbols = f"{RETRY} {span}", materialize(symbols.select("symbol"))
+    earlier, stored = audit.logged(history, RETRY), read_symbols(history, symbols)
+    with screen(load, bars_of(requested(bars, span), symbols), symbols, audit) as screened:
+        latest = history_rows(latest_revisions(screened.bars, span))
+        added = history.stage(latest.join(stored, BAR_KEY, "left_anti").select(*latest.columns))
+    counts = history.read_folders(added).groupBy("symbol").agg(F.count("*").alias("rows_loaded"))
+    outcomes = screened.outcomes.drop("rows_loaded").join(counts, "symbol", "left").fillna(0)
+    with audit.logging(history, RETRY, load, news(outcomes, earlier)) as logged:
+        history.commit(added, marks=logged)
+    after = read_symbols(history, symbols).groupBy("symbol")
+    totals = after.agg(F.count("*").alias("rows_after"), F.sum("tick_volume").alias("volume_after"))
+    report = outcomes.selectExpr("symbol", "outcome", "rows_loaded AS rows_added")
+    return report.join(totals, "symbol", "left").fillna(0)

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from marketbars.functions.epoch import MINUTE_MS, DateSpan, utc_time
 from marketbars.jobs.screening import LoadAudit
 from marketbars.operators.ohlc import PRICES
-from marketbars.operators.vendor_bars import defect, history_rows, is_usable, latest_revisions, load_time
+from marketbars.operators.vendor_bars import defect, history_rows, latest_revisions, load_time
 from marketbars.operators.versions import BAR_KEY, current_history
 from marketbars.plans.bars import minute_bars
 from marketbars.schemas import STOCK_BAR
-from marketbars.sources.compaction import compact
+from marketbars.sources.compaction import CompactionHeldError, compact, holders
 from marketbars.sources.history import open_history
-from marketbars.sources.scratch import materialize
+from marketbars.sources.scratch import materialize, materialized
 from marketbars.sources.table import Table
 
 # The history columns that the vendor's values fill.
@@ -22,9 +22,12 @@ VENDOR_VALUES = ["tick_volume", *PRICES, "tick_vwap", "opening_price"]
 def compact_history(spark: SparkSession, location: str) -> Table:
     """Rewrite a history, be it plain Parquet files or a table of many appends, into few ordered files.
 
-    No row changes, and a stop leaves the old or the new files in force, never a mixture.
+    No row changes, and a stop leaves the old or the new files in force, never a mixture. Raises if a job holds
+    compaction off.
     """
     history = open_history(spark, location, must_exist=True)
+    if owners := holders(history):
+        raise CompactionHeldError(f"compaction is held by: {', '.join(owners)}")
     compact(history)
     return history
 
@@ -60,20 +63,22 @@ def _merged(stored: DataFrame, fresh: DataFrame) -> DataFrame:
 
 
 def upsert(bars: DataFrame, history: Table, audit: LoadAudit, span: DateSpan) -> DataFrame:
-    """Merge the vendor's latest usable bars of ``span`` into the history, rewriting only the parts they fall into.
+    """Merge the vendor's latest usable bars of ``span`` into the history, rewriting only files that share a minute.
 
-    Only inserted and updated rows get a new ``save_date``, so merging again changes nothing. Returns the whole
-    merged history with the ``action`` taken on each row.
+    Only inserted and updated rows get a new ``save_date``, so merging again changes nothing. Returns, lazily, the
+    whole history as written with the ``action`` taken on each row.
     """
-    usable = F.isnotnull("symbol") & is_usable(span)
-    reason = F.coalesce(F.when(F.isnull("symbol"), "no_symbol"), defect(), F.lit("outside_span"))
-    audit.quarantine_bars(f"upsert {span}", bars.where(~usable).withColumn("reason", reason))
-    fresh = history_rows(latest_revisions(bars.where(usable), span, "v", "vw", "o", "c", "h", "l", "op"))
-    touched = history.version.folders_of(history.parts_for(history_rows(bars.where(usable))))
-    untouched = {part: folders for part, folders in history.version.folders.items() if part not in touched}
-    merged = materialize(_merged(history.read_folders(touched), fresh))
+    outside = F.when(~span.holds("t"), "outside_span")
+    reason = F.coalesce(F.when(F.isnull("symbol"), "no_symbol"), defect(), outside)
+    with materialized(bars.withColumn("reason", reason)) as screened:
+        audit.quarantine_bars(f"upsert {span}", screened.where("reason IS NOT NULL"))
+        fresh = materialize(history_rows(latest_revisions(screened.where("reason IS NULL"), span)))
+    covered = F.col("time_end").between(*fresh.agg(F.min("time_end"), F.max("time_end")).first())
+    touched = history.isolate(fresh, BAR_KEY, history.parts_for(fresh), covered)
+    merged = _merged(history.read_folders(touched), fresh)
     history.commit(added=history.stage(merged.select(*STOCK_BAR.names)), removed=touched)
-    return merged.unionByName(current_history(history.read_folders(untouched)).withColumn("action", F.lit("kept")))
+    actions = merged.where("action <> 'kept'").select(*BAR_KEY, "action")
+    return current_history(history.read()).join(actions, BAR_KEY, "left").fillna("kept", ["action"])
 
 
 def add_live_minutes(second_bars: DataFrame, history: Table) -> DataFrame:

@@ -12,6 +12,7 @@ from marketbars.jobs.refresh import SPLIT_REFRESH, refresh_split_symbols
 from marketbars.jobs.screening import LoadAudit
 from marketbars.operators.universe import symbol_profiles
 from marketbars.sources.compaction import compact, compaction_held
+from marketbars.sources.history import symbol_summary
 from marketbars.sources.table import Table
 
 
@@ -31,31 +32,31 @@ def after_close(
     """Rebuild the companies, refresh the symbols split within ``window``, load new listings, then compact.
 
     Each step commits a mark for the night together with its rows. So a run that is started again for the same
-    window goes on at the first step that has not finished. Returns a summary per symbol.
+    window goes on at the first step that has not finished. Of the history, a night reads the symbols of the buckets
+    that hold split symbols and the files written since the night before, and merges only small recent writes. Returns
+    a summary per symbol.
     """
     night = str(window)
     if companies.mark("nightly build") != night:
         build_companies(landed.listing, landed.details, companies, {"nightly build": night})
     universe = companies.read()
-    with compaction_held(history):
+    with compaction_held(history, "nightly run"):
         if history.mark("nightly refresh") != night:
             marks = {"nightly refresh": night}
             refresh_split_symbols(landed.splits, landed.bars, universe, history, audit, window, span, marks)
         if history.mark("nightly listings") != night:
             backfill_new_listings(landed.bars, universe, history, audit, span, {"nightly listings": night})
-    compact(history)
-    return _summary(universe, history.read(), audit.outcomes.read(), window, span)
+    audit.catch_up(history)
+    compact(history, recent_only=True)
+    return _summary(universe, symbol_summary(history), audit.outcomes.read(), window, span)
 
 
-def _summary(companies: DataFrame, history: DataFrame, log: DataFrame, window: DateSpan, span: DateSpan) -> DataFrame:
+def _summary(companies: DataFrame, extents: DataFrame, log: DataFrame, window: DateSpan, span: DateSpan) -> DataFrame:
     """Per listed or stored symbol: whether it is active, its outcome in either load, and its history afterwards."""
     loads = {"split_refresh": f"{SPLIT_REFRESH} {window}", "new_listing": f"{NEW_LISTINGS} {span}"}
     latest = [F.max_by("outcome", F.when(log.load == load, log.logged_at)).alias(name) for name, load in loads.items()]
     outcomes = log.where(log.load.isin(*loads.values())).groupBy("symbol").agg(*latest)
-    stored = history.groupBy("symbol").agg(
-        F.count("*").alias("history_rows"),
-        F.min(utc_date("time_end")).alias("first_date"),
-        F.max(utc_date("time_end")).alias("last_date"),
-    )
+    dates = utc_date("first_ms").alias("first_date"), utc_date("last_ms").alias("last_date")
+    stored = extents.select("symbol", "history_rows", *dates)
     known = symbol_profiles(companies).select("symbol", "active").join(outcomes, "symbol", "left")
     return known.join(stored, "symbol", "full").fillna({"active": False, "history_rows": 0})

@@ -28,14 +28,16 @@ def refresh_split_symbols(
     """Replace all stored rows of the active symbols split within ``window`` by their vendor bars of ``span``.
 
     A symbol without bars, or with a defective one, keeps its old rows. All others change in a single commit, and
-    only their buckets are rewritten. Returns the outcome per symbol that was due.
+    only the files that hold them are rewritten. Returns the outcome per symbol that was due.
     """
     load = f"{SPLIT_REFRESH} {window}"
     audit.quarantine_splits(load, dated(splits).where("split_date IS NULL").withColumn("reason", F.lit("invalid_date")))
     due = materialize(due_symbols(splits, companies, window))
-    with screen_span(load, bars, due, audit, span) as screened:
-        replace_symbols(history, screened.symbols, history_rows(screened.bars), marks)
-    audit.log(load, screened.outcomes)
+    with (
+        screen_span(load, bars, due, audit, span) as screened,
+        audit.logging(history, SPLIT_REFRESH, load, screened.outcomes) as logged,
+    ):
+        replace_symbols(history, screened.symbols, history_rows(screened.bars), {**logged, **(marks or {})})
     return screened.outcomes
 
 
@@ -52,7 +54,7 @@ def refresh_in_place(
 
     Returns per due symbol its outcome, its rows before and after, and its volume after.
     """
-    with compaction_held(history):
+    with compaction_held(history, SPLIT_REFRESH):
         before = history.version
         outcomes = refresh_split_symbols(splits, bars, companies, history, audit, window, span)
     compact(history, recent_only=True)

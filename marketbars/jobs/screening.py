@@ -3,8 +3,9 @@
 A symbol is loaded whole or not at all. One defective bar sends all its bars to quarantine; other symbols go on.
 """
 
+import uuid
 from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, contextmanager, suppress
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,12 +13,13 @@ from pyspark.sql import functions as F
 
 from marketbars.functions.epoch import DateSpan
 from marketbars.operators.hints import skew_safe
-from marketbars.operators.vendor_bars import defect, load_time, requested
-from marketbars.schemas import LONG, SPLIT, STRING, TIMESTAMP, VENDOR_BAR, struct
+from marketbars.operators.vendor_bars import defect, load_time, requested, with_revision
+from marketbars.schemas import LONG, RESPONSE, SPLIT, STRING, TIMESTAMP, VENDOR_BAR, struct
+from marketbars.sources import files
 from marketbars.sources.compaction import tidy
 from marketbars.sources.readers import UNPARSED
 from marketbars.sources.scratch import materialize, materialized
-from marketbars.sources.table import Table
+from marketbars.sources.table import ConcurrentWriteError, Marks, Table
 
 LOADED = "loaded"
 NO_BARS = "no_bars"
@@ -25,34 +27,87 @@ BAD_BARS = "bad_bars"
 
 _STAMP = struct(load=STRING, logged_at=TIMESTAMP)
 _REJECTION = struct(**{UNPARSED: STRING}, reason=STRING)
-_OUTCOME = struct(symbol=STRING, outcome=STRING, bars=LONG, bad_bars=LONG, rows_loaded=LONG)
+_OUTCOME = struct(symbol=STRING, outcome=STRING, bars=LONG, bad_bars=LONG, rows_loaded=LONG, log_id=STRING)
+# The start of the history marks that name the latest entry of a log.
+_LOG = "log of "
 
 
 class LoadAudit:
-    """The records of loads, in three tables below one location. Every attempt adds its own, with its time."""
+    """The records of loads, in four tables below one location, each with the time at which it was made.
+
+    Outcomes reach their table if and only if their rows reach the history. They are written first, the history's commit
+    names them in a mark, and then they are published: at once, or after a stop by the next job that uses both tables.
+    """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.outcomes = Table(spark, f"{location}/outcomes", struct(_STAMP, _OUTCOME))
         self.bars = Table(spark, f"{location}/quarantined_bars", struct(_STAMP, VENDOR_BAR, _REJECTION))
         self.splits = Table(spark, f"{location}/quarantined_splits", struct(_STAMP, SPLIT, _REJECTION))
-
-    def log(self, load: str, outcomes: DataFrame) -> None:
-        """Record what became of each symbol. Call it after the history's commit, so the log never runs ahead."""
-        _record(self.outcomes, load, outcomes)
+        self.responses = Table(spark, f"{location}/quarantined_responses", struct(_STAMP, RESPONSE, reason=STRING))
+
+    @contextmanager
+    def logging(self, history: Table, log: str, load: str, outcomes: DataFrame) -> Iterator[Marks]:
+        """Record what became of each symbol, provided that the block commits the marks it is given to ``history``.
+
+        ``log`` names a series of entries that one job at a time adds to; ``load`` is what this entry is called.
+        """
+        self.catch_up(history)
+        last = history.mark(_LOG + log) or {"id": uuid.uuid4().hex, "entries": 0}
+        staged = self.outcomes.stage(_stamped(self.outcomes, load, outcomes.withColumn("log_id", F.lit(last["id"]))))
+        yield {_LOG + log: {"id": last["id"], "entries": last["entries"] + 1, "staged": staged}}
+        self.catch_up(history)
+
+    def catch_up(self, history: Table) -> None:
+        """Publish the outcomes that ``history`` has committed and this audit still lacks."""
+        self.outcomes.refresh()
+        for last in (value for name, value in history.version.marks.items() if name.startswith(_LOG)):
+            [folder] = self.outcomes.paths(last["staged"])
+            if self.outcomes.mark(last["id"], 0) < last["entries"] and files.exists(history.spark, folder):
+                # A conflict means that another job has just done the same.
+                with suppress(ConcurrentWriteError):
+                    self.outcomes.commit(added=last["staged"], marks={last["id"]: last["entries"]})
+                    tidy(self.outcomes)
+                self.outcomes.refresh()
+
+    def logged(self, history: Table, log: str) -> DataFrame:
+        """All outcomes in one log of ``history``. Raises if that log is kept in another audit."""
+        self.catch_up(history)
+        last = history.mark(_LOG + log)
+        if last is None:
+            return self.outcomes.read([])
+        if self.outcomes.mark(last["id"], 0) < last["entries"]:
+            raise ValueError(f"the outcomes of '{log}' are not at {self.outcomes.location}; use its first audit again")
+        return self.outcomes.read().where(F.col("log_id") == last["id"])
 
     def quarantine_bars(self, load: str, bars: DataFrame) -> None:
         """Keep vendor bars that were not loaded, with their ``reason``."""
-        _record(self.bars, load, bars)
+        _keep(self.bars, load, bars)
 
     def quarantine_splits(self, load: str, splits: DataFrame) -> None:
         """Keep split records that could not be used, with their ``reason``."""
-        _record(self.splits, load, splits)
+        _keep(self.splits, load, splits)
+
+    def quarantine_responses(self, load: str, responses: DataFrame) -> None:
+        """Keep the vendor's responses that could not be used, with their ``reason``, once per ``load``."""
+        known = self.responses.read().where(F.col("load") == load)
+        _keep(self.responses, load, responses.join(known, "response_id", "left_anti"))
+
+
+def _stamped(table: Table, load: str, rows: DataFrame) -> DataFrame:
+    return rows.withColumns({"load": F.lit(load), "logged_at": load_time()}).to(table.version.schema)
+
+
+def _keep(table: Table, load: str, rows: DataFrame) -> None:
+    if not rows.isEmpty():
+        table.append(_stamped(table, load, rows))
+        tidy(table)
 
 
-def _record(table: Table, load: str, rows: DataFrame) -> None:
-    stamped = rows.withColumns({"load": F.lit(load), "logged_at": load_time()})
-    table.append(stamped.to(table.version.schema))
-    tidy(table)
+def news(outcomes: DataFrame, logged: DataFrame) -> DataFrame:
+    """The outcomes that load rows, or that have not been logged for their symbol before."""
+    known = logged.selectExpr("symbol AS logged_symbol", "outcome AS logged_outcome")
+    repeats = F.expr("symbol = logged_symbol AND outcome = logged_outcome AND rows_loaded = 0")
+    return outcomes.join(known, repeats, "left_anti")
 
 
 @dataclass(frozen=True)
@@ -106,4 +161,4 @@ def screen_span(
     load: str, bars: DataFrame, symbols: DataFrame, audit: LoadAudit, span: DateSpan
 ) -> AbstractContextManager[Screened]:
     """Screen the bars that distinct ``symbols`` have in a span."""
-    return screen(load, bars_of(requested(bars, span), symbols.select("symbol")), symbols, audit)
+    return screen(load, with_revision(bars_of(requested(bars, span), symbols.select("symbol"))), symbols, audit)

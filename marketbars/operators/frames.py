@@ -38,7 +38,7 @@ def _is_status(message: Column) -> Column:
     return message[EVENT_KEY].eqNullSafe(STATUS)
 
 
-def _outcome(feed: Feed) -> Column:
+def _outcome(feed: Feed, whole_frame: bool) -> Column:
     first = F.get("messages", 0)
     required = F.lit([name for name, key in feed.keys.items() if not key.optional])
     time_key, instrument_key = feed.key_of(feed.event_ms), feed.key_of(feed.instrument)
@@ -52,8 +52,8 @@ def _outcome(feed: Feed) -> Column:
     outcome = (
         F.when(F.isnull("messages"), "malformed")
         .when(F.isnull(first), "empty")
-        .when(~F.map_contains_key(first, EVENT_KEY), "no_ev")
-        .when(_is_status(first), STATUS)
+        .when(~F.map_contains_key(first, EVENT_KEY) & whole_frame, "no_ev")
+        .when(_is_status(first) & whole_frame, STATUS)
         .when(F.exists("messages", lacks_key), "missing_key")
         .when(F.exists("messages", lambda message: F.isnull(message[time_key])), "null_time")
         .when(F.isnull("records") | F.exists("records", _record(feed).is_unfit), "bad_type")
@@ -69,9 +69,31 @@ def classify(frames: DataFrame, feed: Feed) -> DataFrame:
     The outcome is the first that fits of ``malformed``, ``empty``, ``no_ev``, ``status``, ``missing_key``,
     ``null_time``, ``bad_type`` and ``bad_symbol``, or else ``accepted``.
     """
+    return _with_outcome(frames.where(F.col("feed") == feed.name), feed, whole_frame=True)
+
+
+def classify_singly(frames: DataFrame, feed: Feed) -> DataFrame:
+    """Like ``classify``, but with each message as a frame of its own that needs no ``ev``, numbered by ``message_no``.
+
+    A frame that is malformed, empty or a status notice stays whole, without a number.
+    """
     own = _with_messages(frames.where(F.col("feed") == feed.name))
-    parsed = with_costly_column(own, "records", json_values.parse("raw", ArrayType(_record(feed).wire_type)))
-    return with_costly_column(parsed, "outcome", _outcome(feed))
+    own = own.withColumn("is_notice", _is_status(F.get("messages", 0)))
+    texts = F.when(F.isnotnull("messages") & ~F.col("is_notice"), json_values.parse("raw", ArrayType(STRING)))
+    whole = F.array(F.struct(F.lit(None).cast("int").alias("message_no"), "raw"))
+
+    def as_frame(text: Column, place: Column) -> Column:
+        return F.struct((place + 1).alias("message_no"), F.concat(F.lit("["), text, F.lit("]")).alias("raw"))
+
+    pieces = F.coalesce(F.when(F.size("messages") > 0, F.transform(texts, as_frame)), whole)
+    judged = _with_outcome(own.select("frame_id", "feed", "is_notice", F.inline(pieces)), feed, whole_frame=False)
+    return judged.withColumn("outcome", F.when(F.col("is_notice"), STATUS).otherwise(F.col("outcome")))
+
+
+def _with_outcome(frames: DataFrame, feed: Feed, whole_frame: bool) -> DataFrame:
+    records = json_values.parse("raw", ArrayType(_record(feed).wire_type))
+    parsed = with_costly_column(_with_messages(frames), "records", records)
+    return with_costly_column(parsed, "outcome", _outcome(feed, whole_frame))
 
 
 def is_rejected() -> Column:

@@ -2,14 +2,18 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketbars.functions.epoch import DateSpan, utc_time
 from marketbars.operators.versions import greatest_per_key
 from marketbars.schemas import STOCK_BAR, VENDOR_BAR
 
+REVISION = "revision"
+
 _REQUIRED = ("v", "o", "c", "h", "l", "t")
+# What decides between the versions of a bar: the one fetched last counts, then the one with the greatest values.
+_RANKING = ["fetched_at", *(name for name in VENDOR_BAR.names if name not in ("symbol", "t", "fetched_at"))]
 
 # History columns and the vendor's keys that fill them unchanged.
 _COPIED = {
@@ -29,10 +33,12 @@ def load_time() -> Column:
     return F.lit(datetime.now(UTC).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
 
 
-def defect() -> Column:
-    """Why a vendor bar cannot be stored: ``missing_<key>`` or ``bad_volume``. Null for a sound bar."""
-    missing = " ".join(f"WHEN {key} IS NULL THEN 'missing_{key}'" for key in _REQUIRED)
-    return F.expr(f"CASE {missing} WHEN isnan(v) OR v >= pow(2, 63) OR v < -pow(2, 63) THEN 'bad_volume' END")
+def defect(bar: Column | None = None) -> Column:
+    """Why a vendor bar, the row or a struct, cannot be stored: ``missing_<key>`` or ``bad_volume``. Else null."""
+    values = {key: F.col(key) if bar is None else bar[key] for key in _REQUIRED}
+    missing = [F.when(F.isnull(value), f"missing_{key}") for key, value in values.items()]
+    # NaN counts as greater than any number.
+    return F.coalesce(*missing, F.when((values["v"] >= 2.0**63) | (values["v"] < -(2.0**63)), "bad_volume"))
 
 
 def requested(bars: DataFrame, span: DateSpan) -> DataFrame:
@@ -47,13 +53,21 @@ def is_usable(span: DateSpan) -> Column:
 
 def latest_revisions(bars: DataFrame, span: DateSpan, *columns: str) -> DataFrame:
     """One usable bar per ``symbol`` and ``t``: the one fetched last, then the one with the greatest values."""
-    ranking = ["fetched_at", *(name for name in VENDOR_BAR.names if name not in ("symbol", "t", "fetched_at"))]
-    return greatest_per_key(bars.where(is_usable(span)), ["symbol", "t"], ranking, columns)
+    return greatest_per_key(bars.where(is_usable(span)), ["symbol", "t"], _RANKING, columns)
+
+
+def with_revision(bars: DataFrame, time_ms: Column | str = "t") -> DataFrame:
+    """Number the versions of each bar from 0 as its ``REVISION``, that which counts last. Copies share a number."""
+    return bars.withColumn(REVISION, F.dense_rank().over(Window.partitionBy("symbol", time_ms).orderBy(*_RANKING)) - 1)
+
 
+def history_rows(bars: DataFrame) -> DataFrame:
+    """Sound vendor bars in the history's columns, saved now. Columns that only live bars fill are null.
 
-def history_rows(bars: DataFrame, time_ms: Column | str = "t") -> DataFrame:
-    """Sound vendor bars in the history's columns, saved now. Columns that only live bars fill are null."""
+    Bars that have a ``REVISION`` are saved so many microseconds later, so ``save_date`` alone tells which counts.
+    """
+    saved = F.timestamp_add("MICROSECOND", F.col(REVISION) if REVISION in bars.columns else F.lit(0), load_time())
     values = {column: F.col(key) for column, key in _COPIED.items()}
-    values |= {"tick_volume": F.col("v").try_cast("long"), "tdate": utc_time(time_ms), "save_date": load_time()}
+    values |= {"tick_volume": F.col("v").try_cast("long"), "tdate": utc_time("t"), "save_date": saved}
     values |= {column.name: F.lit(None).cast(column.dataType) for column in STOCK_BAR if column.name not in values}
     return bars.withColumns(values).select(*STOCK_BAR.names)

@@ -16,14 +16,22 @@ from marketbars.sources.scratch import checkpoint
 
 NESTED_FIELDS = ("address", "branding")
 TRACKED_FIELDS = ("name", "active", "primary_exchange")
-# More distinct fields than this mean that the vendor uses data as keys, which no table of columns can hold.
+# A table gets at most this many undeclared columns. Fields beyond them are kept together as JSON in one more.
 MAX_FIELDS = 10_000
+OTHER_FIELDS = "other_fields"
 
 
 def _with_results(responses: DataFrame, fields: Iterable[str] | None) -> DataFrame:
-    """Add ``results``, with its values as they came: a struct of some ``fields``, or else a map of all."""
-    shape = MapType(STRING, ANY_VALUE) if fields is None else struct(**dict.fromkeys(fields, ANY_VALUE))
-    return with_costly_column(responses, "results", json_values.parse("body", struct(results=shape))["results"])
+    """Add ``results``, with its values as they came: a struct of some ``fields``, or else a map of all.
+
+    Of keys that repeat, at any depth, the last counts.
+    """
+    json_values.allow_repeated_keys(responses.sparkSession)
+    shape = ANY_VALUE if fields is None else struct(**dict.fromkeys(fields, ANY_VALUE))
+    results = json_values.parse("body", struct(results=shape))["results"]
+    if fields is None:
+        results = results.try_cast(MapType(STRING, ANY_VALUE))
+    return with_costly_column(responses, "results", results)
 
 
 def usable_responses(responses: DataFrame, fields: Iterable[str] | None = None) -> DataFrame:
@@ -66,26 +74,34 @@ def company_rows(results: DataFrame) -> DataFrame:
     """One column for ``symbol``, each declared field, and each other field that any of the ``results`` has.
 
     An undeclared field gets the narrowest type that fits all its values, or else is stored as text. Finding the
-    fields takes a pass over ``results``.
+    fields takes a pass over ``results``. The ``MAX_FIELDS`` most common ones become columns, and a response with more
+    than that many, which uses data as keys, adds none. If any field is left without a column, ``OTHER_FIELDS`` has it.
     """
     types = (BOOLEAN, LONG, DOUBLE)
     value = F.col("value")
     filled = F.count_if(json_values.is_filled(value))
     fits = [(filled > 0) & (F.count(json_values.typed(value, kind)) == filled) for kind in types]
     found = (
-        results.select(F.explode("results"))
+        results.withColumn("adds_columns", F.size("results") <= MAX_FIELDS)
+        .select("adds_columns", F.explode("results"))
         .where(~F.col("key").isin(COMPANY.names))
-        .groupBy("key")
-        .agg(F.array(*fits))
+        .groupBy(F.expr("if(adds_columns, key, NULL)").alias("key"))
+        .agg(F.array(*fits), F.count("*").alias("responses"))
+        .orderBy(F.desc("responses"), "key")
+        .drop("responses")
         .take(MAX_FIELDS + 1)
     )
-    if len(found) > MAX_FIELDS:
-        raise ValueError(f"the responses have more than {MAX_FIELDS} different fields")
+    chosen = dict([row for row in found if row.key is not None][:MAX_FIELDS])
+
     columns = {"symbol": F.col("symbol")} | {name: declared_field(name) for name in COMPANY.names}
-    for key, fitting in sorted(found):
+    for key, fitting in sorted(chosen.items()):
         field, name = F.col("results")[key], _free_name(key, columns)
         typed = json_values.typed(field, types[fitting.index(True)]) if any(fitting) else json_values.as_text(field)
         columns[name] = typed.alias(name)
+    if len(found) > len(chosen):
+        others = F.map_filter("results", lambda key, _: ~key.isin(*COMPANY.names, *chosen))
+        name = _free_name(OTHER_FIELDS, columns)
+        columns[name] = F.when(F.size(others) > 0, F.to_json(others)).alias(name)
     return results.select(*columns.values())
 
 

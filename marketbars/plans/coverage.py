@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from marketbars.functions.epoch import utc_date
 from marketbars.operators.universe import symbol_profiles
+from marketbars.sources.scratch import materialize
 
 
 def per_symbol(history: DataFrame, companies: DataFrame) -> DataFrame:
@@ -39,9 +40,24 @@ def per_symbol(history: DataFrame, companies: DataFrame) -> DataFrame:
     )
 
 
+def _symbol_days(history: DataFrame) -> DataFrame:
+    return history.select("symbol", utc_date("time_end").alias("day")).distinct()
+
+
 def missing_days(history: DataFrame) -> DataFrame:
     """The runs of market days missing inside each symbol's history. A market day is one on which any symbol traded."""
-    days = history.select("symbol", utc_date("time_end").alias("day")).distinct()
+    return _gaps(_symbol_days(history))
+
+
+def missed_dates(history: DataFrame) -> DataFrame:
+    """Each ``symbol`` with each market ``day`` of its ``missing_days``."""
+    days = materialize(_symbol_days(history))
+    spanned = _gaps(days).selectExpr("symbol", "explode(sequence(gap_start, gap_end)) AS day")
+    # One row per date: the calendar bounds the broadcast.
+    return spanned.join(F.broadcast(days.select("day").distinct()), "day", "left_semi")
+
+
+def _gaps(days: DataFrame) -> DataFrame:
     # One row per date: the calendar bounds both the single window and the broadcasts.
     in_order = Window.orderBy("day")
     calendar = (

@@ -88,6 +88,11 @@ def retry_list(load_log: DataFrame, companies: DataFrame) -> DataFrame:
     )
 
 
+def failed_symbols(load_log: DataFrame, companies: DataFrame) -> DataFrame:
+    """The active symbols that were never attempted, or whose latest attempt reports a failure."""
+    return retry_list(load_log, companies).where("attempts = 0 OR last_failure IS NOT NULL").select("symbol")
+
+
 def payload_report(bars: DataFrame) -> DataFrame:
     """Per symbol of the landed vendor bars: defective bars, absent optional fields and the units of their times."""
     time_ms = to_milliseconds("t")

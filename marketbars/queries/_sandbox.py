@@ -1,6 +1,7 @@
 """Scratch stand-ins for the tables that jobs write."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from marketbars.functions.epoch import time_text
 from marketbars.jobs.screening import LoadAudit
@@ -12,9 +13,9 @@ from marketbars.sources.scratch import scratch_folder
 from marketbars.sources.table import Layout, Table
 
 
-def new_table(spark: SparkSession) -> Table:
+def new_table(spark: SparkSession, schema: StructType | None = None) -> Table:
     """A table that does not exist yet."""
-    return Table(spark, scratch_folder(spark))
+    return Table(spark, scratch_folder(spark), schema)
 
 
 def new_audit(spark: SparkSession) -> LoadAudit:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marketbars.feeds import CRYPTO, FEEDS, OPTION, STOCK, Feed
 from marketbars.functions.epoch import time_text
 from marketbars.jobs.frame_audit import quarantine_frames
+from marketbars.jobs.frame_replay import replay_quarantine
 from marketbars.jobs.republish import republish
 from marketbars.operators.messages import decode
 from marketbars.queries._sandbox import for_display, new_table
@@ -95,6 +96,16 @@ def frame_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine_frames(load(spark, data_dir, "live_frames", spread=True), new_table(spark))
 
 
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Capture the feeds, then publish the sound messages of the rejected frames, and show those."""
+    queues, frames = scratch_folder(spark), load_stream(spark, data_dir, "live_frames", spread=True)
+    with Streams(scratch_folder(spark), once=True) as streams:
+        for feed in FEEDS:
+            capture.capture(streams, frames, feed, queues)
+    rejected = reduce(DataFrame.union, (capture.quarantined_frames(spark, queues, feed) for feed in FEEDS))
+    return replay_quarantine(rejected, queues, new_table(spark))
+
+
 def queue_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the waiting queue messages that the listener will reject, with the reason."""
     messages = load(spark, data_dir, "queue_messages", spread=True)

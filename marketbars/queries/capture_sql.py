@@ -1,6 +1,6 @@
 """Expected results of the capture and listener queries, in DuckDB SQL."""
 
-from marketbars.queries.common_sql import json_value
+from marketbars.queries.common_sql import json_objects, json_value
 from marketbars.schemas import TABLES
 
 _TIME = "'%Y-%m-%d %H:%M:%S'"
@@ -33,7 +33,7 @@ _FRAMES = """(
           FROM live_frames WHERE feed IN ('stock', 'crypto', 'option'))
 )"""
 
-MESSAGES = f"(SELECT frame_id, feed, received_at, unnest(items) AS m FROM {_FRAMES} WHERE well_formed)"
+MESSAGES = json_objects("live_frames WHERE feed IN ('stock', 'crypto', 'option')", "raw")
 
 CONTRACT_COLUMNS = rf"""
     regexp_replace({json_value("m", "sym", "VARCHAR")}, '^O:', '') AS symbol,
@@ -51,15 +51,20 @@ _REQUIRED_KEYS = _per_feed({feed: str(keys.split()) for feed, keys in _REQUIRED.
 _BAD_CONDITIONS = """json_type(m, '$.c') NOT IN ('NULL', 'ARRAY')
     OR len([1 FOR kind IN json_type(m, '$.c[*]') IF kind NOT IN ('BIGINT', 'UBIGINT')]) > 0"""
 
+_FAULTS = f"""(
+    SELECT *, NOT list_has_all(json_keys(m), {_REQUIRED_KEYS}) AS lacking,
+           if(feed = 'option', json_type(m, '$.t'), json_type(m, '$.e')) = 'NULL' AS timeless,
+           {_per_feed({feed: _any_unfit(types) for feed, types in _KEY_TYPES.items()})}
+               OR feed = 'option' AND ({_BAD_CONDITIONS}) AS unfit,
+           feed = 'option' AND valid IS NOT TRUE AS invalid
+    FROM (SELECT *, {CONTRACT_COLUMNS} FROM {MESSAGES})
+)"""
+
 FRAME_QUARANTINE = f"""
     WITH faults AS (
-        SELECT frame_id,
-               bool_or(NOT list_has_all(json_keys(m), {_REQUIRED_KEYS})) AS lacking,
-               bool_or(if(feed = 'option', json_type(m, '$.t'), json_type(m, '$.e')) = 'NULL') AS timeless,
-               bool_or({_per_feed({feed: _any_unfit(types) for feed, types in _KEY_TYPES.items()})}
-                       OR feed = 'option' AND ({_BAD_CONDITIONS})) AS unfit,
-               bool_or(feed = 'option' AND valid IS NOT TRUE) AS invalid
-        FROM (SELECT *, {CONTRACT_COLUMNS} FROM {MESSAGES}) GROUP BY frame_id
+        SELECT frame_id, bool_or(lacking) AS lacking, bool_or(timeless) AS timeless, bool_or(unfit) AS unfit,
+               bool_or(invalid) AS invalid
+        FROM {_FAULTS} GROUP BY frame_id
     )
     SELECT frame_id, feed, len(items)::INT AS messages,
            CASE WHEN NOT well_formed THEN 'malformed' WHEN len(items) = 0 THEN 'empty'
@@ -108,6 +113,26 @@ STREAM_CAPTURE_TO_TABLES = f"""
     GROUP BY feed, instrument
 """
 
+
+def _described_values(types: dict[str, str]) -> str:
+    numbers = (json_value("m", key, kind) for kind in ("BIGINT", "DOUBLE") for key in types[kind].split())
+    return f"json_array({', '.join(numbers)})"
+
+
+QUARANTINE_REPLAY = f"""
+    SELECT frame_id, place AS message_no, feed,
+           CASE feed WHEN 'option' THEN symbol WHEN 'crypto' THEN m ->> 'pair' ELSE m ->> 'sym' END AS instrument,
+           (m ->> if(feed = 'option', 't', 'e'))::BIGINT AS event_ms,
+           (m ->> if(feed = 'option', 'p', 'c'))::DOUBLE AS price,
+           (m ->> if(feed = 'option', 's', 'v'))::DOUBLE AS quantity
+    FROM {_FAULTS} JOIN ({FRAME_QUARANTINE}) USING (frame_id, feed)
+    WHERE outcome <> 'status' AND (lacking OR timeless OR unfit OR invalid) IS NOT TRUE
+    QUALIFY outcome <> 'accepted' AND row_number() OVER (
+        PARTITION BY feed, instrument, if(feed = 'option', m ->> 'c', NULL),
+                     {_per_feed({feed: _described_values(types) for feed, types in _KEY_TYPES.items()})}
+        ORDER BY outcome <> 'accepted', frame_id, place) = 1
+"""
+
 STREAM_SCHEMA_DRIFT = f"""
     SELECT feed, field_name, count(*) AS messages, count(DISTINCT frame_id) AS frames,
            min(received_at) AS first_seen, max(received_at) AS last_seen

@@ -110,3 +110,23 @@ def json_value(source: str, key: str, sql_type: str) -> str:
         return f"try_strptime({json_value(source, key, 'VARCHAR')}, '%Y-%m-%d %H:%M:%S')"
     text = f"json_extract_string({source}, '$.{key}')"
     return f"CASE WHEN json_type({source}, '$.{key}') IN ({kinds[sql_type]}) THEN try_cast({text} AS {sql_type}) END"
+
+
+def json_objects(source: str, column: str) -> str:
+    """Per row whose ``column`` is a JSON array of objects, each object ``m`` with its ``place`` from 1."""
+    return f"""(
+        SELECT * EXCLUDE (items, {column}), unnest(items) AS m, generate_subscripts(items, 1)::INT AS place
+        FROM (SELECT *, CASE WHEN NOT json_valid({column}) THEN NULL
+                             WHEN json_type({column}) = 'ARRAY' THEN json_extract({column}, '$[*]') END AS items
+              FROM {source})
+        WHERE len([1 FOR item IN items IF json_type(item) = 'OBJECT']) = len(items)
+    )"""
+
+
+_BAR_KEYS = ", ".join(
+    f"{json_value('m', key, 'BIGINT' if key in 'tn' else 'DOUBLE')} AS {key}" for key in "v vw o c h l t n op a".split()
+)
+
+RESPONSE_BARS = f"""(
+    SELECT response_id, place AS bar_no, symbol, {_BAR_KEYS}, fetched_at FROM {json_objects("bar_responses", "body")}
+)"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from marketbars.operators.ohlc import BAR_VALUES
-from marketbars.plans import bars, daily, intraday
+from marketbars.plans import backtest, bars, daily, intraday
 from marketbars.sources.readers import load
 
 
@@ -42,6 +42,11 @@ def minute_ema_atr(spark: SparkSession, data_dir: str) -> DataFrame:
     return intraday.ema_and_atr(_history(spark, data_dir))
 
 
+def breakout_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the positions of a rule that buys at a 20-bar high and sells at a 10-bar low, with the compounded result."""
+    return backtest.breakout_positions(_history(spark, data_dir))
+
+
 def daily_returns_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute daily returns with a 20-day mean close and volatility."""
     return daily.moving_statistics(_history(spark, data_dir))

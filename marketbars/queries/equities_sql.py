@@ -126,3 +126,29 @@ CORRELATED_SYMBOL_GROUPS = f"""
     )
     SELECT symbol, min(member) AS group_symbol, count(*) AS group_size FROM reached GROUP BY symbol
 """
+
+BREAKOUT_BACKTEST = f"""
+    WITH numbered AS (
+        SELECT symbol, time_end, tick_close, row_number() OVER bars AS bar_no,
+               lead(time_end) OVER bars AS next_ms, lead(tick_open) OVER bars AS next_open,
+               max(tick_close) OVER (bars ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING) AS high,
+               min(tick_close) OVER (bars ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING) AS low,
+               max(time_end) OVER whole AS last_ms, arg_max(tick_close, time_end) OVER whole AS last_close
+        FROM {CURRENT_HISTORY} WHERE tick_open > 0 AND tick_close > 0
+        WINDOW whole AS (PARTITION BY symbol), bars AS (PARTITION BY symbol ORDER BY time_end)
+    ), signals AS (
+        SELECT *, tick_close > high AS buys FROM numbered
+        WHERE bar_no > 20 AND next_ms IS NOT NULL AND (tick_close > high OR tick_close < low)
+    ), trades AS (
+        FROM signals QUALIFY buys <> lag(buys, 1, false) OVER (PARTITION BY symbol ORDER BY time_end)
+    ), positions AS (
+        SELECT symbol, (row_number() OVER own + 1) // 2 AS position_no, next_ms AS entry_ms, next_open AS entry_price,
+               coalesce(lead(next_ms) OVER own, last_ms) AS exit_ms,
+               coalesce(lead(next_open) OVER own, last_close) AS exit_price,
+               lead(next_ms) OVER own IS NULL AS still_open
+        FROM trades WINDOW own AS (PARTITION BY symbol ORDER BY time_end) QUALIFY buys
+    )
+    SELECT *, exit_price / entry_price AS growth,
+           product(growth) OVER (PARTITION BY symbol ORDER BY position_no) AS equity
+    FROM positions
+"""

@@ -1,19 +1,31 @@
-"""Maintaining, exporting and inspecting the stored minute history."""
+"""Maintaining and inspecting the stored minute history, and exporting it and the other tables."""
+
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketbars.functions.epoch import DateSpan
-from marketbars.jobs import maintenance
+from marketbars.jobs import maintenance, responses
 from marketbars.operators.ohlc import BAR_VALUES
 from marketbars.plans import coverage
 from marketbars.queries import VENDOR_SPAN
 from marketbars.queries._sandbox import compact_history_copy, for_display, history_copy, new_audit
-from marketbars.schemas import STOCK_BAR
+from marketbars.schemas import STOCK_BAR, TABLES
 from marketbars.sources.bulk_text import read_bulk_text, write_bulk_text
+from marketbars.sources.csv_text import RECORD_TEXT, export_csv
 from marketbars.sources.history import MONTHLY
 from marketbars.sources.readers import load
 from marketbars.sources.scratch import scratch_folder
 
+# Per exported table: what shows as its instrument, its time, its amount and its free text.
+_EXPORTED = {
+    "stockdata": ("symbol", "time_end", "tick_close", "NULL"),
+    "crypto_min": ("pair", "time_end", "tick_close", "NULL"),
+    "optionstrades": ("symbol", "trade_time", "price", "trade_conditions"),
+    "companies": ("ticker", "NULL", "market_cap", "description"),
+}
+
 
 def history_upsert(spark: SparkSession, data_dir: str, span: DateSpan = VENDOR_SPAN) -> DataFrame:
     """Merge vendor bars into the history by symbol and time, and show what happened to each row."""
@@ -33,6 +45,14 @@ def live_to_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return for_display(inserted).select("symbol", "time_end", "tdate", *BAR_VALUES, "opening_price")
 
 
+def history_gap_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the days missing inside each symbol's history from the vendor's responses, and show the whole history."""
+    history = history_copy(spark, data_dir)
+    stored = history.read().withColumn("repaired", F.lit(False))
+    added = responses.repair_gaps(load(spark, data_dir, "bar_responses", spread=True), history, new_audit(spark))
+    return stored.union(added.withColumn("repaired", F.lit(True))).drop("save_date")
+
+
 def history_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the history as bulk-load text, and show it as read back."""
     folder = f"{scratch_folder(spark)}/text"
@@ -40,6 +60,24 @@ def history_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_bulk_text(spark, folder, STOCK_BAR)
 
 
+def tables_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the live tables and the companies as comma-separated text, and show every record as read back."""
+    folder = scratch_folder(spark)
+    shown = [
+        export_csv(load(spark, data_dir, table), f"{folder}/{table}").selectExpr(
+            f"'{table}' AS source_table",
+            f"{instrument} AS instrument",
+            f"bigint({time_ms}) AS event_ms",
+            f"{amount} AS amount",
+            f"string({detail}) AS detail",
+            f"{' + '.join(f'int({name} IS NULL)' for name in TABLES[table].names)} AS null_fields",
+            RECORD_TEXT,
+        )
+        for table, (instrument, time_ms, amount, detail) in _EXPORTED.items()
+    ]
+    return reduce(DataFrame.union, shown)
+
+
 def symbol_chunk_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history by month, and show which chunks and how many files hold each symbol."""
     return coverage.placement(compact_history_copy(spark, data_dir, MONTHLY).read())

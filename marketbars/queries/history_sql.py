@@ -2,7 +2,9 @@
 
 from marketbars.queries.common_sql import (
     CURRENT_HISTORY,
+    IS_BAD_BAR,
     IS_COMPLETE,
+    RESPONSE_BARS,
     VENDOR_BARS,
     as_history,
     bar_values,
@@ -58,6 +60,24 @@ HISTORY_MISSING_DAYS = f"""
     GROUP BY symbol, seen
 """
 
+HISTORY_GAP_REPAIR = f"""
+    WITH days AS (SELECT DISTINCT symbol, floor(time_end / 86400000) AS day_no FROM stockdata_hist),
+    missed AS (
+        SELECT symbol, day_no FROM (SELECT symbol, min(day_no) AS low, max(day_no) AS high FROM days GROUP BY symbol)
+        JOIN (SELECT DISTINCT day_no FROM days) ON day_no BETWEEN low AND high EXCEPT FROM days
+    ),
+    usable AS (
+        SELECT *, floor(t / 86400000) AS day_no FROM {RESPONSE_BARS}
+        QUALIFY NOT bool_or({IS_BAD_BAR}) OVER (PARTITION BY response_id)
+    ),
+    counting AS (
+        FROM usable SEMI JOIN missed USING (symbol, day_no)
+        QUALIFY row_number() OVER (PARTITION BY symbol, t ORDER BY response_id DESC, bar_no DESC) = 1
+    )
+    SELECT * EXCLUDE (save_date), false AS repaired FROM stockdata_hist
+    UNION ALL SELECT {as_history("epoch_ms(t // 1000 * 1000)")}, true FROM counting
+"""
+
 # All of the chunk map but its file counts, which depend on the files written.
 SYMBOL_CHUNK_ROWS = """
     SELECT symbol, date_trunc('month', epoch_ms(time_end))::DATE AS chunk_month, count(*) AS symbol_rows,

@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketbars.functions.epoch import DateSpan
-from marketbars.jobs import backfill, nightly
+from marketbars.jobs import backfill, nightly, responses
 from marketbars.jobs.screening import screen_span
 from marketbars.operators import vendor_bars
 from marketbars.operators.universe import active_symbols, only_active
 from marketbars.plans import loads
 from marketbars.queries import AS_OF, REGULAR_SPAN, SPLIT_WINDOW
 from marketbars.queries._sandbox import empty_history, for_display, history_copy, new_audit, new_table
+from marketbars.schemas import LANDED_BAR
 from marketbars.sources.readers import load, locate, read_listing
 from marketbars.sources.scratch import scratch_folder
 
@@ -77,6 +78,20 @@ def backfill_resume(
     return outcomes.select("symbol", "symbol_no", "outcome", "rows_loaded")
 
 
+def backfill_retry(spark: SparkSession, data_dir: str, span: DateSpan = BACKFILL_SPAN) -> DataFrame:
+    """Load the active symbols whose last load failed or never ran, doubling no stored bar, and report on each."""
+    bars, companies = _inputs(spark, data_dir)
+    due = loads.failed_symbols(load(spark, data_dir, "load_log"), companies)
+    return backfill.retry_symbols(bars, due, history_copy(spark, data_dir), new_audit(spark), span)
+
+
+def vendor_bar_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the vendor's per-symbol responses into a table of vendor bars that loads can read, and show it."""
+    landed = new_table(spark, LANDED_BAR)
+    responses.land_responses(load(spark, data_dir, "bar_responses", spread=True), landed, new_audit(spark))
+    return landed.read()
+
+
 def new_listing_backfill(spark: SparkSession, data_dir: str, span: DateSpan = REGULAR_SPAN) -> DataFrame:
     """Load the active symbols that have no history yet, and show the appended rows."""
     history = history_copy(spark, data_dir)

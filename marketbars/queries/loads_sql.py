@@ -1,6 +1,6 @@
 """Expected results of the load queries, in DuckDB SQL."""
 
-from marketbars.queries.common_sql import ACTIVE, IS_BAD_BAR, SHOWN_HISTORY, as_history, requested_bars
+from marketbars.queries.common_sql import ACTIVE, IS_BAD_BAR, RESPONSE_BARS, SHOWN_HISTORY, as_history, requested_bars
 from marketbars.queries.companies_sql import ACTIVE_UNIVERSE, COMPANY_TABLE_BUILD
 from marketbars.queries.splits_sql import due_symbols
 
@@ -32,7 +32,8 @@ HISTORY_RANGED_BACKFILL = f"""
         SELECT * FROM dated WHERE range_no IS NOT NULL
         QUALIFY NOT bool_or({IS_BAD_BAR}) OVER (PARTITION BY symbol, range_no)
     )
-    SELECT range_no, {as_history("bar_time")} FROM sound
+    SELECT range_no, {as_history("bar_time")}
+    FROM (SELECT * REPLACE (if(length(t::VARCHAR) = 19, t // 1000000, t) AS t) FROM sound)
 """
 
 BACKFILL_RESUME = f"""
@@ -45,6 +46,26 @@ BACKFILL_RESUME = f"""
     WHERE symbol_no >= (SELECT symbol_no FROM restart_at) GROUP BY symbol, symbol_no
 """
 
+BACKFILL_RETRY = f"""
+    WITH latest AS (
+        FROM load_log QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY started_at DESC, log_id DESC) = 1
+    ),
+    due AS (FROM {ACTIVE} EXCEPT SELECT symbol FROM latest WHERE failure IS NULL),
+    bars AS {requested_bars("due", "2001-01-01", "2022-06-12")},
+    added AS (
+        SELECT symbol, trunc(v)::BIGINT AS volume FROM bars
+        WHERE NOT dropped AND NOT EXISTS (FROM stockdata_hist AS old WHERE old.symbol = bars.symbol AND time_end = t)
+        QUALIFY row_number() OVER (PARTITION BY symbol, t ORDER BY fetched_at DESC, v DESC) = 1
+    ),
+    afterwards AS (SELECT *, true AS is_new FROM added UNION ALL SELECT symbol, tick_volume, false FROM stockdata_hist),
+    outcomes AS (SELECT symbol, {_OUTCOME} AS outcome FROM due LEFT JOIN bars USING (symbol) GROUP BY symbol)
+    SELECT symbol, outcome, count(*) FILTER (is_new) AS rows_added, count(is_new) AS rows_after,
+           coalesce(sum(volume), 0)::BIGINT AS volume_after
+    FROM outcomes LEFT JOIN afterwards USING (symbol) GROUP BY symbol, outcome
+"""
+
+VENDOR_BAR_LANDING = f"SELECT * FROM {RESPONSE_BARS}"
+
 _NEW = f"({ACTIVE} EXCEPT SELECT symbol FROM stockdata_hist)"
 
 NEW_LISTING_BACKFILL = f"""

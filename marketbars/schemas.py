@@ -85,6 +85,9 @@ VENDOR_BAR = struct(
     fetched_at=TIMESTAMP,
 )
 
+# A vendor bar with the response that it came in, and its place there.
+LANDED_BAR = struct(struct(response_id=LONG, bar_no=T.IntegerType()), VENDOR_BAR)
+
 # The columns that every company table has. A build adds whatever other fields the vendor sends.
 COMPANY = struct(
     ticker=STRING,
@@ -101,7 +104,8 @@ COMPANY = struct(
 )
 
 LISTING_LINE = struct(line_no=LONG, line_text=STRING)
-DETAIL_RESPONSE = struct(response_id=LONG, symbol=STRING, fetched_at=TIMESTAMP, body=STRING)
+# What the vendor answered when it was asked for a symbol's details or bars.
+RESPONSE = struct(response_id=LONG, symbol=STRING, fetched_at=TIMESTAMP, body=STRING)
 SPLIT = struct(ticker=STRING, execution_date=STRING, split_from=DOUBLE, split_to=DOUBLE)
 LOAD_ATTEMPT = struct(
     log_id=LONG, run_id=LONG, symbol=STRING, started_at=TIMESTAMP, fetch_ms=LONG, save_ms=LONG, failure=STRING
@@ -111,7 +115,7 @@ QUEUE_MESSAGE = struct(message_id=LONG, queue_name=STRING, body=STRING)
 
 TABLES = {
     "symbol_master": LISTING_LINE,
-    "company_details": DETAIL_RESPONSE,
+    "company_details": RESPONSE,
     "companies": COMPANY,
     "stock_splits": SPLIT,
     "load_log": LOAD_ATTEMPT,
@@ -122,4 +126,5 @@ TABLES = {
     "optionstrades": OPTION_TRADE,
     "live_frames": FRAME,
     "queue_messages": QUEUE_MESSAGE,
+    "bar_responses": RESPONSE,
 }

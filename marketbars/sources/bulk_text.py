@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from marketbars.functions import literally_named
 from marketbars.schemas import STRING
 
 SEPARATOR = "|"
@@ -23,7 +24,7 @@ def _replace_each(text: Column, pairs: list[tuple[str, str]]) -> Column:
 
 
 def _encode(column: StructField) -> Column:
-    value = F.col(column.name)
+    value = literally_named(column.name)
     text = _replace_each(value, _ESCAPES) if column.dataType == STRING else value.cast("string")
     return F.coalesce(text, F.lit(NULL))
 

@@ -1,19 +1,27 @@
 """Merging the many files that appends leave behind into few ordered ones."""
 
-from collections.abc import Iterator, Sequence
+import logging
+import uuid
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketbars.functions import literally_named
 from marketbars.sources import files
 from marketbars.sources.table import ADOPTED, Folders, Table
 
-_HOLD = "compaction held"
+_HOLD = "compaction held by "
 _FILE_BYTES = 128 * 2**20
 # A folder below this size is always worth merging, and no task is started for less.
 _SMALL_BYTES = 2**20
 _SMALL_WRITES_PER_MERGE = 16
+_log = logging.getLogger(__name__)
+
+
+class CompactionHeldError(RuntimeError):
+    """Compaction was asked for while a job holds it off."""
 
 
 class RowsChangedError(RuntimeError):
@@ -22,7 +30,8 @@ class RowsChangedError(RuntimeError):
 
 def check_same_rows(before: DataFrame, after: DataFrame) -> None:
     """Raise unless both hold the same rows equally often, judged by count and by the sum of row hashes."""
-    row_hash = F.xxhash64(*before.columns).alias("row_hash")
+    columns = list(map(literally_named, before.columns))
+    row_hash = F.xxhash64(*columns, *map(F.isnull, columns)).alias("row_hash")
     signed = before.select(F.lit(1).alias("sign"), row_hash).union(after.select(F.lit(-1), row_hash))
     # Two 16-bit pieces of the hash, so that not even trillions of copies of one row overflow a sum.
     pieces = ["sum(sign * (row_hash & 65535))", "sum(sign * shiftright(row_hash, 48))"]
@@ -31,38 +40,44 @@ def check_same_rows(before: DataFrame, after: DataFrame) -> None:
         raise RowsChangedError(f"the rewritten files differ from the original ones ({missing} rows fewer)")
 
 
-def _recent_folders(table: Table, part: str, folders: Sequence[str]) -> Sequence[str]:
-    """The newest folders, as far back as merging them at least doubles the largest.
+def _worth_merging(sizes: Mapping[str, int]) -> list[str]:
+    """The smallest folders, as many as can be merged so that the largest of them at least doubles.
 
     Merging only these rewrites a row a logarithmic number of times.
     """
-    sizes = [files.size(table.spark, table.path(part, folder)) for folder in folders]
-    for first in range(len(folders)):
-        if 2 * max(sizes[first:]) <= max(sum(sizes[first:]), _SMALL_BYTES):
-            return folders[first:]
-    return []
-
-
-def _due_folders(table: Table, recent_only: bool, min_folders: int) -> Folders:
-    held = table.version.folders
-    if ADOPTED in held and not recent_only:
-        return held
-    due = {part: folders for part, folders in held.items() if len(folders) >= min_folders}
+    folders, total = sorted(sizes, key=sizes.get), sum(sizes.values())
+    while folders and 2 * sizes[folders[-1]] > max(total, _SMALL_BYTES):
+        total -= sizes[folders.pop()]
+    return folders
+
+
+def _due_folders(table: Table, recent_only: bool, min_folders: int) -> tuple[Folders, int]:
+    """What is to be merged, and its bytes."""
+    due = table.version.folders
+    if recent_only:
+        due = {part: [name for name in names if "/" not in name] for part, names in due.items()}
+    if recent_only or ADOPTED not in due:
+        due = {part: names for part, names in due.items() if len(names) >= min_folders}
+    sizes = files.sizes(table.spark, table.paths(due)) if due else {}
     if recent_only:
-        due = {part: _recent_folders(table, part, folders) for part, folders in due.items()}
-    return {part: folders for part, folders in due.items() if len(folders) >= min_folders}
+        due = {part: _worth_merging({name: sizes[table.path(part, name)] for name in due[part]}) for part in due}
+        due = {part: names for part, names in due.items() if len(names) >= min_folders}
+    return due, sum(map(sizes.get, table.paths(due)))
 
 
 def compact(table: Table, recent_only: bool = False, min_folders: int = 2) -> list[str]:
     """Merge every part that has ``min_folders`` folders or more, bring adopted files into the layout, and return
     the parts that were rewritten.
 
-    ``recent_only`` leaves large old folders and adopted files alone, which suits compaction in the course of a load.
-    The new files are compared with the old ones before they replace them. Nothing happens while compaction is held.
+    ``recent_only`` leaves large folders, adopted files and the files that a rewrite has spared alone, which suits
+    compaction in the course of a load. The new files are compared with the old ones before they replace them. While
+    compaction is held, nothing happens but a warning.
     """
-    old = {} if table.mark(_HOLD) else _due_folders(table, recent_only, min_folders)
+    if owners := holders(table):
+        _log.warning("%s is not compacted, since it is held by: %s", table.location, ", ".join(owners))
+        return []
+    old, stored_bytes = _due_folders(table, recent_only, min_folders)
     if old:
-        stored_bytes = sum(files.size(table.spark, path) for path in table.paths(old))
         cores = table.spark.sparkContext.defaultParallelism
         rows = table.read_folders(old)
         new = table.stage(rows, ranges=max(stored_bytes // _FILE_BYTES, min(stored_bytes // _SMALL_BYTES, cores), 1))
@@ -76,14 +91,29 @@ def tidy(table: Table) -> None:
     compact(table, recent_only=True, min_folders=_SMALL_WRITES_PER_MERGE)
 
 
+def holders(table: Table) -> list[str]:
+    """The jobs that hold off the table's compaction."""
+    return sorted(name.removeprefix(_HOLD) for name in table.version.marks if name.startswith(_HOLD))
+
+
+def release_hold(table: Table, owner: str) -> None:
+    """End the hold of one job, and leave those of others."""
+    table.commit(marks={_HOLD + owner: None})
+
+
 @contextmanager
-def compaction_held(table: Table) -> Iterator[None]:
+def compaction_held(table: Table, owner: str) -> Iterator[None]:
     """Keep compaction jobs, in any process, from starting on the table inside the block.
 
-    If the process is killed the hold stays until the job that took it is run again.
+    If the process is killed, the hold stays until it is released by hand or the job ``owner`` runs again and takes it
+    over. A run never ends a hold that another has taken.
     """
-    table.commit(marks={_HOLD: True})
+    run = uuid.uuid4().hex
+    table.refresh()
+    table.commit(marks={_HOLD + owner: run})
     try:
         yield
     finally:
-        table.commit(marks={_HOLD: False})
+        table.refresh()
+        if table.mark(_HOLD + owner) == run:
+            release_hold(table, owner)

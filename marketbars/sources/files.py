@@ -1,11 +1,12 @@
 """The few file system calls that DataFrames lack, on whatever file system a path names."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -37,6 +38,34 @@ def size(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(target).getLength()
 
 
+def by_container(file_paths: Iterable[str], containers: Iterable[str]) -> dict[str, list[str]]:
+    """Per container, a file or folder, the given files at or below it. Every file must lie in one."""
+    content = {container: [] for container in containers}
+    for file in file_paths:
+        container = file
+        while container and container not in content:
+            container = container.rpartition("/")[0]
+        content[container].append(file)
+    return content
+
+
+def sizes(spark: SparkSession, paths: Sequence[str]) -> dict[str, int]:
+    """The bytes of each of these absolute files and folders. Spark lists them, in parallel if they are many."""
+    listing = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True).select("path", "length")
+    lengths = dict(listing.collect())
+    return {path: sum(map(lengths.get, content)) for path, content in by_container(lengths, paths).items()}
+
+
+def from_uri(uri: str) -> str:
+    """A file's name as Spark reports it, in the form that ``absolute`` gives."""
+    return unquote(uri).replace(":///", ":/", 1)
+
+
+def scanned_by(rows: DataFrame) -> list[str]:
+    """The absolute paths of the files that a DataFrame reads."""
+    return sorted(map(from_uri, rows.inputFiles()))
+
+
 def iter_children(spark: SparkSession, folder: str) -> Iterator[str]:
     """The names in a folder, less those that Spark treats as hidden; none if it does not exist."""
     system, target = _resolve(spark, folder)
@@ -66,8 +95,19 @@ def short_lived_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     try:
         yield folder
     finally:
-        system, own_folder = _resolve(spark, folder)
-        system.delete(own_folder, True)
+        remove_own(spark, folder)
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder that the caller has made in this run, under a name that it chose."""
+    system, target = _resolve(spark, path)
+    system.delete(target, True)
+
+
+def set_modified(spark: SparkSession, path: str, epoch_ms: int) -> None:
+    """Set a file's modification time, by which file streams order their input."""
+    system, target = _resolve(spark, path)
+    system.setTimes(target, epoch_ms, -1)
 
 
 def move(spark: SparkSession, source: str, destination: str) -> None:

@@ -1,21 +1,24 @@
 """The minute history as a writable table.
 
-It is cut into buckets by a hash of the symbol, so that reading or replacing a symbol touches one bucket, and a
-large one also by year, so that merging recent bars touches one year. Files are ordered by symbol and time.
+It is cut into buckets by a hash of the symbol, so that finding a symbol reads one bucket, and a large one also by
+year. The files of a write follow each other by symbol and time, so replacing a symbol rewrites a few files.
 """
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marketbars.schemas import STOCK_BAR
+from marketbars.schemas import LONG, STOCK_BAR, STRING, struct
 from marketbars.sources import files
-from marketbars.sources.table import ADOPTED, Layout, Marks, Table
+from marketbars.sources.table import ADOPTED, FILE, Layout, Marks, Table
 
 MIN_BUCKETS = 8
 MAX_BUCKETS = 1_024
 _BUCKET_BYTES = 16 * 2**30
 _FILE_ORDER = ("symbol", "time_end")
+_FILE_SUMMARY = struct(file=STRING, symbol=STRING, history_rows=LONG, first_ms=LONG, last_ms=LONG)
 
 # The alternative for readers that go by time: one part per UTC calendar month of time_end.
 MONTHLY = Layout(
@@ -35,13 +38,17 @@ def layout_for(stored_bytes: int) -> Layout:
     return by_symbol(buckets, yearly=stored_bytes >= _BUCKET_BYTES)
 
 
-def open_history(spark: SparkSession, location: str, layout: Layout | None = None, must_exist: bool = False) -> Table:
+def open_history(
+    spark: SparkSession, location: str, layout: Layout | None = None, must_exist: bool = False, coming_bytes: int = 0
+) -> Table:
     """The history at ``location``. If there is none: an empty one with ``layout``, or an error if it ``must_exist``.
 
-    A folder of plain Parquet files is adopted as it is. The first compaction moves its rows into the layout.
+    Without a ``layout``, a new history gets one that suits the ``coming_bytes`` of its first load. A folder of plain
+    Parquet files is adopted as it is. The first compaction moves its rows into the layout.
     """
     plain = not Table.exists(spark, location) and any(files.iter_children(spark, location))
-    history = Table(spark, location, STOCK_BAR, layout or layout_for(files.size(spark, location) if plain else 0))
+    layout = layout or layout_for(coming_bytes + (files.size(spark, location) if plain else 0))
+    history = Table(spark, location, STOCK_BAR, layout)
     if plain:
         history.adopt(location)
     if must_exist and not history.version.number:
@@ -64,6 +71,29 @@ def read_symbols(history: Table, symbols: DataFrame) -> DataFrame:
 
 
 def replace_symbols(history: Table, symbols: DataFrame, rows: DataFrame, marks: Marks | None = None) -> None:
-    """Swap all rows of ``symbols`` for ``rows`` in one commit, rewriting only the buckets that hold them."""
-    folders = history.version.folders_of(parts_holding(history, symbols))
+    """Swap all rows of ``symbols`` for ``rows`` in one commit, rewriting only the files that hold them."""
+    folders = history.isolate(symbols, ["symbol"], parts_holding(history, symbols))
     history.rewrite(lambda stored: stored.join(symbols, "symbol", "left_anti").unionByName(rows), folders, marks)
+
+
+def _file_key(uri: str) -> Column:
+    """A file's name that stays the same if the table is moved, and however its file system is spelt."""
+    return F.regexp_replace(uri, r"^.*/_data/|^\w+:/*", "").alias("file")
+
+
+def symbol_summary(history: Table) -> DataFrame:
+    """Per stored ``symbol``: its ``history_rows``, ``first_ms`` and ``last_ms``.
+
+    Files never change, so these figures are kept per file in a table inside the history. A call reads only the files
+    that were written since the last one.
+    """
+    kept = Table(history.spark, f"{history.location}/_symbols", _FILE_SUMMARY)
+    if kept.mark("version", 0) != history.version.number:
+        unseen = history.version.added_since(history.version_at(kept.mark("version", 0)))
+        per_file = history.read_folders(unseen, with_file=True).groupBy(FILE, "symbol")
+        new = per_file.agg(F.count("*"), F.min("time_end"), F.max("time_end")).withColumn(FILE, _file_key(FILE))
+        uris = history.spark.createDataFrame(pa.table({"uri": pa.array(history.read().inputFiles(), pa.string())}))
+        in_force, marks = uris.select(_file_key("uri")), {"version": history.version.number}
+        kept.rewrite(lambda known: known.join(in_force, "file", "left_semi").union(new).distinct(), marks=marks)
+    totals = ["sum(history_rows) AS history_rows", "min(first_ms) AS first_ms", "max(last_ms) AS last_ms"]
+    return kept.read().groupBy("symbol").agg(*map(F.expr, totals))

@@ -1,13 +1,15 @@
 """Replayable queues on shared storage: JSON lines in one folder per feed, partitioned by queue name.
 
 Beside its rows, a feed's folder holds its quarantined frames and its notices of unknown keys, so that one
-commit of a stream covers all three. In memory a message is a row of ``queue_name`` and ``body``.
+commit of a stream covers all three. Only that stream can write there, so rows that are rescued from quarantine later
+go to a second folder beside it. In memory a message is a row of ``queue_name`` and ``body``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketbars.feeds import Feed
+from marketbars.functions.epoch import TIME_FORMAT
 from marketbars.schemas import STRING, struct
 from marketbars.sources import files
 from marketbars.sources.readers import read_stream
@@ -21,6 +23,11 @@ def queue_folder(queues: str, feed: Feed) -> str:
     return f"{queues}/{feed.queue}"
 
 
+def replay_folder(folder: str) -> str:
+    """Where the messages go that are added to a feed's folder after its capture."""
+    return f"{folder}-replayed"
+
+
 def publish(messages: DataFrame, folder: str) -> None:
     """Write a batch of messages into a folder that must not exist yet."""
     messages.select("body", "queue_name").write.partitionBy("queue_name").text(folder)
@@ -28,13 +35,23 @@ def publish(messages: DataFrame, folder: str) -> None:
 
 def read_messages(spark: SparkSession, folder: str, queue_name: str) -> DataFrame:
     """All messages published to one queue so far. Reading removes nothing."""
-    lines = spark.read.text(folder)
+    lines = spark.read.text([folder] if files.exists(spark, folder) else [])
     # A folder without messages has no partition column yet.
     own = lines.where(F.col("queue_name") == queue_name) if "queue_name" in lines.columns else lines.limit(0)
     return own.select(F.lit(queue_name).alias("queue_name"), F.col("value").alias("body"))
 
 
+def read_rows(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
+    """The table rows that have been published to a feed's queue in one folder so far."""
+    messages = read_messages(spark, folder, feed.queue)
+    return messages.select(F.inline(F.array(F.from_json("body", feed.schema, {"timestampNTZFormat": TIME_FORMAT}))))
+
+
 def subscribe(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    """The messages of a feed's folder as a stream, at most ``max_files`` files per batch."""
-    files.make_folder(spark, folder)
-    return read_stream(spark, folder, struct(body=STRING, queue_name=STRING), "text", max_files)
+    """The messages of a feed's folder and its replays as a stream, at most ``max_files`` files of either per batch."""
+
+    def messages_in(source: str) -> DataFrame:
+        files.make_folder(spark, source)
+        return read_stream(spark, source, struct(body=STRING, queue_name=STRING), "text", max_files)
+
+    return messages_in(folder).union(messages_in(replay_folder(folder)))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from marketbars.functions.epoch import utc_time
 from marketbars.schemas import LISTING_LINE, STRING, TABLES, struct
 from marketbars.sources import files
 from marketbars.sources.table import Table
@@ -40,6 +41,29 @@ def read(spark: SparkSession, location: str, schema: StructType, keep_unparsed:
     return spark.read.json(location, schema, columnNameOfCorruptRecord=UNPARSED).select(*schema.names)
 
 
+def read_any(spark: SparkSession, location: str) -> DataFrame:
+    """The rows of a table or of Parquet files, with whatever columns they have."""
+    return Table(spark, location).read() if Table.exists(spark, location) else spark.read.parquet(location)
+
+
+def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Files of one body each as responses: ``SYMBOL.json``, or any file below ``SYMBOL`` or ``symbol=SYMBOL``.
+
+    ``fetched_at`` is the file's modification time. ``response_id`` is a hash of its path below ``folder`` and its
+    content, so a file keeps its id when it is copied, and gets a new one when it is overwritten.
+    """
+    depth = files.absolute(spark, folder).count("/")
+    path = F.url_decode(F.expr("replace(replace(_metadata.file_path, ':///', ':/'), '+', '%2B')"))
+    own_path = F.regexp_replace(path, f"^(?:[^/]*/){{{depth + 1}}}", "")
+    fetched_ms = F.unix_millis("_metadata.file_modification_time")
+    return spark.read.text(folder, wholetext=True, recursiveFileLookup=True).select(
+        F.xxhash64(own_path, "value").alias("response_id"),
+        F.regexp_replace(own_path, r"(?s)^symbol=|/.*|\.json\z", "").alias("symbol"),
+        utc_time(fetched_ms).alias("fetched_at"),
+        F.col("value").alias("body"),
+    )
+
+
 def read_listing(spark: SparkSession, location: str) -> DataFrame:
     """The numbered lines of a listing: one pipe-separated text file, or its lines stored as a table."""
     if holds_parquet(spark, location):

@@ -2,18 +2,20 @@
 
 Overwriting a Parquet folder deletes before it writes, so a stop loses data. Here Spark always writes into a new
 folder under ``_data``, and the write takes effect when a small numbered file under ``_versions`` lists that
-folder. Nothing is deleted: earlier versions stay readable until their folders are expired from outside.
+folder. Where only some files of a folder are still in force, they are listed singly in its place. Earlier versions
+stay readable until what they use is expired; each commit notes under ``_superseded`` what it has made unneeded.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from collections import deque
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,8 +26,8 @@ Folders = Mapping[str, Sequence[str]]
 
 # The part that holds files taken over from elsewhere. They follow no layout, so any row may lie in them.
 ADOPTED = "adopted"
-# The rows of a part start out in this many shuffle partitions; Spark merges small ones and splits large ones.
-_SALTS = 4
+# The column that names a row's file, where that is asked for.
+FILE = "_file"
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -34,15 +36,16 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class Layout:
-    """How rows are arranged: integer SQL expressions that pick a row's part, and the order within files."""
+    """How rows are arranged: integer SQL expressions that pick a row's part, the order, and the rows per file."""
 
     parts: Mapping[str, str] = field(default_factory=dict)
     order: Sequence[str] = ()
+    file_rows: int = 2_000_000
 
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: the folders of each part, oldest first, and the progress marks of its writers."""
+    """One state of a table: the folders and single files of each part, and the progress marks of its writers."""
 
     number: int
     schema: StructType | None
@@ -58,13 +61,23 @@ class Version:
         return {part: self.folders.get(part, []) for part in [*parts, ADOPTED]} if parts else {}
 
     def followed_by(self, added: Folders, removed: Folders, marks: Marks) -> Version:
-        """The version that results from a commit."""
+        """The version that results from a commit. A mark set to none is removed."""
         folders = {}
         for part in sorted({*self.folders, *added}):
-            kept = [name for name in self.folders.get(part, []) if name not in removed.get(part, [])]
+            gone = set(removed.get(part, []))
+            kept = [name for name in self.folders.get(part, []) if name not in gone]
             if names := [*kept, *added.get(part, [])]:
                 folders[part] = names
-        return Version(self.number + 1, self.schema, self.layout, folders, {**self.marks, **marks})
+        marks = {name: value for name, value in {**self.marks, **marks}.items() if value is not None}
+        return Version(self.number + 1, self.schema, self.layout, folders, marks)
+
+    def added_since(self, earlier: Version) -> Folders:
+        """What this version lists and an earlier one did not, neither singly nor within a folder."""
+        known = {part: set(earlier.folders.get(part, [])) for part in self.folders}
+        return {
+            part: [name for name in names if known[part].isdisjoint([name, _parent(name)])]
+            for part, names in self.folders.items()
+        }
 
     def to_json(self) -> str:
         """The content of the version's file."""
@@ -77,6 +90,10 @@ class Version:
         return cls(**{**stored, "schema": StructType.fromJson(stored["schema"]), "layout": Layout(**stored["layout"])})
 
 
+def _parent(path: str) -> str:
+    return path.rpartition("/")[0]
+
+
 def _version_file(location: str, number: int) -> str:
     return f"{location}/_versions/{number:012d}.json"
 
@@ -92,8 +109,10 @@ class Table:
         self, spark: SparkSession, location: str, schema: StructType | None = None, layout: Layout | None = None
     ) -> None:
         self.spark = spark
-        self.location = location.rstrip("/")
+        self.location = files.absolute(spark, location)
         self.version = Version(0, schema, layout or Layout())
+        self._own_writes: set[str] = set()
+        self._own_notes: deque[tuple[int, str, list[str]]] = deque()
         self.refresh()
 
     @staticmethod
@@ -110,7 +129,7 @@ class Table:
             else:
                 stride //= 2
         if number > self.version.number:
-            self.version = self._load(number)
+            self.version = self.version_at(number)
 
     def mark(self, name: str, default: object = None) -> object:
         """The value last committed under ``name``."""
@@ -121,25 +140,28 @@ class Table:
         return self.read_folders(self.version.folders_of(parts))
 
     def read_added_since(self, earlier: Version) -> DataFrame:
-        """The rows in the folders that an earlier version did not have."""
-        folders = self.version.folders.items()
-        return self.read_folders({part: sorted({*names} - {*earlier.folders.get(part, [])}) for part, names in folders})
+        """The rows in the files that an earlier version did not have."""
+        return self.read_folders(self.version.added_since(earlier))
 
-    def read_folders(self, folders: Folders) -> DataFrame:
-        """The rows in the given folders, committed or not."""
-        if self.version.schema is None:
+    def read_folders(self, folders: Folders, with_file: bool = False) -> DataFrame:
+        """The rows in the given folders, committed or not, and on request the ``FILE`` of each."""
+        schema = self.version.schema
+        if schema is None:
             raise FileNotFoundError(f"no table at {self.location}")
         own = self.paths({part: names for part, names in folders.items() if part != ADOPTED})
-        groups = [paths for paths in (own, folders.get(ADOPTED)) if paths]
-        if not groups:
-            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in self.version.schema]
+        scans = [self.spark.read.schema(schema).parquet(*paths) for paths in (own, folders.get(ADOPTED)) if paths]
+        if with_file:
+            schema = StructType(schema.fields.copy()).add(FILE, "string")
+            scans = [scan.withColumn(FILE, F.col("_metadata.file_path")) for scan in scans]
+        if not scans:
+            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
             return self.spark.range(1).select(*nulls).limit(0)
-        reader = self.spark.read.schema(self.version.schema)
-        return reduce(DataFrame.union, (reader.parquet(*paths).to(self.version.schema) for paths in groups))
+        return reduce(DataFrame.union, (scan.to(schema) for scan in scans))
 
-    def path(self, part: str, folder: str) -> str:
-        """Where one write keeps the files of one part."""
-        return folder if part == ADOPTED else f"{self.location}/_data/{folder}{part}"
+    def path(self, part: str, name: str) -> str:
+        """Where a folder or single file of one part lies."""
+        write, separator, file = name.partition("/")
+        return name if part == ADOPTED else f"{self.location}/_data/{write}{part}{separator}{file}"
 
     def paths(self, folders: Folders) -> list[str]:
         """The paths of all given folders."""
@@ -151,15 +173,36 @@ class Table:
         name = F.concat(*(F.concat(F.lit(f"/{level}="), F.expr(sql).cast("string")) for level, sql in expressions))
         return [row.part for row in rows.select(name.alias("part")).distinct().collect()]
 
-    def folders_sharing_keys(self, rows: DataFrame, keys: Sequence[str]) -> Folders:
-        """The folders in which a row has the same ``keys`` as one of ``rows``. The keys must decide a row's part."""
-        candidates = self.version.folders_of(self.parts_for(rows)) if self.version.folders else {}
-        if ADOPTED in self.version.folders or not self.paths(candidates):
-            return candidates
-        place = F.regexp_extract("_metadata.file_path", r".*/_data/(.*)/", 1).alias("place")
-        sharing = self.read_folders(candidates).select(*keys, place).join(rows, list(keys), "left_semi")
-        places = {row.place for row in sharing.select("place").distinct().collect()}
-        return {part: [name for name in names if name + part in places] for part, names in candidates.items()}
+    def isolate(
+        self, rows: DataFrame, keys: Sequence[str], parts: Iterable[str] | None = None, within: Column | None = None
+    ) -> Folders:
+        """The files in which a row has the same ``keys`` as one of ``rows``, ready to be rewritten on their own.
+
+        Only the keys are read, from ``parts`` and where ``within`` holds. A folder with other files besides is listed
+        file by file from now on, by a commit that changes no row.
+        """
+        candidates = self.version.folders_of(parts)
+        if not self.paths(candidates):
+            return {}
+        stored = self.read_folders(candidates, with_file=True)
+        sharing = (stored if within is None else stored.where(within)).join(rows, list(keys), "left_semi")
+        holders = {files.from_uri(uri) for (uri,) in sharing.select(FILE).distinct().collect()}
+        content = files.by_container(files.scanned_by(stored), self.paths(candidates))
+        chosen, opened, singles = ({part: [] for part in candidates} for _ in range(3))
+        for part, name in ((part, name) for part, names in candidates.items() for name in names):
+            path = self.path(part, name)
+            if holders.isdisjoint(content[path]):
+                continue
+            # Files in subfolders may get columns from their paths, so such a folder stays whole.
+            if holders.issuperset(content[path]) or any(_parent(file) != path for file in content[path]):
+                chosen[part].append(name)
+            else:
+                opened[part].append(name)
+                singles[part] += [name + file.removeprefix(path) for file in content[path]]
+                chosen[part] += [name + file.removeprefix(path) for file in content[path] if file in holders]
+        if any(opened.values()):
+            self.commit(added=singles, removed=opened)
+        return chosen
 
     def adopt(self, location: str) -> None:
         """Add the rows of existing Parquet files without copying them. The files are only ever read."""
@@ -173,7 +216,7 @@ class Table:
         """Replace all rows, the schema, the marks and, if one is given, the layout. Returns the table as written."""
         layout = layout or self.version.layout
         written = self.stage(rows, layout)
-        if not self._publish(Version(self.version.number + 1, rows.schema, layout, written, marks or {})):
+        if not self._publish(self.version, Version(self.version.number + 1, rows.schema, layout, written, marks or {})):
             raise ConcurrentWriteError(f"{self.location} changed during the write")
         return self.read()
 
@@ -188,35 +231,32 @@ class Table:
     def stage(self, rows: DataFrame, layout: Layout | None = None, ranges: int | None = None) -> Folders:
         """Write rows as compressed, ordered files that no reader sees until they are committed.
 
-        A large part is spread over many tasks and files. Given a number of ``ranges``, the files also do not
-        overlap in their order, at the cost of reading ``rows`` twice.
+        The files do not overlap in the layout's order, so the rows of a key lie in few of them. Finding their bounds
+        reads ``rows`` twice. Spark chooses the number of tasks unless it is given as ``ranges``.
         """
-        layout = layout or self.version.layout
-        folder = uuid.uuid4().hex
+        layout, write = layout or self.version.layout, uuid.uuid4().hex
         arranged = rows.withColumns({level: F.expr(sql) for level, sql in layout.parts.items()})
-        # The input partition takes part in both shuffles, to cut even through a mass of identical rows.
-        if ranges:
-            arranged = arranged.repartitionByRange(ranges, *layout.parts, *layout.order, F.spark_partition_id())
-        elif layout.parts:
-            salted = arranged.withColumn("_salt", F.pmod(F.hash(*layout.order, F.spark_partition_id()), _SALTS))
-            arranged = salted.hint("rebalance", *layout.parts, "_salt").drop("_salt")
+        if order := [*layout.parts, *layout.order]:
+            # The input partition takes part, to cut even through a mass of identical rows.
+            arranged = arranged.repartitionByRange(*[ranges] if ranges else [], *order, F.spark_partition_id())
+            arranged = arranged.sortWithinPartitions(*order)
         else:
             arranged = arranged.hint("rebalance")
-        if layout.order:
-            arranged = arranged.sortWithinPartitions(*layout.parts, *layout.order)
-        arranged.write.partitionBy(*layout.parts).parquet(self.path("", folder), compression="zstd")
-        parts = [""]
-        for _ in layout.parts:
-            below = {part: files.iter_children(self.spark, self.path(part, folder)) for part in parts}
-            parts = [f"{part}/{name}" for part, names in below.items() for name in names]
-        return {part: [folder] for part in parts}
+        folder = self.path("", write)
+        writer = arranged.write.partitionBy(*layout.parts).option("maxRecordsPerFile", layout.file_rows)
+        writer.parquet(folder, compression="zstd")
+        if not layout.parts:
+            self._own_writes.add(folder)
+            return {"": [write]}
+        written = files.scanned_by(self.spark.read.load(folder, "parquet", rows.schema, recursiveFileLookup=True))
+        return {_parent(file).removeprefix(folder): [write] for file in written}
 
     def commit(self, added: Folders | None = None, removed: Folders | None = None, marks: Marks | None = None) -> None:
         """Publish the next version. Other writers may have come first, unless they changed these parts or marks."""
         added, removed, marks = added or {}, removed or {}, marks or {}
         base = latest = self.version
-        while not self._publish(latest.followed_by(added, removed, marks)):
-            latest = self._load(latest.number + 1)
+        while not self._publish(latest, latest.followed_by(added, removed, marks)):
+            latest = self.version_at(latest.number + 1)
             if (
                 latest.layout.parts != base.layout.parts
                 or any(latest.folders.get(part) != base.folders.get(part) for part in removed)
@@ -225,24 +265,43 @@ class Table:
                 raise ConcurrentWriteError(f"{self.location} changed during the write")
 
     def expired_paths(self, keep_versions: int = 1) -> list[str]:
-        """The folders that only versions before the last ``keep_versions`` use, for a retention job to remove."""
+        """What only versions before the last ``keep_versions`` use, for a retention job to remove in this order.
+
+        The notes that name these paths come last. Removing them too keeps the next call as quick as this one.
+        """
         if keep_versions < 1:
             raise ValueError("the current version is always kept")
-
-        def paths(numbers: Sequence[int]) -> set[str]:
-            return {path for number in numbers for path in self.paths({**self._load(number).folders, ADOPTED: []})}
-
-        numbers = range(1, self.version.number + 1)
-        return sorted(paths(numbers[:-keep_versions]) - paths(numbers[-keep_versions:]))
+        folder, oldest_kept = f"{self.location}/_superseded", self.version.number - keep_versions + 1
+        if not files.exists(self.spark, folder):
+            return []
+        number = F.substring_index("_metadata.file_name", "-", 1).cast("long")
+        due = self.spark.read.text(folder).where(number <= oldest_kept).select("value", "_metadata.file_name").collect()
+        return sorted(self.location + path for path, _ in due) + sorted({f"{folder}/{note}" for _, note in due})
+
+    def expire_own_writes(self, keep_versions: int) -> None:
+        """Remove the whole writes of this very object that only versions before the last ``keep_versions`` use.
+
+        This bounds the storage of a table without parts that a stream replaces all day. What earlier runs or other
+        writers left, and adopted files, are never touched.
+        """
+        while self._own_notes and self._own_notes[0][0] <= self.version.number - max(keep_versions, 1) + 1:
+            _, note, superseded = self._own_notes.popleft()
+            if self._own_writes.issuperset(superseded):
+                self._own_writes.difference_update(superseded)
+                for path in [*superseded, note]:
+                    files.remove_own(self.spark, path)
+
+    def version_at(self, number: int) -> Version:
+        """An earlier or later state of the table; 0 is that before the first write."""
+        if not number:
+            return Version(0, self.version.schema, self.version.layout)
+        return Version.from_json(files.read_bytes(self.spark, _version_file(self.location, number)))
 
     def _in_own_columns(self, rows: DataFrame) -> DataFrame:
         """Bind by name. The union also moves a stream's batch to this session, where execution is adaptive."""
         return self.read([]).unionByName(rows)
 
-    def _load(self, number: int) -> Version:
-        return Version.from_json(files.read_bytes(self.spark, _version_file(self.location, number)))
-
-    def _publish(self, version: Version) -> bool:
+    def _publish(self, previous: Version, version: Version) -> bool:
         """Make a version the current one; false if another writer has taken its number."""
         text = version.to_json()
         try:
@@ -250,4 +309,14 @@ class Table:
         except FileExistsError:
             return False
         self.version = Version.from_json(text)
+        self._note_superseded(previous)
         return True
+
+    def _note_superseded(self, previous: Version) -> None:
+        """A stop before the note is written only leaves some files unexpired."""
+        before, after = (set(self.paths({**version.folders, ADOPTED: []})) for version in (previous, self.version))
+        if superseded := sorted(before - after - set(map(_parent, after))):
+            note = f"{self.location}/_superseded/{self.version.number:012d}-{uuid.uuid4().hex}.txt"
+            files.publish_text(self.spark, note, "\n".join(path.removeprefix(self.location) for path in superseded))
+            if not self._own_writes.isdisjoint(superseded):
+                self._own_notes.append((self.version.number, note, superseded))

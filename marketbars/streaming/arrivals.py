@@ -3,9 +3,15 @@
 Whether a row is late is a fact of the row: it was saved too long after its event. It never depends on batch
 boundaries, and late rows are set aside instead of being dropped by the watermark. The watermark trails the
 arrival clock by the same allowance, so it cannot pass a row that is on time.
+
+That holds as long as no batch leaves earlier rows unread. The files of a live table overlap in arrival time, so
+capping a batch at some of them would. ``open_arrivals`` therefore first cuts them, and the heartbeats, into files
+that follow each other in time.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +19,10 @@ from pyspark.sql import functions as F
 from marketbars.feeds import Feed
 from marketbars.functions import ColumnOrName
 from marketbars.functions.epoch import CALENDAR, MINUTE_MS, SECOND_MS, epoch_ms, epoch_us
+from marketbars.schemas import LONG, struct
 from marketbars.sources import files
+from marketbars.sources.readers import read_stream
+from marketbars.streaming.handover import OrderedFolder
 from marketbars.streaming.runtime import Streams
 
 MAX_DELAY_MS = 10 * MINUTE_MS
@@ -23,10 +32,10 @@ _DISORDER_MS = 5 * SECOND_MS
 
 
 def send_heartbeat(spark: SparkSession, checkpoints: str, clock_ms: int) -> None:
-    """Tell the streams that keep their progress in ``checkpoints`` that they have every row saved before ``clock_ms``.
+    """Tell the streams of ``checkpoints`` that their tables hold every row saved before ``clock_ms``.
 
-    A closed market sends no rows, so without a heartbeat its last minutes would wait for the next session. Send
-    none while a stream is working off a backlog in capped batches: it would pass over the rows still waiting.
+    A closed market sends no rows, so without a heartbeat its last minutes would wait for the next session. It takes
+    effect only after those rows have been read, so it may be sent while a stream is working off a backlog.
     """
     path = f"{checkpoints}/heartbeats/{clock_ms}.txt"
     if not files.exists(spark, path):
@@ -41,7 +50,7 @@ def read_heartbeats(spark: SparkSession, checkpoints: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Arrivals:
-    """A stream of the ``rows`` of a feed's table, with the ``heartbeats`` that move its clock when no rows come."""
+    """A feed's ``rows`` as a stream in arrival order, with the ``heartbeats`` that move its clock when no rows come."""
 
     feed: Feed
     rows: DataFrame
@@ -77,3 +86,47 @@ class Arrivals:
         # Clock readings are dropped by a generator. A filter would be pushed down to before the watermarks see them.
         real_rows = F.inline(F.when(F.isnotnull("row"), F.array("row")))
         return by_event.unionByName(by_arrival, allowMissingColumns=True).select(real_rows, EVENT_TIME)
+
+
+def _write_in_arrival_order(rows: DataFrame, folder: str) -> None:
+    """Write rows and heartbeats as as many files as they came in, each later than the one before."""
+    arrival = F.coalesce("clock_ms", epoch_ms("save_date"))
+    count = max(rows.select(F.count_distinct("origin")).first()[0], 1)
+    rows.drop("origin").repartitionByRange(count, arrival, F.spark_partition_id()).write.parquet(folder)
+
+
+def _through_inbox(streams: Streams, direct: Arrivals, folder: str, max_files: int | None) -> Arrivals:
+    spark, feed = direct.rows.sparkSession, direct.feed
+    inbox = OrderedFolder(spark, folder)
+    traced = direct.rows.withColumn("origin", F.input_file_name())
+    streams.for_each_batch(
+        f"inbox-{feed.table}",
+        traced.unionByName(direct.heartbeats, allowMissingColumns=True),
+        lambda batch: inbox.add(batch, partial(_write_in_arrival_order, batch.rows)),
+    )
+    ordered = read_stream(spark, folder, struct(feed.schema, clock_ms=LONG), max_files=max_files)
+    heartbeats = ordered.where("clock_ms IS NOT NULL").select("clock_ms")
+    return Arrivals(feed, ordered.where("clock_ms IS NULL").drop("clock_ms"), heartbeats)
+
+
+def open_arrivals(
+    streams: Streams, spark: SparkSession, tables: Mapping[Feed, str], max_files: int | None = None
+) -> list[Arrivals]:
+    """The live tables at these locations as the input of a job that waits for the watermark.
+
+    With ``max_files``, a batch takes about as many rows as that many files hold, the earliest first. The rows then pass
+    through an inbox beside the checkpoints. A job that has one keeps using it, with any cap or none. A job that began
+    without one cannot be capped later, since its progress refers to the tables' own files.
+    """
+    heartbeats = read_heartbeats(spark, streams.checkpoints)
+    arrivals = [Arrivals(feed, read_stream(spark, table, feed.schema), heartbeats) for feed, table in tables.items()]
+    inbox, uncapped = f"{streams.checkpoints}/inbox", f"{streams.checkpoints}/uncapped"
+    if max_files is None and not files.exists(spark, inbox):
+        files.make_folder(spark, uncapped)
+        return arrivals
+    if files.exists(spark, uncapped):
+        raise ValueError(f"the job of {streams.checkpoints} began without a cap on its files, so it cannot get one")
+    arrivals = [_through_inbox(streams, direct, f"{inbox}/{direct.feed.table}", max_files) for direct in arrivals]
+    if streams.once:
+        streams.wait()
+    return arrivals

@@ -4,13 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketbars.feeds import Feed
-from marketbars.functions.epoch import TIME_FORMAT
 from marketbars.functions.json_values import json_object
 from marketbars.operators import frames
 from marketbars.schemas import FRAME, LONG, STRING, TIMESTAMP, struct
-from marketbars.sources.queues import QUARANTINE, UNKNOWN_KEYS, queue_folder, read_messages
+from marketbars.sources.queues import QUARANTINE, UNKNOWN_KEYS, queue_folder, read_messages, read_rows
 from marketbars.sources.table import Table
-from marketbars.streaming.runtime import Batch, Streams
+from marketbars.streaming.runtime import KEPT_VERSIONS, Batch, Streams
 
 REJECTED_FRAME = struct(FRAME, outcome=STRING)
 DRIFT = struct(feed=STRING, field_name=STRING, messages=LONG, frames=LONG, first_seen=TIMESTAMP, last_seen=TIMESTAMP)
@@ -45,8 +44,7 @@ def capture(streams: Streams, live_frames: DataFrame, feed: Feed, queues: str) -
 
 def published_rows(spark: SparkSession, queues: str, feed: Feed) -> DataFrame:
     """The rows that a capture has published so far."""
-    messages = read_messages(spark, queue_folder(queues, feed), feed.queue)
-    return messages.select(F.inline(F.array(F.from_json("body", feed.schema, {"timestampNTZFormat": TIME_FORMAT}))))
+    return read_rows(spark, queue_folder(queues, feed), feed)
 
 
 def quarantined_frames(spark: SparkSession, queues: str, feed: Feed) -> DataFrame:
@@ -62,6 +60,7 @@ def track_drift(streams: Streams, live_frames: DataFrame, location: str) -> Tabl
     def add(batch: Batch) -> None:
         if batch.is_new_to(table):
             table.rewrite(lambda known: frames.sum_drift(known.union(frames.drift(batch.rows))), marks=batch.marks)
+            table.expire_own_writes(KEPT_VERSIONS)
 
     streams.for_each_batch("drift", live_frames, add)
     return table

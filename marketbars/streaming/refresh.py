@@ -1,5 +1,8 @@
 """Refreshing a symbol's history as soon as its split record arrives."""
 
+from collections.abc import Callable
+from datetime import date
+
 from pyspark.sql import DataFrame
 
 from marketbars.functions.epoch import DateSpan
@@ -18,16 +21,21 @@ def refresh_on_arrival(
     audit: LoadAudit,
     window: DateSpan,
     span: DateSpan,
+    today: Callable[[], date] | None = None,
 ) -> None:
     """Run the split refresh for each batch of a stream of split records.
 
-    The vendor bars and companies of ``data_dir``, and the history, are looked up anew for every batch.
+    The vendor bars and companies of ``data_dir``, and the history, are looked up anew for every batch. Given
+    ``today``, so is the date, and ``window`` and ``span`` grow to include it; a job that runs for days needs that.
     """
 
     def refresh(batch: Batch) -> None:
         history.refresh()
+        audit.catch_up(history)
         if batch.is_new_to(history):
             bars, companies = (load(history.spark, data_dir, name) for name in ("raw_bars", "companies"))
-            refresh_split_symbols(batch.rows, bars, companies, history, audit, window, span, batch.marks)
+            last = today() if today else date.min
+            dates = (DateSpan(given.first, max(given.last, last)) for given in (window, span))
+            refresh_split_symbols(batch.rows, bars, companies, history, audit, *dates, batch.marks)
 
     streams.for_each_batch("split-refresh", splits, refresh)

@@ -2,19 +2,18 @@
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketbars.feeds import Feed
-from marketbars.functions.epoch import CALENDAR, DAY_MS, epoch_ms, start_ms
+from marketbars.functions.epoch import CALENDAR, DAY_MS, start_ms
 from marketbars.session import working_memory
 from marketbars.sources import files
 from marketbars.sources.readers import load, load_stream, locate, read_stream
 from marketbars.sources.scratch import shared_folder
 from marketbars.sources.table import Table
 from marketbars.streaming.arrivals import Arrivals, read_heartbeats, send_heartbeat
+from marketbars.streaming.handover import hand_over
 from marketbars.streaming.runtime import FileSink, Streams
 
 # Memory to allow per stored byte of a batch. State is evicted only between batches, so this is what bounds it.
@@ -22,24 +21,18 @@ _MEMORY_PER_BYTE = 50
 _END_OF_TIME_MS = start_ms(CALENDAR.last) + 2 * DAY_MS
 
 
-def _deliveries(spark: SparkSession, data_dir: str, feeds: Sequence[Feed], count: int, folder: str) -> Iterator[
-    list[DataFrame]
-]:
-    """Cut the tables at common arrival times into ``count`` slices, and add one to their streams at each step."""
-    tables = [load(spark, data_dir, feed.table).withColumn("saved_ms", epoch_ms("save_date")) for feed in feeds]
-    arrivals = reduce(DataFrame.union, (table.select("saved_ms") for table in tables))
-    cuts = arrivals.approxQuantile("saved_ms", [number / count for number in range(1, count + 1)], 0.1 / count)[:-1]
-    slice_no = F.size(F.filter(F.lit(cuts).cast("array<bigint>"), lambda cut: cut < F.col("saved_ms")))
-    for feed, table in zip(feeds, tables, strict=True):
-        sliced = table.withColumn("slice", slice_no).drop("saved_ms")
-        sliced.write.partitionBy("slice").parquet(f"{folder}/waiting/{feed.table}")
-        files.make_folder(spark, f"{folder}/{feed.table}")
-    for number in range(count):
+def _deliveries(
+    spark: SparkSession, data_dir: str, feeds: Sequence[Feed], count: int, folder: str
+) -> Iterator[list[DataFrame]]:
+    """Cut each table by arrival time into ``count`` slices of a file per core, and add one to its stream per step."""
+    cores = spark.sparkContext.defaultParallelism
+    for feed in feeds:
+        ordered = load(spark, data_dir, feed.table).repartitionByRange(count * cores, "save_date", feed.instrument)
+        ordered.write.parquet(f"{folder}/waiting/{feed.table}")
+    for _ in range(count):
         for feed in feeds:
-            waiting = f"{folder}/waiting/{feed.table}/slice={number}"
-            if files.exists(spark, waiting):
-                files.move(spark, waiting, f"{folder}/{feed.table}/{number}")
-        yield [read_stream(spark, f"{folder}/{feed.table}/*", feed.schema) for feed in feeds]
+            hand_over(spark, f"{folder}/waiting/{feed.table}", f"{folder}/{feed.table}", cores)
+        yield [read_stream(spark, f"{folder}/{feed.table}", feed.schema) for feed in feeds]
 
 
 def replay(

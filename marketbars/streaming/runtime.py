@@ -18,7 +18,10 @@ from marketbars.sources import files
 from marketbars.sources.table import Marks, Table
 
 POLL_SECONDS = 0.9
+# A table that every batch replaces keeps so many versions, which gives its readers as many batches of time.
+KEPT_VERSIONS = 8
 
+_WATCH_SECONDS = 30
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _log = logging.getLogger(__name__)
 
@@ -73,6 +76,7 @@ class Streams:
         self.once = once
         self.poll_seconds = poll_seconds
         self.queries: dict[str, StreamingQuery] = {}
+        self.dropped_rows: dict[tuple[str, int], int] = {}
         self._failures: dict[str, Exception] = {}
 
     def __enter__(self) -> Self:
@@ -109,9 +113,11 @@ class Streams:
         """Block until every query has ended, keeping their failures for ``wait``."""
         for name, query in self.queries.items():
             try:
-                query.awaitTermination()
+                while not query.awaitTermination(_WATCH_SECONDS):
+                    self._report_dropped_rows()
             except PySparkException as error:
                 self._failures[name] = error
+        self._report_dropped_rows()
 
     def wait(self) -> None:
         """Block until every query has ended, then raise the failures of all that failed."""
@@ -124,6 +130,15 @@ class Streams:
         for query in self.queries.values():
             query.stop()
 
+    def _report_dropped_rows(self) -> None:
+        """Note, per query and batch, rows behind the watermark. Only input that breaks its promised order has any."""
+        for name, query in self.queries.items():
+            for progress in (json.loads(report.json()) for report in query._jsq.recentProgress()):
+                count = sum(state["numRowsDroppedByWatermark"] for state in progress["stateOperators"])
+                if count and (name, progress["batchId"]) not in self.dropped_rows:
+                    self.dropped_rows[name, progress["batchId"]] = count
+                    _log.error("stream %s passed over %d rows that were stored out of arrival order", name, count)
+
     def _start(self, name: str, rows: DataFrame, writer: DataStreamWriter) -> None:
         poll = f"{round(self.poll_seconds * 1_000)} milliseconds"
         writer = writer.trigger(availableNow=True) if self.once else writer.trigger(processingTime=poll)

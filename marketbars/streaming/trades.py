@@ -3,8 +3,6 @@
 Each job appends to the Parquet folder ``output``, every row once, and keeps state only until the watermark passes.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import functions as F
 
 from marketbars.functions.epoch import SECOND_MS, period_start
@@ -15,20 +13,20 @@ from marketbars.session import scoped_settings
 from marketbars.streaming.arrivals import EVENT_TIME, Arrivals
 from marketbars.streaming.runtime import FileSink, Streams
 
-# The number of tasks that a salted key is dealt over.
-_SHARES = 8
+# The number of tasks that a key is dealt over. It is part of the state, so it must stay fixed for a checkpoint's life.
+SHARES = 4
 _MERGE_SESSIONS_EARLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
 
-def store_distinct_trades(streams: Streams, trades: Arrivals, output: str, late: str, salted: bool = False) -> FileSink:
+def store_distinct_trades(streams: Streams, trades: Arrivals, output: str, late: str, shares: int = 1) -> FileSink:
     """Store each trade as soon as it first arrives, and drop the copies that are sent again.
 
-    For a feed that repeats single trades in masses, ``salted`` first thins out the copies in several tasks, at the
-    cost of twice the state. Keep it fixed for a checkpoint's life.
+    The key is the whole trade, so a busy underlying spreads by itself. For a feed that repeats single trades in
+    masses, several ``shares`` first thin out the copies in as many tasks, at the cost of twice the state.
     """
     rows = trades.watermarked(trades.on_time(streams, late).select(*TRADE_IDENTITY), "trade_time")
-    if salted:
-        rows = rows.withColumn("share", F.spark_partition_id() % _SHARES).dropDuplicates().drop("share")
+    if shares > 1:
+        rows = rows.withColumn("share", F.spark_partition_id() % shares).dropDuplicates().drop("share")
     return streams.to_files("distinct-trades", rows.dropDuplicates().drop(EVENT_TIME), output)
 
 
@@ -79,15 +77,14 @@ def join_recent_bars(
     output: str,
     late: str,
     lookback_ms: int = 10 * SECOND_MS,
-    busy_symbols: Sequence[str] = (),
+    shares: int = SHARES,
 ) -> FileSink:
     """Pair each trade with its underlying's bars that ended in the ``lookback_ms`` up to it, or else with nulls.
 
     The join key includes a time slot of that length, and a bar is offered to its own slot and the next. A trade
-    thus meets a few bars instead of all in state, and an underlying moves from task to task. The trades of
-    ``busy_symbols`` are also dealt over several tasks within a slot; keep these fixed for a checkpoint's life.
+    thus meets a few bars instead of all in state, and an underlying moves from task to task. A live batch lies within
+    a slot or two, so the trades of a slot are also dealt into ``shares``, each of which is offered the bars.
     """
-    shares = F.when(F.col("underlying").isin(list(busy_symbols)), _SHARES).otherwise(1)
     trade_columns = ["symbol", "trade_time", "sequence", "price", "trade_size"]
     left = (
         trades.on_time(streams, late)
@@ -102,7 +99,7 @@ def join_recent_bars(
             "symbol AS underlying", "time_end AS bar_end", "tick_close AS bar_close", "tick_volume AS bar_volume"
         )
         .withColumn("slot", F.explode(F.array(own_slot, own_slot + lookback_ms)))
-        .withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1)))
+        .withColumn("share", F.explode(F.lit(list(range(shares)))))
     )
     matches = f"""trade.underlying = bar.underlying AND trade.slot = bar.slot AND trade.share = bar.share
                   AND bar.{EVENT_TIME} > trade.{EVENT_TIME} - INTERVAL {lookback_ms} MILLISECONDS

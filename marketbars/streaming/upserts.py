@@ -16,7 +16,7 @@ from marketbars.operators.versions import BAR_KEY, greatest_per_key, live_rankin
 from marketbars.schemas import DOUBLE, LONG, STOCK_BAR, STRING, TIMESTAMP, struct
 from marketbars.sources.compaction import tidy
 from marketbars.sources.table import Layout, Table
-from marketbars.streaming.runtime import Batch, Streams
+from marketbars.streaming.runtime import KEPT_VERSIONS, Batch, Streams
 
 LATEST_PRICE = struct(asset_class=STRING, instrument=STRING, event_ms=LONG, save_date=TIMESTAMP, last_price=DOUBLE)
 
@@ -24,7 +24,7 @@ LATEST_PRICE = struct(asset_class=STRING, instrument=STRING, event_ms=LONG, save
 def store_current_bars(streams: Streams, bars: DataFrame, location: str, part_ms: int = 4 * HOUR_MS) -> Table:
     """Keep one row per symbol and time, a correction replacing what came before it.
 
-    The table is cut into parts of ``part_ms``. New bars are appended, and only the folders that hold an earlier
+    The table is cut into parts of ``part_ms``. New bars are appended, and only the files that hold an earlier
     version of a bar are rewritten. As corrections come soon, those are mostly the small ones of the last batches.
     """
     table = Table(bars.sparkSession, location, STOCK_BAR, Layout({"period": f"time_end DIV {part_ms}"}, BAR_KEY))
@@ -32,7 +32,7 @@ def store_current_bars(streams: Streams, bars: DataFrame, location: str, part_ms
     def merge(batch: Batch) -> None:
         table.rewrite(
             lambda stored: greatest_per_key(stored.unionByName(batch.rows), BAR_KEY, live_ranking(STOCK)),
-            table.folders_sharing_keys(batch.rows, BAR_KEY),
+            table.isolate(batch.rows, BAR_KEY, table.parts_for(batch.rows) if table.version.folders else []),
         )
         tidy(table)
 
@@ -41,7 +41,10 @@ def store_current_bars(streams: Streams, bars: DataFrame, location: str, part_ms
 
 
 def store_latest_prices(streams: Streams, sources: Mapping[Feed, DataFrame], location: str) -> Table:
-    """Keep the price of each instrument's latest event, from the streams of several feeds' tables."""
+    """Keep the price of each instrument's latest event, from the streams of several feeds' tables.
+
+    The table has one row per instrument and is replaced by every batch. The job removes its own earlier copies.
+    """
     prices = (
         rows.select(F.lit(feed.name), feed.instrument, feed.event_ms, "save_date", feed.price).toDF(*LATEST_PRICE.names)
         for feed, rows in sources.items()
@@ -52,6 +55,7 @@ def store_latest_prices(streams: Streams, sources: Mapping[Feed, DataFrame], loc
 
     def merge(batch: Batch) -> None:
         table.rewrite(lambda stored: greatest_per_key(stored.unionByName(batch.rows), key, ranking))
+        table.expire_own_writes(KEPT_VERSIONS)
 
     streams.for_each_batch("latest-prices", real, merge)
     return table

@@ -8,12 +8,14 @@ from tests.rows import (
     MINUTE,
     NOON,
     bar,
+    bar_response,
     company,
     crypto_message,
     frame,
     option_message,
     queue_message,
     response,
+    sent_bar,
     split,
     stock_message,
     trade,
@@ -41,6 +43,11 @@ FRAME_CASES = [
     ("stock", json.dumps([stock_message()]) + " junk", "malformed"),
     ("stock", json.dumps([stock_message()]) + "}", "malformed"),
     ("stock", json.dumps([stock_message()]).replace('"', "'"), "malformed"),
+    ("stock", json.dumps([stock_message()]) + ',"x":1', "malformed"),
+    ("stock", json.dumps([stock_message()]) + ',"x":null', "malformed"),
+    ("stock", json.dumps([stock_message()]) + ',"ended":true} junk', "malformed"),
+    ("stock", '[],"value":' + json.dumps([stock_message()]), "malformed"),
+    ("stock", json.dumps([stock_message()]) + '},"x":{"value":[]', "malformed"),
     ("stock", [stock_message(hidden=1), None], "malformed"),
     ("stock", [stock_message(), 5, [1]], "malformed"),
     ("stock", [json.dumps(stock_message())], "malformed"),
@@ -88,6 +95,9 @@ MESSAGE_CASES = [
     ("stock-list", [_ROW], "malformed"),
     ("stock-list", json.dumps(_ROW)[:-1], "malformed"),
     ("stock-list", json.dumps(_ROW) * 2, "malformed"),
+    ("stock-list", json.dumps(_ROW) + ',"x":1', "malformed"),
+    ("stock-list", json.dumps(_ROW) + ',"x":{}', "malformed"),
+    ("stock-list", json.dumps(_ROW) + ',"ended":true} junk', "malformed"),
     ("stock-list", {**_ROW, "tick_volume": 0.5}, "bad_type"),
     ("stock-list", {**_ROW, "symbol": 2}, "bad_type"),
     ("stock-list", {**_ROW, "vwap": "1.5"}, "bad_type"),
@@ -241,4 +251,10 @@ ODD_ROWS = {
         ),
     ],
     "queue_messages": [queue_message(number, queue, body) for number, (queue, body, _) in enumerate(MESSAGE_CASES)],
+    "bar_responses": [
+        *(bar_response(number, "EDGE", body) for number, body in enumerate([None, "", "[]", "[1]", '[{}],"x":[]'])),
+        bar_response(5, "EDGE", [sent_bar(t=APRIL + 999, vw="2", op=1e-7, n=1.0), sent_bar(t=APRIL * 10**6, V=1)]),
+        bar_response(6, "EDGE", [sent_bar(t=APRIL + MINUTE), sent_bar(v=2**63)]),
+        bar_response(7, "EDGE", [sent_bar(t=APRIL + MINUTE), sent_bar(t=float(APRIL), h=True, a=[1]), {}]),
+    ],
 }

@@ -55,6 +55,16 @@ def response(response_id: int, symbol: str, results: object, minute: int = 0) ->
     return {"response_id": response_id, "symbol": symbol, "fetched_at": at(NOON + minute * MINUTE), "body": body}
 
 
+def sent_bar(**values: object) -> dict:
+    return {"v": 10, "o": 1, "c": 2, "h": 3.5, "l": 0.5, "t": NOON, **values}
+
+
+def bar_response(response_id: int, symbol: str, content: object) -> dict:
+    """A response that holds ``content`` as JSON, or as it is if it is text or null."""
+    body = content if content is None or isinstance(content, str) else json.dumps(content)
+    return {"response_id": response_id, "symbol": symbol, "fetched_at": at(NOON), "body": body}
+
+
 def _message(usual: dict, without: str, values: dict) -> dict:
     return {key: value for key, value in {**usual, **values}.items() if key not in without.split()}
 

@@ -9,18 +9,45 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from marketbars.cli import main
 from marketbars.schemas import TABLES
+from marketbars.sources.table import Table
+
+
+class StoppedError(Exception):
+    """Stands for the process being stopped."""
 
 
 def data_folder(scale: str) -> str:
     """The folder of the shared test tables at a scale such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+def run(command: str) -> None:
+    """Run a command line."""
+    main(command.split())
+
+
+def stopping_after_commit(table: Table) -> Table:
+    """A second handle on the table, whose process stops as soon as it has committed rows of its own."""
+    doomed = Table(table.spark, table.location, table.version.schema, table.version.layout)
+
+    def commit_then_stop(added=None, removed=None, marks=None) -> None:
+        Table.commit(doomed, added, removed, marks)
+        if added and marks:
+            raise StoppedError
+
+    doomed.commit = commit_then_stop
+    return doomed
+
+
 def ms(text: str) -> int:
     """A UTC time in ISO form as epoch milliseconds."""
     return round(datetime.fromisoformat(text).replace(tzinfo=UTC).timestamp() * 1000)

@@ -3,6 +3,7 @@
 import json
 from collections import Counter
 from datetime import date
+from functools import partial
 
 import pytest
 
@@ -138,17 +139,17 @@ def test_drift_counts_are_not_doubled_by_a_replayed_batch(spark, tmp_path):
     assert_rows(Table(spark, f"{tmp_path}/drift").read().drop("first_seen", "last_seen"), [("stock", "zz", 3, 2)])
 
 
-def test_arriving_splits_refresh_their_symbols_once(spark, tmp_path):
+def test_arriving_splits_refresh_their_symbols_once_and_also_after_midnight(spark, tmp_path):
     data_dir = write_folder(tmp_path / "data", raw_bars=map(vendor_bar, "ABC"), companies=map(company, "ABC"))
     history, audit = open_history(spark, f"{tmp_path}/history"), LoadAudit(spark, f"{tmp_path}/audit")
     history.append(make(spark, "stockdata_hist", [bar(name, close=21.0) for name in "AABC"]))
-    dates = DateSpan(date(2022, 1, 1), date(2022, 12, 31))
-    for name in "AB":
-        write_file(tmp_path / f"in/{name}.parquet", "stock_splits", [split(name), split(name)])
+    dates = DateSpan(date(2022, 1, 1), date(2022, 5, 20))
+    for name, today in (("A", "2022-05-20"), ("B", "2022-05-21")):
+        records = [split(name, today), split(name, today), split("C", "2022-05-22")]
+        write_file(tmp_path / f"in/{name}.parquet", "stock_splits", records)
         with Streams(f"{tmp_path}/checkpoints", once=True) as streams:
-            refresh_on_arrival(
-                streams, read_stream(spark, f"{tmp_path}/in", SPLIT), data_dir, history, audit, dates, dates
-            )
+            source, clock = read_stream(spark, f"{tmp_path}/in", SPLIT), partial(date.fromisoformat, today)
+            refresh_on_arrival(streams, source, data_dir, history, audit, dates, dates, clock)
         forget_last_commit(tmp_path / "checkpoints")
     assert_rows(history.read().select("symbol", "tick_close"), [("A", 10.5), ("B", 10.5), ("C", 21.0)])
     assert audit.outcomes.read().count() == 2

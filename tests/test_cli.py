@@ -4,15 +4,11 @@ import json
 
 import pytest
 
-from marketbars.cli import build_parser, main
+from marketbars.cli import build_parser
 from marketbars.queries import equities_sql, splits_sql
 from marketbars.sources.readers import load
 from tests.rows import NOON, bar, frame, stock_message, trade
-from tests.support import assert_matches_sql, assert_rows, data_folder, run_sql, write_file
-
-
-def run(command):
-    main(command.split())
+from tests.support import assert_matches_sql, assert_rows, data_folder, run, run_sql, write_file
 
 
 def test_locations_are_required(capsys):
@@ -32,7 +28,7 @@ def test_a_plain_history_is_refreshed_and_exported(spark, tmp_path):
     load(spark, data, "stockdata_hist").write.parquet(f"{tmp_path}/stockdata_hist")
     inputs = f"--splits {data}/stock_splits.parquet --bars {data}/raw_bars.parquet --companies {data}/companies.parquet"
     run(f"refresh-splits {inputs} {history} --audit {tmp_path}/audit --since 2022-05-10 --as-of 2022-06-16")
-    run(f"export-text {history} --output {tmp_path}/text")
+    run(f"export-text --table {tmp_path}/stockdata_hist --output {tmp_path}/text")
     expected = run_sql(data, splits_sql.SPLIT_HISTORY_REFRESH).num_rows
     assert load(spark, str(tmp_path), "stockdata_hist").count() == expected
     assert spark.read.text(f"{tmp_path}/text").count() == expected
@@ -52,7 +48,7 @@ def test_a_heartbeat_finishes_a_derived_table(spark, tmp_path):
     write_file(tmp_path / "optionstrades/1.parquet", "optionstrades", [trade(NOON)])
     write_file(tmp_path / "stockdata/1.parquet", "stockdata", [bar("OTHER", NOON)])
     progress = f"--checkpoints {tmp_path}/progress"
-    derive = f"derive trades-with-bars --data {tmp_path} --output {tmp_path}/out --late {tmp_path}/late --busy AAA"
+    derive = f"derive trades-with-bars --data {tmp_path} --output {tmp_path}/out --late {tmp_path}/late --shares 2"
     run(f"{derive} {progress} --once")
     assert spark.read.parquet(f"{tmp_path}/out").isEmpty()
     run(f"heartbeat {progress}")

@@ -6,7 +6,7 @@ import pytest
 
 from marketbars.jobs.dimensions import build_companies
 from marketbars.plans import companies, listing
-from marketbars.schemas import COMPANY, DETAIL_RESPONSE
+from marketbars.schemas import COMPANY, RESPONSE
 from marketbars.sources.readers import read, read_listing
 from marketbars.sources.table import Table
 from tests.rows import response
@@ -45,7 +45,7 @@ def test_the_table_has_every_field_of_the_responses_taken(spark, tmp_path, lines
     (tmp_path / "details.json").write_text("\n".join(json.dumps(row, default=str) for row in responses))
     table = Table(spark, f"{tmp_path}/companies")
     table.replace(spark.sql("SELECT 1 AS old_column"))
-    built = build_companies(lines, read(spark, f"{tmp_path}/details.json", DETAIL_RESPONSE), table)
+    built = build_companies(lines, read(spark, f"{tmp_path}/details.json", RESPONSE), table)
 
     assert built.columns[:12] == ["symbol", *COMPANY.names]
     assert dict(built.dtypes[12:]) == {
@@ -63,8 +63,25 @@ def test_the_table_has_every_field_of_the_responses_taken(spark, tmp_path, lines
     assert rows["NA"][12:] == (None, True, "100s", None, 0.5, None, "s", '["a",1]')
 
 
-def test_an_unbounded_number_of_fields_is_an_error(spark, monkeypatch):
+def test_a_response_with_too_many_fields_stops_nothing_and_loses_nothing(spark, monkeypatch):
     monkeypatch.setattr(companies, "MAX_FIELDS", 2)
-    results = companies.latest_results(make(spark, "company_details", [response(1, "AAA", {"x": 1, "y": 2, "z": 3})]))
-    with pytest.raises(ValueError, match="different fields"):
-        companies.company_rows(results)
+    fields = {"A": {"ticker": "A", "w": 0, "x": 1}, "B": {"x": 2, "y": 3}, "C": {"x": 4, "z": 5}}
+    responses = make(spark, "company_details", [response(1, *item) for item in fields.items()])
+    built = companies.company_rows(companies.latest_results(responses))
+    assert_rows(
+        built.select("ticker", *built.columns[12:]),
+        [("A", 1, None, '{"w":0}'), (None, 2, 3, None), (None, 4, None, '{"z":5}')],
+    )
+
+
+def test_repeated_keys_spoil_no_field_and_text_after_the_body_makes_it_unusable(spark, lines):
+    repeating = '{"results":{"ticker":"AAA","name":"a","name":"b","address":{"city":"x","city":"y"},"active":true}}'
+    bodies = {"AAA": repeating, "NA": '{"results":{"ticker":"NA"}},"x":1', "XYZ.B": '{"results":{}},"x":{}'}
+    responses = make(spark, "company_details", [response(1, name, None) | {"body": bodies[name]} for name in bodies])
+    built = companies.company_rows(companies.listed_results(lines, responses))
+    assert_rows(built.select("ticker", "name", "active", "address"), [("AAA", "b", True, '{"city":"y"}')])
+    assert_rows(companies.without_details(lines, responses).select("symbol"), [("NA",), ("XYZ.B",)])
+    assert_rows(
+        companies.field_union(responses).select("field_name", "json_kind", "responses"),
+        [("ticker", "string", 1), ("name", "string", 1), ("address", "object", 1), ("active", "boolean", 1)],
+    )

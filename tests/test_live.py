@@ -2,51 +2,79 @@
 
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 
 from marketbars.feeds import OPTION, STOCK
-from marketbars.plans.sketches import crowded_underlyings
 from marketbars.queries import live, live_sql
 from marketbars.sources.readers import load, read_stream
 from marketbars.sources.table import Table
 from marketbars.streaming import bars, trades, upserts
 from marketbars.streaming.archive import archive
-from marketbars.streaming.arrivals import Arrivals, read_heartbeats, send_heartbeat
+from marketbars.streaming.arrivals import Arrivals, open_arrivals, read_heartbeats, send_heartbeat
 from marketbars.streaming.replay import replay
-from marketbars.streaming.runtime import Streams
+from marketbars.streaming.runtime import KEPT_VERSIONS, Streams
 from tests.rows import DAY, MINUTE, NOON, bar, trade
 from tests.support import assert_matches_sql, assert_rows, forget_last_commit, write_file
 
 JOBS = {
     "distinct trades": (trades.store_distinct_trades, [OPTION], live_sql.STREAM_DEDUP_TRADES),
-    "salted trades": (partial(trades.store_distinct_trades, salted=True), [OPTION], live_sql.STREAM_DEDUP_TRADES),
+    "salted trades": (partial(trades.store_distinct_trades, shares=3), [OPTION], live_sql.STREAM_DEDUP_TRADES),
     "trade bars": (trades.build_trade_bars, [OPTION], live_sql.STREAM_OPTION_TRADE_BARS),
     "sweeps": (trades.detect_sweeps, [OPTION], live_sql.STREAM_OPTION_SWEEPS),
-    "join": (partial(trades.join_recent_bars, busy_symbols=["QZXV"]), [OPTION, STOCK], live_sql.STREAM_TRADE_BAR_JOIN),
+    "join": (trades.join_recent_bars, [OPTION, STOCK], live_sql.STREAM_TRADE_BAR_JOIN),
     "minute bars": (bars.roll_up_minutes, [STOCK], live_sql.STREAM_MINUTE_ROLLUP),
     "industry volume": (bars.track_industry_volume, [STOCK], live_sql.STREAM_INDUSTRY_VOLUME),
     "price jumps": (bars.alert_on_jumps, [STOCK], live_sql.STREAM_PRICE_JUMP_ALERTS),
 }
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_batch_boundaries_and_restarts_do_not_matter(spark, odd_folder, tmp_path, name):
+def prepared(spark, name, data_dir, folder):
     job, feeds, sql = JOBS[name]
     if job is bars.track_industry_volume:
-        job = partial(job, companies=load(spark, odd_folder, "companies"))
-    job = partial(job, output=f"{tmp_path}/output", late=f"{tmp_path}/late")
+        job = partial(job, companies=load(spark, data_dir, "companies"))
+    return partial(job, output=f"{folder}/output", late=f"{folder}/late"), feeds, sql
+
+
+@pytest.mark.parametrize("name", [name for name in JOBS if name != "salted trades"])
+def test_a_cap_on_overlapping_files_and_an_early_heartbeat_lose_no_row(spark, odd_folder, tmp_path, name):
+    job, feeds, sql = prepared(spark, name, odd_folder, tmp_path)
+    for feed in feeds:
+        rows = pq.read_table(f"{odd_folder}/{feed.table}.parquet")
+        (tmp_path / feed.table).mkdir()
+        for part in range(4):
+            pq.write_table(rows[part::4], tmp_path / feed.table / f"{part}.parquet")
+    send_heartbeat(spark, f"{tmp_path}/checkpoints", NOON + 999 * DAY)
+    with Streams(f"{tmp_path}/checkpoints", once=True) as streams:
+        tables = {feed: f"{tmp_path}/{feed.table}" for feed in feeds}
+        sink = job(streams, *open_arrivals(streams, spark, tables, max_files=1))
+    assert_matches_sql(sink.read(), odd_folder, sql)
+    stateful = [batch for query in streams.queries.values() for batch in query.recentProgress if batch.stateOperators]
+    assert len(stateful) >= 4
+    assert not any(state.numRowsDroppedByWatermark for batch in stateful for state in batch.stateOperators)
+
+
+def test_a_job_that_began_uncapped_cannot_be_capped(spark, tmp_path):
+    streams, tables = Streams(f"{tmp_path}/checkpoints"), {STOCK: str(tmp_path)}
+    open_arrivals(streams, spark, tables)
+    with pytest.raises(ValueError, match="without a cap"):
+        open_arrivals(streams, spark, tables, max_files=1)
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_batch_boundaries_and_restarts_do_not_matter(spark, odd_folder, tmp_path, name):
+    job, feeds, sql = prepared(spark, name, odd_folder, tmp_path)
     assert_matches_sql(replay(spark, odd_folder, feeds, job, batches=3), odd_folder, sql)
     for feed in feeds:
         late = f"FROM {feed.table} WHERE epoch_ms(save_date) - {feed.event_ms} > 600000"
         assert_matches_sql(load(spark, f"{tmp_path}/late", feed.table), odd_folder, late)
 
 
-def test_a_flood_of_copies_is_noticed_and_changes_no_result(spark, tmp_path):
+def test_a_flood_of_copies_changes_no_result(spark, tmp_path):
     for part in range(4):
         others = [trade(NOON + (100 * part + step) * MINUTE) for step in range(100)]
         write_file(tmp_path / f"optionstrades/{part}.parquet", "optionstrades", others + [trade(NOON, "A B")] * 50)
     write_file(tmp_path / "stockdata/1.parquet", "stockdata", [bar("A B", NOON - 1000)])
-    assert crowded_underlyings(load(spark, str(tmp_path), "optionstrades")) == ["A B"]
     assert live.stream_dedup_trades(spark, str(tmp_path)).count() == 401
     joined = live.stream_trade_bar_join(spark, str(tmp_path))
     assert_rows(joined.groupBy("bar_end").count(), [(None, 400), (NOON - 1000, 200)])
@@ -89,6 +117,33 @@ def test_a_trade_dated_in_the_future_does_not_close_windows_early(spark, tmp_pat
     assert_rows(written.select("time_beg", "trades"), [(NOON, 2)])
 
 
+def test_rows_stored_after_a_heartbeat_that_ruled_them_out_are_reported(spark, tmp_path, caplog):
+    session = Session(spark, tmp_path, OPTION, trades.store_distinct_trades)
+    session.deliver(trade(NOON), clock_ms=NOON + DAY)
+    session.deliver(trade(NOON + 1))
+    assert "passed over 1 rows" in caplog.text
+
+
+def test_one_underlying_in_one_slot_is_joined_in_several_tasks(spark, tmp_path):
+    write_file(tmp_path / "optionstrades/1.parquet", "optionstrades", [trade(sequence=n) for n in range(400)])
+    write_file(tmp_path / "stockdata/1.parquet", "stockdata", [bar("AAA")])
+    with Streams(f"{tmp_path}/checkpoints", once=True) as streams:
+        arrivals = open_arrivals(streams, spark, {feed: f"{tmp_path}/{feed.table}" for feed in (OPTION, STOCK)})
+        trades.join_recent_bars(streams, *arrivals, f"{tmp_path}/output", f"{tmp_path}/late")
+    per_task = [pq.read_metadata(path).num_rows for path in tmp_path.glob("output/*.parquet")]
+    assert sum(per_task) == 400 > max(per_task)
+
+
+def test_the_latest_prices_keep_a_fixed_number_of_copies(spark, tmp_path):
+    for number in range(KEPT_VERSIONS + 4):
+        write_file(tmp_path / f"in/{number}.parquet", "stockdata", [bar(name, NOON + number) for name in "ABC"])
+    with Streams(f"{tmp_path}/checkpoints", once=True) as streams:
+        source = read_stream(spark, f"{tmp_path}/in", STOCK.schema, max_files=1)
+        table = upserts.store_latest_prices(streams, {STOCK: source}, f"{tmp_path}/prices")
+    assert_rows(table.read().select("event_ms"), [(NOON + KEPT_VERSIONS + 3,)] * 3)
+    assert sum(pq.read_metadata(path).num_rows for path in tmp_path.glob("prices/**/*.parquet")) == 3 * KEPT_VERSIONS
+
+
 def test_alerts_use_corrected_bars_and_are_written_once_across_crashes(spark, tmp_path):
     session = Session(spark, tmp_path, STOCK, bars.alert_on_jumps)
     session.deliver(bar("A", NOON, 10.0), bar("A", NOON + 2000, 20.0))

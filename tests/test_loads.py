@@ -1,6 +1,7 @@
 """History loads: what they write, what they quarantine, and what a stop leaves behind."""
 
 import json
+from dataclasses import replace
 from datetime import UTC, date, datetime, timedelta
 from itertools import count
 
@@ -10,22 +11,20 @@ from pyspark.sql import functions as F
 from marketbars.functions.epoch import DateSpan
 from marketbars.jobs import backfill, maintenance, nightly, refresh
 from marketbars.jobs.screening import LoadAudit
+from marketbars.operators.versions import current_history
 from marketbars.plans import coverage
 from marketbars.schemas import STOCK_BAR, VENDOR_BAR
-from marketbars.sources.history import by_symbol, open_history
+from marketbars.sources import compaction
+from marketbars.sources.history import by_symbol, open_history, symbol_summary
 from marketbars.sources.readers import read
 from marketbars.sources.table import Table
 from tests.rows import DAY, MINUTE, NOON, bar, company, response, split, vendor_bar
-from tests.support import assert_rows, make, ms, tuples
+from tests.support import StoppedError, assert_rows, at, make, ms, stopping_after_commit, tuples, write_file
 
 SPAN = DateSpan(date(2003, 1, 1), date(2022, 6, 16))
 WINDOW = DateSpan(date(2022, 5, 10), date(2022, 6, 16))
 
 
-class StoppedError(Exception):
-    """Stands for the process being stopped."""
-
-
 @pytest.fixture
 def history(spark, tmp_path):
     return open_history(spark, f"{tmp_path}/history", by_symbol(64, yearly=True))
@@ -93,25 +92,54 @@ def test_full_reload_reads_json_and_drops_only_the_bad_symbol(spark, tmp_path, h
 def test_a_stopped_backfill_resumes_without_doubling_rows(spark, tmp_path, audit):
     history = open_history(spark, f"{tmp_path}/history", by_symbol(1))
     inputs = make(spark, "raw_bars", map(vendor_bar, "AABCDEFGH")), universe(spark, "ABCDEFGH")
-    in_pairs = {"compact_every": 2, "min_rows_per_core": 0}
     with pytest.raises(StoppedError):
-        backfill.append_backfill(*inputs, stopping(history, at_write=3), audit, SPAN, **in_pairs)
+        backfill.append_backfill(*inputs, stopping(history, at_write=4), audit, SPAN, compact_every=2)
     assert symbols_in(history) == "AABCD"
     assert audit.outcomes.read().count() == 4
 
-    backfill.append_backfill(*inputs, history, audit, SPAN, resume_at="C", **in_pairs)
+    backfill.append_backfill(*inputs, history, audit, SPAN, resume_at="C", compact_every=2)
     assert symbols_in(history) == "AABCDEFGH"
     assert len(history.read().inputFiles()) == 1
     assert backfill.append_backfill(*inputs, history, audit, SPAN).isEmpty()
     assert symbols_in(history) == "AABCDEFGH"
 
 
-def test_groups_with_few_bars_share_a_wave(spark, history, audit):
-    cores = spark.sparkContext.defaultParallelism
-    inputs = make(spark, "raw_bars", map(vendor_bar, "A" + "B" * cores + "CD")), universe(spark, "ABCD")
-    backfill.append_backfill(*inputs, history, audit, SPAN, compact_every=1, min_rows_per_core=1)
-    waves = audit.outcomes.read().groupBy("logged_at").agg(F.min("symbol"), F.max("symbol"))
-    assert_rows(waves.drop("logged_at"), [("A", "B"), ("C", "D")])
+def test_every_two_thousand_symbols_are_committed_and_then_compacted(spark, tmp_path, audit, monkeypatch):
+    history, names, seen = open_history(spark, f"{tmp_path}/history"), [f"S{number}" for number in range(6_000)], []
+
+    def compact(table, **options):
+        seen.append((table.read().count(), len(compaction.compact(table, **options))))
+
+    monkeypatch.setattr(backfill, "compact", compact)
+    inputs = make(spark, "raw_bars", map(vendor_bar, names)), universe(spark, names)
+    backfill.append_backfill(*inputs, history, audit, SPAN)
+    assert seen == [(2_000, 0), (4_000, 8), (6_000, 8)]
+
+
+def test_a_stop_after_the_commit_loses_no_outcome_and_mended_symbols_follow(spark, tmp_path, history, audit):
+    inputs = make(spark, "raw_bars", [*map(vendor_bar, "AD"), vendor_bar("B", v=None)]), universe(spark, "ABD")
+    with pytest.raises(StoppedError):
+        backfill.append_backfill(*inputs, stopping_after_commit(history), audit, SPAN)
+    assert (symbols_in(history), audit.outcomes.read().count()) == ("AD", 0)
+    backfill.append_backfill(*inputs, history, audit, SPAN)
+    logged = audit.outcomes.read().select("symbol", "outcome")
+    assert_rows(logged, [("A", "loaded"), ("B", "bad_bars"), ("D", "loaded")])
+
+    mended = make(spark, "raw_bars", map(vendor_bar, "ABCD")), universe(spark, "ABCD")
+    with pytest.raises(ValueError, match="first audit"):
+        backfill.append_backfill(*mended, history, LoadAudit(spark, f"{tmp_path}/elsewhere"), SPAN)
+    backfill.append_backfill(*mended, history, audit, SPAN, resume_at="B")
+    assert symbols_in(history) == "ABCD"
+
+
+def test_versions_of_a_bar_are_saved_in_the_order_of_their_fetching(spark, history, audit):
+    early = {"fetched_at": at(NOON)}
+    bars = [vendor_bar("A", c=9.0, **early), vendor_bar("A", NOON * 10**6 + 1, c=2.0), *[vendor_bar("A", c=3.0)] * 2]
+    backfill.ranged_backfill(make(spark, "raw_bars", bars), universe(spark, "A"), history, audit, SPAN, 1)
+    versions = sorted(history.read().groupBy("save_date", "tick_close").count().collect())
+    assert [row[1:] for row in versions] == [(9.0, 1), (2.0, 1), (3.0, 2)]
+    assert len({row.save_date for row in versions}) == 3
+    assert_rows(current_history(history.read()).select("tick_close"), [(3.0,)])
 
 
 def test_symbols_skipped_by_a_named_restart_are_still_due(spark, history, audit):
@@ -138,16 +166,15 @@ def test_a_ranged_backfill_resumes_at_the_unfinished_range(spark, history, audit
         backfill.ranged_backfill(*inputs, history, audit, SPAN)
     assert_rows(
         history.read().select("symbol", "time_end", "tdate"),
-        [("A", early, datetime(2004, 1, 5)), ("B", NOON * 10**6, datetime(2022, 5, 10, 12))],
+        [("A", early, datetime(2004, 1, 5)), ("B", NOON, datetime(2022, 5, 10, 12))],
     )
 
 
-@pytest.mark.parametrize("in_milliseconds", [False, True])
-def test_nanosecond_times_do_not_spoil_the_coverage_of_other_symbols(spark, history, audit, in_milliseconds):
+def test_bars_that_came_in_nanoseconds_can_be_dated_like_all_others(spark, history, audit):
     bars = make(spark, "raw_bars", [vendor_bar("A"), vendor_bar("B", (NOON - DAY) * 10**6)])
-    backfill.ranged_backfill(bars, universe(spark, "AB"), history, audit, SPAN, 1, in_milliseconds=in_milliseconds)
+    backfill.ranged_backfill(bars, universe(spark, "AB"), history, audit, SPAN, 1)
     lags = coverage.per_symbol(history.read(), universe(spark, "AB")).select("symbol", "days_behind")
-    assert_rows(lags, [("A", 0), ("B", 1 if in_milliseconds else None)])
+    assert_rows(lags, [("A", 0), ("B", 1)])
 
 
 def test_new_listings_are_loaded_once(spark, history, audit):
@@ -192,6 +219,34 @@ def test_a_refresh_swaps_whole_symbols_and_touches_only_their_buckets(spark, his
     assert tuples(history.read().drop("save_date")) == once
 
 
+@pytest.mark.parametrize("adopted", [False, True])
+def test_refreshes_and_upserts_rewrite_only_the_files_that_they_touch(spark, tmp_path, audit, adopted):
+    location = tmp_path / "a history"
+    rows = {name: [bar(name, NOON - back * DAY) for back in (1, 2)] for name in "ABCD"}
+    for name in rows if adopted else ():
+        write_file(location / f"{name}.parquet", "stockdata_hist", rows[name])
+    history = open_history(spark, str(location), replace(by_symbol(1), file_rows=2))
+    if not adopted:
+        history.append(make(spark, "stockdata_hist", sum(rows.values(), [])))
+    original = sorted(history.read().inputFiles())
+    assert_rows(symbol_summary(history).select("symbol", "history_rows"), [(name, 2) for name in rows])
+
+    def kept():
+        return "".join(name for name, path in zip(rows, original, strict=True) if path in history.read().inputFiles())
+
+    inputs = make(spark, "stock_splits", [split("B")]), make(spark, "raw_bars", [vendor_bar("B")]), universe(spark, "B")
+    refresh.refresh_in_place(*inputs, history, audit, WINDOW, SPAN)
+    assert (symbols_in(history), kept()) == ("AABCCDD", "ACD")
+    maintenance.upsert(make(spark, "raw_bars", map(vendor_bar, "ACD")), history, audit, SPAN)
+    assert (symbols_in(history), kept()) == ("AAABCCCDDD", "ACD")
+    maintenance.upsert(make(spark, "raw_bars", [vendor_bar("C", NOON - DAY)]), history, audit, SPAN)
+    assert (symbols_in(history), kept()) == ("AAABCCCDDD", "AD")
+
+    expected = [*((name, 3, NOON - 2 * DAY, NOON) for name in "ACD"), ("B", 1, NOON, NOON)]
+    assert_rows(symbol_summary(history), expected)
+    assert sum(path.endswith(".parquet") for path in history.expired_paths()) == (0 if adopted else 2)
+
+
 def test_an_upsert_stamps_only_changed_rows_and_is_repeatable(spark, history, audit):
     same = {"tick_open": 10.0, "tick_close": 10.5, "tick_high": 11.0, "tick_low": 9.5, "tick_vwap": None}
     history.append(
@@ -219,9 +274,10 @@ def test_live_minutes_are_added_once_and_stored_rows_stay(spark, history):
     assert_rows(history.read().select("time_end", "tick_close"), [(NOON, 99.0), (NOON + MINUTE, 10.0)])
 
 
-def test_the_nightly_run_goes_on_at_the_step_that_was_stopped(spark, tmp_path, history, audit):
-    history.append(make(spark, "stockdata_hist", [bar("A"), bar("A"), bar("C")]))
-    landed = nightly.Landed(
+@pytest.fixture
+def landed(spark):
+    """A night in which A, which is split, and B are listed, and C is not."""
+    return nightly.Landed(
         make(
             spark,
             "symbol_master",
@@ -231,6 +287,19 @@ def test_the_nightly_run_goes_on_at_the_step_that_was_stopped(spark, tmp_path, h
         make(spark, "stock_splits", [split("A"), split("C")]),
         make(spark, "raw_bars", map(vendor_bar, "ABCC")),
     )
+
+
+def test_new_listings_do_not_make_the_nightly_run_rewrite_a_large_part(spark, tmp_path, landed, audit):
+    history = open_history(spark, f"{tmp_path}/history", by_symbol(1))
+    history.append(spark.range(200_000).selectExpr("'OLD' AS symbol", "xxhash64(id) AS tick_volume").to(STOCK_BAR))
+    large = set(history.read().inputFiles())
+    nightly.after_close(landed, Table(spark, f"{tmp_path}/companies"), history, audit, WINDOW, SPAN)
+    assert large < set(history.read().inputFiles())
+    assert (history.read().count(), len(history.read().inputFiles())) == (200_002, len(large) + 1)
+
+
+def test_the_nightly_run_goes_on_at_the_step_that_was_stopped(spark, tmp_path, landed, history, audit):
+    history.append(make(spark, "stockdata_hist", [bar("A"), bar("A"), bar("C")]))
     companies = Table(spark, f"{tmp_path}/companies")
     with pytest.raises(StoppedError):
         nightly.after_close(landed, companies, stopping(history, at_write=2), audit, WINDOW, SPAN)

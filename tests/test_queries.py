@@ -11,6 +11,7 @@ from statistics import NormalDist
 import pytest
 
 from marketbars.feeds import FEEDS
+from marketbars.plans import backtest
 from marketbars.queries import history_sql, options_sql
 from marketbars.queries.catalog import QUERIES
 from tests.support import assert_matches_sql, assert_rows, run_sql, tuples, write_folder
@@ -46,11 +47,20 @@ def test_result_does_not_depend_on_chunk_bounds(spark, odd_folder, name):
     assert_matches_sql(QUERIES[name](spark, odd_folder), odd_folder, expected_sql(name))
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_a_backtest_in_blocks_shorter_than_its_lookback_gives_the_same_positions(spark, odd_folder, monkeypatch):
+    monkeypatch.setattr(backtest, "_BLOCK_BARS", 16)
+    assert_matches_sql(QUERIES["breakout_backtest"](spark, odd_folder), odd_folder, expected_sql("breakout_backtest"))
+
+
 @pytest.mark.parametrize(
     "name",
     [
         "after_close_run",
         "backfill_resume",
+        "backfill_retry",
+        "history_gap_repair",
+        "quarantine_replay",
         "live_to_history_merge",
         "correlated_symbol_groups",
         "crypto_usd_valuation",

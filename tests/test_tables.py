@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from marketbars.jobs.maintenance import compact_history
 from marketbars.schemas import LONG, STOCK_BAR, struct
-from marketbars.sources.compaction import RowsChangedError, check_same_rows, compact, compaction_held
+from marketbars.sources.compaction import (
+    CompactionHeldError,
+    RowsChangedError,
+    check_same_rows,
+    compact,
+    compaction_held,
+    holders,
+)
 from marketbars.sources.history import by_symbol, layout_for, open_history, read_symbols
 from marketbars.sources.readers import read
 from marketbars.sources.table import ConcurrentWriteError, Layout, Table
@@ -77,10 +84,10 @@ def test_a_write_based_on_outdated_rows_or_marks_is_refused(spark, numbers):
     assert ids(numbers()) == [0, 1, 2, 3, 4, 5]
 
 
-def test_only_folders_with_a_common_key_are_picked_for_an_upsert(spark, numbers):
+def test_only_files_with_a_common_key_are_picked_for_an_upsert(spark, numbers):
     table = numbers()
     table.append(spark.range(4, 8))
-    sharing = table.folders_sharing_keys(spark.range(7, 10), ["id"])
+    sharing = table.isolate(spark.range(7, 10), ["id"])
     assert tuples(table.read_folders(sharing)) == [(5,), (7,)]
 
 
@@ -95,15 +102,35 @@ def test_only_superseded_folders_expire_and_none_is_deleted(numbers):
     table = numbers()
     old = table.paths(odd_part(table))
     table.rewrite(lambda rows: rows, odd_part(table))
-    assert (table.expired_paths(1), table.expired_paths(2)) == (old, [])
-    assert Path(old[0]).exists()
-
-
-def test_compaction_waits_while_it_is_held(spark, numbers):
+    *folders, note = table.expired_paths(1)
+    assert (folders, table.expired_paths(2)) == (old, [])
+    assert Path(old[0].removeprefix("file:")).exists()
+    Path(note.removeprefix("file:")).unlink()
+    assert table.expired_paths(1) == []
+
+
+def test_a_writer_expires_only_what_it_has_written_itself(spark, tmp_path):
+    Table(spark, str(tmp_path)).replace(spark.range(3))
+    table = Table(spark, str(tmp_path))
+    for _ in range(5):
+        earlier_reader = table.read()
+        table.rewrite(lambda rows: rows)
+        table.expire_own_writes(keep_versions=2)
+    assert (earlier_reader.count(), ids(table)) == (3, [0, 1, 2])
+    assert len(list(tmp_path.glob("_data/*"))) == 3
+    assert table.expired_paths(2)[:-1] == table.paths(table.version_at(1).folders)
+
+
+def test_compaction_waits_while_it_is_held(spark, numbers, caplog):
     table = numbers()
     table.append(spark.range(4, 5))
-    with compaction_held(table):
+    with compaction_held(table, "first job"):
+        with compaction_held(numbers(), "second job"):
+            assert holders(numbers()) == ["first job", "second job"]
         assert compact(numbers()) == []
+        assert "held by: first job" in caplog.text
+        with pytest.raises(CompactionHeldError, match="first job"):
+            compact_history(spark, table.location)
     assert compact(table) == ["/parity=0"]
     assert (ids(table), compact(table)) == ([0, 1, 2, 3, 4], [])
 
@@ -171,6 +198,7 @@ def test_one_symbol_is_read_from_its_bucket_alone(spark, tmp_path):
     assert len(rows.inputFiles()) == 2
 
 
-def test_a_larger_history_gets_more_parts():
+def test_a_larger_history_gets_more_parts(spark, tmp_path):
+    assert open_history(spark, str(tmp_path), coming_bytes=2**40).version.layout == by_symbol(64, yearly=True)
     assert layout_for(2**20) == by_symbol(8)
     assert layout_for(100 * 2**40) == by_symbol(1024, yearly=True)
