@@ -55,9 +55,9 @@ STRONG_RULES = (
 )
 WEAK_RULES = (
     Rule("login", Role.IDENTIFIER, rf"(?i:user(?:_?name|_?id)?|login|(?:client|account|key)_?id){_ASSIGNED}[\w.@-]+"),
-    Rule("weak_assign", Role.SECRET, rf"""(?i:pass(?:word|wd|phrase)?|pwd|secret|token|key){_ASSIGNED}[^\s"',;]+"""),
+    Rule("password", Role.SECRET, rf"""(?i:pass(?:word|wd|phrase)?|pwd|secret|token|key){_ASSIGNED}[^\s"',;]+"""),
     Rule("opaque", Role.SECRET, r"[A-Za-z0-9+/]{24}[A-Za-z0-9+/]*={0,2}", must_hold=r"^(?=.*\d)(?=.*[a-z])(?=.*[A-Z])"),
-    Rule("url_password", Role.SECRET, r"://[^\s:/@]+:[^\s/@]+@"),
+    Rule("userinfo", Role.SECRET, r"://[^\s:/@]+:[^\s/@]+@"),
     Rule("url", Role.ENDPOINT, r"""(?:https?|s?ftp|ssh|postgres(?:ql)?|mysql|mongodb|redis|amqps?)://[^\s"'<>]+"""),
     Rule("host", Role.ENDPOINT, rf"(?i:host(?:_?name)?|server|endpoint){_ASSIGNED}[\w-]+\.[\w.-]+(?::\d+)?"),
 )

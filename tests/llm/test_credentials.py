@@ -51,13 +51,13 @@ def test_weak_parts_are_reported_only_beside_a_complementary_part(spark):
         "pwd=abc": [],
         "user=ann at https://db.example.test": [],
         f"pwd=abc {OPAQUE}": [],
-        "😀 user=ann pwd=abc": [("login", "user=ann"), ("weak_assign", "pwd=abc")],
+        "😀 user=ann pwd=abc": [("login", "user=ann"), ("password", "pwd=abc")],
         f"{ACCESS}\n{OPAQUE}": [("access", ACCESS), ("opaque", OPAQUE)],
         f"{ACCESS}\n \n{OPAQUE}": [("access", ACCESS)],
-        f"host: a.test{' ' * 30}key=1": [("host", "host: a.test"), ("weak_assign", "key=1")],
+        f"host: a.test{' ' * 30}key=1": [("host", "host: a.test"), ("password", "key=1")],
         f"host: a.test{' ' * 31}key=1": [],
         "login=ann password=longenough": [("login", "login=ann"), ("assign", "password=longenough")],
-        "mysql://ann:abc@db.test": [("url", "mysql://ann:abc@db.test"), ("url_password", "://ann:abc@")],
+        "mysql://ann:abc@db.test": [("url", "mysql://ann:abc@db.test"), ("userinfo", "://ann:abc@")],
     }
     found = dict(find_credentials(documents(spark, enumerate(cases)), reach=30).collect())
     for doc_id, (text, expected) in enumerate(cases.items()):
