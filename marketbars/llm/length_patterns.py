@@ -51,7 +51,7 @@ class _ActiveSet:
         size, own = len(self.members), self.usage(np.array([pattern]), np.ones(1))
         nearest = self.solve(own)
         distance = np.square(own - self.usage(self.members, nearest)).sum()
-        if distance < _TOLERANCE:
+        if distance < _TOLERANCE or size == self._n_lengths:
             return False
         self._inverse[size, :] = self._inverse[:, size] = 0
         self._update(np.append(nearest, -1), 1 / distance)

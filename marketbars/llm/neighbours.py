@@ -10,7 +10,6 @@ block, so neither side is broadcast or has to fit anywhere as a whole.
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
