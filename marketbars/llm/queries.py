@@ -107,3 +107,17 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the standard mix takes, beside its source's size and target."""
     mixed = standard_mix(load_table(spark, data_dir))
     return mixed.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "copies")
+
+
+QUERIES = (
+    pattern_packing,
+    token_counts,
+    exact_duplicates,
+    jaccard_classes,
+    language_predictions,
+    balanced_shards,
+    credential_scan,
+    wavelet_token_files,
+    nearest_neighbours,
+    source_mix,
+)
