@@ -5,6 +5,10 @@ return the columns of ``documents``; other columns of their input are dropped. T
 ``doc_id``, and keep the greatest of rows that share one. Every stage gives no rows for no rows.
 """
 
+import argparse
+from collections.abc import Sequence
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,11 +16,12 @@ from marketbars.llm.documents import identified, load_table
 from marketbars.llm.exact_dedup import exact_groups, lower_ascii
 from marketbars.llm.jaccard_join import similarity_classes
 from marketbars.llm.language_id import LETTER, UNDETERMINED, fit_languages, identify_languages
-from marketbars.llm.packing import cut_into_pieces, place_pieces
+from marketbars.llm.packing import cut_into_pieces, join_sequences, place_pieces
 from marketbars.llm.queries import SEQUENCE_END_ID, SEQUENCE_TOKENS, standard_mix
 from marketbars.llm.spreading import without
 from marketbars.llm.vocabulary import Vocabulary
-from marketbars.sources.scratch import materialize
+from marketbars.session import build_session
+from marketbars.sources.scratch import materialize, materialized
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 # Below this score no language accounts for a fair share of the text. An even mix of two languages still passes.
@@ -85,9 +90,26 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Between stages, the documents are written as Parquet and read again."""
-    docs = load_table(spark, sf_dir)
-    *filters, (_, last) = STAGES
-    for _, stage in filters:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return last(spark, docs, sf_dir)
+    """Apply the stages to ``documents``.
+
+    Each result is written as Parquet in scratch space and read again. It is removed once the next has been written.
+    """
+    docs, (*earlier, (_, last)) = load_table(spark, sf_dir), STAGES
+    with ExitStack() as latest:
+        for _, stage in earlier:
+            with latest.pop_all():
+                docs = latest.enter_context(materialized(stage(spark, docs, sf_dir)))
+        return materialize(last(spark, docs, sf_dir))
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline, and write one row per training sequence as Parquet."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("--data", metavar="PATH", required=True, help="a folder that holds the table documents")
+    parser.add_argument("--output", metavar="PATH", required=True, help="a folder that does not exist yet")
+    args = parser.parse_args(argv)
+    join_sequences(run(build_session("corpus pipeline"), args.data)).write.parquet(args.output, compression="zstd")
+
+
+if __name__ == "__main__":
+    main()
