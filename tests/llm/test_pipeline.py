@@ -4,24 +4,14 @@ from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
+import pytest
 
 import corpus_pipeline
 from marketbars.llm import queries
+from marketbars.llm.__main__ import main
 from marketbars.sources.scratch import materialize
-from tests.llm.corpus import data_dir, documents, edited, prose, words_of
-
-DOCUMENT_QUERIES = [
-    queries.pattern_packing,
-    queries.token_counts,
-    queries.exact_duplicates,
-    queries.jaccard_classes,
-    queries.language_predictions,
-    queries.balanced_shards,
-    queries.credential_scan,
-    queries.wavelet_token_files,
-    queries.source_mix,
-    corpus_pipeline.run,
-]
+from tests.llm.corpus import by_id, data_dir, documents, edited, prose, with_odd_rows, words_of
+from tests.support import assert_rows
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, library_ids):
@@ -49,6 +39,18 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, library_ids):
     assert len({(row.sequence_id, row.offset) for row in pieces}) == len(pieces)
 
 
+@pytest.mark.parametrize(
+    ("name", "dropped"),
+    [("language_id", [0, 1, 2]), ("exact_dedup", [0]), ("jaccard_join", [5]), ("source_mixing", [])],
+)
+def test_each_stage_takes_odd_rows_on_its_own(spark, name, dropped):
+    rows = [(*row, "en") for row in with_odd_rows([])]
+    result = dict(corpus_pipeline.STAGES)[name](spark, documents(spark, rows), "unused").collect()
+    expected = {(doc_id, text) for doc_id, text in by_id(rows).items() if doc_id not in dropped}
+    assert {(row.doc_id, row.text or "") for row in result} == expected
+    assert len(result) == len(expected) or name == "source_mixing"
+
+
 def test_without_labels_every_text_with_a_letter_stays(spark):
     docs = documents(spark, enumerate(["text", "123", None]))
     assert [row.doc_id for row in corpus_pipeline.keep_known_languages(spark, docs, "unused").collect()] == [0]
@@ -56,5 +58,14 @@ def test_without_labels_every_text_with_a_letter_stays(spark):
 
 def test_no_documents_give_no_rows(spark, tmp_path):
     folder = data_dir(tmp_path, [])
+    on_documents = [query for query in queries.QUERIES if query is not queries.nearest_neighbours]
     with ThreadPoolExecutor(4) as pool:
-        assert not any(pool.map(lambda query: query(spark, folder).collect(), DOCUMENT_QUERIES))
+        whole_pipeline = pool.submit(corpus_pipeline.main, ["--data", folder, "--output", f"{folder}/sequences"])
+        assert not any(pool.map(lambda query: query(spark, folder).collect(), on_documents))
+        whole_pipeline.result()
+    assert spark.read.parquet(f"{folder}/sequences").isEmpty()
+
+
+def test_a_query_runs_from_the_command_line(spark, tmp_path):
+    main(["token_counts", "--data", data_dir(tmp_path, [(1, "two words")]), "--output", f"{tmp_path}/counts"])
+    assert_rows(spark.read.parquet(f"{tmp_path}/counts"), [(1, 9, 2, False)])
