@@ -7,6 +7,7 @@ from marketbars.functions.epoch import DateSpan
 from marketbars.jobs.screening import LOADED, LoadAudit, screen_span
 from marketbars.operators.vendor_bars import history_rows
 from marketbars.plans.splits import dated, due_symbols
+from marketbars.session import meanwhile
 from marketbars.sources.compaction import compact, compaction_held
 from marketbars.sources.history import parts_holding, replace_symbols
 from marketbars.sources.scratch import materialize
@@ -31,8 +32,9 @@ def refresh_split_symbols(
     only the files that hold them are rewritten. Returns the outcome per symbol that was due.
     """
     load = f"{SPLIT_REFRESH} {window}"
-    audit.quarantine_splits(load, dated(splits).where("split_date IS NULL").withColumn("reason", F.lit("invalid_date")))
-    due = materialize(due_symbols(splits, companies, window))
+    undated = dated(splits).where("split_date IS NULL").withColumn("reason", F.lit("invalid_date"))
+    with meanwhile(history.spark, lambda: audit.quarantine_splits(load, undated)):
+        due = materialize(due_symbols(splits, companies, window))
     with (
         screen_span(load, bars, due, audit, span) as screened,
         audit.logging(history, SPLIT_REFRESH, load, screened.outcomes) as logged,

@@ -15,6 +15,7 @@ from marketbars.functions.epoch import DateSpan
 from marketbars.operators.hints import skew_safe
 from marketbars.operators.vendor_bars import defect, load_time, requested, with_revision
 from marketbars.schemas import LONG, RESPONSE, SPLIT, STRING, TIMESTAMP, VENDOR_BAR, struct
+from marketbars.session import meanwhile
 from marketbars.sources import files
 from marketbars.sources.compaction import tidy
 from marketbars.sources.readers import UNPARSED
@@ -145,15 +146,19 @@ def screen(
 ) -> Iterator[Screened]:
     """Check the bars of each unit of work, and quarantine those that cannot be loaded.
 
-    A unit is a symbol, or a symbol and whatever other columns ``units`` shares with ``bars``. ``stray`` gives the
-    reason for bars that belong to no unit. ``bars`` are read once, into a scratch table that ends with the block.
+    A unit is a symbol, or a symbol and whatever other columns ``units`` shares with ``bars``. Each bar must belong
+    to one, or have a null there, for which ``stray`` gives the reason. ``bars`` are read once, into a scratch table
+    that ends with the block.
     """
     keys = [name for name in units.columns if name in bars.columns]
     reason = F.coalesce(F.when(F.isnull("symbol"), "no_symbol"), F.lit(stray), defect(), F.lit("symbol_dropped"))
     with materialized(bars) as taken:
-        outcomes = materialize(_outcomes(taken, units, keys))
+        in_unit = F.expr(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+        spoiled = skew_safe(taken.where(F.isnotnull(defect())).select(*keys).distinct())
+        rejected = taken.where(~in_unit).unionByName(taken.join(spoiled, keys, "left_semi"))
+        with meanwhile(taken.sparkSession, lambda: audit.quarantine_bars(load, rejected.withColumn("reason", reason))):
+            outcomes = materialize(_outcomes(taken, units, keys))
         loadable = outcomes.where(F.col("outcome") == LOADED).select(*keys)
-        audit.quarantine_bars(load, taken.join(loadable, keys, "left_anti").withColumn("reason", reason))
         yield Screened(outcomes, taken.join(loadable, keys, "left_semi"))
 
 

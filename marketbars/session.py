@@ -1,10 +1,11 @@
 """Session settings. The library works on any session; these are the ones it is tuned for."""
 
 import threading
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark import SparkConf
+from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 RECOMMENDED = {
@@ -36,6 +37,15 @@ def working_memory(spark: SparkSession) -> int:
     return sum(executor.totalOnHeapStorageMemory() for executor in spark._jsc.sc().statusTracker().getExecutorInfos())
 
 
+@contextmanager
+def meanwhile(spark: SparkSession, job: Callable[[], object]) -> Iterator[None]:
+    """Run an independent job beside the block. Leaving the block waits for it, and raises if it failed."""
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(inheritable_thread_target(spark)(job))
+        yield
+        running.result()
+
+
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` inside the block, one thread at a time, and restore the earlier values afterwards."""

@@ -103,16 +103,26 @@ class Table:
 
     ``schema`` and ``layout`` apply only if the table does not exist yet. A write can set ``marks``, which are
     committed together with its rows, so that a restarted job knows exactly what it has already done.
+
+    ``kept_versions`` bounds the storage of a table without parts that a stream replaces all day: this object then
+    removes the folders that it has itself written, once that many versions have done without them. What earlier runs
+    or other writers left, and adopted files, are never touched.
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, schema: StructType | None = None, layout: Layout | None = None
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: StructType | None = None,
+        layout: Layout | None = None,
+        kept_versions: int | None = None,
     ) -> None:
         self.spark = spark
         self.location = files.absolute(spark, location)
         self.version = Version(0, schema, layout or Layout())
+        self._kept_versions = kept_versions
         self._own_writes: set[str] = set()
-        self._own_notes: deque[tuple[int, str, list[str]]] = deque()
+        self._own_superseded: deque[tuple[int, list[str]]] = deque()
         self.refresh()
 
     @staticmethod
@@ -245,8 +255,9 @@ class Table:
         folder = self.path("", write)
         writer = arranged.write.partitionBy(*layout.parts).option("maxRecordsPerFile", layout.file_rows)
         writer.parquet(folder, compression="zstd")
-        if not layout.parts:
+        if self._kept_versions:
             self._own_writes.add(folder)
+        if not layout.parts:
             return {"": [write]}
         written = files.scanned_by(self.spark.read.load(folder, "parquet", rows.schema, recursiveFileLookup=True))
         return {_parent(file).removeprefix(folder): [write] for file in written}
@@ -278,19 +289,6 @@ class Table:
         due = self.spark.read.text(folder).where(number <= oldest_kept).select("value", "_metadata.file_name").collect()
         return sorted(self.location + path for path, _ in due) + sorted({f"{folder}/{note}" for _, note in due})
 
-    def expire_own_writes(self, keep_versions: int) -> None:
-        """Remove the whole writes of this very object that only versions before the last ``keep_versions`` use.
-
-        This bounds the storage of a table without parts that a stream replaces all day. What earlier runs or other
-        writers left, and adopted files, are never touched.
-        """
-        while self._own_notes and self._own_notes[0][0] <= self.version.number - max(keep_versions, 1) + 1:
-            _, note, superseded = self._own_notes.popleft()
-            if self._own_writes.issuperset(superseded):
-                self._own_writes.difference_update(superseded)
-                for path in [*superseded, note]:
-                    files.remove_own(self.spark, path)
-
     def version_at(self, number: int) -> Version:
         """An earlier or later state of the table; 0 is that before the first write."""
         if not number:
@@ -310,6 +308,7 @@ class Table:
             return False
         self.version = Version.from_json(text)
         self._note_superseded(previous)
+        self._expire_own_writes()
         return True
 
     def _note_superseded(self, previous: Version) -> None:
@@ -318,5 +317,11 @@ class Table:
         if superseded := sorted(before - after - set(map(_parent, after))):
             note = f"{self.location}/_superseded/{self.version.number:012d}-{uuid.uuid4().hex}.txt"
             files.publish_text(self.spark, note, "\n".join(path.removeprefix(self.location) for path in superseded))
-            if not self._own_writes.isdisjoint(superseded):
-                self._own_notes.append((self.version.number, note, superseded))
+            if self._own_writes.issuperset(superseded):
+                self._own_writes.difference_update(superseded)
+                self._own_superseded.append((self.version.number, [*superseded, note]))
+
+    def _expire_own_writes(self) -> None:
+        while self._own_superseded and self._own_superseded[0][0] <= self.version.number - self._kept_versions + 1:
+            for path in self._own_superseded.popleft()[1]:
+                files.remove_own(self.spark, path)

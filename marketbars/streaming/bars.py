@@ -13,7 +13,8 @@ from marketbars.schemas import DOUBLE, LONG, STRING, struct
 from marketbars.sources.compaction import tidy
 from marketbars.sources.table import Table
 from marketbars.streaming.arrivals import EVENT_TIME, Arrivals
-from marketbars.streaming.runtime import KEPT_VERSIONS, Batch, FileSink, Streams
+from marketbars.streaming.runtime import Batch, FileSink, Streams
+from marketbars.streaming.upserts import Winners
 
 _CLOSE = struct(symbol=STRING, time_end=LONG, tick_close=DOUBLE)
 ALERT = struct(_CLOSE, previous_end=LONG, previous_close=DOUBLE, price_ratio=DOUBLE)
@@ -72,15 +73,15 @@ def alert_on_jumps(
     each symbol's last close, which is kept in a table beside the checkpoints.
     """
     spark = bars.rows.sparkSession
-    alerts, last_closes = Table(spark, output, ALERT), Table(spark, f"{streams.checkpoints}/last-closes", _CLOSE)
+    alerts = Table(spark, output, ALERT)
+    last_closes = Winners(spark, f"{streams.checkpoints}/last-closes", _CLOSE, ["symbol"])
 
     def compare(batch: Batch) -> None:
         # Alerts go first: should the batch come again, the closes they were based on are still in place.
         if batch.is_new_to(alerts):
             alerts.append(_jumps(last_closes.read().union(batch.rows), fall, rise), batch.marks)
             tidy(alerts)
-        last_closes.rewrite(lambda known: greatest_per_key(known.union(batch.rows), ["symbol"], _CLOSE.names[1:]))
-        last_closes.expire_own_writes(KEPT_VERSIONS)
+        last_closes.add(batch.rows)
 
     priced = bars.on_time(streams, late).where("symbol IS NOT NULL AND tick_close > 0")
     closes = bars.watermarked(priced.select(*_CLOSE.names, "save_date"), "time_end")

@@ -55,12 +55,11 @@ def quarantined_frames(spark: SparkSession, queues: str, feed: Feed) -> DataFram
 
 def track_drift(streams: Streams, live_frames: DataFrame, location: str) -> Table:
     """Keep a table of the keys that the vendor sends and the capture drops. The table itself is the only state."""
-    table = Table(live_frames.sparkSession, location, DRIFT)
+    table = Table(live_frames.sparkSession, location, DRIFT, kept_versions=KEPT_VERSIONS)
 
     def add(batch: Batch) -> None:
         if batch.is_new_to(table):
             table.rewrite(lambda known: frames.sum_drift(known.union(frames.drift(batch.rows))), marks=batch.marks)
-            table.expire_own_writes(KEPT_VERSIONS)
 
     streams.for_each_batch("drift", live_frames, add)
     return table

@@ -18,7 +18,7 @@ from marketbars.sources import files
 from marketbars.sources.table import Marks, Table
 
 POLL_SECONDS = 0.9
-# A table that every batch replaces keeps so many versions, which gives its readers as many batches of time.
+# A table that a stream keeps replacing has so many readable versions, which gives its readers as many batches of time.
 KEPT_VERSIONS = 8
 
 _WATCH_SECONDS = 30

@@ -4,11 +4,12 @@ The winner is a maximum, so it depends neither on arrival order nor on replayed
 The table is the only state.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marketbars.feeds import STOCK, Feed
 from marketbars.functions.epoch import HOUR_MS
@@ -19,6 +20,38 @@ from marketbars.sources.table import Layout, Table
 from marketbars.streaming.runtime import KEPT_VERSIONS, Batch, Streams
 
 LATEST_PRICE = struct(asset_class=STRING, instrument=STRING, event_ms=LONG, save_date=TIMESTAMP, last_price=DOUBLE)
+BATCHES_PER_FOLD = 16
+
+
+class Winners:
+    """The greatest row per key, by the other columns in their order, for keys that recur in batch after batch.
+
+    A batch only appends its own winners. Every ``BATCHES_PER_FOLD`` batches these are folded into one copy, and the
+    job removes what it has superseded, so both the writing and the stored rows stay in proportion to the keys.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, schema: StructType, keys: Sequence[str]) -> None:
+        self._table, self._keys = Table(spark, location, schema, kept_versions=KEPT_VERSIONS), keys
+        self._ranking = [name for name in schema.names if name not in keys]
+
+    def read(self) -> DataFrame:
+        """One row per key."""
+        return self._fold(self._table.read())
+
+    def add(self, rows: DataFrame) -> None:
+        """Take rows in. Adding them again changes nothing."""
+        if len(self._table.paths(self._table.version.folders)) < BATCHES_PER_FOLD:
+            self._table.append(self._fold(rows))
+        else:
+            self._table.rewrite(lambda stored: self._fold(stored.unionByName(rows)))
+
+    def _fold(self, rows: DataFrame) -> DataFrame:
+        return greatest_per_key(rows, self._keys, self._ranking)
+
+
+def latest_prices(spark: SparkSession, location: str) -> Winners:
+    """The table of each instrument's latest price at a location."""
+    return Winners(spark, location, LATEST_PRICE, ["asset_class", "instrument"])
 
 
 def store_current_bars(streams: Streams, bars: DataFrame, location: str, part_ms: int = 4 * HOUR_MS) -> Table:
@@ -40,22 +73,13 @@ def store_current_bars(streams: Streams, bars: DataFrame, location: str, part_ms
     return table
 
 
-def store_latest_prices(streams: Streams, sources: Mapping[Feed, DataFrame], location: str) -> Table:
-    """Keep the price of each instrument's latest event, from the streams of several feeds' tables.
-
-    The table has one row per instrument and is replaced by every batch. The job removes its own earlier copies.
-    """
+def store_latest_prices(streams: Streams, sources: Mapping[Feed, DataFrame], location: str) -> Winners:
+    """Keep the price of each instrument's latest event, from the streams of several feeds' tables."""
     prices = (
         rows.select(F.lit(feed.name), feed.instrument, feed.event_ms, "save_date", feed.price).toDF(*LATEST_PRICE.names)
         for feed, rows in sources.items()
     )
     real = reduce(DataFrame.union, prices).where("instrument IS NOT NULL AND last_price > 0")
-    table = Table(real.sparkSession, location, LATEST_PRICE)
-    key, ranking = ["asset_class", "instrument"], ["event_ms", "save_date", "last_price"]
-
-    def merge(batch: Batch) -> None:
-        table.rewrite(lambda stored: greatest_per_key(stored.unionByName(batch.rows), key, ranking))
-        table.expire_own_writes(KEPT_VERSIONS)
-
-    streams.for_each_batch("latest-prices", real, merge)
+    table = latest_prices(real.sparkSession, location)
+    streams.for_each_batch("latest-prices", real, lambda batch: table.add(batch.rows))
     return table

@@ -13,7 +13,7 @@ from marketbars.streaming import bars, trades, upserts
 from marketbars.streaming.archive import archive
 from marketbars.streaming.arrivals import Arrivals, open_arrivals, read_heartbeats, send_heartbeat
 from marketbars.streaming.replay import replay
-from marketbars.streaming.runtime import KEPT_VERSIONS, Streams
+from marketbars.streaming.runtime import Streams
 from tests.rows import DAY, MINUTE, NOON, bar, trade
 from tests.support import assert_matches_sql, assert_rows, forget_last_commit, write_file
 
@@ -134,14 +134,16 @@ def test_one_underlying_in_one_slot_is_joined_in_several_tasks(spark, tmp_path):
     assert sum(per_task) == 400 > max(per_task)
 
 
-def test_the_latest_prices_keep_a_fixed_number_of_copies(spark, tmp_path):
-    for number in range(KEPT_VERSIONS + 4):
-        write_file(tmp_path / f"in/{number}.parquet", "stockdata", [bar(name, NOON + number) for name in "ABC"])
+def test_the_latest_prices_keep_a_bounded_number_of_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upserts, "BATCHES_PER_FOLD", 3)
+    monkeypatch.setattr(upserts, "KEPT_VERSIONS", 2)
+    for number in range(12):
+        write_file(tmp_path / f"in/{number}.parquet", "stockdata", [bar(name, NOON + number) for name in "AABC"])
     with Streams(f"{tmp_path}/checkpoints", once=True) as streams:
         source = read_stream(spark, f"{tmp_path}/in", STOCK.schema, max_files=1)
         table = upserts.store_latest_prices(streams, {STOCK: source}, f"{tmp_path}/prices")
-    assert_rows(table.read().select("event_ms"), [(NOON + KEPT_VERSIONS + 3,)] * 3)
-    assert sum(pq.read_metadata(path).num_rows for path in tmp_path.glob("prices/**/*.parquet")) == 3 * KEPT_VERSIONS
+    assert_rows(table.read().select("event_ms"), [(NOON + 11,)] * 3)
+    assert sum(pq.read_metadata(path).num_rows for path in tmp_path.glob("prices/**/*.parquet")) <= 3 * (3 + 2)
 
 
 def test_alerts_use_corrected_bars_and_are_written_once_across_crashes(spark, tmp_path):
@@ -170,7 +172,8 @@ def test_upserts_keep_the_newest_version_and_rewrite_only_touched_parts(spark, t
     forget_last_commit(tmp_path / "checkpoints")
     current = deliver(3, bar("A", NOON - DAY, 4.0, 2 * DAY)).read()
     assert_rows(current.select("time_end", "tick_close"), [(NOON - DAY, 4.0), (NOON, 2.0)])
-    assert_rows(Table(spark, f"{tmp_path}/prices").read().drop("save_date"), [("stock", "A", NOON, 2.0)])
+    prices = upserts.latest_prices(spark, f"{tmp_path}/prices").read()
+    assert_rows(prices.drop("save_date"), [("stock", "A", NOON, 2.0)])
 
 
 def test_an_archive_holds_each_row_once_and_can_be_replayed(spark, tmp_path):

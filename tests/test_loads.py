@@ -6,7 +6,6 @@ from datetime import UTC, date, datetime, timedelta
 from itertools import count
 
 import pytest
-from pyspark.sql import functions as F
 
 from marketbars.functions.epoch import DateSpan
 from marketbars.jobs import backfill, maintenance, nightly, refresh

@@ -111,11 +111,10 @@ def test_only_superseded_folders_expire_and_none_is_deleted(numbers):
 
 def test_a_writer_expires_only_what_it_has_written_itself(spark, tmp_path):
     Table(spark, str(tmp_path)).replace(spark.range(3))
-    table = Table(spark, str(tmp_path))
+    table = Table(spark, str(tmp_path), kept_versions=2)
     for _ in range(5):
         earlier_reader = table.read()
         table.rewrite(lambda rows: rows)
-        table.expire_own_writes(keep_versions=2)
     assert (earlier_reader.count(), ids(table)) == (3, [0, 1, 2])
     assert len(list(tmp_path.glob("_data/*"))) == 3
     assert table.expired_paths(2)[:-1] == table.paths(table.version_at(1).folders)
