@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from marketbars.sources.readers import locate
 
 # NumPy temporaries take some twenty times the text, so a task works on about this much text at a time.
-_SLICE_BYTES = 3 * 2**20
+_SLICE_BYTES = 2 * 2**20
 _BYTES_PER_ROW = 128
 
 
@@ -49,6 +49,8 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts = np.flatnonzero(np.diff(ends // _SLICE_BYTES, prepend=-1))
         for start, stop in pairwise([*starts, len(batch)]):
             yield batch.slice(start, stop - start)
+            # Workers outlive their tasks, and would otherwise each keep the most that Arrow has ever needed in them.
+            pa.default_memory_pool().release_unused()
 
 
 def as_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -52,7 +52,7 @@ def _word_counter(vocabulary: Vocabulary) -> WordMemo:
         runs = [symbols for stretch in stretches for symbols, _ in split(stretch)]
         return len(stretches) - 1 + sum(len(symbols) - count_merges(symbols, ranks) for symbols in runs)
 
-    return WordMemo(lambda words: {word: count(word.decode()) for word in words})
+    return WordMemo(lambda words: pa.array(map(count, words.to_numpy(zero_copy_only=False)), pa.int64()))
 
 
 def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -67,7 +67,7 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         counts_of = _word_counter(vocabulary)
         for rows in text_slices(batches):
             words = vocabulary.words(rows["text"])
-            so_far = bounds_of(np.array(counts_of(words.distinct), np.int64)[words.codes])
+            so_far = bounds_of(counts_of(words.distinct).to_numpy()[words.codes])
             n_bytes = pc.binary_length(rows["text"]).cast(pa.int64())
             n_tokens = np.diff(so_far[words.bounds])
             yield pa.record_batch({"doc_id": rows["doc_id"], "n_bytes": n_bytes, "n_tokens": n_tokens})

@@ -7,6 +7,7 @@ them and no special token can be touched. Only the words that have not been seen
 
 import json
 import os
+from array import array
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -15,6 +16,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from marketbars.llm.documents import as_binaries, as_bytes, bounds_of
@@ -24,8 +26,7 @@ TOKEN_ID = np.dtype("<u4")
 
 # The first UTF-8 bytes of the white space beyond ASCII.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
-_MEMO_BYTES = 96 * 2**20
-_MEMO_ENTRY_BYTES = 130
+_MEMO_BYTES = 24 * 2**20
 _WORDS_PER_CALL = 256
 
 
@@ -33,7 +34,7 @@ _WORDS_PER_CALL = 256
 class Words:
     """Texts as words: text ``i`` consists of ``distinct[code]`` for each of ``codes[bounds[i]:bounds[i + 1]]``."""
 
-    distinct: list[bytes]
+    distinct: pa.Array
     codes: np.ndarray
     bounds: np.ndarray
 
@@ -76,7 +77,7 @@ class Vocabulary:
         data, text_bounds = as_bytes(texts)
         cuts = self._cuts(data, text_bounds)
         coded = as_binaries(data, cuts).dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        distinct = coded.dictionary.cast(pa.large_string())
         return Words(distinct, coded.indices.to_numpy(), np.searchsorted(cuts, text_bounds))
 
     def _cuts(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
@@ -106,23 +107,29 @@ def _is_plain_byte_bpe(parts: dict) -> bool:
 
 
 class WordMemo:
-    """Remembers what a function gave for each word, and starts afresh when its memory is used up."""
+    """Remembers, in Arrow arrays, what a function gave for each word, and starts afresh when its memory is used up."""
 
-    def __init__(self, compute: Callable[[list[bytes]], dict]) -> None:
-        self._compute, self._known, self._used_bytes = compute, {}, 0
+    def __init__(self, compute: Callable[[pa.Array], pa.Array]) -> None:
+        self._compute = compute
+        self._forget()
 
-    def __call__(self, words: list[bytes]) -> list:
+    def __call__(self, words: pa.Array) -> pa.Array:
         """The function's value for each of the distinct words."""
-        if self._used_bytes > _MEMO_BYTES:
-            self._known, self._used_bytes = {}, 0
-        values = list(map(self._known.get, words))
-        places = [place for place, value in enumerate(values) if value is None]
-        new = self._compute([words[place] for place in places])
-        for place in places:
-            values[place] = new[words[place]]
-        self._known.update(new)
-        self._used_bytes += 3 * sum(map(len, new)) + _MEMO_ENTRY_BYTES * len(new)
-        return values
+        if self._words.nbytes + self._values.nbytes > _MEMO_BYTES:
+            self._forget()
+        # The known words are looked up among the given ones, whose hash table is much the smaller.
+        matches = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, new])
+        self._values = pa.concat_arrays([self._values, self._compute(new)])
+        return self._values.take(places)
+
+    def _forget(self) -> None:
+        self._words = pa.array([], pa.large_string())
+        self._values = self._compute(self._words)
 
 
 class Encoder:
@@ -135,24 +142,20 @@ class Encoder:
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text among them."""
         words = self._vocabulary.words(texts)
-        data, word_bounds = as_bytes(pa.array(self._ids_of(words.distinct), pa.large_binary()).take(words.codes))
+        data, word_bounds = as_bytes(self._ids_of(words.distinct).take(words.codes))
         bounds = word_bounds[words.bounds] // TOKEN_ID.itemsize
         return np.insert(data.view(TOKEN_ID), bounds[1:], self._end_id), bounds + np.arange(len(bounds))
 
 
-def _encode_words(tokenizer: Tokenizer, token_bytes: np.ndarray, words: list[bytes]) -> dict[bytes, bytes]:
+def _encode_words(tokenizer: Tokenizer, token_bytes: np.ndarray, words: pa.Array) -> pa.Array:
     """The packed ids of each word. Words of a space and a letter cannot merge with others, so they share a text."""
-    apart, spaced = [], []
-    for word in words:
-        (spaced if word[:1] == b" " and word[1:2].isalpha() else apart).append(word)
-    packed = {}
-    for group, texts in chain(
-        ((group, [b"".join(group)]) for group in batched(spaced, _WORDS_PER_CALL)),
-        ((group, group) for group in batched(apart, _WORDS_PER_CALL)),
-    ):
-        strings = [text.decode() for text in texts]
-        [encoding] = tokenizer.encode_batch_fast([strings], is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, TOKEN_ID)
-        bounds = np.searchsorted(bounds_of(token_bytes[ids]), bounds_of(list(map(len, group))))
-        packed.update(zip(group, as_binaries(ids, bounds).to_numpy(zero_copy_only=False), strict=True))
-    return packed
+    is_spaced = pc.match_substring_regex(words, "^ [A-Za-z]").to_numpy(zero_copy_only=False)
+    order, n_apart = np.argsort(is_spaced, kind="stable"), np.count_nonzero(~is_spaced)
+    arranged = words.take(order)
+    strings, ids = arranged.to_numpy(zero_copy_only=False), array("I")
+    joined = (["".join(group)] for group in batched(strings[n_apart:], _WORDS_PER_CALL))
+    for texts in chain(batched(strings[:n_apart], _WORDS_PER_CALL), joined):
+        ids.fromlist(tokenizer.encode_batch_fast([texts], is_pretokenized=True, add_special_tokens=False)[0].ids)
+    ids = np.array(ids, TOKEN_ID)
+    bounds = np.searchsorted(bounds_of(token_bytes[ids]), bounds_of(pc.binary_length(arranged).to_numpy()))
+    return as_binaries(ids, bounds).take(np.argsort(order))

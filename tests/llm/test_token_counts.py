@@ -3,6 +3,7 @@
 import json
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -53,11 +54,12 @@ def test_bytes_that_are_not_text_count_as_replacement_characters(spark, vocabula
 
 
 def test_a_full_memo_starts_afresh(monkeypatch):
-    monkeypatch.setattr(vocabulary_module, "_MEMO_BYTES", 300)
-    asked = []
-    memo = WordMemo(lambda words: asked.extend(words) or {word: len(word) for word in words})
-    assert [memo(words) for words in ([b"a", b"bb"], [b"bb", b"ccc"], [b"a"])] == [[1, 2], [2, 3], [1]]
-    assert asked == [b"a", b"bb", b"ccc", b"a"]
+    monkeypatch.setattr(vocabulary_module, "_MEMO_BYTES", 100)
+    asked, long = [], "c" * 100
+    memo = WordMemo(lambda words: asked.extend(words.to_pylist()) or pc.binary_length(words))
+    calls = (["a", "bb"], [long, "bb"], ["a"])
+    assert [memo(pa.array(words, pa.large_string())).to_pylist() for words in calls] == [[1, 2], [100, 2], [1]]
+    assert asked == ["a", "bb", long, "a"]
 
 
 def test_slices_keep_every_text_whole():
