@@ -64,7 +64,7 @@ def tables_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the live tables and the companies as comma-separated text, and show every record as read back."""
     folder = scratch_folder(spark)
     shown = [
-        export_csv(load(spark, data_dir, table), f"{folder}/{table}").selectExpr(
+        export_csv(load(spark, data_dir, table, spread=True), f"{folder}/{table}").selectExpr(
             f"'{table}' AS source_table",
             f"{instrument} AS instrument",
             f"bigint({time_ms}) AS event_ms",

@@ -24,6 +24,9 @@ def spark() -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # On tiny tables most time goes on compiling code, so let all tests and streams share what has been compiled.
+        "spark.sql.codegen.cache.maxEntries": "4000",
+        "spark.sql.artifact.isolation.enabled": "false",
     }
     session = build_session("marketbars tests", settings)
     session.sparkContext.setLogLevel("OFF")
