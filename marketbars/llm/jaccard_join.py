@@ -25,7 +25,7 @@ from xxhash import xxh3_128_digest
 from marketbars.llm.documents import bounds_of, identified, text_slices, texts
 from marketbars.llm.prefix_tree import PrefixTree
 from marketbars.llm.shingles import rank_slots, shingle_sets
-from marketbars.llm.spreading import shuffle_partitions, sieve
+from marketbars.llm.spreading import shuffle_partitions, sieve, without
 from marketbars.operators.components import lowest_connected
 from marketbars.operators.hints import skew_safe
 from marketbars.sources.scratch import materialize, materialized
@@ -95,7 +95,7 @@ def _anchors(outlines: DataFrame, members: DataFrame, similarity: _Similarity) -
     A set shares its witnesses with each partner, so all but one of them can be skipped. It skips the most frequent.
     """
     representatives = members.where("doc_id = set_id")
-    prefixes = outlines.join(members.where("doc_id <> set_id"), "doc_id", "left_anti")
+    prefixes = without(outlines, members.where("doc_id <> set_id"))
     postings = prefixes.select("doc_id", F.explode("prefix").alias("shingle"))
     counted = postings.groupBy("shingle").agg(F.count("*").alias("sets"), F.min("doc_id").alias("anchor"))
     shared = materialize(counted.where("sets > 1"))
@@ -119,8 +119,10 @@ def _tiles(rows: DataFrame, anchored: DataFrame, similarity: _Similarity, stripe
             packed = [shingles.tobytes() for shingles in similarity.sets(part)]
             yield pa.record_batch({"doc_id": part["doc_id"], "shingles": packed})
 
-    sets = sieve(rows, wanted, "doc_id").mapInArrow(whole_sets, "doc_id long, shingles binary").join(wanted, "doc_id")
-    striped = sets.select("*", F.inline("blocks")).selectExpr("*", "pmod(xxhash64(doc_id), stripes) AS stripe")
+    sets = sieve(rows, wanted, "doc_id").mapInArrow(whole_sets, "doc_id long, shingles binary")
+    # A hash join spares the sets a sort.
+    in_blocks = sets.join(wanted.hint("shuffle_hash"), "doc_id").select("*", F.inline("blocks"))
+    striped = in_blocks.selectExpr("*", "pmod(xxhash64(doc_id), stripes) AS stripe")
     return striped.selectExpr("*", "explode(sequence(0, stripes - 1)) AS other").selectExpr(
         "anchor",
         "least(stripe, other) AS low",
