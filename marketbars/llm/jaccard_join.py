@@ -8,6 +8,9 @@
    another. It reports per set a count of links and the lowest set that they reach, never the pairs.
 4. Connected components join what the tasks found.
 
+Sets that are already known to be in one class need not be compared. A large block is therefore first compared with a
+sample of itself, and then only with its sets outside its main class, so a flood of near copies takes linear work.
+
 Only prefixes are shuffled for all documents. Whole sets travel for members of blocks alone, and texts never.
 """
 
@@ -25,7 +28,7 @@ from xxhash import xxh3_128_digest
 from marketbars.llm.documents import bounds_of, identified, text_slices, texts
 from marketbars.llm.prefix_tree import PrefixTree
 from marketbars.llm.shingles import rank_slots, shingle_sets
-from marketbars.llm.spreading import shuffle_partitions, sieve, without
+from marketbars.llm.spreading import shuffle_partitions, sieve, uniform, without
 from marketbars.operators.components import lowest_connected
 from marketbars.operators.hints import skew_safe
 from marketbars.sources.scratch import materialize, materialized
@@ -41,10 +44,11 @@ _JOINED = "set_id long, lowest long, links long"
 
 
 @dataclass(frozen=True)
-class _Similarity:
+class _Join:
     width: int
     threshold: Fraction
     slot_ranks: np.ndarray
+    stripe_weight: int
 
     def sets(self, rows: pa.RecordBatch) -> list[np.ndarray]:
         return shingle_sets(rows["text"], self.width, self.slot_ranks)
@@ -60,13 +64,13 @@ class _Similarity:
         return F.expr(f"least({least_overlap}, {_WITNESSES} + {least_overlap} div {_SHINGLES_PER_WITNESS})")
 
 
-def _outlines(rows: DataFrame, similarity: _Similarity) -> DataFrame:
+def _outlines(rows: DataFrame, join: _Join) -> DataFrame:
     """Per document the size, a fingerprint and the prefix of its set."""
 
     def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
-            sets = similarity.sets(part)
-            prefixes = list(map(similarity.prefix, sets))
+            sets = join.sets(part)
+            prefixes = list(map(join.prefix, sets))
             offsets = bounds_of(list(map(len, prefixes))).astype(np.int32)
             yield pa.record_batch(
                 {
@@ -89,8 +93,8 @@ def _with_representatives(outlines: DataFrame) -> DataFrame:
     )
 
 
-def _anchors(outlines: DataFrame, members: DataFrame, similarity: _Similarity) -> DataFrame:
-    """The representatives that may have a partner, with the ``anchors`` of their blocks.
+def _block_entries(outlines: DataFrame, members: DataFrame, join: _Join) -> DataFrame:
+    """The representatives that may have a partner, with their ``weight``, once for the ``anchor`` of each block.
 
     A set shares its witnesses with each partner, so all but one of them can be skipped. It skips the most frequent.
     """
@@ -101,29 +105,46 @@ def _anchors(outlines: DataFrame, members: DataFrame, similarity: _Similarity) -
     shared = materialize(counted.where("sets > 1"))
     matched = sieve(postings, shared, "shingle").join(shared, "shingle")
     listed = matched.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("sets", "anchor"))).alias("shared"))
-    needed = (F.size("shared") - similarity.witnesses("n_shingles") + 1).cast("int")
-    anchors = F.array_distinct(F.slice("shared.anchor", 1, needed)).alias("anchors")
-    return listed.join(representatives, "doc_id").where(needed > 0).select("doc_id", "n_shingles", "copies", anchors)
+    needed = (F.size("shared") - join.witnesses("n_shingles") + 1).cast("int")
+    anchors = F.explode(F.array_distinct(F.slice("shared.anchor", 1, F.greatest(needed, F.lit(0))))).alias("anchor")
+    weight = (F.col("n_shingles") + _SET_WEIGHT).alias("weight")
+    entries = materialize(listed.join(representatives, "doc_id").select("doc_id", "copies", weight, anchors))
+    blocks = entries.groupBy("anchor").agg(F.sum("weight").alias("block_weight"))
+    return entries.join(skew_safe(blocks), "anchor").where("weight < block_weight")
+
 
+def _seats(entries: DataFrame, stripe_weight: int) -> DataFrame:
+    """Per set, its ``seats``: the ``anchor``, its ``stripe`` there, and how many of the first stripes that ``meets``.
+
+    The sets that ``lead`` a block fill its first stripes and meet all. The others meet only those.
+    """
+
+    def stripes_for(chosen: Column) -> Column:
+        return F.least(F.ceil(F.sum(F.when(chosen, F.col("weight"))) / stripe_weight), F.count_if(chosen))
+
+    leads = F.col("lead")
+    blocks = entries.groupBy("anchor").agg(stripes_for(leads).alias("front"), stripes_for(~leads).alias("back"))
+    seated = entries.join(skew_safe(blocks.where("front > 0")), "anchor").selectExpr(
+        "*",
+        "if(lead, pmod(xxhash64(doc_id), front), front + pmod(xxhash64(doc_id), back)) AS stripe",
+        "if(lead, front + back, front) AS meets",
+    )
+    return seated.groupBy("doc_id", "copies").agg(F.expr("collect_list((anchor, stripe, meets)) AS seats"))
 
-def _tiles(rows: DataFrame, anchored: DataFrame, similarity: _Similarity, stripe_weight: int) -> DataFrame:
-    """The whole sets of all blocks, once for each pair of stripes, ``low`` and ``high``, that includes their own."""
-    entries = anchored.withColumn("anchor", F.explode("anchors"))
-    stripes = F.ceil(F.sum(F.col("n_shingles") + _SET_WEIGHT) / stripe_weight)
-    blocks = entries.groupBy("anchor").agg(F.count("*").alias("sets"), F.least(stripes, F.count("*")).alias("stripes"))
-    entries = entries.join(skew_safe(blocks.where("sets > 1")), "anchor")
-    wanted = materialize(entries.groupBy("doc_id", "copies").agg(F.expr("collect_list((anchor, stripes)) AS blocks")))
+
+def _compare(rows: DataFrame, entries: DataFrame, join: _Join) -> DataFrame:
+    """What ``_join_tile`` finds between the sets that ``lead`` each block and all of its sets."""
 
     def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
-            packed = [shingles.tobytes() for shingles in similarity.sets(part)]
+            packed = [shingles.tobytes() for shingles in join.sets(part)]
             yield pa.record_batch({"doc_id": part["doc_id"], "shingles": packed})
 
-    sets = sieve(rows, wanted, "doc_id").mapInArrow(whole_sets, "doc_id long, shingles binary")
+    seats = materialize(_seats(entries, join.stripe_weight))
+    sets = sieve(rows, seats, "doc_id").mapInArrow(whole_sets, "doc_id long, shingles binary")
     # A hash join spares the sets a sort.
-    in_blocks = sets.join(wanted.hint("shuffle_hash"), "doc_id").select("*", F.inline("blocks"))
-    striped = in_blocks.selectExpr("*", "pmod(xxhash64(doc_id), stripes) AS stripe")
-    return striped.selectExpr("*", "explode(sequence(0, stripes - 1)) AS other").selectExpr(
+    seated = sets.join(seats.hint("shuffle_hash"), "doc_id").select("*", F.inline("seats"))
+    tiles = seated.selectExpr("*", "explode(sequence(0, meets - 1)) AS other").selectExpr(
         "anchor",
         "least(stripe, other) AS low",
         "greatest(stripe, other) AS high",
@@ -131,9 +152,11 @@ def _tiles(rows: DataFrame, anchored: DataFrame, similarity: _Similarity, stripe
         "stripe >= other AS probing",
         "doc_id",
         "copies",
-        "filter(blocks.anchor, earlier -> earlier < anchor) AS earlier_anchors",
+        "filter(seats.anchor, earlier -> earlier < anchor) AS earlier_anchors",
         "shingles",
     )
+    spread = tiles.repartition(shuffle_partitions(rows.sparkSession), *_TILE).groupBy(*_TILE)
+    return materialize(spread.applyInArrow(lambda tile: _join_tile(tile, join.threshold), _JOINED))
 
 
 def _join_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
@@ -165,32 +188,53 @@ def _join_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
     return pa.table({"set_id": ids, "lowest": ids[lowest], "links": links}).filter(links > 0)
 
 
+def _roots(found: DataFrame) -> DataFrame:
+    """Each linked ``set_id`` that is not the ``lowest`` of its class, with that one."""
+    return lowest_connected(found.selectExpr("set_id AS node", "lowest AS neighbour")).toDF("set_id", "lowest")
+
+
+def _roots_sparing_known_pairs(rows: DataFrame, entries: DataFrame, join: _Join) -> DataFrame:
+    is_large = F.col("block_weight") > join.stripe_weight
+    in_sample = uniform("anchor", "doc_id") * F.col("block_weight") < join.stripe_weight / 2
+    roots = _roots(_compare(rows, entries.withColumn("lead", ~is_large | in_sample), join))
+    large = entries.where(is_large)
+    if large.isEmpty():
+        return roots
+    classed = large.join(roots, F.col("doc_id") == F.col("set_id"), "left")
+    classed = materialize(classed.withColumn("lowest", F.coalesce("lowest", "doc_id")))
+    sizes = classed.groupBy("anchor", "lowest").count()
+    main = sizes.groupBy("anchor").agg(F.max_by("lowest", F.struct("count", "lowest")).alias("main"))
+    outsiders_leading = classed.join(skew_safe(main), "anchor").withColumn("lead", F.col("lowest") != F.col("main"))
+    return _roots(roots.union(_compare(rows, outsiders_leading, join).select("set_id", "lowest")))
+
+
 def similarity_classes(
-    docs: DataFrame, width: int = 5, threshold: float = 0.8, stripe_weight: int = 2**19
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, count_links: bool = False, stripe_weight: int = 2**19
 ) -> DataFrame:
-    """Per ``doc_id``: ``n_shingles``, ``component_id`` (the lowest id that links reach) and ``n_links``.
+    """Per ``doc_id``: ``n_shingles``, and ``component_id``, the lowest id that links reach.
 
     Two documents are linked if the Jaccard similarity of their sets of ``width``-word shingles, taken from the whole
-    texts as ``shingle_sets`` describes, is ``threshold`` or more, compared in integers. No link is missed or counted
-    twice, up to collisions of 64-bit hashes. ``stripe_weight`` is about the number of shingles in a stripe; it changes
-    no result. Copies cost nothing extra, but ``n`` different near copies take work of order ``n²``, spread over tasks.
+    texts as ``shingle_sets`` describes, is ``threshold`` or more, compared in integers. The classes are exact, up to
+    collisions of 64-bit hashes. ``count_links`` adds each document's ``n_links``; then no pair can be spared, and ``n``
+    different near copies take work of order ``n²``, spread over tasks. ``stripe_weight`` is about the number of
+    shingles in a stripe, and changes no result.
 
     A text that is null or has no word is linked with nothing. Rows without a ``doc_id`` are left out, and of rows that
     share one the greatest text counts. Other columns are ignored, and no rows give no rows.
     """
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("width must be positive, and threshold above 0 and at most 1")
-    rows, least = identified(texts(docs)), Fraction(threshold).limit_denominator(10**6)
-    similarity = _Similarity(width, least, rank_slots(rows, width))
-    with materialized(_outlines(rows, similarity)) as outlines:
+    rows = identified(texts(docs))
+    join = _Join(width, Fraction(threshold).limit_denominator(10**6), rank_slots(rows, width), stripe_weight)
+    with materialized(_outlines(rows, join)) as outlines:
         members = materialize(_with_representatives(outlines))
-        anchored = materialize(_anchors(outlines, members, similarity))
-
-    tiles = _tiles(rows, anchored, similarity, stripe_weight).repartition(shuffle_partitions(docs.sparkSession), *_TILE)
-    joined = materialize(tiles.groupBy(*_TILE).applyInArrow(lambda tile: _join_tile(tile, least), _JOINED))
-    roots = lowest_connected(joined.selectExpr("set_id AS node", "lowest AS neighbour"))
-    facts = joined.select("set_id", "links").unionByName(roots.toDF("set_id", "root"), allowMissingColumns=True)
-    linked = facts.groupBy("set_id").agg(F.sum("links").alias("links"), F.min("root").alias("root"))
-    return members.join(skew_safe(linked), "set_id", "left").selectExpr(
-        "doc_id", "n_shingles", "coalesce(root, set_id) AS component_id", "copies - 1 + coalesce(links, 0) AS n_links"
-    )
+        entries = materialize(_block_entries(outlines, members, join))
+
+    columns = ["doc_id", "n_shingles", "coalesce(lowest, set_id) AS component_id"]
+    if count_links:
+        found = _compare(rows, entries.withColumn("lead", F.lit(True)), join)
+        linked = found.groupBy("set_id").agg(F.sum("links").alias("links")).join(_roots(found), "set_id", "left")
+        columns.append("copies - 1 + coalesce(links, 0) AS n_links")
+    else:
+        linked = _roots_sparing_known_pairs(rows, entries, join)
+    return members.join(skew_safe(linked), "set_id", "left").selectExpr(*columns)

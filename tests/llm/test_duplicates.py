@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from marketbars.llm import prefix_tree, queries, queries_sql
+from marketbars.llm import jaccard_join, prefix_tree, queries, queries_sql
 from marketbars.llm.documents import texts
 from marketbars.llm.exact_dedup import exact_groups
 from marketbars.llm.jaccard_join import similarity_classes
@@ -109,15 +109,30 @@ def test_the_threshold_itself_links_and_chains_form_one_class(spark, tmp_path):
     rows = with_odd_rows([*at_threshold, *below, *chain, long, edited(long, 1, 300), "a b c", "A  b\tC", "a b c a b c"])
     expected = classes_by_all_pairs(rows, 4, Fraction(85, 100))
     assert [row[2] for row in expected[1:45]] == [0, 0, 2, 3, *[4] * 40]
-    assert_rows(queries.jaccard_classes(spark, data_dir(tmp_path, rows)), expected)
+    assert_rows(queries.jaccard_classes(spark, data_dir(tmp_path, rows)), [row[:3] for row in expected])
 
 
 @pytest.mark.usefixtures("many_partitions")
-@pytest.mark.parametrize(("width", "threshold"), [(5, Fraction(4, 5)), (1, Fraction(1, 2))])
-def test_a_large_group_is_cut_into_stripes_and_loses_no_link(spark, width, threshold):
+@pytest.mark.parametrize(("width", "threshold", "count_links"), [(5, Fraction(4, 5), False), (2, Fraction(7, 8), True)])
+def test_a_large_group_is_cut_into_stripes_and_loses_no_link(spark, width, threshold, count_links):
     model, passage = prose(0, 120), prose(1, 60)
     near_copies = [edited(model, seed, seed % 5) for seed in range(150)]
+    near_copies += [edited(text, -seed, 1) for seed, text in enumerate(near_copies[:60], start=900)]
     short = [prose(seed, seed % 7, "a b") for seed in range(60)]
     rows = list(enumerate([*near_copies, *short, *(f"{prose(seed, seed % 12)} {passage}" for seed in range(60))]))
-    result = similarity_classes(documents(spark, rows), width, float(threshold), stripe_weight=15_000)
-    assert_rows(result, classes_by_all_pairs(rows, width, threshold))
+    result = similarity_classes(documents(spark, rows), width, float(threshold), count_links, stripe_weight=9_000)
+    assert_rows(result, [row[: 3 + count_links] for row in classes_by_all_pairs(rows, width, threshold)])
+
+
+def test_a_flood_of_near_copies_is_compared_with_a_sample_of_itself_only(spark, monkeypatch):
+    words, seats_of, meetings = prose(0, 400).split(), jaccard_join._seats, []
+
+    def counting_meetings(*arguments):
+        seats = seats_of(*arguments)
+        meetings.extend(seat.meets for row in seats.collect() for seat in row.seats)
+        return seats
+
+    monkeypatch.setattr(jaccard_join, "_seats", counting_meetings)
+    docs = documents(spark, ((n, " ".join([*words, f"page{n}"])) for n in range(1_000)))
+    assert_rows(similarity_classes(docs, stripe_weight=20_000).groupBy("component_id").count(), [(0, 1_000)])
+    assert sum(meetings) < 3_000
