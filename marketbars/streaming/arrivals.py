@@ -89,7 +89,7 @@ class Arrivals:
 
 
 def _write_in_arrival_order(rows: DataFrame, folder: str) -> None:
-    """Write rows and heartbeats as as many files as they came in, each later than the one before."""
+    """Write rows and heartbeats into as many files as they came in, each later than the one before."""
     arrival = F.coalesce("clock_ms", epoch_ms("save_date"))
     count = max(rows.select(F.count_distinct("origin")).first()[0], 1)
     rows.drop("origin").repartitionByRange(count, arrival, F.spark_partition_id()).write.parquet(folder)

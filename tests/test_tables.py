@@ -135,7 +135,7 @@ def test_compaction_waits_while_it_is_held(spark, numbers, caplog):
 
 
 def test_compacting_recent_folders_leaves_a_large_old_one_alone(spark, tmp_path):
-    table = Table(spark, str(tmp_path), struct(id=LONG))
+    table = Table(spark, f"{tmp_path}/50% é", struct(id=LONG))
     for count in (200_000, 5, 5):
         table.append(spark.range(count).select(F.xxhash64("id").alias("id")))
     large = table.version.folders[""][0]
