@@ -1,6 +1,6 @@
 """What the corpus operators share: their tables, the identity of a row, and texts as runs of bytes."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 
 from marketbars.sources.readers import locate
 
+Batches = Iterator[pa.RecordBatch]
+
 # NumPy temporaries take some twenty times the text, so a task works on about this much text at a time.
 _SLICE_BYTES = 2 * 2**20
 _BYTES_PER_ROW = 128
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def load_table(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
@@ -42,15 +45,27 @@ def identified(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     return rows.groupBy(key).agg(F.max(F.struct("*")).alias("greatest")).select("greatest.*")
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def text_slices(batches: Iterable[pa.RecordBatch]) -> Batches:
     """The rows of the batches in non-empty slices of bounded size. A text is never cut."""
     for batch in batches:
         ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy() + _BYTES_PER_ROW, dtype=np.int64)
         starts = np.flatnonzero(np.diff(ends // _SLICE_BYTES, prepend=-1))
         for start, stop in pairwise([*starts, len(batch)]):
             yield batch.slice(start, stop - start)
-            # Workers outlive their tasks, and would otherwise each keep the most that Arrow has ever needed in them.
+            # Workers outlive their tasks, and would otherwise each keep the most memory that they have ever needed.
             pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+
+def map_texts(rows: DataFrame, process: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """Like ``mapInArrow``, but ``process`` gets ``text_slices``.
+
+    Spark's own batches of long texts take far more memory, on both sides, than the work on a slice. So the session gets
+    a lower limit on their bytes, unless it has set one itself.
+    """
+    if rows.sparkSession.conf.get(_BATCH_BYTES, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES, int(3.5 * _SLICE_BYTES))
+    return rows.mapInArrow(lambda batches: process(text_slices(batches)), schema)
 
 
 def as_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

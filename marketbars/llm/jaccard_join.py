@@ -15,7 +15,6 @@ Only prefixes are shuffled for all documents. Whole sets travel for members of b
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -25,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from marketbars.llm.documents import bounds_of, identified, text_slices, texts
+from marketbars.llm.documents import Batches, bounds_of, identified, map_texts, texts
 from marketbars.llm.prefix_tree import PrefixTree
 from marketbars.llm.shingles import rank_slots, shingle_sets
 from marketbars.llm.spreading import shuffle_partitions, sieve, uniform, without
@@ -67,8 +66,8 @@ class _Join:
 def _outlines(rows: DataFrame, join: _Join) -> DataFrame:
     """Per document the size, a fingerprint and the prefix of its set."""
 
-    def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
+    def outline(slices: Batches) -> Batches:
+        for part in slices:
             sets = join.sets(part)
             prefixes = list(map(join.prefix, sets))
             offsets = bounds_of(list(map(len, prefixes))).astype(np.int32)
@@ -81,7 +80,7 @@ def _outlines(rows: DataFrame, join: _Join) -> DataFrame:
                 }
             )
 
-    return rows.mapInArrow(outline, "doc_id long, n_shingles long, fingerprint binary, prefix array<long>")
+    return map_texts(rows, outline, "doc_id long, n_shingles long, fingerprint binary, prefix array<long>")
 
 
 def _with_representatives(outlines: DataFrame) -> DataFrame:
@@ -135,13 +134,13 @@ def _seats(entries: DataFrame, stripe_weight: int) -> DataFrame:
 def _compare(rows: DataFrame, entries: DataFrame, join: _Join) -> DataFrame:
     """What ``_join_tile`` finds between the sets that ``lead`` each block and all of its sets."""
 
-    def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
+    def whole_sets(slices: Batches) -> Batches:
+        for part in slices:
             packed = [shingles.tobytes() for shingles in join.sets(part)]
             yield pa.record_batch({"doc_id": part["doc_id"], "shingles": packed})
 
     seats = materialize(_seats(entries, join.stripe_weight))
-    sets = sieve(rows, seats, "doc_id").mapInArrow(whole_sets, "doc_id long, shingles binary")
+    sets = map_texts(sieve(rows, seats, "doc_id"), whole_sets, "doc_id long, shingles binary")
     # A hash join spares the sets a sort.
     seated = sets.join(seats.hint("shuffle_hash"), "doc_id").select("*", F.inline("seats"))
     tiles = seated.selectExpr("*", "explode(sequence(0, meets - 1)) AS other").selectExpr(

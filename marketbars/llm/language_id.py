@@ -4,7 +4,6 @@ A text is cut into windows of a fixed number of bytes. Every window is classifie
 windows' probabilities, weighted by their letters. The score of a mixed text is thus about its main language's share.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.llm.byte_network import PADDING, ByteNetwork, Design, train
-from marketbars.llm.documents import as_bytes, bounds_of, enumerate_runs, text_or_empty, text_slices, texts
+from marketbars.llm.documents import Batches, as_bytes, bounds_of, enumerate_runs, map_texts, text_or_empty, texts
 from marketbars.llm.spreading import uniform
 
 UNDETERMINED = "und"
@@ -94,9 +93,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``doc_id``; other columns are ignored, and no rows give no rows.
     """
 
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices(batches):
+    def predict(slices: Batches) -> Batches:
+        for rows in slices:
             languages, scores = model.predict(rows["text"])
             yield pa.record_batch({"doc_id": rows["doc_id"], "lang_pred": languages, "score": scores})
 
-    return texts(docs).mapInArrow(predict, "doc_id long, lang_pred string, score double")
+    return map_texts(texts(docs), predict, "doc_id long, lang_pred string, score double")

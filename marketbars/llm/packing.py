@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketbars.llm.documents import as_binaries, bounds_of, enumerate_runs, text_slices, texts
+from marketbars.llm.documents import Batches, as_binaries, bounds_of, enumerate_runs, map_texts, texts
 from marketbars.llm.length_patterns import Plan, plan_packing
 from marketbars.llm.spreading import uniform
 from marketbars.llm.vocabulary import Encoder, Vocabulary
@@ -32,9 +32,9 @@ def cut_into_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int, end_
     if capacity < 1:
         raise ValueError("capacity must be positive")
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(slices: Batches) -> Batches:
         encode = Encoder(vocabulary, end_id)
-        for rows in text_slices(batches):
+        for rows in slices:
             ids, doc_bounds = encode(rows["text"])
             full_pieces, first_length = np.divmod(np.diff(doc_bounds) - 1, capacity)
             doc, piece = enumerate_runs(full_pieces + 1)
@@ -50,7 +50,7 @@ def cut_into_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int, end_
                 }
             )
 
-    return texts(docs).mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    return map_texts(texts(docs), cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
 def _small_table(spark: SparkSession, rows: list[tuple[int, ...]], columns: list[str]) -> DataFrame:

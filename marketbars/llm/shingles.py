@@ -1,6 +1,5 @@
 """Sets of word shingles as 64-bit hashes, and a global order of them that puts rare shingles first."""
 
-from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -10,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from marketbars.llm.documents import bounds_of, text_slices
+from marketbars.llm.documents import Batches, bounds_of, map_texts
 
 _SLOT_BITS = 18
 _SLOTS = 2**_SLOT_BITS
@@ -64,14 +63,14 @@ def rank_slots(rows: DataFrame, width: int) -> np.ndarray:
     A shingle that many documents have lifts its slot above the noise of the others, so boilerplate comes last.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(slices: Batches) -> Batches:
         counts = np.zeros(_SLOTS, np.int64)
-        for part in text_slices(batches):
+        for part in slices:
             slots = np.concatenate(shingle_sets(part["text"], width)) & _SLOTS - 1
             counts += np.bincount(slots.view(np.int64), minlength=_SLOTS)
         yield pa.record_batch({"slot": np.flatnonzero(counts), "n": counts[counts > 0]})
 
-    per_task = rows.select("text").mapInArrow(count, "slot long, n long")
+    per_task = map_texts(rows.select("text"), count, "slot long, n long")
     totals = per_task.groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
     counts = np.bincount(totals["slot"].to_numpy(), totals["n"].to_numpy(), _SLOTS)
     return np.argsort(np.argsort(counts, kind="stable")).astype(np.uint32)

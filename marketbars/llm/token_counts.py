@@ -2,7 +2,7 @@
 
 import json
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers.pre_tokenizers import ByteLevel
 
-from marketbars.llm.documents import bounds_of, text_slices, texts
+from marketbars.llm.documents import Batches, bounds_of, map_texts, texts
 from marketbars.llm.vocabulary import Vocabulary, WordMemo
 
 
@@ -63,13 +63,13 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     another or has a null ``doc_id``; other columns are ignored, and no rows give no rows.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(slices: Batches) -> Batches:
         counts_of = _word_counter(vocabulary)
-        for rows in text_slices(batches):
+        for rows in slices:
             words = vocabulary.words(rows["text"])
             so_far = bounds_of(counts_of(words.distinct).to_numpy()[words.codes])
             n_bytes = pc.binary_length(rows["text"]).cast(pa.int64())
             n_tokens = np.diff(so_far[words.bounds])
             yield pa.record_batch({"doc_id": rows["doc_id"], "n_bytes": n_bytes, "n_tokens": n_tokens})
 
-    return texts(docs).mapInArrow(count, "doc_id long, n_bytes long, n_tokens long")
+    return map_texts(texts(docs), count, "doc_id long, n_bytes long, n_tokens long")

@@ -5,7 +5,6 @@ lengths, and the bit-planes of their ids. Spark writes and commits the files, so
 systems, and a task that is run again leaves no second copy.
 """
 
-import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -14,41 +13,42 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketbars.llm.documents import as_binaries, bounds_of, identified, text_slices, texts
+from marketbars.llm.documents import Batches, as_binaries, bounds_of, identified, map_texts, texts
 from marketbars.llm.vocabulary import TOKEN_ID, Encoder, Vocabulary
 from marketbars.llm.wavelet import WaveletMatrix, encode_planes
 from marketbars.operators.running import in_even_chunks, with_running_sums
 
 SHARD = "first_doc_id long, last_doc_id long, doc_ids array<long>, doc_tokens array<long>, planes array<binary>"
-_TEXT_BYTES_PER_TASK = 32 * 2**20
+_DOCUMENTS_PER_BATCH = 256
 
 
 def _shard_row(parts: list[tuple[np.ndarray, ...]], depth: int) -> pa.RecordBatch:
     doc_ids, doc_tokens, ids = map(np.concatenate, zip(*parts, strict=True))
     columns = {"first_doc_id": doc_ids[0], "last_doc_id": doc_ids[-1], "doc_ids": doc_ids, "doc_tokens": doc_tokens}
-    columns["planes"] = list(encode_planes(ids.astype(np.min_scalar_type(2**depth - 1)), depth))
+    columns["planes"] = list(encode_planes(ids, depth))
     return pa.RecordBatch.from_pylist([columns])
 
 
 def write_shards(
-    docs: DataFrame, folder: str, vocabulary: Vocabulary, end_id: int, shard_tokens: int = 2**21
+    docs: DataFrame, folder: str, vocabulary: Vocabulary, end_id: int, shard_tokens: int = 2**23
 ) -> "TokenShards":
     """Write each document's ids and ``end_id``, in ascending ``doc_id`` order, to a folder that does not exist yet.
 
-    A shard ends with the document that takes it to ``shard_tokens``, so no document is split, however long. A null or
-    empty text is the end id alone. Rows without a ``doc_id`` are left out, and of rows that share one the greatest
-    text counts. Other columns are ignored, and no rows give a folder without shards.
+    A shard ends with its task, or with the document that takes it to ``shard_tokens``, so no document is split,
+    however long. A null or empty text is the end id alone. Rows without a ``doc_id`` are left out, and of rows that
+    share one the greatest text counts. Other columns are ignored, and no rows give a folder without shards.
     """
     depth = max(vocabulary.size - 1, end_id).bit_length()
+    narrow = np.min_scalar_type(2**depth - 1)
 
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def build(slices: Batches) -> Batches:
         encode, parts, room = Encoder(vocabulary, end_id), [], shard_tokens
-        for rows in text_slices(batches):
+        for rows in slices:
             (ids, bounds), doc_ids, first = encode(rows["text"]), rows["doc_id"].to_numpy(), 0
             while first < len(rows):
                 stop = min(np.searchsorted(bounds, bounds[first] + max(room, 1)), len(rows))
                 own = bounds[first : stop + 1]
-                parts.append((doc_ids[first:stop].copy(), np.diff(own), ids[own[0] : own[-1]]))
+                parts.append((doc_ids[first:stop].copy(), np.diff(own), ids[own[0] : own[-1]].astype(narrow)))
                 first, room = stop, room - (own[-1] - own[0])
                 if room <= 0:
                     yield _shard_row(parts, depth)
@@ -56,9 +56,8 @@ def write_shards(
         if parts:
             yield _shard_row(parts, depth)
 
-    rows = identified(texts(docs))
-    tasks = math.ceil((rows.select(F.sum(F.octet_length("text") + 1)).first()[0] or 1) / _TEXT_BYTES_PER_TASK)
-    shards = rows.repartitionByRange(tasks, "doc_id").sortWithinPartitions("doc_id").mapInArrow(build, SHARD)
+    in_order = identified(texts(docs)).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    shards = map_texts(in_order, build, SHARD)
     shards.write.option("maxRecordsPerFile", 1).parquet(folder, mode="errorifexists", compression="zstd")
     return TokenShards(docs.sparkSession, folder)
 
@@ -94,16 +93,19 @@ class TokenShards:
     def documents(self) -> DataFrame:
         """``doc_id`` and ``ids`` of every document."""
 
-        def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def decode(batches: Batches) -> Batches:
             for doc_ids, bounds, matrix in _opened(batches):
-                yield _document_rows(doc_ids, matrix.decode(), bounds)
+                ids = matrix.decode()
+                for first in range(0, len(doc_ids), _DOCUMENTS_PER_BATCH):
+                    own = bounds[first : first + _DOCUMENTS_PER_BATCH + 1]
+                    yield _document_rows(doc_ids[first : first + len(own) - 1], ids[own[0] : own[-1]], own - own[0])
 
         return self._shards().mapInArrow(decode, "doc_id long, ids binary")
 
     def document(self, doc_id: int) -> DataFrame:
         """``doc_id`` and ``ids`` of one document, if it exists, from its shard alone and without decoding the rest."""
 
-        def access(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def access(batches: Batches) -> Batches:
             for doc_ids, bounds, matrix in _opened(batches):
                 for place in np.flatnonzero(doc_ids == doc_id):
                     ids = matrix.access(np.arange(bounds[place], bounds[place + 1]))
@@ -116,7 +118,7 @@ class TokenShards:
         """``token_id`` and ``occurrences`` for each of these ids, by two ranks per plane and shard."""
         wanted = sorted(set(token_ids))
 
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def count(batches: Batches) -> Batches:
             for _, _, matrix in _opened(batches):
                 found = np.array([matrix.count(token_id) for token_id in wanted], np.int64)
                 yield pa.record_batch({"token_id": np.array(wanted, np.int64), "found": found})
@@ -127,7 +129,7 @@ class TokenShards:
     def occurrences(self, token_id: int) -> DataFrame:
         """``doc_id`` and ``position`` in that document of every occurrence of an id, found by select."""
 
-        def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def find(batches: Batches) -> Batches:
             for doc_ids, bounds, matrix in _opened(batches):
                 positions = matrix.find(token_id)
                 places = np.searchsorted(bounds, positions, side="right") - 1

@@ -9,6 +9,8 @@ from collections.abc import Iterator
 import numpy as np
 
 _WORD = np.dtype("<u8")
+# Positions take eight bytes each, so only those of this many values are held at a time.
+_STRETCH = 2**16
 
 
 class BitPlane:
@@ -49,16 +51,24 @@ class BitPlane:
         return np.where(bits, self.zeros + ones, positions - ones)
 
 
-def _zeros_first(bits: np.ndarray) -> np.ndarray:
-    return np.concatenate([np.flatnonzero(~bits), np.flatnonzero(bits)])
+def _sorting_moves(bits: np.ndarray) -> Iterator[tuple[np.ndarray, slice]]:
+    """The stable sort by these bits, a stretch at a time: positions, and where their values go."""
+    free = {False: 0, True: len(bits) - np.count_nonzero(bits)}
+    for start in range(0, len(bits), _STRETCH):
+        for bit, first in free.items():
+            positions = start + np.flatnonzero(bits[start : start + _STRETCH] == bit)
+            free[bit] += len(positions)
+            yield positions, slice(first, free[bit])
 
 
 def encode_planes(values: np.ndarray, depth: int) -> Iterator[bytes]:
     """The packed planes of unsigned values that have at most ``depth`` bits."""
     for shift in reversed(range(depth)):
-        bits = (values & 1 << shift) != 0
+        bits, ordered = (values & 1 << shift) != 0, np.empty_like(values)
         yield np.packbits(bits, bitorder="little").tobytes()
-        values = values.take(_zeros_first(bits))
+        for positions, target in _sorting_moves(bits):
+            ordered[target] = values.take(positions)
+        values = ordered
 
 
 class WaveletMatrix:
@@ -82,7 +92,8 @@ class WaveletMatrix:
         for shift, plane in enumerate(reversed(self._planes)):
             values[plane.zeros :] |= 1 << shift
             restored = np.empty_like(values)
-            restored[_zeros_first(plane.unpacked())] = values
+            for positions, target in _sorting_moves(plane.unpacked()):
+                restored[positions] = values[target]
             values = restored
         return values
 

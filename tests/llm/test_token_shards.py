@@ -7,14 +7,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
-from marketbars.llm import queries, token_shards
+from marketbars.llm import queries
 from marketbars.llm.token_shards import write_shards
 from marketbars.llm.wavelet import WaveletMatrix, encode_planes
 from tests.llm.corpus import by_id, data_dir, documents, prose, with_odd_rows
 from tests.support import assert_rows
 
 
-@pytest.mark.parametrize(("length", "depth"), [(0, 3), (1, 1), (63, 4), (64, 8), (65, 16), (1_000, 5), (5_000, 18)])
+@pytest.mark.parametrize(("length", "depth"), [(0, 3), (1, 1), (63, 4), (64, 8), (65, 16), (1_000, 5), (70_000, 18)])
 def test_a_matrix_answers_like_the_array_it_holds(length, depth):
     random = np.random.default_rng(length)
     values = random.choice(random.integers(0, 2**depth, 20), length).astype(np.uint32)
@@ -35,8 +35,7 @@ def test_documents_are_read_back_with_their_place_in_id_order(spark, tmp_path, l
 
 
 @pytest.mark.usefixtures("many_partitions")
-def test_many_small_shards_are_ordered_compressed_and_searchable(spark, tmp_path, monkeypatch, vocabulary, library_ids):
-    monkeypatch.setattr(token_shards, "_TEXT_BYTES_PER_TASK", 4_000)
+def test_many_small_shards_are_ordered_compressed_and_searchable(spark, tmp_path, vocabulary, library_ids):
     rows = [(doc_id * 37 % 101, prose(doc_id, doc_id * doc_id % 150)) for doc_id in range(40)]
     ids = {doc_id: [*library_ids(text), 70_000] for doc_id, text in rows}
     shards = write_shards(documents(spark, rows), f"{tmp_path}/shards", vocabulary, 70_000, shard_tokens=300)
