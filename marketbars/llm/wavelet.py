@@ -51,14 +51,14 @@ class BitPlane:
         return np.where(bits, self.zeros + ones, positions - ones)
 
 
-def _sorting_moves(bits: np.ndarray) -> Iterator[tuple[np.ndarray, slice]]:
-    """The stable sort by these bits, a stretch at a time: positions, and where their values go."""
-    free = {False: 0, True: len(bits) - np.count_nonzero(bits)}
+def _sorting_moves(bits: np.ndarray) -> Iterator[tuple[int, np.ndarray, slice]]:
+    """The stable sort by these bits, a stretch at a time: its start, positions from there, and where those go."""
+    free = [0, len(bits) - np.count_nonzero(bits)]
     for start in range(0, len(bits), _STRETCH):
-        for bit, first in free.items():
-            positions = start + np.flatnonzero(bits[start : start + _STRETCH] == bit)
+        ones = bits[start : start + _STRETCH]
+        for bit, positions in enumerate(map(np.flatnonzero, (~ones, ones))):
+            yield start, positions, slice(free[bit], free[bit] + len(positions))
             free[bit] += len(positions)
-            yield positions, slice(first, free[bit])
 
 
 def encode_planes(values: np.ndarray, depth: int) -> Iterator[bytes]:
@@ -66,8 +66,9 @@ def encode_planes(values: np.ndarray, depth: int) -> Iterator[bytes]:
     for shift in reversed(range(depth)):
         bits, ordered = (values & 1 << shift) != 0, np.empty_like(values)
         yield np.packbits(bits, bitorder="little").tobytes()
-        for positions, target in _sorting_moves(bits):
-            ordered[target] = values.take(positions)
+        for start, positions, target in _sorting_moves(bits):
+            # No position needs clipping, but this mode writes straight to the target.
+            values[start:].take(positions, out=ordered[target], mode="clip")
         values = ordered
 
 
@@ -92,8 +93,8 @@ class WaveletMatrix:
         for shift, plane in enumerate(reversed(self._planes)):
             values[plane.zeros :] |= 1 << shift
             restored = np.empty_like(values)
-            for positions, target in _sorting_moves(plane.unpacked()):
-                restored[positions] = values[target]
+            for start, positions, target in _sorting_moves(plane.unpacked()):
+                restored[start:][positions] = values[target]
             values = restored
         return values
 
