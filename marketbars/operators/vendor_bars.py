@@ -57,8 +57,14 @@ def latest_revisions(bars: DataFrame, span: DateSpan, *columns: str) -> DataFram
 
 
 def with_revision(bars: DataFrame, time_ms: Column | str = "t") -> DataFrame:
-    """Number the versions of each bar from 0 as its ``REVISION``, that which counts last. Copies share a number."""
-    return bars.withColumn(REVISION, F.dense_rank().over(Window.partitionBy("symbol", time_ms).orderBy(*_RANKING)) - 1)
+    """Number the versions of each bar from 0 as its ``REVISION``, that which counts last. Copies share a number.
+
+    Bars without a usable time are no versions of each other. They are dealt out by their values, so a symbol whose
+    times all came in the wrong unit is not sorted in one task.
+    """
+    apart = F.when(F.isnull(time_ms), F.xxhash64(*bars.columns))
+    versions = Window.partitionBy("symbol", time_ms, apart).orderBy(*_RANKING)
+    return bars.withColumn(REVISION, F.dense_rank().over(versions) - 1)
 
 
 def history_rows(bars: DataFrame) -> DataFrame:

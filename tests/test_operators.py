@@ -9,11 +9,13 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from marketbars.functions.epoch import to_milliseconds
 from marketbars.operators import correlation
 from marketbars.operators.asof import join_latest_of_day
 from marketbars.operators.components import lowest_connected
 from marketbars.operators.lookup import join_lookup
 from marketbars.operators.running import CHUNK, in_even_chunks, with_previous, with_running_sums
+from marketbars.operators.vendor_bars import REVISION, with_revision
 from marketbars.operators.volume_groups import with_volume_groups
 from marketbars.plans import crypto, intraday
 from tests.rows import DAY, MINUTE, NOON, bar
@@ -75,6 +77,14 @@ def test_the_as_of_join_finds_the_latest_quote_of_the_day(spark):
     assert_rows(joined, expected)
 
 
+def test_undatable_bars_of_one_symbol_are_spread_and_revise_nothing(spark):
+    in_seconds = [{"symbol": "A", "t": NOON // 1000 + step, "c": float(step)} for step in range(200)]
+    versions = [{"symbol": "A", "t": NOON, "c": 1.0}, {"symbol": "A", "t": NOON * 10**6, "c": 2.0}]
+    numbered = with_revision(make(spark, "raw_bars", [*in_seconds, *versions]), to_milliseconds("t"))
+    assert_rows(numbered.select("t", REVISION), [*((row["t"], 0) for row in in_seconds), (NOON, 0), (NOON * 10**6, 1)])
+    assert len({row[0] for row in numbered.select(F.spark_partition_id(), REVISION).collect()}) > 3
+
+
 def test_exponential_averages_equal_the_recurrence(spark):
     rng = random.Random(3)
     rows, expected = [], []
