@@ -6,7 +6,8 @@ directions. A vector *collides* with a query along a direction if it lies in a w
 widen with a search radius, which takes no new index, and vectors with enough collisions have their distance computed.
 
 The index is a table of *segments* of bounded size. Queries come in blocks, and each task searches one segment for one
-block, so neither side is broadcast or has to fit anywhere as a whole.
+block, so neither side is broadcast or has to fit anywhere as a whole. A segment travels once per block, so it holds
+only the vectors and their order along each direction. Their positions there take one matrix product to restore.
 """
 
 import math
@@ -21,7 +22,7 @@ from marketbars.llm.documents import identified
 from marketbars.llm.spreading import shuffle_partitions
 from marketbars.sources.scratch import materialize
 
-SEGMENT = "dims int, segment long, ids binary, vectors binary, positions binary, members binary"
+SEGMENT = "dims int, segment long, ids binary, vectors binary, members binary"
 
 _TILE = ["dims", "segment", "block"]
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
@@ -89,16 +90,21 @@ def _matrix(rows: pa.Table) -> np.ndarray:
     return rows["embedding"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
 
 
+def _narrowed(vectors: np.ndarray) -> np.ndarray:
+    """The vectors in single precision if that loses nothing, else as they are."""
+    with np.errstate(over="ignore"):
+        single = vectors.astype(np.float32)
+    return single if np.array_equal(single, vectors) else vectors
+
+
 def build_index(rows: DataFrame, hashing: Hashing = DEFAULT_HASHING) -> DataFrame:
     """All ``usable_vectors`` as rows of ``SEGMENT``, which can be stored like any table."""
 
     def build(group: pa.Table) -> pa.Table:
         group = group.sort_by("vec_id")
         vectors = _matrix(group)
-        projected = hashing.directions(vectors.shape[1]) @ vectors.T
-        members = np.argsort(projected, axis=1)
-        arrays = {"ids": group["vec_id"].to_numpy(), "vectors": vectors}
-        arrays |= {"positions": np.take_along_axis(projected, members, axis=1), "members": members.astype(_MEMBER)}
+        members = np.argsort(hashing.directions(vectors.shape[1]) @ vectors.T, axis=1)
+        arrays = {"ids": group["vec_id"].to_numpy(), "vectors": _narrowed(vectors), "members": members.astype(_MEMBER)}
         packed = {name: [values.tobytes()] for name, values in arrays.items()}
         return pa.table({"dims": group["dims"][:1], "segment": group["segment"][:1], **packed})
 
@@ -111,9 +117,13 @@ class _Segment:
 
     def __init__(self, row: dict, hashing: Hashing) -> None:
         self.ids, self._hashing = np.frombuffer(row["ids"], np.int64), hashing
-        self._vectors = np.frombuffer(row["vectors"]).reshape(len(self.ids), -1)
-        self._positions = np.frombuffer(row["positions"]).reshape(hashing.projections, len(self.ids))
-        self._members = np.frombuffer(row["members"], _MEMBER)
+        value_bytes = len(row["vectors"]) // (len(self.ids) * row["dims"])
+        self._vectors = np.frombuffer(row["vectors"], f"f{value_bytes}").reshape(len(self.ids), -1).astype(float)
+        self._members, self._directions = np.frombuffer(row["members"], _MEMBER), hashing.directions(row["dims"])
+        projected = self._directions @ self._vectors.T
+        positions = np.take_along_axis(projected, self._members.reshape(projected.shape), axis=1)
+        # Another machine may round the product differently, which must not break the order.
+        self._positions = np.maximum.accumulate(positions, axis=1)
 
     def _distances(self, members: np.ndarray | slice, query: np.ndarray) -> np.ndarray:
         return np.sqrt(np.square(self._vectors[members] - query).sum(axis=1))
@@ -138,7 +148,7 @@ class _Segment:
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
         """Per query, the nearest members found and their distances. A search ends with ``k`` within its radius."""
-        centres, threshold = self._hashing.directions(queries.shape[1]) @ queries.T, self._hashing.threshold
+        centres, threshold = self._directions @ queries.T, self._hashing.threshold
         counts = np.zeros((len(queries), len(self.ids)), np.int16)
         unverified = query_ids[:, None] != self.ids
         nearest = [(np.zeros(0, np.intp), np.zeros(0))] * len(queries)

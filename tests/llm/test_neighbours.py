@@ -48,6 +48,16 @@ def test_recall_over_many_segments_with_clusters_of_any_scale_and_a_flood_of_cop
     assert recall(found, vectors, range(900, 1_350, 50), 5) == 1
 
 
+@pytest.mark.parametrize(("precision", "scale"), [(np.float32, 1.0), (np.float64, 1.0), (np.float64, 1e60)])
+def test_the_index_keeps_vectors_in_the_precision_that_they_need(spark, precision, scale):
+    stored = np.random.default_rng(1).normal(0, scale, (200, 8)).astype(precision)
+    vectors = stored.astype(float)
+    rows = spark.createDataFrame(pa.table({"vec_id": range(len(vectors)), "embedding": vectors.tolist()}))
+    index = build_index(rows)
+    assert index.first().vectors == stored.tobytes()
+    assert recall(search(index, rows.where("vec_id % 20 = 0"), 5).collect(), vectors, range(0, 200, 20), 5) >= 0.95
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark, tmp_path):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     rows = [(0, [1, 1]), (9, [1, 2]), (9, [1, 2]), (3, [2, 1]), (5, [1, 1]), (None, [1, 1])]
