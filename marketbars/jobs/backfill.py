@@ -64,6 +64,11 @@ def backfill_new_listings(
     return screened.outcomes
 
 
+def _rows_per(step: str, outcomes: DataFrame) -> dict[int, int]:
+    """How many rows a load appends for each number in the column ``step``."""
+    return dict(outcomes.groupBy(step).agg(F.sum("rows_loaded")).collect())
+
+
 def append_backfill(
     bars: DataFrame,
     companies: DataFrame,
@@ -87,14 +92,13 @@ def append_backfill(
     if resume_at is not None:
         symbols = starting_at(symbols, resume_at)
     symbols = symbols.join(earlier.where(F.col("outcome") == LOADED), "symbol", "left_anti")
-    # Sorted files let each group skip the bars of the others.
-    taken = with_revision(bars_of(requested(bars, span), symbols)).sortWithinPartitions("group_no")
-    with screen(load, taken, symbols, audit) as screened:
+    taken = with_revision(bars_of(requested(bars, span), symbols))
+    with screen(load, taken, symbols, audit, split_by="group_no") as screened:
         changed = news(screened.outcomes, earlier)
-        for (number,) in sorted(changed.select("group_no").distinct().collect()):
+        for number, row_count in sorted(_rows_per("group_no", changed).items()):
             in_group = F.col("group_no") == number
             with audit.logging(history, load, load, changed.where(in_group)) as logged:
-                history.append(history_rows(screened.bars.where(in_group)), logged)
+                history.append(history_rows(screened.bars.where(in_group)), logged, row_count)
             compact(history, recent_only=True)
     return screened.outcomes
 
@@ -125,11 +129,12 @@ def ranged_backfill(
     taken = with_revision(bars_of(wanted, symbols), time_ms).sortWithinPartitions("range_no")
     audit.catch_up(history)
     with screen(load, taken, units, audit, stray=F.when(F.isnull("range_no"), "undatable")) as screened:
+        row_counts = _rows_per("range_no", screened.outcomes)
         for number in pending:
             in_range = F.col("range_no") == number
             with audit.logging(history, load, f"{load}, range {number}", screened.outcomes.where(in_range)) as logged:
                 rows = history_rows(screened.bars.where(in_range).withColumn("t", time_ms))
-                history.append(rows, {**logged, load: number})
+                history.append(rows, {**logged, load: number}, row_counts.get(number, 0))
             compact(history, recent_only=True)
     return screened.outcomes
 

@@ -142,22 +142,28 @@ def _outcomes(bars: DataFrame, units: DataFrame, keys: list[str]) -> DataFrame:
 
 @contextmanager
 def screen(
-    load: str, bars: DataFrame, units: DataFrame, audit: LoadAudit, stray: Column | None = None
+    load: str,
+    bars: DataFrame,
+    units: DataFrame,
+    audit: LoadAudit,
+    stray: Column | None = None,
+    split_by: str | None = None,
 ) -> Iterator[Screened]:
     """Check the bars of each unit of work, and quarantine those that cannot be loaded.
 
     A unit is a symbol, or a symbol and whatever other columns ``units`` shares with ``bars``. Each bar must belong
     to one, or have a null there, for which ``stray`` gives the reason. ``bars`` are read once, into a scratch table
-    that ends with the block.
+    that ends with the block. A load that goes through the values of a shared column one by one names it as
+    ``split_by``, so that each step reads only its own bars and outcomes.
     """
     keys = [name for name in units.columns if name in bars.columns]
     reason = F.coalesce(F.when(F.isnull("symbol"), "no_symbol"), F.lit(stray), defect(), F.lit("symbol_dropped"))
-    with materialized(bars) as taken:
+    with materialized(bars, split_by) as taken:
         in_unit = F.expr(" AND ".join(f"{key} IS NOT NULL" for key in keys))
         spoiled = skew_safe(taken.where(F.isnotnull(defect())).select(*keys).distinct())
         rejected = taken.where(~in_unit).unionByName(taken.join(spoiled, keys, "left_semi"))
         with meanwhile(taken.sparkSession, lambda: audit.quarantine_bars(load, rejected.withColumn("reason", reason))):
-            outcomes = materialize(_outcomes(taken, units, keys))
+            outcomes = materialize(_outcomes(taken, units, keys), split_by)
         loadable = outcomes.where(F.col("outcome") == LOADED).select(*keys)
         yield Screened(outcomes, taken.join(loadable, keys, "left_semi"))
 

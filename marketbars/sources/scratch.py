@@ -34,22 +34,27 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, split_by: str | None = None) -> DataFrame:
     """Write ``rows`` as a scratch table and read it back.
 
     Unlike a checkpoint, a table lets readers skip columns and row groups, and its known size lets Spark decide
-    whether a join may broadcast it.
+    whether a join may broadcast it. Each value of the integer column ``split_by`` gets files of its own, at the cost
+    of a shuffle, so that reading one value starts no tasks for the others.
     """
-    return _written_to(scratch_folder(rows.sparkSession), rows)
+    return _written_to(scratch_folder(rows.sparkSession), rows, split_by)
 
 
 @contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+def materialized(rows: DataFrame, split_by: str | None = None) -> Iterator[DataFrame]:
     """Like ``materialize``, for a large table that is needed only inside the block."""
     with files.short_lived_folder(rows.sparkSession, shared_folder(rows.sparkSession)) as folder:
-        yield _written_to(folder, rows)
+        yield _written_to(folder, rows, split_by)
 
 
-def _written_to(folder: str, rows: DataFrame) -> DataFrame:
-    rows.write.mode("append").parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+def _written_to(folder: str, rows: DataFrame, split_by: str | None) -> DataFrame:
+    reader = rows.sparkSession.read.schema(rows.schema)
+    if split_by is None:
+        rows.write.mode("append").parquet(folder)
+        return reader.parquet(folder)
+    rows.hint("rebalance", split_by).write.mode("append").partitionBy(split_by).parquet(folder)
+    return reader.parquet(folder).select(*rows.columns)

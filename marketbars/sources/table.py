@@ -28,6 +28,8 @@ Folders = Mapping[str, Sequence[str]]
 ADOPTED = "adopted"
 # The column that names a row's file, where that is asked for.
 FILE = "_file"
+# Fewer rows are not worth a range of their own, for which Spark collects about 300 sample keys.
+_MIN_RANGE_ROWS = 50_000
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -218,9 +220,14 @@ class Table:
         """Add the rows of existing Parquet files without copying them. The files are only ever read."""
         self.commit(added={ADOPTED: [files.absolute(self.spark, location)]}, removed={ADOPTED: []})
 
-    def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
-        """Add rows, binding columns by name."""
-        self.commit(added=self.stage(self._in_own_columns(rows)), marks=marks)
+    def append(self, rows: DataFrame, marks: Marks | None = None, row_count: int | None = None) -> None:
+        """Add rows, binding columns by name.
+
+        A job that appends many times should give the ``row_count``, which only sizes the write. Without it Spark
+        samples keys for all shuffle partitions of the session, and so collects every key of a small ordered write.
+        """
+        ranges = None if row_count is None else self._ranges_for(row_count)
+        self.commit(added=self.stage(self._in_own_columns(rows), ranges=ranges), marks=marks)
 
     def replace(self, rows: DataFrame, marks: Marks | None = None, layout: Layout | None = None) -> DataFrame:
         """Replace all rows, the schema, the marks and, if one is given, the layout. Returns the table as written."""
@@ -299,6 +306,11 @@ class Table:
         """Bind by name. The union also moves a stream's batch to this session, where execution is adaptive."""
         return self.read([]).unionByName(rows)
 
+    def _ranges_for(self, row_count: int) -> int:
+        """A range per full file, or per core as far as the rows are worth it. A single range needs no sample."""
+        cores = self.spark.sparkContext.defaultParallelism
+        return max(row_count // self.version.layout.file_rows, min(row_count // _MIN_RANGE_ROWS, cores), 1)
+
     def _publish(self, previous: Version, version: Version) -> bool:
         """Make a version the current one; false if another writer has taken its number."""
         text = version.to_json()

@@ -6,10 +6,12 @@ from datetime import UTC, date, datetime, timedelta
 from itertools import count
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketbars.functions.epoch import DateSpan
 from marketbars.jobs import backfill, maintenance, nightly, refresh
 from marketbars.jobs.screening import LoadAudit
+from marketbars.operators.vendor_bars import history_rows
 from marketbars.operators.versions import current_history
 from marketbars.plans import coverage
 from marketbars.schemas import STOCK_BAR, VENDOR_BAR
@@ -115,6 +117,38 @@ def test_every_two_thousand_symbols_are_committed_and_then_compacted(spark, tmp_
     assert seen == [(2_000, 0), (4_000, 8), (6_000, 8)]
 
 
+@pytest.mark.parametrize("load", [backfill.append_backfill, backfill.ranged_backfill])
+def test_a_small_step_of_a_backfill_is_written_without_collecting_its_keys(spark, history, audit, monkeypatch, load):
+    keys_read = spark.sparkContext.accumulator(0)
+
+    @F.udf
+    def counted(symbol):
+        keys_read.add(1)
+        return symbol
+
+    symbol = counted("symbol")
+    monkeypatch.setattr(backfill, "history_rows", lambda bars: history_rows(bars.withColumn("symbol", symbol)))
+    load(make(spark, "raw_bars", map(vendor_bar, "AABCD")), universe(spark, "ABCD"), history, audit, SPAN)
+    # Sampling for the bounds of ranges would read each key a second time.
+    assert (symbols_in(history), keys_read.value) == ("AABCD", 5)
+
+
+def test_the_groups_of_a_backfill_share_no_scratch_file(spark, history, audit, monkeypatch):
+    symbols_per_file = set()
+
+    def noting_files(bars):
+        scratch = spark.read.schema("symbol string").parquet(*bars.inputFiles()).dropna()
+        held = scratch.groupBy("_metadata.file_path").agg(F.collect_set("symbol")).collect()
+        symbols_per_file.update("".join(sorted(symbols)) for _, symbols in held)
+        return history_rows(bars)
+
+    monkeypatch.setattr(backfill, "history_rows", noting_files)
+    bars = make(spark, "raw_bars", [*map(vendor_bar, "AABC"), vendor_bar("D", v=None), vendor_bar(None)])
+    backfill.append_backfill(bars, universe(spark, "ABCDE"), history, audit, SPAN, compact_every=2)
+    assert (symbols_in(history), symbols_per_file) == ("AABC", {"AB", "CD", "E"})
+    assert_rows(audit.bars.read().select("symbol", "reason"), [("D", "missing_v"), (None, "no_symbol")])
+
+
 def test_a_stop_after_the_commit_loses_no_outcome_and_mended_symbols_follow(spark, tmp_path, history, audit):
     inputs = make(spark, "raw_bars", [*map(vendor_bar, "AD"), vendor_bar("B", v=None)]), universe(spark, "ABD")
     with pytest.raises(StoppedError):

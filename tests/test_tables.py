@@ -91,6 +91,15 @@ def test_only_files_with_a_common_key_are_picked_for_an_upsert(spark, numbers):
     assert tuples(table.read_folders(sharing)) == [(5,), (7,)]
 
 
+@pytest.mark.parametrize("row_count", [0, 300, 1_000])
+def test_an_append_keeps_all_rows_in_order_whatever_count_it_is_told(spark, tmp_path, row_count):
+    table = Table(spark, str(tmp_path), struct(id=LONG), Layout(order=["id"], file_rows=100))
+    table.append(spark.range(300).repartition(5), row_count=row_count)
+    stored = [pq.read_table(path.removeprefix("file:"))["id"].to_pylist() for path in table.read().inputFiles()]
+    assert sum(sorted(stored), []) == list(range(300))
+    assert len(stored) == max(row_count // 100, 3)
+
+
 def test_the_last_of_many_versions_is_found(numbers):
     table = numbers()
     for step in range(2, 20):
