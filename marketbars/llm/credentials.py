credential_scan: search only texts that can hold a match

Symptom: Scanning for secrets cost 695 CPU seconds per GB, although most texts hold none.
Evidence: On 0.51 GB the scan stage took 350 s of JVM CPU, trying ten regular expressions at every character of every text.
Fix: Each rule gets a cue, a cheap test that any text with a match passes, and its unchanged pattern runs only on those texts; paragraph breaks are searched only in texts with a match.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 809 -> 228 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 58 -> 9 s, peak JVM execution memory of a task 104 -> 104 MB; at 6 GB of input CPU 6248 -> 1054 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 6.10 -> 6.10 GB, longest task 135 -> 20 s, peak JVM execution memory of a task 104 -> 104 MB; with hot keys, at 0.6 GB of input CPU 309 -> 152 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 20 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -5,7 +5,7 @@ alone and reported only with a complementary part nearby: a secret needs an iden
 those needs a secret. Nearby means in the same scope, a paragraph, and at most ``reach`` characters away.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from enum import StrEnum
 
@@ -30,6 +30,9 @@ class Rule:
     """Leftmost, non-overlapping matches of a Java ``pattern`` that cannot match an empty string.
 
     A match in which ``must_hold`` is not found is dropped, but still hides other matches of its rule inside it.
+
+    A ``cue`` is a cheap test that spares most texts the search. It must hold for every text in which ``pattern`` has a
+    match, and is made once per text however many rules share it. A rule without one searches all texts.
     """
 
     kind: str
@@ -37,29 +40,74 @@ class Rule:
     pattern: str
     strong: bool = False
     must_hold: str | None = None
+    cue: Callable[[Column], Column] | None = None
 
 
 _ASSIGNED = r"""["']?\x20*[:=]\x20*["']?"""
 _VALUE = r"[A-Za-z0-9+/_.=-]"
+_BASE64 = r"[A-Za-z0-9+/]"
+# Per kind of setting, the names that its value is assigned to.
+_NAMES = {
+    "assign": "(?i:password|passwd|secret|token|api_?key)",
+    "login": "(?i:user(?:_?name|_?id)?|login|(?:client|account|key)_?id)",
+    "password": "(?i:pass(?:word|wd|phrase)?|pwd|secret|token|key)",
+    "host": "(?i:host(?:_?name)?|server|endpoint)",
+}
+
+
+def _has_setting(text: Column) -> Column:
+    """Looks back for a name from each ``:`` and ``=``, instead of trying all names at every character.
+
+    Looking back needs a bound, so two spaces pass whatever is before them.
+    """
+    name = "|".join(_NAMES.values())
+    after_name = rf"""[:=](?<=[A-Za-z"'\x20].)(?<=(?:{name})["']?\x20?.|\x20\x20.)"""
+    return (text.contains(":") | text.contains("=")) & text.rlike(after_name)
+
+
+def _has_long_run(text: Column) -> Column:
+    """Any run of 24 base64 characters covers a place that is a multiple of 24, so only those places are tried."""
+    return text.rlike(rf"(?s)\A(?:.{{24}})*?{_BASE64}++(?<={_BASE64}{{24}})")
+
+
+def _has_access_prefix(text: Column) -> Column:
+    return text.contains("AKIA")
+
+
+def _has_scheme(text: Column) -> Column:
+    return text.contains("://")
+
 
 STRONG_RULES = (
     Rule(
         "assign",
         Role.SECRET,
-        rf"(?i:password|passwd|secret|token|api_?key){_ASSIGNED}{_VALUE}+",
+        rf"{_NAMES['assign']}{_ASSIGNED}{_VALUE}+",
         strong=True,
         must_hold=rf"^[A-Za-z_]+{_ASSIGNED}{_VALUE}{{8}}",
+        cue=_has_setting,
     ),
-    Rule("access", Role.IDENTIFIER, r"AKIA[A-Z0-9]{12}[A-Z0-9]*", strong=True),
-    Rule("hex", Role.SECRET, r"[0-9a-f]{32}[0-9a-f]*", strong=True),
+    Rule("access", Role.IDENTIFIER, r"AKIA[A-Z0-9]{12}[A-Z0-9]*", strong=True, cue=_has_access_prefix),
+    Rule("hex", Role.SECRET, r"[0-9a-f]{32}[0-9a-f]*", strong=True, cue=_has_long_run),
 )
 WEAK_RULES = (
-    Rule("login", Role.IDENTIFIER, rf"(?i:user(?:_?name|_?id)?|login|(?:client|account|key)_?id){_ASSIGNED}[\w.@-]+"),
-    Rule("password", Role.SECRET, rf"""(?i:pass(?:word|wd|phrase)?|pwd|secret|token|key){_ASSIGNED}[^\s"',;]+"""),
-    Rule("opaque", Role.SECRET, r"[A-Za-z0-9+/]{24}[A-Za-z0-9+/]*={0,2}", must_hold=r"^(?=.*\d)(?=.*[a-z])(?=.*[A-Z])"),
-    Rule("userinfo", Role.SECRET, r"://[^\s:/@]+:[^\s/@]+@"),
-    Rule("url", Role.ENDPOINT, r"""(?:https?|s?ftp|ssh|postgres(?:ql)?|mysql|mongodb|redis|amqps?)://[^\s"'<>]+"""),
-    Rule("host", Role.ENDPOINT, rf"(?i:host(?:_?name)?|server|endpoint){_ASSIGNED}[\w-]+\.[\w.-]+(?::\d+)?"),
+    Rule("login", Role.IDENTIFIER, rf"{_NAMES['login']}{_ASSIGNED}[\w.@-]+", cue=_has_setting),
+    Rule("password", Role.SECRET, rf"""{_NAMES["password"]}{_ASSIGNED}[^\s"',;]+""", cue=_has_setting),
+    Rule(
+        "opaque",
+        Role.SECRET,
+        rf"{_BASE64}{{24}}{_BASE64}*={{0,2}}",
+        must_hold=r"^(?=.*\d)(?=.*[a-z])(?=.*[A-Z])",
+        cue=_has_long_run,
+    ),
+    Rule("userinfo", Role.SECRET, r"://[^\s:/@]+:[^\s/@]+@", cue=_has_scheme),
+    Rule(
+        "url",
+        Role.ENDPOINT,
+        r"""(?:https?|s?ftp|ssh|postgres(?:ql)?|mysql|mongodb|redis|amqps?)://[^\s"'<>]+""",
+        cue=_has_scheme,
+    ),
+    Rule("host", Role.ENDPOINT, rf"{_NAMES['host']}{_ASSIGNED}[\w-]+\.[\w.-]+(?::\d+)?", cue=_has_setting),
 )
 RULES = STRONG_RULES + WEAK_RULES
 
@@ -71,15 +119,27 @@ def _of_rule(values: Sequence) -> Column:
     return F.get(F.lit(list(values)), F.col("rule_no"))
 
 
-def _matches(rows: DataFrame, patterns: Sequence[str]) -> DataFrame:
-    """Every ``match`` of the patterns with its ``start`` and ``end``; scope breaks follow as one more pattern.
+def _suspicious(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The rows with a match, and what was ``found`` in them: the matches of each rule, and last the scope breaks."""
+    cues = {rule.cue: f"cue_{rule_no}" for rule_no, rule in enumerate(rules) if rule.cue}
+    cued = rows.select("*", *(cue(F.col("text")).alias(name) for cue, name in cues.items()))
+
+    def search(rule: Rule) -> Column:
+        matches = F.regexp_extract_all("text", F.lit(rule.pattern), 0)
+        return F.when(F.col(cues[rule.cue]), matches).otherwise(F.array()) if rule.cue else matches
+
+    suspicious = with_costly_column(cued, "found", F.array(*map(search, rules))).where(F.size(F.flatten("found")) > 0)
+    breaks = F.regexp_extract_all("text", F.lit(_SCOPE_BREAK), 0)
+    return suspicious.select("doc_id", "text", F.array_append("found", breaks).alias("found"))
+
+
+def _matches(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Every ``match`` of the rules with its ``start`` and ``end``; scope breaks follow as one more pattern.
 
     Spark's functions give no positions, so these are running sums over the matches and the gaps between them. Only a
     text with a match is split into gaps, and only the lengths of the gaps are shuffled.
     """
-    found = F.array(*(F.regexp_extract_all("text", F.lit(pattern), 0) for pattern in [*patterns, _SCOPE_BREAK]))
-    searched = with_costly_column(rows, "found", found)
-    suspicious = searched.where(F.size(F.flatten(F.slice("found", 1, len(patterns)))) > 0)
+    suspicious, patterns = _suspicious(rows, rules), [rule.pattern for rule in rules]
 
     def with_gaps(rule_no: int, pattern: str) -> Column:
         own = F.col("found")[rule_no]
@@ -103,7 +163,7 @@ def _parts(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     for rule_no, rule in enumerate(rules):
         if rule.must_hold:
             is_valid &= (F.col("rule_no") != rule_no) | F.col("match").rlike(rule.must_hold)
-    parts = _matches(rows, [rule.pattern for rule in rules]).withColumn("scope", scope).where(is_valid).drop("match")
+    parts = _matches(rows, rules).withColumn("scope", scope).where(is_valid).drop("match")
     parts = parts.withColumn("role", _of_rule([str(rule.role) for rule in rules]))
     parts = parts.withColumn("strong", _of_rule([rule.strong for rule in rules]))
     covered = F.max(F.when(F.col("strong"), F.col("end"))).over(Window.partitionBy("doc_id", "role").orderBy("start"))

@@ -6,9 +6,13 @@ Every key, password and address here is made up for the tests.
 import hashlib
 import random
 import re
+from dataclasses import replace
+from itertools import product
+
+from pyspark.sql import functions as F
 
 from marketbars.llm import credentials, queries
-from marketbars.llm.credentials import find_credentials
+from marketbars.llm.credentials import RULES, Role, Rule, find_credentials
 from tests.llm.corpus import by_id, data_dir, documents, prose, with_odd_rows
 from tests.support import assert_rows
 
@@ -65,6 +69,39 @@ def test_weak_parts_are_reported_only_beside_a_complementary_part(spark):
         assert all(span.linked == (len(expected) > 1) for span in found[doc_id])
 
 
+def test_cues_hide_no_match(spark):
+    names = """password passwd passphrase pass pwd secret token key apikey api_key user username user_name userid
+        user_id login clientid client_id accountid account_id keyid key_id host hostname host_name server endpoint"""
+    settings = product(("", "😀"), f"{names} {names.upper()}".split(), ("", '"', "'"), ("", " ", "  ", " " * 40), ":=")
+    cases = [f"{''.join(setting)} made-up.test" for setting in settings]
+    runs = product(" \n😀", range(50), (OPAQUE[:24], "0f" * 16), ("", "."))
+    cases += [f"{filler * length}{run}{end}" for filler, length, run, end in runs]
+    cases += [ACCESS, "ssh://db.test", "://ann:abc@", f"{'a b ' * 500_000}{OPAQUE}"]
+    docs = documents(spark, with_odd_rows(cases))
+    # As strong rules, the weak ones report their matches too.
+    rules = [replace(rule, strong=True) for rule in RULES]
+    found = sorted(find_credentials(docs, rules).collect())
+    assert found == sorted(find_credentials(docs, [replace(rule, cue=None) for rule in rules]).collect())
+    assert {doc_id for doc_id, spans in found if spans} >= set(range(len(cases)))
+
+
+def test_ordinary_prose_has_no_cue(spark):
+    docs = documents(spark, [(1, f"Note: the user lost a key at 12:30, so x = y.\n====\n\n{prose(1, 2_000)}")])
+    assert not any(docs.select(*(rule.cue(F.col("text")) for rule in RULES)).first())
+
+
+def test_a_rule_searches_only_texts_with_its_cue(spark):
+    rules = [Rule("pin", Role.SECRET, r"\d{4}", strong=True, cue=lambda text: text.contains("pin"))]
+    found = find_credentials(documents(spark, [(1, "pin 1234"), (2, "year 1234"), (3, None)]), rules)
+    assert_rows(found.select("doc_id", F.size("spans")), [(1, 1), (2, 0), (3, 0)])
+    assert find_credentials(documents(spark, []), rules).isEmpty()
+
+
+def test_a_shared_cue_is_looked_for_once(spark, capsys):
+    credentials._suspicious(documents(spark, [(1, "text")]), RULES).explain()
+    assert capsys.readouterr().out.count("RLIKE") == 2
+
+
 def test_the_scan_runs_no_python_and_pairs_nothing(spark, monkeypatch, capsys):
     monkeypatch.setattr(credentials, "materialize", lambda rows: rows)
     find_credentials(documents(spark, [(1, "text")])).explain()
