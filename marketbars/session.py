@@ -3,10 +3,12 @@
 import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
 from pyspark import SparkConf, inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 RECOMMENDED = {
     "spark.sql.session.timeZone": "UTC",
@@ -37,6 +39,17 @@ def working_memory(spark: SparkSession) -> int:
     return sum(executor.totalOnHeapStorageMemory() for executor in spark._jsc.sc().statusTracker().getExecutorInfos())
 
 
+def in_own_session(rows: DataFrame) -> DataFrame:
+    """The same rows in a new session that has the settings of their present one."""
+    session = rows.sparkSession.newSession()
+    for key, value in rows.sparkSession.conf.getAll.items() - session.conf.getAll.items():
+        # A reopened session also lists settings of the cluster, which Spark has ignored and refuses to set.
+        with suppress(AnalysisException):
+            session.conf.set(key, value)
+    nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in rows.schema]
+    return session.range(1).select(*nulls).limit(0).union(rows)
+
+
 @contextmanager
 def meanwhile(spark: SparkSession, job: Callable[[], object]) -> Iterator[None]:
     """Run an independent job beside the block. Leaving the block waits for it, and raises if it failed."""

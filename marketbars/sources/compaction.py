@@ -5,10 +5,11 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from marketbars.functions import literally_named
+from marketbars.session import in_own_session
 from marketbars.sources import files
 from marketbars.sources.table import ADOPTED, Folders, Table
 
@@ -28,14 +29,38 @@ class RowsChangedError(RuntimeError):
     """A rewrite that should keep every row did not. It was not committed."""
 
 
-def check_same_rows(before: DataFrame, after: DataFrame) -> None:
-    """Raise unless both hold the same rows equally often, judged by count and by the sum of row hashes."""
-    columns = list(map(literally_named, before.columns))
-    row_hash = F.xxhash64(*columns, *map(F.isnull, columns)).alias("row_hash")
-    signed = before.select(F.lit(1).alias("sign"), row_hash).union(after.select(F.lit(-1), row_hash))
+def _row_hash(rows: DataFrame) -> Column:
+    columns = list(map(literally_named, rows.columns))
+    return F.xxhash64(*columns, *map(F.isnull, columns))
+
+
+def _checksums(row_hash: Column, sign: Column) -> list[Column]:
     # Two 16-bit pieces of the hash, so that not even trillions of copies of one row overflow a sum.
-    pieces = ["sum(sign * (row_hash & 65535))", "sum(sign * shiftright(row_hash, 48))"]
-    missing, *differences = signed.selectExpr("sum(sign)", *pieces).first()
+    pieces = {"rows": 1, "low": row_hash.bitwiseAND(65535), "high": F.shiftright(row_hash, 48)}
+    return [F.coalesce(F.sum(sign * piece), F.lit(0)).alias(name) for name, piece in pieces.items()]
+
+
+def with_checksums(rows: DataFrame) -> tuple[DataFrame, Observation]:
+    """The same rows, and the sums for ``check_same_rows`` that their first write takes in passing.
+
+    That write must not shuffle them, since sampling and repeated map tasks would count rows twice. It gets a session
+    of its own: after an observation, Spark 4.1 cannot serialize a session, nor the fitted classifiers that refer to it.
+    """
+    checksums = Observation()
+    return in_own_session(rows).observe(checksums, *_checksums(_row_hash(rows), F.lit(1))), checksums
+
+
+def check_same_rows(before: DataFrame, after: DataFrame, checksums: Mapping[str, int] | None = None) -> None:
+    """Raise unless both hold the same rows equally often, judged by count and by the sum of row hashes.
+
+    Given its ``checksums``, ``before`` is not read again.
+    """
+    row_hash = _row_hash(before).alias("row_hash")
+    signed = after.select(F.lit(-1).alias("sign"), row_hash)
+    if not checksums:
+        signed = before.select(F.lit(1).alias("sign"), row_hash).union(signed)
+    sums = signed.select(*_checksums(F.col("row_hash"), F.col("sign"))).first().asDict()
+    missing, *differences = (total + checksums[name] if checksums else total for name, total in sums.items())
     if missing or any(differences):
         raise RowsChangedError(f"the rewritten files differ from the original ones ({missing} rows fewer)")
 

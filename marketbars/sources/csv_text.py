@@ -10,7 +10,7 @@ from pyspark.sql.types import StructField, StructType
 
 from marketbars.functions import literally_named
 from marketbars.schemas import STRING
-from marketbars.sources.compaction import check_same_rows
+from marketbars.sources.compaction import check_same_rows, with_checksums
 
 RECORD_TEXT = "record_text"
 
@@ -49,10 +49,11 @@ def read_csv_text(spark: SparkSession, folder: str, schema: StructType) -> DataF
 def export_csv(rows: DataFrame, folder: str) -> DataFrame:
     """Write one UTF-8 record per row into a folder that must not exist yet, and return the rows as read back.
 
-    Raises unless these equal ``rows`` in every column.
+    Raises unless these equal ``rows`` in every column. ``rows`` are read only once.
     """
-    records = rows.select(F.concat_ws(",", *map(_encode, rows.schema)))
+    summed, checksums = with_checksums(rows)
+    records = summed.select(F.concat_ws(",", *map(_encode, rows.schema)))
     records.write.option("maxRecordsPerFile", _RECORDS_PER_FILE).text(folder)
     read_back = read_csv_text(rows.sparkSession, folder, rows.schema)
-    check_same_rows(rows, read_back)
+    check_same_rows(rows, read_back, checksums.get)
     return read_back
