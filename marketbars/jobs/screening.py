@@ -80,9 +80,12 @@ class LoadAudit:
             raise ValueError(f"the outcomes of '{log}' are not at {self.outcomes.location}; use its first audit again")
         return self.outcomes.read().where(F.col("log_id") == last["id"])
 
-    def quarantine_bars(self, load: str, bars: DataFrame) -> None:
-        """Keep vendor bars that were not loaded, with their ``reason``."""
-        _keep(self.bars, load, bars)
+    def quarantine_bars(self, load: str, bars: DataFrame, empty: bool | None = None) -> None:
+        """Keep vendor bars that were not loaded, with their ``reason``.
+
+        A caller that knows whether they are ``empty`` spares the pass over them that would find it out.
+        """
+        _keep(self.bars, load, bars, empty)
 
     def quarantine_splits(self, load: str, splits: DataFrame) -> None:
         """Keep split records that could not be used, with their ``reason``."""
@@ -98,8 +101,8 @@ def _stamped(table: Table, load: str, rows: DataFrame) -> DataFrame:
     return rows.withColumns({"load": F.lit(load), "logged_at": load_time()}).to(table.version.schema)
 
 
-def _keep(table: Table, load: str, rows: DataFrame) -> None:
-    if not rows.isEmpty():
+def _keep(table: Table, load: str, rows: DataFrame, empty: bool | None = None) -> None:
+    if not (rows.isEmpty() if empty is None else empty):
         table.append(_stamped(table, load, rows))
         tidy(table)
 
@@ -130,8 +133,22 @@ def bars_of(bars: DataFrame, symbols: DataFrame) -> DataFrame:
     return bars.join(flagged, "symbol", "left").where("wanted OR symbol IS NULL").drop("wanted")
 
 
-def _outcomes(bars: DataFrame, units: DataFrame, keys: list[str]) -> DataFrame:
-    counts = bars.groupBy(*keys).agg(F.count("*").alias("bars"), F.count(defect()).alias("bad_bars"))
+def _counts(bars: DataFrame, keys: list[str]) -> DataFrame:
+    return bars.groupBy(*keys).agg(F.count("*").alias("bars"), F.count(defect()).alias("bad_bars"))
+
+
+def _quarantine(load: str, bars: DataFrame, counts: DataFrame, keys: list[str], audit: LoadAudit) -> None:
+    """Keep the bars of units with a defective bar, and those with a null key, in one pass; none if all are sound.
+
+    Their keys are stored first, so that Spark knows their size and need not shuffle the bars where they are few.
+    """
+    unloadable = " OR ".join(["bad_bars > 0", *(f"{key} IS NULL" for key in keys)])
+    with materialized(counts.where(unloadable).select(*keys)) as spoiled:
+        rejected = bars.join(spoiled, [bars[key].eqNullSafe(spoiled[key]) for key in keys], "left_semi")
+        audit.quarantine_bars(load, rejected, empty=spoiled.isEmpty())
+
+
+def _outcomes(counts: DataFrame, units: DataFrame, keys: list[str]) -> DataFrame:
     counted = units.join(counts, keys, "left").fillna(0, ["bars", "bad_bars"])
     return counted.selectExpr(
         "*",
@@ -159,11 +176,12 @@ def screen(
     keys = [name for name in units.columns if name in bars.columns]
     reason = F.coalesce(F.when(F.isnull("symbol"), "no_symbol"), F.lit(stray), defect(), F.lit("symbol_dropped"))
     with materialized(bars, split_by) as taken:
-        in_unit = F.expr(" AND ".join(f"{key} IS NOT NULL" for key in keys))
-        spoiled = skew_safe(taken.where(F.isnotnull(defect())).select(*keys).distinct())
-        rejected = taken.where(~in_unit).unionByName(taken.join(spoiled, keys, "left_semi"))
-        with meanwhile(taken.sparkSession, lambda: audit.quarantine_bars(load, rejected.withColumn("reason", reason))):
-            outcomes = materialize(_outcomes(taken, units, keys), split_by)
+        explained = taken.withColumn("reason", reason)
+        with (
+            materialized(_counts(taken, keys)) as counts,
+            meanwhile(taken.sparkSession, lambda: _quarantine(load, explained, counts, keys, audit)),
+        ):
+            outcomes = materialize(_outcomes(counts, units, keys), split_by)
         loadable = outcomes.where(F.col("outcome") == LOADED).select(*keys)
         yield Screened(outcomes, taken.join(loadable, keys, "left_semi"))
 

@@ -1,6 +1,7 @@
 """History loads: what they write, what they quarantine, and what a stop leaves behind."""
 
 import json
+from contextlib import contextmanager
 from dataclasses import replace
 from datetime import UTC, date, datetime, timedelta
 from itertools import count
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketbars.functions.epoch import DateSpan
-from marketbars.jobs import backfill, maintenance, nightly, refresh
+from marketbars.jobs import backfill, maintenance, nightly, refresh, screening
 from marketbars.jobs.screening import LoadAudit
 from marketbars.operators.vendor_bars import history_rows
 from marketbars.operators.versions import current_history
@@ -18,6 +19,7 @@ from marketbars.schemas import STOCK_BAR, VENDOR_BAR
 from marketbars.sources import compaction
 from marketbars.sources.history import by_symbol, open_history, symbol_summary
 from marketbars.sources.readers import read
+from marketbars.sources.scratch import materialized
 from marketbars.sources.table import Table
 from tests.rows import DAY, MINUTE, NOON, bar, company, response, split, vendor_bar
 from tests.support import StoppedError, assert_rows, at, make, ms, stopping_after_commit, tuples, write_file
@@ -149,6 +151,45 @@ def test_the_groups_of_a_backfill_share_no_scratch_file(spark, history, audit, m
     assert_rows(audit.bars.read().select("symbol", "reason"), [("D", "missing_v"), (None, "no_symbol")])
 
 
+@pytest.mark.parametrize(("volume", "passes"), [(1.0, 1), (None, 2)])
+def test_screening_reads_bars_once_and_again_only_to_quarantine(spark, audit, monkeypatch, volume, passes):
+    bars = make(spark, "raw_bars", [*map(vendor_bar, "AAB"), vendor_bar("B", v=volume)])
+    bars_read = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted():
+        bars_read.add(1)
+        return True
+
+    @contextmanager
+    def counting_reads(rows, split_by=None):
+        with materialized(rows, split_by) as stored:
+            yield stored.where(counted.asNondeterministic()()) if rows is bars else stored
+
+    monkeypatch.setattr(screening, "materialized", counting_reads)
+    with screening.screen("load", bars, bars.select("symbol").distinct(), audit):
+        assert bars_read.value == 4 * passes
+
+
+def test_null_and_repeated_bars_are_each_quarantined_once(spark, history, audit, many_partitions):
+    spoiled = [vendor_bar("B"), vendor_bar("B", v=None), vendor_bar(None), vendor_bar(None, v=None)]
+    bars = make(spark, "raw_bars", [vendor_bar("A"), vendor_bar(""), vendor_bar("UNKNOWN", v=None), *spoiled] * 2)
+    companies = universe(spark, ["A", "A", "", "B", "C", None])
+    backfill.append_backfill(bars.limit(0), companies, history, audit, SPAN)
+    assert (history.read().count(), audit.bars.version.number) == (0, 0)
+
+    outcomes = backfill.append_backfill(bars, companies, history, audit, SPAN, compact_every=2)
+    assert_rows(history.read().select("symbol"), [("",), ("A",)] * 2)
+    assert_rows(
+        audit.bars.read().select("symbol", "reason"),
+        [("B", "symbol_dropped"), ("B", "missing_v"), (None, "no_symbol"), (None, "no_symbol")] * 2,
+    )
+    assert_rows(
+        outcomes.select("symbol", "outcome", "bars", "bad_bars"),
+        [("", "loaded", 2, 0), ("A", "loaded", 2, 0), ("B", "bad_bars", 4, 2), ("C", "no_bars", 0, 0)],
+    )
+
+
 def test_a_stop_after_the_commit_loses_no_outcome_and_mended_symbols_follow(spark, tmp_path, history, audit):
     inputs = make(spark, "raw_bars", [*map(vendor_bar, "AD"), vendor_bar("B", v=None)]), universe(spark, "ABD")
     with pytest.raises(StoppedError):
